@@ -1,0 +1,32 @@
+"""Helpers for combining DataFrames and for making small constant ones."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from caregrade.functions.sql import literal
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all the frames, matched by column name; absent columns are null."""
+    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
+
+
+def stack_named(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """Like :func:`stack`, with a first column that says which frame each row came from."""
+    return stack(
+        rows.selectExpr(f"{literal(name)} AS {column}", "*") for name, rows in frames.items()
+    )
+
+
+def constant_rows(
+    spark: SparkSession, rows: Sequence[Sequence[object]], schema: StructType
+) -> DataFrame:
+    """A few known rows as a local relation, whose exact size Spark can plan with."""
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(columns), schema)
