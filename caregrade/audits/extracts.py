@@ -83,14 +83,14 @@ class ProviderReach:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._sketches = VersionedTable(spark, path, self._SCHEMA)
 
-    def add(self, cost_scores: DataFrame, label: str) -> None:
-        """Summarise and store the cost rows of the delivery named ``label``."""
+    def add(self, cost_scores: DataFrame) -> None:
+        """Summarise newly delivered cost rows and store the sketches."""
         sketches = (
             cost_scores.dropna(subset=["provider_id", "payer_group"])
             .groupBy(*_EXTRACT)
             .agg(F.expr(f"{distinct_sketch('provider_id')} AS providers"))
         )
-        self._sketches.add(sketches, label)
+        self._sketches.add(sketches)
 
     def estimate(self) -> DataFrame:
         """Estimated providers per payer, in each extract and in all extracts up to it."""

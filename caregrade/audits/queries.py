@@ -58,7 +58,7 @@ def cost_swings(spark: SparkSession, folder: str) -> DataFrame:
 def approx_provider_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch per payer and extract; estimate providers singly and cumulatively."""
     reach = extracts.ProviderReach(spark, scratch_folder(spark, "reach"))
-    reach.add(read_table(spark, folder, "cost_scores"), "history")
+    reach.add(read_table(spark, folder, "cost_scores"))
     return reach.estimate()
 
 

@@ -22,6 +22,11 @@ _VARIANTS = {
 }
 
 
+def is_defined(name: str) -> bool:
+    """Whether there is a definition of this name."""
+    return name in _FILES or name in _VARIANTS
+
+
 def definition(name: str) -> str:
     """One self-contained statement that computes the named result."""
     swaps = _VARIANTS.get(name, {})

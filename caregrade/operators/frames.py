@@ -30,3 +30,9 @@ def constant_rows(
     """A few known rows as a local relation, whose exact size Spark can plan with."""
     columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
     return spark.createDataFrame(pa.table(columns), schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that Spark knows to be empty, so joins and unions with it are planned away."""
+    columns = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    return spark.range(0).selectExpr(*columns).limit(0)

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caregrade.operators.frames import stack
+
 
 def with_place(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``place``, which numbers each group's rows from 1 in the given order.
@@ -42,16 +44,12 @@ def top_k_means(
     ``means`` maps each result column to its ``k``, or to ``None`` for the mean of all values.
     Nulls are skipped, equal values count separately, and a group with too few uses all it has.
     """
-    valued = rows.select(*by, F.col(value).cast("double").alias("value"))
-    totals = valued.groupBy(*by).agg(F.count("value").alias("total"), F.avg("value").alias("mean"))
+    valued = rows.select(*by, F.col(value).cast("double").alias("_value"))
+    totals = valued.groupBy(*by).agg(F.expr("count(_value) AS _n"), F.expr("avg(_value) AS _mean"))
     deepest = max((k for k in means.values() if k is not None), default=1)
-    best = top_k(valued.where("value IS NOT NULL"), by, [F.desc("value")], deepest)
+    best = top_k(valued.where("_value IS NOT NULL"), by, [F.desc("_value")], deepest)
     results = (
-        F.expr("max(mean)" if k is None else mean_of_best("value", k)).alias(name)
+        F.expr("max(_mean)" if k is None else mean_of_best("_value", k)).alias(name)
         for name, k in means.items()
     )
-    return (
-        totals.unionByName(best, allowMissingColumns=True)
-        .groupBy(*by)
-        .agg(F.max("total").alias("value_count"), *results)
-    )
+    return stack([totals, best]).groupBy(*by).agg(F.max("_n").alias("value_count"), *results)

@@ -31,11 +31,8 @@ class CurrentCosts:
         not depend on arrival, so deliveries may come late, overlap or be replayed.
         """
         set_aside = delivery.where(f"NOT {_HAS_KEY}").select(*self._quarantine.schema.names)
-        unseen = set_aside.exceptAll(self._quarantine.read())
-        self._quarantine.add(unseen, _next_label(self._quarantine))
-        self._current.upsert(
-            _winners(delivery.where(_HAS_KEY)), _next_label(self._current), combine=_winners
-        )
+        self._quarantine.add(set_aside.exceptAll(self._quarantine.read()))
+        self._current.upsert(delivery.where(_HAS_KEY), combine=_winners)
 
     def read(self) -> DataFrame:
         """One row per provider, specialty and payer, with the winning score and its extract."""
@@ -57,7 +54,3 @@ def quarterly_deliveries(cost_scores: DataFrame) -> Iterator[DataFrame]:
 def _winners(rows: DataFrame) -> DataFrame:
     winner = F.max(F.struct("snapshot_date", "loaded_at", "score")).alias("winner")
     return rows.groupBy(*_KEYS).agg(winner).select(*_KEYS, "winner.*")
-
-
-def _next_label(table: VersionedTable) -> str:
-    return f"delivery-{len(table.commits())}"

@@ -24,18 +24,14 @@ def providers_in(rows: DataFrame) -> DataFrame:
 
 
 def apply_extract(
-    table: VersionedTable,
-    sources: Sources,
-    extract: DataFrame,
-    label: str,
-    spec: ScoringSpec = STANDARD,
+    table: VersionedTable, sources: Sources, extract: DataFrame, spec: ScoringSpec = STANDARD
 ) -> DataFrame:
     """Rescore the providers in a new extract and swap their rows in one commit.
 
     ``sources`` must already include the extract, since a provider's score depends on all its
-    rows. Rows that a provider no longer earns are removed. ``label`` names the extract: a merge
-    that stopped can be run again, and one that finished is not repeated. Returns the providers.
+    rows. Rows that a provider no longer earns are removed. The new rows do not depend on the
+    stored ones, so a merge can be run again whether or not it finished. Returns the providers.
     """
     affected = providers_in(extract)
-    table.add(ScoringPlan(sources, spec, only=affected).published, label, replacing=affected)
+    table.add(ScoringPlan(sources, spec, only=affected).published, replacing=affected)
     return affected

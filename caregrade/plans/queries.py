@@ -193,8 +193,8 @@ def incremental_rescore(spark: SparkSession, folder: str) -> DataFrame:
 
     table = incremental.live_scores(spark, scratch_folder(spark, "live-scores"))
     earlier = ScoringPlan({**sources, "cost_scores": costs.where(~is_new)})
-    table.overwrite(earlier.published, "earlier-release")
-    affected = incremental.apply_extract(table, sources, costs.where(is_new), f"extract-{latest}")
+    table.overwrite(earlier.published)
+    affected = incremental.apply_extract(table, sources, costs.where(is_new))
 
     refreshed = affected.withColumn("refreshed", F.lit(True))
     return table.read().join(refreshed, "provider_id", "left").fillna({"refreshed": False})

@@ -61,7 +61,7 @@ class ScoringPlan:
         self._only = only
         self._stored = stored
         for name, frame in stored.items():
-            setattr(self, _checked(name), frame)
+            setattr(self, _checked(name), roster.only_providers(frame, only))
 
     @classmethod
     def from_folder(

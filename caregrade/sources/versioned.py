@@ -1,9 +1,9 @@
-"""A Parquet table that changes through labelled, all-or-nothing commits.
+"""A Parquet table that changes through all-or-nothing commits.
 
 Plain Parquet folders cannot be updated in place, and a job that stops halfway leaves partial
 files behind. Here every change is written to a new folder and counts only once its marker file
-exists. Repeating a label does nothing, so a stopped job or a replayed batch can simply run
-again. A table takes one writer at a time, and nothing in it is ever deleted.
+exists. A change may carry a label, and repeating a label does nothing, so a stopped job or a
+replayed batch can simply run again. A table takes one writer at a time and never deletes files.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from caregrade.operators.frames import constant_rows, stack
+from caregrade.operators.frames import no_rows, stack
 from caregrade.sources import files
 
 _MARKERS = "_commits"
@@ -25,9 +25,7 @@ _FULL, _DELTA = "full", "delta"
 _BOOKKEEPING = [StructField("_commit", IntegerType()), StructField("_removed", BooleanType())]
 
 
-class Commit(NamedTuple):
-    """One change. Its folder and its marker are both named after these fields."""
-
+class _Commit(NamedTuple):
     number: str
     kind: str
     attempt: str
@@ -35,7 +33,7 @@ class Commit(NamedTuple):
 
     @property
     def name(self) -> str:
-        """The name of the commit's folder and marker."""
+        """The name of both the commit's folder and its marker."""
         return "-".join(self)
 
 
@@ -43,8 +41,8 @@ class VersionedTable:
     """A table made of its latest full commit and the deltas after it.
 
     Without ``keys`` a delta appends rows. With ``keys`` it replaces all earlier rows that share
-    a key with it, so an update writes only what changed. Once ``compact_after`` deltas have
-    piled up they are folded into a new full commit.
+    a key with it, so an update writes only what changed. Once more than ``compact_after``
+    commits would have to be read, they are folded into a new full one.
     """
 
     def __init__(
@@ -61,14 +59,9 @@ class VersionedTable:
         self.keys = list(keys)
         self.compact_after = compact_after
 
-    def commits(self) -> list[Commit]:
-        """The finished commits, oldest first."""
-        markers = files.list_names(self.spark, f"{self.path}/{_MARKERS}")
-        return [Commit(*marker.split("-", 3)) for marker in markers]
-
     def labels(self) -> list[str]:
-        """The labels of the finished commits, oldest first."""
-        return [commit.label for commit in self.commits()]
+        """The labels of the finished commits, oldest first; none if nothing is stored yet."""
+        return [commit.label for commit in self._commits()]
 
     def read(self, only: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The table's rows: all, or ``only`` those with the given keys, which must not be null.
@@ -76,22 +69,25 @@ class VersionedTable:
         With ``before``, the rows are those the table had before the commit of that label.
         """
         live = self._live(before)
-        base = self._scan([commit for commit in live if commit.kind == _FULL], only)
-        deltas = self._scan([commit for commit in live if commit.kind == _DELTA], only)
-        if self.keys and len(live) > 1:
-            changed = deltas.selectExpr(*(f"{key} AS _new_{key}" for key in self.keys))
-            same_key = " AND ".join(f"{key} <=> _new_{key}" for key in self.keys)
-            base = base.join(changed, F.expr(same_key), "anti")
-        if self.keys and sum(commit.kind == _DELTA for commit in live) > 1:
+        if not self.keys or len(live) <= 1:
+            return self._rows(self._scan(live, only))
+
+        # The oldest commit is the large one. It is only filtered; the later ones are resolved.
+        oldest, later = self._scan(live[:1], only), self._scan(live[1:], only)
+        changed = later.selectExpr(*(f"{key} AS _new_{key}" for key in self.keys)).distinct()
+        same_key = F.expr(" AND ".join(f"{key} <=> _new_{key}" for key in self.keys))
+        if len(live) > 2:
             latest = F.max("_commit").over(Window.partitionBy(*self.keys))
-            deltas = deltas.withColumn("_latest", latest).where("_commit = _latest")
-        return self._rows(stack([base, deltas]))
+            later = later.withColumn("_latest", latest).where("_commit = _latest")
+        return self._rows(stack([oldest.join(changed, same_key, "anti"), later]))
 
-    def overwrite(self, rows: DataFrame, label: str) -> DataFrame:
+    def overwrite(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Replace the whole table; returns the rows as stored."""
         return self._commit(rows, _FULL, label)
 
-    def add(self, rows: DataFrame, label: str, replacing: DataFrame | None = None) -> DataFrame:
+    def add(
+        self, rows: DataFrame, label: str | None = None, replacing: DataFrame | None = None
+    ) -> DataFrame:
         """Commit a delta; returns its rows as stored.
 
         Keys in ``replacing`` lose their earlier rows even if the delta has no new ones.
@@ -100,44 +96,49 @@ class VersionedTable:
             rows = stack([rows, replacing.selectExpr(*self.keys, "true AS _removed")])
         added = self._commit(rows, _DELTA, label)
         if self.compact_after and len(self._live()) > self.compact_after:
-            self.overwrite(self.read(), f"{self.labels()[-1]}.compacted")
+            self.overwrite(self.read())
         return added
 
     def upsert(
-        self, rows: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None
     ) -> DataFrame:
         """Merge rows with the stored rows of their keys; ``combine`` leaves one row per key."""
-        return self.add(combine(stack([rows, self.read(only=rows)])), label)
+        stored = self.read(only=rows.select(*self.keys).distinct())
+        return self.add(combine(stack([rows, stored])), label)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current rows no longer need, for a retention job to clear."""
         live = self._live()
-        return [f"{self.path}/{commit.name}" for commit in self.commits() if commit not in live]
+        return [f"{self.path}/{commit.name}" for commit in self._commits() if commit not in live]
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
-        if not re.fullmatch(r"[\w.-]+", label):
+    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
+        if label is not None and not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"label {label!r} may hold only letters, digits, '_', '.' and '-'")
-        commits = self.commits()
+        commits = self._commits()
         commit = next((done for done in commits if done.label == label), None)
         if commit is None:
-            commit = Commit(f"{len(commits):08d}", kind, uuid.uuid4().hex[:8], label)
+            commit = _Commit(f"{len(commits):08d}", kind, uuid.uuid4().hex[:8], label or "")
             stamped = rows.selectExpr("*", f"{len(commits)} AS _commit")
             stamped.write.parquet(f"{self.path}/{commit.name}")
             files.create_marker(self.spark, f"{self.path}/{_MARKERS}/{commit.name}")
         return self._rows(self._scan([commit]))
 
-    def _live(self, before: str | None = None) -> list[Commit]:
-        live: list[Commit] = []
-        for commit in self.commits():
+    def _commits(self) -> list[_Commit]:
+        markers = files.list_names(self.spark, f"{self.path}/{_MARKERS}")
+        return [_Commit(*marker.split("-", 3)) for marker in markers]
+
+    def _live(self, before: str | None = None) -> list[_Commit]:
+        live: list[_Commit] = []
+        for commit in self._commits():
             if commit.label == before:
                 break
             live = [commit] if commit.kind == _FULL else [*live, commit]
         return live
 
-    def _scan(self, commits: Sequence[Commit], only: DataFrame | None = None) -> DataFrame:
+    def _scan(self, commits: Sequence[_Commit], only: DataFrame | None = None) -> DataFrame:
         schema = StructType([*self.schema, *_BOOKKEEPING])
         if not commits:
-            return constant_rows(self.spark, [], schema)
+            return no_rows(self.spark, schema)
         rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{c.name}" for c in commits))
         return rows if only is None else rows.join(only, self.keys, "semi")
 

@@ -31,7 +31,7 @@ class WeightsTable:
 
     def create(self, weights: Weights, as_of: dt.date) -> None:
         """Store the first weights, dated ``as_of``. An existing table is left as it is."""
-        if not self._table.commits():
+        if not self._table.labels():
             self._table.overwrite(self._active_rows(weights, as_of).coalesce(1), "created")
 
     def read(self) -> DataFrame:
@@ -51,7 +51,7 @@ class WeightsTable:
 
     def revise(self, care_level: int, weights: Mapping[str, Decimal], as_of: dt.date) -> None:
         """Retire a level's active row and add a new one. A repeated revision changes nothing."""
-        if not self._table.commits():
+        if not self._table.labels():
             raise SpecError(f"there is no weights table at {self._table.path} to revise")
         revision = self._active_rows({care_level: weights}, as_of)
         retired = self.read().withColumn("active", F.expr(f"active AND care_level != {care_level}"))

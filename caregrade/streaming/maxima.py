@@ -19,7 +19,7 @@ class PillarMaxima:
     """A stored table of one pillar's greatest value and row count per key.
 
     There are as many keys as the table has rows and none ever expires, so the table itself is
-    the state: each batch is reduced and merged with the stored rows of just its keys.
+    the state: each batch is merged with the stored rows of just its keys.
     """
 
     def __init__(self, spark: SparkSession, workspace: str, pillar: Pillar) -> None:
@@ -42,7 +42,7 @@ class PillarMaxima:
         rows = batch.dropna(subset=list(pillar.keys)).selectExpr(
             *pillar.keys, f"{values.prepared_score(pillar)} AS `{pillar.name}`", "1L AS row_count"
         )
-        self._table.upsert(self._combine(rows), batch_label(batch_id), self._combine)
+        self._table.upsert(rows, self._combine, batch_label(batch_id))
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from caregrade.definitions import definition
+from caregrade.layout import SCORE_KEY
 from caregrade.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -30,6 +31,14 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def scores_of(published: DataFrame) -> dict[tuple, float]:
+    """Composite scores by provider, category key and payer, which must not repeat."""
+    rows = rows_of(published, *SCORE_KEY, "composite_score")
+    scores = {row[:-1]: row[-1] for row in rows}
+    assert len(scores) == len(rows)
+    return scores
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, repeats included; doubles may differ by rounding."""
     actual, expected = _sorted(actual), _sorted(expected)
