@@ -137,9 +137,9 @@ def unmatched_scores(sources: Sources, spec: ScoringSpec = STANDARD) -> DataFram
 
 def _tally(scores: DataFrame, pillar: Pillar) -> DataFrame:
     """A source's row count per match key, with the key columns that it lacks set to null."""
-    absent = (f"{kind}(NULL) AS {key}" for key, kind in _KEY_TYPES.items() if key not in pillar.keys)
+    absent = [key for key in _KEY_TYPES if key not in pillar.keys]
     return (
         scores.groupBy(*pillar.keys, F.expr("score IS NULL AS null_score"))
         .agg(F.count("*").alias("rows"))
-        .selectExpr("*", *absent)
+        .selectExpr("*", *(f"{_KEY_TYPES[key]}(NULL) AS {key}" for key in absent))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregrade.layout import PEER_GROUP
 from caregrade.operators.components import link_to_roots
 
 
@@ -30,3 +31,17 @@ def provider_identity_groups(quality_detail: DataFrame) -> DataFrame:
         .join(sizes, "group_id", "left")
         .selectExpr("provider_id", "group_id", "coalesce(group_size, 1) AS group_size")
     )
+
+
+def identity_score_gaps(published: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each clinician, category and payer published under several ids, and the range of scores."""
+    return (
+        published.join(groups.where("group_size > 1"), "provider_id")
+        .groupBy("group_id", *PEER_GROUP)
+        .agg(
+            F.count_distinct("provider_id").alias("provider_count"),
+            F.min("composite_score").alias("lowest_score"),
+            F.max("composite_score").alias("highest_score"),
+        )
+        .where("provider_count > 1")
+    )

@@ -78,6 +78,27 @@ def heavy_providers(rows: DataFrame, share: float = 0.001) -> DataFrame:
     )
 
 
+def quality_reconciliation(
+    quality_scores: DataFrame, quality_detail: DataFrame, tolerance: Decimal = Decimal("0.10")
+) -> DataFrame:
+    """The quality scores further than ``tolerance`` from the provider's detail by domain.
+
+    The two are delivered separately. The detail's mean weights each domain by its measures.
+    """
+    detail = (
+        quality_detail.where("score IS NOT NULL AND measures > 0")
+        .distinct()
+        .groupBy("provider_id")
+        .agg(F.sum("measures").alias("measures"), F.expr("sum(score * measures) AS weighted"))
+    )
+    return (
+        quality_scores.distinct()
+        .join(detail, "provider_id")
+        .where(f"abs(score * measures - weighted) > {literal(tolerance)} * measures")
+        .selectExpr("* EXCEPT (weighted)", "double(weighted) / measures AS detail_mean")
+    )
+
+
 def _text_gaps(scores: DataFrame, pillar: Pillar) -> DataFrame:
     return (
         scores.dropna(subset=[*pillar.keys, "score"])

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from caregrade.functions import pillar_values as values
 from caregrade.functions.scores import IS_SCORED, is_office_visit
-from caregrade.functions.sql import case, is_in, literal
+from caregrade.functions.sql import array, case, is_in, literal
 from caregrade.layout import SCORE_KEY
 from caregrade.operators.frames import stack
-from caregrade.operators.scoring import is_lacking
+from caregrade.operators.release import COMPOSITE_SCORE
+from caregrade.operators.scoring import is_lacking, points
 from caregrade.sources.readers import Sources
+from caregrade.sources.schemas import SCORE_SCALES
 from caregrade.spec import ScoringSpec
 from caregrade.standard import STANDARD
 
@@ -119,6 +121,26 @@ def no_score_reasons(category_scores: DataFrame, spec: ScoringSpec = STANDARD) -
     )
 
 
+def off_scale_pillars(category_scores: DataFrame, spec: ScoringSpec = STANDARD) -> DataFrame:
+    """Each provider and pillar with a value outside its source's scale that weighs on a score.
+
+    Scoring enforces no range, so a quality of 72 where 0.72 was meant passes straight through.
+    """
+    findings = array(
+        f"if({values.as_number(p)} NOT BETWEEN 0 AND {SCORE_SCALES[p.source]}"
+        f" AND {points(p, spec)} > 0,"
+        f" struct({literal(p.name)} AS pillar, {values.as_number(p)} AS value), NULL)"
+        for p in spec.pillars
+    )
+    return (
+        category_scores.where("score IS NOT NULL")
+        .selectExpr("provider_id", "score", f"inline({findings})")
+        .where("pillar IS NOT NULL")
+        .groupBy("provider_id", "pillar", "value")
+        .agg(F.count("*").alias("row_count"), F.expr(f"max({COMPOSITE_SCORE}) AS highest_score"))
+    )
+
+
 def imputation_rates(
     category_scores: DataFrame, sources: Sources, spec: ScoringSpec = STANDARD
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from caregrade.audits import (
 )
 from caregrade.functions.scores import IS_SCORED
 from caregrade.plans.publishing import publish
-from caregrade.plans.stages import ScoringPlan
+from caregrade.plans.stages import STAGES, ScoringPlan
 from caregrade.sources.files import scratch_folder
 from caregrade.sources.readers import folder_locations, read_folder, read_table
 from caregrade.sources.schemas import CATEGORY_SOURCES, DIRECTORY_SOURCES
@@ -45,6 +45,12 @@ def heavy_providers(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.heavy_providers(read_table(spark, folder, "cost_scores"))
 
 
+def quality_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality scores that disagree with the separately delivered detail by domain."""
+    sources = read_folder(spark, folder, ["quality_scores", "quality_detail"])
+    return inputs.quality_reconciliation(sources["quality_scores"], sources["quality_detail"])
+
+
 def cost_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each payer's cost distribution moves from one extract to the next."""
     return extracts.cost_drift(read_table(spark, folder, "cost_scores"))
@@ -67,6 +73,12 @@ def provider_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return identity.provider_identity_groups(read_table(spark, folder, "quality_detail"))
 
 
+def identity_score_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The scores that one clinician has under several provider ids, and how far apart they are."""
+    published = ScoringPlan.from_folder(spark, folder).published
+    return identity.identity_score_gaps(published, provider_identity_groups(spark, folder))
+
+
 def level_overrides(spark: SparkSession, folder: str) -> DataFrame:
     """How many providers the level override moves, and how many escape it."""
     sources = read_folder(spark, folder, DIRECTORY_SOURCES)
@@ -135,6 +147,12 @@ def imputation_rates(spark: SparkSession, folder: str) -> DataFrame:
     return pillars.imputation_rates(plan.category_scores, plan.sources)
 
 
+def off_scale_pillars(spark: SparkSession, folder: str) -> DataFrame:
+    """The providers whose scores rest on a pillar value outside its source's scale."""
+    plan = ScoringPlan.from_folder(spark, folder, CATEGORY_SOURCES)
+    return pillars.off_scale_pillars(plan.category_scores)
+
+
 def provider_pillar_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each provider's mean pillar scores over the categories in which it is scored."""
     return pillars.provider_pillar_profile(ScoringPlan.from_folder(spark, folder).raw_scores)
@@ -152,7 +170,8 @@ def drill_down(
     equals: Mapping[str, object] = OVERRIDE_CHECK,
 ) -> DataFrame:
     """The rows of a scoring stage that equal all the given values."""
-    return spot_checks.drill_down(ScoringPlan.from_folder(spark, folder).stage(stage), **equals)
+    plan = ScoringPlan.from_folder(spark, folder, STAGES.get(stage, ()))
+    return spot_checks.drill_down(plan.stage(stage), **equals)
 
 
 def threshold_review(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,9 @@ WITH extracts AS (
     SELECT * EXCLUDE (bins), (coalesce(bins[bin], 0) + 1) / (row_count + 10) AS p
     FROM (SELECT *, unnest(range(10)) AS bin FROM extracts)
 )
-SELECT payer_group, snapshot_date, row_count, mean_score, previous_date, sum((p - q) * ln(p / q)) AS drift
+SELECT
+    payer_group, snapshot_date, row_count, mean_score, previous_date,
+    sum((p - q) * ln(p / q)) AS drift
 FROM (
     SELECT *, lag(snapshot_date) OVER in_time AS previous_date, lag(p) OVER in_time AS q
     FROM shares

@@ -17,7 +17,10 @@ FROM (
         ) AS no_quality
     FROM category_scores c
     LEFT JOIN (
-        SELECT _c0 AS provider_id, list(_c7) AS given FROM patient_scores WHERE _c7 IS NOT NULL GROUP BY ALL
+        SELECT _c0 AS provider_id, list(_c7) AS given
+        FROM patient_scores
+        WHERE _c7 IS NOT NULL
+        GROUP BY ALL
     ) USING (provider_id)
     WHERE score_flag = 'Score'
 )

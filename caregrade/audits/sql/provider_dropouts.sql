@@ -4,9 +4,11 @@ SELECT DISTINCT
     provider_id,
     CASE
         WHEN NOT EXISTS (
-            FROM provider_specialties t WHERE t.provider_id = p.provider_id AND specialty_id IS NOT NULL
+            FROM provider_specialties t
+            WHERE t.provider_id = p.provider_id AND specialty_id IS NOT NULL
         ) THEN 'no_specialty'
-        WHEN NOT EXISTS (FROM provider_roster t WHERE t.provider_id = p.provider_id) THEN 'no_category'
+        WHEN NOT EXISTS (FROM provider_roster t WHERE t.provider_id = p.provider_id)
+            THEN 'no_category'
         WHEN NOT EXISTS (
             FROM category_scores t WHERE t.provider_id = p.provider_id AND score_flag = 'Score'
         ) THEN 'not_eligible'

@@ -1,6 +1,8 @@
 -- Providers grouped by chains of shared registry numbers.
 WITH RECURSIVE holders AS (
-    SELECT DISTINCT provider_id, nullif(npi, '') AS npi FROM quality_detail WHERE provider_id IS NOT NULL
+    SELECT DISTINCT provider_id, nullif(npi, '') AS npi
+    FROM quality_detail
+    WHERE provider_id IS NOT NULL
 ), reached (provider_id, other_id) AS (
     SELECT provider_id, provider_id FROM holders
     UNION

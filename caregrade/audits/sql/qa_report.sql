@@ -8,4 +8,7 @@ FROM (
     FROM publish_scores
 ) UNPIVOT (total FOR metric IN (row_count, provider_count, category_count))
 UNION ALL
-SELECT 'scores_by_level', care_level, count(*) FROM raw_scores WHERE score_flag = 'Score' GROUP BY ALL
+SELECT 'scores_by_level', care_level, count(*)
+FROM raw_scores
+WHERE score_flag = 'Score'
+GROUP BY ALL

@@ -8,7 +8,8 @@ FROM (
             if(den < 90, 'low_den', NULL),
             if(score_flag = 'Score' AND care_level <> 3 AND cost = '0', 'zero_cost', NULL)
         ]) AS finding,
-        provider_id, is_md_do, category_key, category_name, care_level, payer_group, cost, den, score
+        provider_id, is_md_do, category_key, category_name, care_level,
+        payer_group, cost, den, score
     FROM category_scores
 )
 WHERE finding IS NOT NULL

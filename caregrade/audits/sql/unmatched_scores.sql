@@ -7,8 +7,10 @@ FROM (
         provider_id,
         CASE
             WHEN provider_id IS NULL THEN 'no_provider'
-            WHEN NOT EXISTS (FROM providers p WHERE p.provider_id = s.provider_id) THEN 'unknown_provider'
-            WHEN NOT EXISTS (FROM provider_roster r WHERE r.provider_id = s.provider_id) THEN 'off_roster'
+            WHEN NOT EXISTS (FROM providers p WHERE p.provider_id = s.provider_id)
+                THEN 'unknown_provider'
+            WHEN NOT EXISTS (FROM provider_roster r WHERE r.provider_id = s.provider_id)
+                THEN 'off_roster'
             WHEN source_table = 'experience_scores' AND NOT EXISTS (
                 FROM provider_roster r
                 WHERE r.provider_id = s.provider_id

@@ -17,14 +17,17 @@ WITH every_row (source_table, whole, key_parts) AS (
     UNION ALL
     SELECT 'aoc_scores', t::VARCHAR, [provider_id::VARCHAR] FROM aoc_scores t
     UNION ALL
-    SELECT 'experience_scores', t::VARCHAR, [provider_id::VARCHAR, category_key::VARCHAR, category_name]
+    SELECT
+        'experience_scores', t::VARCHAR,
+        [provider_id::VARCHAR, category_key::VARCHAR, category_name]
     FROM experience_scores t
     UNION ALL
     SELECT 'patient_scores', t::VARCHAR, [_c0::VARCHAR] FROM patient_scores t
     UNION ALL
     SELECT 'quality_scores', t::VARCHAR, [provider_id::VARCHAR] FROM quality_scores t
     UNION ALL
-    SELECT 'office_visit_providers', t::VARCHAR, [provider_id::VARCHAR] FROM office_visit_providers t
+    SELECT 'office_visit_providers', t::VARCHAR, [provider_id::VARCHAR]
+    FROM office_visit_providers t
 )
 SELECT
     source_table,

@@ -20,5 +20,5 @@ QUERIES: dict[str, Query] = {
     name: member
     for module in (plans, tracing, audits, reports, streaming, models)
     for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__
+    if inspect.getmodule(member) is module and not name.startswith("_")
 }

@@ -54,12 +54,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _validate(options: Options) -> None:
-    """check the sources' schemas and count their null keys and repeats"""
+    """Check the sources' schemas and count their null keys and repeats."""
     _show(validate_sources(read_sources(_session(options), _locations(options))))
 
 
 def _publish(options: Options) -> None:
-    """score the sources and store a release"""
+    """Score the sources and store a release."""
     spec, spark = _spec(options), _session(options)
     dates = {"cost_scores": options.cost_date, "aoc_scores": options.aoc_date}
     publishing.publish(
@@ -74,13 +74,13 @@ def _publish(options: Options) -> None:
 
 
 def _audit(options: Options) -> None:
-    """count a stored release and list its office visits"""
+    """Count a stored release and list its office visits."""
     spec, spark = _spec(options), _session(options)
     _show(audit_release(spark, options.release, options.output, options.mode, spec).counts)
 
 
 def _export(options: Options) -> None:
-    """write a stored release as one folder per payer group"""
+    """Write a stored release as one folder per payer group."""
     spark = _session(options)
     published = publishing.read_release(spark, options.release).published
     exports.export_by_payer(published, options.output, options.mode)
@@ -88,21 +88,21 @@ def _export(options: Options) -> None:
 
 
 def _revise_weights(options: Options) -> None:
-    """retire one care level's stored weights and add new ones"""
+    """Retire one care level's stored weights and add new ones."""
     table = WeightsTable(_session(options), options.table, _spec(options).pillar_names)
     table.revise(options.level, dict(options.weight), options.as_of)
     _show(table.read().orderBy("care_level", "as_of"))
 
 
 def _resume(options: Options) -> None:
-    """score through stored stages, keeping those that an earlier attempt finished"""
+    """Score through stored stages, keeping those that an earlier attempt finished."""
     spec, spark = _weighted_spec(options), _session(options)
     stages = resuming.run_stages(spark, _locations(options), options.workspace, spec)
     _show(resuming.stage_summary(stages))
 
 
 def _refresh(options: Options) -> None:
-    """rescore the providers of one cost extract in a live table; the first run scores all"""
+    """Rescore the providers of one cost extract in a live table; the first run scores all."""
     spec, spark = _weighted_spec(options), _session(options)
     sources = read_sources(spark, _locations(options))
     table = incremental.live_scores(spark, options.table)
@@ -114,13 +114,14 @@ def _refresh(options: Options) -> None:
 
 
 def _merge_costs(options: Options) -> None:
-    """upsert a delivery of cost rows into the table of current costs"""
+    """Upsert a delivery of cost rows into the table of current costs."""
     spark = _session(options)
-    CurrentCosts(spark, options.workspace).merge(read_source(spark, "cost_scores", options.delivery))
+    delivery = read_source(spark, "cost_scores", options.delivery)
+    CurrentCosts(spark, options.workspace).merge(delivery)
 
 
 def _stream(options: Options) -> None:
-    """run a streaming job on the files that arrive in a folder"""
+    """Run a streaming job on the files that arrive in a folder."""
     spec, spark = _weighted_spec(options), _session(options)
     source = "cost_scores"
     if options.job in ("scores", "alerts"):
@@ -137,19 +138,19 @@ def _stream(options: Options) -> None:
 
 
 def _query(options: Options) -> None:
-    """run a ready-made query on a folder of sources"""
+    """Run a ready-made query on a folder of sources."""
     result = QUERIES[options.name](_session(options), options.input)
     _show(write_table(result, options.output, options.mode) if options.output else result)
 
 
 def _queries(options: Options) -> None:
-    """list the ready-made queries"""
+    """List the ready-made queries."""
     for name, query in QUERIES.items():
         print(f"{name:26} {query.__doc__.splitlines()[0]}")
 
 
 def _show_spec(options: Options) -> None:
-    """validate a specification and print it in full; by default the standard rules"""
+    """Validate a specification and print it in full; by default the standard rules."""
     print(format_spec(_spec(options)))
 
 
@@ -176,7 +177,8 @@ def _parser() -> argparse.ArgumentParser:
     def command(
         name: str, run: Callable[[Options], None], *shared: argparse.ArgumentParser
     ) -> Callable[..., object]:
-        parsed = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
+        summary = run.__doc__
+        parsed = commands.add_parser(name, help=summary, description=summary, parents=shared)
         parsed.set_defaults(run=run)
         return parsed.add_argument
 

@@ -35,8 +35,8 @@ def provider_anomalies(
     Each specialty's usual value and spread of a pillar are learned from percentiles, which the
     outliers being sought cannot distort. ``anomaly_score`` is the Mahalanobis distance from
     those norms, so an unusual combination counts as well as an extreme value. A provider is
-    judged by the specialty that it fits best. ``pillar`` is the one that deviates most there,
-    with its ``observed`` and ``expected`` value.
+    measured against the specialty that it fits best. ``pillar`` is the one that deviates most
+    there, with its ``observed`` and ``expected`` value.
     """
     profile = materialize(profile, "profile")
     members = profile.join(distinct_specialties(provider_specialties), "provider_id")

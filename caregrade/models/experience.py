@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from caregrade.functions.sql import literal
 from caregrade.models.holdout import IS_TRAINING, Predictions, evaluate, is_held_out
 from caregrade.operators.frames import stack
+from caregrade.operators.partitioning import by_provider
 from caregrade.operators.roster import distinct_specialties
 from caregrade.sources.readers import Sources
 from caregrade.sources.writers import materialize
@@ -22,6 +23,9 @@ _CELL = ["provider_id", "category_key"]
 _IS_VALID = "provider_id IS NOT NULL AND category_key IS NOT NULL AND score BETWEEN 1 AND 100"
 _MIDDLE_OF_SCALE = 50.5
 
+# About how much larger cells are in memory than in their files.
+_CELL_GROWTH = 10
+
 # Keeps priors finite when a factor, or the noise, appears to have no variance at all.
 _LEAST_VARIANCE = 1e-3
 
@@ -43,16 +47,14 @@ def fit_effects(
     Cells are partitioned by provider once; a provider has at most one per category. Each pass
     then shuffles and stores only the category effects, which also keeps the plan from growing.
     """
-    cells = cells.repartition("provider_id").sortWithinPartitions("provider_id").persist()
+    cells = by_provider(cells, cells, _CELL_GROWTH).sortWithinPartitions("provider_id").persist()
     try:
         mean = cells.agg(F.coalesce(F.avg("value"), F.lit(_MIDDLE_OF_SCALE))).first()[0]
-        centred = F.col("value") - mean
-        left_for_provider = F.sum(centred - F.col("category_effect"))
-        own_cells = Window.partitionBy("provider_id")
-        provider_effect = left_for_provider.over(own_cells) / (
-            F.count("*").over(own_cells) + provider_prior
-        )
-        category_effect = F.sum(centred - F.col("provider_effect")) / (F.count("*") + category_prior)
+        left_for_category = F.sum(F.col("value") - mean - F.col("provider_effect"))
+        left_for_provider = F.sum(F.col("value") - mean - F.col("category_effect"))
+        size, own = F.count("*"), Window.partitionBy("provider_id")
+        category_effect = left_for_category / (size + category_prior)
+        provider_effect = left_for_provider.over(own) / (size.over(own) + provider_prior)
 
         current = cells.withColumn("provider_effect", F.lit(0.0))
         for _ in range(passes):
@@ -62,9 +64,9 @@ def fit_effects(
             current = joined.withColumn("provider_effect", provider_effect)
 
         providers = joined.groupBy("provider_id").agg(
-            F.count("*").alias("category_count"),
+            size.alias("category_count"),
             F.avg("value").alias("raw_mean"),
-            (left_for_provider / (F.count("*") + provider_prior)).alias("provider_effect"),
+            (left_for_provider / (size + provider_prior)).alias("provider_effect"),
         )
         return Effects(mean, categories, materialize(providers, "provider_effects"))
     finally:

@@ -1,4 +1,4 @@
-"""Judge a model on labels that it was not trained on."""
+"""Measure a model on labels that it was not trained on."""
 
 from __future__ import annotations
 
@@ -46,5 +46,5 @@ def evaluate(name: str, rows: DataFrame, estimate: str, root: bool = True) -> Pr
         .selectExpr("count(*)", *(f"sqrt({error})" if root else error for error in errors))
         .first()
     )
-    logger.info("%s: error %s, baseline %s, on %d held-out rows", name, error, baseline_error, count)
+    logger.info("%s: error %s, baseline %s, %d held-out rows", name, error, baseline_error, count)
     return Predictions(stored.drop("baseline"), count, error, baseline_error)

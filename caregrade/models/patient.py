@@ -11,24 +11,21 @@ from caregrade.functions.sql import is_in, literal
 from caregrade.models.holdout import IS_TRAINING, Predictions, evaluate, is_held_out
 from caregrade.operators.frames import stack
 from caregrade.sources.readers import Sources
+from caregrade.sources.schemas import SCORE_SCALES
 from caregrade.sources.writers import materialize
-from caregrade.spec import Pillar
+from caregrade.spec import Pillar, ScoringSpec
 from caregrade.standard import STANDARD
 
-# The top of each source's scale. Scores of zero or less, or above it, are placeholders or slips.
-_SCALES = {"aoc_scores": 100, "cost_scores": 100, "experience_scores": 100, "quality_scores": 1}
+_OTHER_PILLARS = ("aoc_scores", "cost_scores", "experience_scores", "quality_scores")
 
-FEATURE_SOURCES = ("providers", *_SCALES)
 
-
-def predict_patient_score(
-    sources: Sources, patient: Pillar = STANDARD.pillar("patient")
-) -> Predictions:
+def predict_patient_score(sources: Sources, spec: ScoringSpec = STANDARD) -> Predictions:
     """Each provider's patient score by linear regression; the baseline is the pillar's default.
 
     For each other source the features are the mean of all scores, the mean of those on the
     scale, and whether each is missing. Remapped scores are placeholders, so they label nothing.
     """
+    patient = spec.pillar("patient")
     default = literal(float(patient.default))
     providers = materialize(_labelled_providers(sources, patient), "providers")
     features = [name for name in providers.columns if name.startswith("mean_")]
@@ -63,9 +60,10 @@ def _labelled_providers(sources: Sources, patient: Pillar) -> DataFrame:
                 sources[name].selectExpr(
                     "provider_id",
                     f"double(score) AS mean_{name}",
-                    f"if(score > 0 AND score <= {top}, double(score), NULL) AS mean_valid_{name}",
+                    f"if(score > 0 AND score <= {SCORE_SCALES[name]}, double(score), NULL)"
+                    f" AS mean_valid_{name}",
                 )
-                for name, top in _SCALES.items()
+                for name in _OTHER_PILLARS
             ),
         ]
     )

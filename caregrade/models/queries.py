@@ -9,6 +9,7 @@ from caregrade.models import anomalies, credential, experience, patient, princip
 from caregrade.plans.stages import ScoringPlan
 from caregrade.reports.queries import pillar_correlations
 from caregrade.sources.readers import read_folder, read_table
+from caregrade.sources.schemas import SCORE_SOURCES
 
 
 def adjusted_experience(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +31,7 @@ def predict_credential(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_patient_score(spark: SparkSession, folder: str) -> DataFrame:
     """Each provider's patient score as estimated from its other pillars."""
-    sources = read_folder(spark, folder, ["patient_scores", *patient.FEATURE_SOURCES])
+    sources = read_folder(spark, folder, ["providers", *SCORE_SOURCES])
     return patient.predict_patient_score(sources).rows
 
 

@@ -113,7 +113,9 @@ def _summarize(
     return sorted(clusters.collect(), key=lambda row: row.lowest_provider)
 
 
-def _centres(clusters: list[Row], points: DataFrame, axes: Sequence[str], count: int) -> list[Point]:
+def _centres(
+    clusters: list[Row], points: DataFrame, axes: Sequence[str], count: int
+) -> list[Point]:
     """The clusters' centres, topped up to ``count`` with the points farthest from any centre."""
     centres = [row.centre for row in clusters]
     while 0 < len(centres) < count:

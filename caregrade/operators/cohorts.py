@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregrade.functions.sql import is_in
+from caregrade.functions.sql import case, is_in, literal
+from caregrade.operators.frames import stack
 from caregrade.sources.readers import Sources
 from caregrade.spec import ScoringSpec
 
@@ -14,13 +15,12 @@ def tag_cohorts(sources: Sources, spec: ScoringSpec) -> DataFrame:
     """One row per office-visit provider, specialty and category, with its one cohort flag set."""
     specialties = sources["provider_specialties"].distinct().hint("merge")
     categories = sources["specialty_categories"].select("specialty_id", "category_key").distinct()
-    flags = (f"{flag} AS `{name}`" for name, flag in _flags("category_key", spec).items())
     return (
         sources["office_visit_providers"]
         .distinct()
         .join(specialties, "provider_id", "left")
         .join(categories, "specialty_id", "left")
-        .selectExpr("provider_id", "specialty_id", "category_key", *flags)
+        .selectExpr("provider_id", "specialty_id", "category_key", *_category_flags(spec))
     )
 
 
@@ -29,37 +29,44 @@ def provider_cohorts(sources: Sources, spec: ScoringSpec) -> DataFrame:
 
     The flags are worked out once per specialty, so providers are never expanded to categories.
     """
+    no_category = {cohort.name: int(not cohort.category_keys) for cohort in spec.cohorts}
     by_specialty = (
         sources["specialty_categories"]
+        .selectExpr("specialty_id", *_category_flags(spec))
         .groupBy("specialty_id")
-        .agg(*(F.expr(f"max({f}) AS `{name}`") for name, f in _flags("category_key", spec).items()))
+        .agg(*_any_flags(spec))
     )
-    no_category = _flags("bigint(NULL)", spec)
     reached = (
         sources["provider_specialties"]
         .where("provider_id IS NOT NULL")
         .join(by_specialty, "specialty_id", "left")
-        .selectExpr(
-            "provider_id", *(f"coalesce(`{name}`, {f}) AS `{name}`" for name, f in no_category.items())
-        )
+        .fillna(no_category)
     )
-    flags = (F.expr(f"coalesce(max(`{name}`), {f}) AS `{name}`") for name, f in no_category.items())
+    listed = sources["office_visit_providers"].selectExpr("provider_id", "true AS _listed")
     return (
-        sources["office_visit_providers"]
-        .selectExpr("provider_id", "true AS _listed")
-        .unionByName(reached, allowMissingColumns=True)
+        stack([listed, reached])
         .groupBy("provider_id")
-        .agg(F.expr("bool_or(_listed) AS _listed"), *flags)
+        .agg(F.expr("bool_or(_listed) AS _listed"), *_any_flags(spec))
         .where("_listed")
         .drop("_listed")
+        .fillna(no_category)
+    )
+
+
+def merge_flags(stored: DataFrame, spec: ScoringSpec) -> DataFrame:
+    """Stored tags or flags as one row per provider, so that joining them cannot repeat scores."""
+    return stored.groupBy("provider_id").agg(*_any_flags(spec))
+
+
+def _category_flags(spec: ScoringSpec) -> list[str]:
+    """Each cohort's 0 or 1 for the row's category key, which may be null."""
+    [remainder] = (cohort.name for cohort in spec.cohorts if not cohort.category_keys)
+    cohort = case(
+        ((is_in("category_key", c.category_keys), literal(c.name)) for c in spec.cohorts),
+        otherwise=literal(remainder),
     )
+    return [f"int({cohort} = {literal(name)}) AS `{name}`" for name in spec.cohort_names]
 
 
-def _flags(key: str, spec: ScoringSpec) -> dict[str, str]:
-    """Each cohort's 0 or 1 for a category key. A null key falls to the cohort without keys."""
-    listed = {c.name: c.category_keys for c in spec.cohorts if c.category_keys}
-    any_listed = is_in(key, (value for keys in listed.values() for value in keys))
-    return {
-        name: f"if({is_in(key, listed[name])}, 1, 0)" if name in listed else f"if({any_listed}, 0, 1)"
-        for name in spec.cohort_names
-    }
+def _any_flags(spec: ScoringSpec) -> list[Column]:
+    return [F.expr(f"max(int(`{name}`)) AS `{name}`") for name in spec.cohort_names]

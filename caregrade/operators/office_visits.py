@@ -11,7 +11,7 @@ from caregrade.functions.sql import array, case, literal
 from caregrade.layout import SCORE
 from caregrade.operators.payers import expand_payers
 from caregrade.operators.release import COMPOSITE_SCORE
-from caregrade.operators.top_k import mean_of_best, with_place
+from caregrade.operators.top_k import mean_of_best, top_k_means, with_place
 from caregrade.spec import ScoringSpec
 
 _CREDENTIALS = ("true", "false", "NULL")
@@ -22,6 +22,17 @@ def visit_candidates(category_scores: DataFrame, cohort_flags: DataFrame) -> Dat
     return category_scores.where(IS_SCORED).join(cohort_flags.hint("merge"), "provider_id", "left")
 
 
+def cohort_means(candidates: DataFrame, spec: ScoringSpec) -> DataFrame:
+    """One row per provider and cohort that it is in, with the ``mean`` that cohort would give."""
+    top_k = {f"{cohort.name}_mean": cohort.top_k for cohort in spec.cohorts}
+    means = top_k_means(candidates, ["provider_id", *spec.cohort_names], "score", top_k)
+    cohorts = array(
+        f"struct({literal(name)} AS cohort, `{name}` = 1 AS _flagged, {name}_mean AS mean)"
+        for name in spec.cohort_names
+    )
+    return means.selectExpr("provider_id", f"inline({cohorts})").where("_flagged").drop("_flagged")
+
+
 def office_visit_scores(
     category_scores: DataFrame, cohort_flags: DataFrame, spec: ScoringSpec
 ) -> DataFrame:

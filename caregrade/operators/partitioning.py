@@ -1,18 +1,29 @@
-"""Partitioning for rows that are about to be expanded."""
+"""Partitioning for rows that will be expanded or read many times."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Expanded rows outweigh their sources, so they get more partitions than an ordinary shuffle.
-_PARTITION_FACTOR = 2
+# A few bytes in a list of providers become some sixty rows of a hundred bytes each.
+SCORE_TABLE_GROWTH = 1000
 
+_PARTITION_BYTES = 128 * 2**20
 
-def by_provider(frame: DataFrame) -> DataFrame:
-    """Hash rows by provider ahead of an expansion. Use only on rows reduced to a few each.
 
-    Adaptive execution would size the partitions by the rows before they are expanded, which
-    understates the work many times over. Naming the number keeps it from merging them.
+def by_provider(frame: DataFrame, source: DataFrame, growth: int = SCORE_TABLE_GROWTH) -> DataFrame:
+    """Hash rows by provider, for work about ``growth`` times the size of ``source``.
+
+    Adaptive execution would size the partitions by the rows as they are now, which understates
+    the work many times over; naming their number keeps it from merging them. Use this only on
+    rows already reduced to a bounded number per provider.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(_PARTITION_FACTOR * partitions, "provider_id")
+    spark = frame.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = _estimated_bytes(source) * growth // _PARTITION_BYTES
+    partitions = min(max(needed, 2 * spark.sparkContext.defaultParallelism), 4 * usual)
+    # Spark drops a repartition that matches the shuffle before it, and may then merge that one.
+    return frame.repartition(partitions + (partitions == usual), "provider_id")
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

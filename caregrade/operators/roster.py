@@ -64,7 +64,7 @@ def distinct_directory(sources: Sources) -> dict[str, DataFrame]:
     """The sources with repeated provider rows dropped, so that joins cannot multiply them."""
     return {
         **sources,
-        "providers": by_provider(sources["providers"].distinct()),
+        "providers": by_provider(sources["providers"].distinct(), sources["providers"]),
         "provider_specialties": sources["provider_specialties"].distinct(),
     }
 

@@ -27,12 +27,12 @@ class CurrentCosts:
     def merge(self, delivery: DataFrame) -> None:
         """Upsert one delivery.
 
-        The latest extract wins, then the latest load, then the highest score. That order does
-        not depend on arrival, so deliveries may come late, overlap or be replayed.
+        Which row wins does not depend on arrival, so deliveries may come late, overlap or be
+        replayed.
         """
         set_aside = delivery.where(f"NOT {_HAS_KEY}").select(*self._quarantine.schema.names)
         self._quarantine.add(set_aside.exceptAll(self._quarantine.read()))
-        self._current.upsert(delivery.where(_HAS_KEY), combine=_winners)
+        self._current.upsert(delivery, combine=current_rows)
 
     def read(self) -> DataFrame:
         """One row per provider, specialty and payer, with the winning score and its extract."""
@@ -43,14 +43,15 @@ class CurrentCosts:
         return self._quarantine.read()
 
 
+def current_rows(cost_scores: DataFrame) -> DataFrame:
+    """Each complete key's row of the latest extract, then latest load, then highest score."""
+    winner = F.max(F.struct("snapshot_date", "loaded_at", "score")).alias("winner")
+    return cost_scores.where(_HAS_KEY).groupBy(*_KEYS).agg(winner).select(*_KEYS, "winner.*")
+
+
 def quarterly_deliveries(cost_scores: DataFrame) -> Iterator[DataFrame]:
     """The rows loaded in each calendar quarter, earliest first."""
     starts = cost_scores.select(F.trunc(F.to_date("loaded_at"), "quarter")).distinct().collect()
     for (start,) in sorted(starts):
         first = f"TIMESTAMP_NTZ'{start}'"
         yield cost_scores.where(f"loaded_at >= {first} AND loaded_at < {first} + INTERVAL 3 MONTHS")
-
-
-def _winners(rows: DataFrame) -> DataFrame:
-    winner = F.max(F.struct("snapshot_date", "loaded_at", "score")).alias("winner")
-    return rows.groupBy(*_KEYS).agg(winner).select(*_KEYS, "winner.*")

@@ -71,8 +71,7 @@ def publish(
             raise FileExistsError(f"{folder}/{table} exists; choose overwrite to replace it")
 
     spec = with_stored_weights(spark, spec, f"{output}/{WEIGHTS_TABLE}", run_date)
-    stored = {} if cohort_flags is None else {"provider_cohorts": cohort_flags}
-    plan = ScoringPlan(sources, spec, **stored)
+    plan = ScoringPlan(sources, spec).with_cohort_flags(cohort_flags)
     raw = write_table(plan.raw_scores, f"{folder}/{RAW_TABLE}", mode)
     published = write_table(publish_scores(raw), f"{folder}/{PUBLISHED_TABLE}", mode)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from caregrade.operators import cohorts, domains, pillars, roster
 from caregrade.plans import incremental, publishing, resuming
-from caregrade.plans.current_costs import CurrentCosts, quarterly_deliveries
+from caregrade.plans.current_costs import CurrentCosts, current_rows, quarterly_deliveries
 from caregrade.plans.reweighting import rescore_with
 from caregrade.plans.stages import ScoringPlan
 from caregrade.sources import exports
@@ -132,8 +132,7 @@ def office_visit_scores(
     spark: SparkSession, folder: str, cohort_flags: DataFrame | None = None
 ) -> DataFrame:
     """Store each provider's office-visit score, using stored ``cohort_flags`` if given."""
-    stored = {} if cohort_flags is None else {"provider_cohorts": cohort_flags}
-    plan = ScoringPlan(read_folder(spark, folder), **stored)
+    plan = ScoringPlan.from_folder(spark, folder).with_cohort_flags(cohort_flags)
     return materialize(plan.office_visit_scores, "office_visit_scores")
 
 
@@ -177,6 +176,12 @@ def specialty_aoc_scores(spark: SparkSession, folder: str) -> DataFrame:
     return ScoringPlan.from_folder(spark, folder, spec=spec).published
 
 
+def current_cost_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The published scores when only the latest statement of each cost counts, not the greatest."""
+    sources = read_folder(spark, folder)
+    return ScoringPlan({**sources, "cost_scores": current_rows(sources["cost_scores"])}).published
+
+
 def resume_scoring_run(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a staged run after its first stage, start it again, and account for each stage."""
     locations, workspace = folder_locations(folder), scratch_folder(spark, "stages")
@@ -211,9 +216,10 @@ def merge_cost_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 def weights_revision(spark: SparkSession, folder: str) -> DataFrame:
     """Revise the stored level 1 weights and show each score before and after."""
-    plan = ScoringPlan.from_folder(spark, folder, CATEGORY_SOURCES)
+    sources = read_folder(spark, folder, CATEGORY_SOURCES)
     table = WeightsTable(spark, scratch_folder(spark, "weights"), STANDARD.pillar_names)
     table.create(STANDARD.weights, RUN_DATE)
+    plan = ScoringPlan(sources, STANDARD.with_weights(table.active_weights()))
     table.revise(REVISED_LEVEL, REVISED_WEIGHTS, REVISION_DATE)
     return rescore_with(plan.category_scores, STANDARD.with_weights(table.active_weights()))
 

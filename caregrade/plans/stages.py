@@ -19,24 +19,30 @@ from caregrade.operators import (
 )
 from caregrade.operators.partitioning import by_provider
 from caregrade.sources.readers import Sources, read_folder
-from caregrade.sources.schemas import SCORING_SOURCES
+from caregrade.sources.schemas import (
+    CATEGORY_SOURCES,
+    COHORT_SOURCES,
+    ROSTER_SOURCES,
+    SCORING_SOURCES,
+)
 from caregrade.sources.writers import materialize
 from caregrade.spec import ScoringSpec
 from caregrade.standard import STANDARD
 
-STAGES = (
-    "provider_roster",
-    "packed_providers",
-    "packed",
-    "pillar_scores",
-    "completed_payers",
-    "flagged",
-    "category_scores",
-    "provider_cohorts",
-    "office_visit_scores",
-    "raw_scores",
-    "published",
-)
+# The stages in order, with the sources that each one needs.
+STAGES = {
+    "provider_roster": ROSTER_SOURCES,
+    "packed_providers": CATEGORY_SOURCES,
+    "packed": CATEGORY_SOURCES,
+    "pillar_scores": CATEGORY_SOURCES,
+    "completed_payers": CATEGORY_SOURCES,
+    "flagged": CATEGORY_SOURCES,
+    "category_scores": CATEGORY_SOURCES,
+    "provider_cohorts": COHORT_SOURCES,
+    "office_visit_scores": SCORING_SOURCES,
+    "raw_scores": SCORING_SOURCES,
+    "published": SCORING_SOURCES,
+}
 
 
 class ScoringPlan:
@@ -80,8 +86,13 @@ class ScoringPlan:
 
     def with_stored(self, name: str) -> ScoringPlan:
         """Write a stage to a scratch table now, and return a plan that continues from it."""
-        stored = {**self._stored, name: materialize(self.stage(name), name)}
-        return ScoringPlan(self.sources, self.spec, self._only, **stored)
+        return self._given(name, materialize(self.stage(name), name))
+
+    def with_cohort_flags(self, flags: DataFrame | None) -> ScoringPlan:
+        """A plan that takes a stored table of cohort flags or tags, if there is one."""
+        if flags is None:
+            return self
+        return self._given("provider_cohorts", cohorts.merge_flags(flags, self.spec))
 
     @cached_property
     def provider_roster(self) -> DataFrame:
@@ -150,7 +161,9 @@ class ScoringPlan:
     def _categories(self) -> DataFrame:
         # This is the last shuffle of scoring. The category rows and the office visits both
         # expand from it, which costs less than storing the expanded rows for the second use.
-        return unpacking.unpack_categories(by_provider(self.packed), self.sources, self.spec)
+        providers = self.sources["providers"] if self._only is None else self._only
+        packed = by_provider(self.packed, providers)
+        return unpacking.unpack_categories(packed, self.sources, self.spec)
 
     @cached_property
     def _assessed_categories(self) -> DataFrame:
@@ -158,6 +171,9 @@ class ScoringPlan:
         filled = scoring.impute_pillars(self._categories, shared)
         return scoring.stored_form(scoring.assess_pillars(filled, self.spec, shared), shared)
 
+    def _given(self, name: str, rows: DataFrame) -> ScoringPlan:
+        return ScoringPlan(self.sources, self.spec, self._only, **{**self._stored, name: rows})
+
     def _assess_payer_pillars(self, rows: DataFrame) -> DataFrame:
         pillars = self.spec.payer_pillars
         return scoring.assess_pillars(scoring.impute_pillars(rows, pillars), self.spec, pillars)

@@ -71,6 +71,11 @@ def visit_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return office_visits.visit_candidates(plan.category_scores, plan.provider_cohorts)
 
 
+def cohort_means(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean that each of a provider's cohorts would give, before precedence picks one."""
+    return office_visits.cohort_means(visit_candidates(spark, folder), STANDARD)
+
+
 def office_visit_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rebuilt office-visit rows that go into the raw table."""
     plan = ScoringPlan.from_folder(spark, folder)

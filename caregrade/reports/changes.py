@@ -46,10 +46,19 @@ def release_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def band_moves(old: DataFrame, new: DataFrame) -> DataFrame:
     """The scores that are in both releases but in different score bands."""
+    return _with_bands(pair_releases(old, new)).where("old_band != new_band")
+
+
+def band_transitions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How many scores go from each band to each; a null band means absent from that release."""
     return (
-        pair_releases(old, new)
-        .selectExpr(
-            "*", f"{band_of('old_score')} AS old_band", f"{band_of('new_score')} AS new_band"
-        )
-        .where("old_band != new_band")
+        _with_bands(pair_releases(old, new))
+        .groupBy("old_band", "new_band")
+        .agg(F.count("*").alias("score_count"))
+    )
+
+
+def _with_bands(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr(
+        "*", f"{band_of('old_score')} AS old_band", f"{band_of('new_score')} AS new_band"
     )

@@ -105,6 +105,14 @@ def office_visit_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def release_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The scores that the later extracts added, removed or changed."""
+    return changes.release_changes(*_earlier_and_current(spark, folder))
+
+
+def band_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How many scores the later extracts took from each score band to each."""
+    return changes.band_transitions(*_earlier_and_current(spark, folder))
+
+
+def _earlier_and_current(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     sources = read_folder(spark, folder)
-    earlier = ScoringPlan(as_of(sources, EARLIER_EXTRACTS))
-    return changes.release_changes(earlier.published, ScoringPlan(sources).published)
+    return ScoringPlan(as_of(sources, EARLIER_EXTRACTS)).published, ScoringPlan(sources).published

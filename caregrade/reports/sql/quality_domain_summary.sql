@@ -7,5 +7,6 @@ SELECT
     sum(measures)::BIGINT AS measure_count,
     sum(score * measures) / sum(measures) AS weighted_score
 FROM (SELECT DISTINCT * FROM label_domains WHERE score IS NOT NULL AND measures > 0)
-JOIN (SELECT DISTINCT * FROM provider_specialties WHERE specialty_id IS NOT NULL) USING (provider_id)
+JOIN (SELECT DISTINCT * FROM provider_specialties WHERE specialty_id IS NOT NULL)
+    USING (provider_id)
 GROUP BY ALL

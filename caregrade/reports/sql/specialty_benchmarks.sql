@@ -8,5 +8,6 @@ SELECT
     quantile_cont(score, 0.5) AS median_score,
     quantile_cont(score, 0.75) AS q3_score
 FROM (SELECT provider_id, avg(composite_score) AS score FROM publish_scores GROUP BY ALL)
-JOIN (SELECT DISTINCT * FROM provider_specialties WHERE specialty_id IS NOT NULL) USING (provider_id)
+JOIN (SELECT DISTINCT * FROM provider_specialties WHERE specialty_id IS NOT NULL)
+    USING (provider_id)
 GROUP BY ALL

@@ -61,6 +61,15 @@ SOURCE_SCHEMAS = {
 # Headerless extracts: the zero-based position of each declared column.
 COLUMN_POSITIONS = {"patient_scores": {"provider_id": 0, "score": 7}}
 
+# The top of each source's scale. Scores above it or below zero are slips or placeholders.
+SCORE_SCALES = {
+    "cost_scores": 100,
+    "aoc_scores": 100,
+    "experience_scores": 100,
+    "patient_scores": 100,
+    "quality_scores": 1,
+}
+
 DIRECTORY_SOURCES = (
     "providers",
     "provider_specialties",
@@ -68,13 +77,7 @@ DIRECTORY_SOURCES = (
     "specialty_categories",
     "category_levels",
 )
-SCORE_SOURCES = (
-    "cost_scores",
-    "aoc_scores",
-    "experience_scores",
-    "patient_scores",
-    "quality_scores",
-)
+SCORE_SOURCES = tuple(SCORE_SCALES)
 ROSTER_SOURCES = (*DIRECTORY_SOURCES, "cost_scores")
 CATEGORY_SOURCES = (*DIRECTORY_SOURCES, *SCORE_SOURCES)
 COHORT_SOURCES = ("office_visit_providers", "provider_specialties", "specialty_categories")

@@ -1,45 +1,52 @@
-"""Read sources as streams of arriving files, and run jobs on their batches."""
+"""Read a source as a stream of arriving files, and run a job on its batches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from caregrade.sources.schemas import SOURCE_SCHEMAS
+from caregrade.sources.readers import SourceError
+from caregrade.sources.schemas import COLUMN_POSITIONS, SOURCE_SCHEMAS
+
+
+class StreamingJob(ABC):
+    """A job that folds the batches of one source into the tables of its workspace.
+
+    The workspace also holds the stream's checkpoint. After a stop Spark hands over the
+    unfinished batch again under the same number; committing under :func:`batch_label` makes
+    that second attempt harmless.
+    """
+
+    def __init__(self, source: str, workspace: str) -> None:
+        self.source = source
+        self.workspace = workspace
+
+    @abstractmethod
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one batch to the stored tables."""
+
+    def start(self, stream: DataFrame, available_now: bool = False) -> StreamingQuery:
+        """Start or resume on a stream of the source; ``available_now`` stops once caught up."""
+        writer = stream.writeStream.foreachBatch(self.process)
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        return writer.start(checkpointLocation=f"{self.workspace}/checkpoint")
 
 
 def read_feed(
     spark: SparkSession, source: str, landing: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive anywhere under ``landing``, with the source's schema."""
+    if source in COLUMN_POSITIONS:
+        raise SourceError(f"source {source}: a headerless extract cannot be streamed")
     reader = spark.readStream.schema(SOURCE_SCHEMAS[source]).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)
 
 
-def start_batches(
-    stream: DataFrame,
-    process: Callable[[DataFrame, int], None],
-    workspace: str,
-    available_now: bool = False,
-) -> StreamingQuery:
-    """Call ``process`` on every batch, keeping the stream's progress in the workspace.
-
-    After a stop Spark hands over the unfinished batch again under the same number. Jobs commit
-    under :func:`batch_label`, which makes that second attempt harmless. With ``available_now``
-    the stream ends once it has caught up.
-    """
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{workspace}/checkpoint")
-        .foreachBatch(process)
-    )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
-
-
 def batch_label(batch_id: int) -> str:
     """The label under which a batch is committed."""
     return f"batch-{batch_id}"

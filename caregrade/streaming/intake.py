@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from caregrade.functions.sql import case
 from caregrade.operators.frames import stack
 from caregrade.sources.schemas import SOURCE_SCHEMAS, schema_of
 from caregrade.sources.versioned import VersionedTable
-from caregrade.streaming.feeds import batch_label, start_batches
+from caregrade.streaming.feeds import StreamingJob, batch_label
 
 _COST_SCHEMA = SOURCE_SCHEMAS["cost_scores"]
 _QUARANTINE_SCHEMA = StructType([*_COST_SCHEMA, StructField("outcome", StringType())])
@@ -29,7 +28,7 @@ _FAULT = case(
 )
 
 
-class CostIntake:
+class CostIntake(StreamingJob):
     """A clean cost table, a quarantine, and a ledger of what became of every row.
 
     Redeliveries are recognised against the clean table itself rather than in streaming state.
@@ -37,22 +36,18 @@ class CostIntake:
     """
 
     def __init__(self, spark: SparkSession, workspace: str) -> None:
-        self._workspace = workspace
+        super().__init__("cost_scores", workspace)
         self._clean = VersionedTable(spark, f"{workspace}/clean", _COST_SCHEMA, compact_after=None)
         self._quarantine = VersionedTable(spark, f"{workspace}/quarantine", _QUARANTINE_SCHEMA)
         self._ledger = VersionedTable(spark, f"{workspace}/ledger", _LEDGER_SCHEMA)
 
-    def start(self, cost_stream: DataFrame, available_now: bool = False) -> StreamingQuery:
-        """Start or resume taking in the stream."""
-        return start_batches(cost_stream, self.process, self._workspace, available_now)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Sort one batch into the clean table and the quarantine, and account for it."""
         label = batch_label(batch_id)
-        judged = batch.selectExpr("*", f"{_FAULT} AS outcome")
-        self._quarantine.add(judged.where("outcome IS NOT NULL"), label)
-        accepted = self._clean.add(self._unseen(judged.where("outcome IS NULL")), label)
-        self._ledger.add(_account(judged, accepted), label)
+        checked = batch.selectExpr("*", f"{_FAULT} AS outcome")
+        self._quarantine.add(checked.where("outcome IS NOT NULL"), label)
+        accepted = self._clean.add(self._unseen(checked.where("outcome IS NULL")), label)
+        self._ledger.add(_account(checked, accepted), label)
 
     def clean(self) -> DataFrame:
         """The accepted rows."""
@@ -82,11 +77,11 @@ class CostIntake:
         )
 
 
-def _account(judged: DataFrame, accepted: DataFrame) -> DataFrame:
+def _account(checked: DataFrame, accepted: DataFrame) -> DataFrame:
     """A batch's rows by extract and outcome; valid rows that were not accepted are duplicates."""
     rows = stack(
         [
-            judged.select("snapshot_date", "outcome"),
+            checked.select("snapshot_date", "outcome"),
             accepted.selectExpr("snapshot_date", "'accepted' AS outcome"),
         ]
     )

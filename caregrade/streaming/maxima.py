@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
 from caregrade.functions import pillar_values as values
@@ -12,10 +11,10 @@ from caregrade.operators.scoring import stored_form
 from caregrade.sources.schemas import SOURCE_SCHEMAS, schema_of
 from caregrade.sources.versioned import VersionedTable
 from caregrade.spec import Pillar
-from caregrade.streaming.feeds import batch_label, start_batches
+from caregrade.streaming.feeds import StreamingJob, batch_label
 
 
-class PillarMaxima:
+class PillarMaxima(StreamingJob):
     """A stored table of one pillar's greatest value and row count per key.
 
     There are as many keys as the table has rows and none ever expires, so the table itself is
@@ -23,7 +22,8 @@ class PillarMaxima:
     """
 
     def __init__(self, spark: SparkSession, workspace: str, pillar: Pillar) -> None:
-        self._workspace, self._pillar = workspace, pillar
+        super().__init__(pillar.source, workspace)
+        self._pillar = pillar
         source = SOURCE_SCHEMAS[pillar.source]
         schema = schema_of(
             **{key: source[key].dataType for key in pillar.keys},
@@ -32,10 +32,6 @@ class PillarMaxima:
         )
         self._table = VersionedTable(spark, f"{workspace}/maxima", schema, keys=pillar.keys)
 
-    def start(self, stream: DataFrame, available_now: bool = False) -> StreamingQuery:
-        """Start or resume following a stream of the pillar's source rows."""
-        return start_batches(stream, self.process, self._workspace, available_now)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the keys of one batch. Rows with a null in the key can match nothing."""
         pillar = self._pillar

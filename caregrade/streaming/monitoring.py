@@ -4,66 +4,53 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
+from caregrade.operators.frames import stack
 from caregrade.sources.schemas import schema_of
 from caregrade.sources.versioned import VersionedTable
-from caregrade.streaming.feeds import batch_label, start_batches
+from caregrade.streaming.feeds import StreamingJob, batch_label
 
 LATE_AFTER_DAYS = 30
 
-_DAY = ("load_date", "payer_group")
+_TOTALS = ("row_count", "late_rows", "null_scores", "score_sum")
 _SCHEMA = schema_of(
     load_date=DateType(),
     payer_group=StringType(),
-    row_count=LongType(),
-    late_rows=LongType(),
-    null_scores=LongType(),
+    **dict.fromkeys(_TOTALS, LongType()),
     mean_score=DoubleType(),
 )
 
 
-def daily_figures(cost_scores: DataFrame) -> DataFrame:
-    """Volume, late rows, null scores and mean score per load day and payer; batch or stream."""
-    return (
-        cost_scores.withColumn("load_date", F.to_date("loaded_at"))
-        .groupBy(*_DAY)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.datediff("load_date", "snapshot_date") >= LATE_AFTER_DAYS).alias(
-                "late_rows"
-            ),
-            F.count_if(F.isnull("score")).alias("null_scores"),
-            F.avg("score").alias("mean_score"),
-        )
-    )
-
+class FeedMonitor(StreamingJob):
+    """A stored table of the cost feed's volume, late rows and null scores by day and payer.
 
-class FeedMonitor:
-    """A stored table of the cost feed's daily figures.
-
-    The stream has no watermark, so no row is dropped for arriving out of order. Its state stays
-    small all the same: one row per day and payer, whatever the volume.
+    Each batch is added to the stored totals, so no row is dropped for arriving out of order.
+    The table has one row per day and payer whatever the volume, and is simply rewritten.
     """
 
     def __init__(self, spark: SparkSession, workspace: str) -> None:
-        self._workspace = workspace
-        self._table = VersionedTable(spark, f"{workspace}/daily", _SCHEMA, keys=_DAY)
-
-    def start(self, cost_stream: DataFrame, available_now: bool = False) -> StreamingQuery:
-        """Start or resume watching the stream."""
-        figures = daily_figures(cost_stream)
-        return start_batches(figures, self._store, self._workspace, available_now)
+        super().__init__("cost_scores", workspace)
+        self._table = VersionedTable(spark, f"{workspace}/daily", _SCHEMA)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Add one batch to the daily figures."""
+        arrived = batch.selectExpr(
+            "date(loaded_at) AS load_date",
+            "payer_group",
+            "1L AS row_count",
+            f"bigint(datediff(date(loaded_at), snapshot_date) >= {LATE_AFTER_DAYS}) AS late_rows",
+            "bigint(score IS NULL) AS null_scores",
+            "bigint(score) AS score_sum",
+        )
+        figures = (
+            stack([arrived, self._table.read()])
+            .groupBy("load_date", "payer_group")
+            .agg(*(F.sum(total).alias(total) for total in _TOTALS))
+            .selectExpr("*", "try_divide(score_sum, row_count - null_scores) AS mean_score")
+        )
+        self._table.overwrite(figures, batch_label(batch_id))
 
     def read(self) -> DataFrame:
         """The daily figures as of the last finished batch."""
-        return self._table.read()
-
-    def _store(self, changed_days: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        if label in self._table.labels():
-            # Spark saves a batch's state only as its rows are read, so a replay must read them.
-            changed_days.write.format("noop").mode("append").save()
-        else:
-            self._table.add(changed_days, label)
+        return self._table.read().drop("score_sum")

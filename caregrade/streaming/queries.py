@@ -18,7 +18,7 @@ def stream_rescore(spark: SparkSession, folder: str) -> DataFrame:
     """The published table after all cost rows have arrived as a stream."""
     sources = read_folder(spark, folder)
     live = LiveScores(spark, sources, scratch_folder(spark, "live-scores"))
-    replay(sources["cost_scores"], "cost_scores", live.start)
+    replay(sources["cost_scores"], live)
     return live.published()
 
 
@@ -26,27 +26,26 @@ def stream_score_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert for each time a batch of cost rows moved a published score to another band."""
     sources = read_folder(spark, folder)
     live = ScoreAlerts(spark, sources, scratch_folder(spark, "alerts"))
-    replay(sources["cost_scores"], "cost_scores", live.start)
+    replay(sources["cost_scores"], live)
     return live.alerts()
 
 
 def stream_cost_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the cost rows into a clean table and a quarantine; count them by outcome."""
     intake = CostIntake(spark, scratch_folder(spark, "intake"))
-    replay(read_table(spark, folder, "cost_scores"), "cost_scores", intake.start)
+    replay(read_table(spark, folder, intake.source), intake)
     return intake.outcomes()
 
 
 def stream_pillar_maxima(spark: SparkSession, folder: str) -> DataFrame:
     """Each provider's experience pillar per category after all its rows have streamed in."""
-    pillar = STANDARD.pillar("experience")
-    maxima = PillarMaxima(spark, scratch_folder(spark, "maxima"), pillar)
-    replay(read_table(spark, folder, pillar.source), pillar.source, maxima.start)
+    maxima = PillarMaxima(spark, scratch_folder(spark, "maxima"), STANDARD.pillar("experience"))
+    replay(read_table(spark, folder, maxima.source), maxima)
     return maxima.read()
 
 
 def stream_feed_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, late rows and null scores per day and payer after all cost rows have streamed in."""
     monitor = FeedMonitor(spark, scratch_folder(spark, "monitor"))
-    replay(read_table(spark, folder, "cost_scores"), "cost_scores", monitor.start)
+    replay(read_table(spark, folder, monitor.source), monitor)
     return monitor.read()

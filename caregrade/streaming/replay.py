@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from caregrade.sources import files
-from caregrade.streaming.feeds import read_feed
+from caregrade.streaming.feeds import StreamingJob, read_feed
 
 
-def replay(
-    rows: DataFrame, source: str, start: Callable[..., StreamingQuery], deliveries: int = 3
-) -> None:
-    """Stream all the rows, unchanged, through the job whose ``start`` method is given.
+def replay(rows: DataFrame, job: StreamingJob, deliveries: int = 3) -> None:
+    """Stream all the rows of a job's source through it, unchanged.
 
     Rows with a ``loaded_at`` arrive in that order, in equal spans of time; others are dealt out
     by a hash. After each delivery the job resumes from its checkpoint and catches up.
@@ -29,7 +24,7 @@ def replay(
     for number in range(deliveries):
         if files.exists(spark, f"{staged}/delivery={number}"):
             files.move(spark, f"{staged}/delivery={number}", f"{landing}/delivery-{number}")
-            start(read_feed(spark, source, landing), available_now=True).awaitTermination()
+            job.start(read_feed(spark, job.source, landing), available_now=True).awaitTermination()
 
 
 def _delivery_number(rows: DataFrame, deliveries: int) -> Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from caregrade.plans.incremental import live_scores, providers_in
@@ -14,7 +13,7 @@ from caregrade.sources.schemas import SOURCE_SCHEMAS, schema_of
 from caregrade.sources.versioned import VersionedTable
 from caregrade.spec import GRAIN_KEYS, ScoringSpec
 from caregrade.standard import STANDARD
-from caregrade.streaming.feeds import batch_label, start_batches
+from caregrade.streaming.feeds import StreamingJob, batch_label
 
 _COST_COLUMNS = (*GRAIN_KEYS["payer"], "score")
 _COST_SCHEMA = StructType([SOURCE_SCHEMAS["cost_scores"][name] for name in _COST_COLUMNS])
@@ -32,7 +31,7 @@ _STATIC_STAGES = ("packed_providers", "provider_cohorts")
 _INITIAL = "initial"
 
 
-class LiveScores:
+class LiveScores(StreamingJob):
     """A published table that follows a stream of cost rows; the other sources are static.
 
     The first use of a workspace stores everything that does not depend on costs, and the scores
@@ -43,7 +42,8 @@ class LiveScores:
     def __init__(
         self, spark: SparkSession, sources: Sources, workspace: str, spec: ScoringSpec = STANDARD
     ) -> None:
-        self._sources, self._workspace, self._spec = sources, workspace, spec
+        super().__init__("cost_scores", workspace)
+        self._sources, self._spec = sources, spec
         self._costs = VersionedTable(spark, f"{workspace}/costs", _COST_SCHEMA)
         self._scores = live_scores(spark, f"{workspace}/scores")
         self._static: dict[str, DataFrame] = {}
@@ -53,10 +53,6 @@ class LiveScores:
             self._static[stage] = table.overwrite(rows, _INITIAL)
         self._scores.overwrite(self._plan().published, _INITIAL)
 
-    def start(self, cost_stream: DataFrame, available_now: bool = False) -> StreamingQuery:
-        """Start or resume following the stream."""
-        return start_batches(cost_stream, self.process, self._workspace, available_now)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Record a batch of cost rows and replace the stored rows of its providers."""
         self._rescore(batch, batch_label(batch_id))

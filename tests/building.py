@@ -36,7 +36,8 @@ def source(spark: SparkSession, name: str, rows: Sequence[tuple]) -> DataFrame:
 def as_delivered(name: str, rows: Sequence[tuple]) -> pa.Table:
     """A source's rows in the layout of its files; the patient extract is headerless."""
     schema = to_arrow_schema(SOURCE_SCHEMAS[name])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, schema)
     if name != "patient_scores":
         return table
     filler = [pa.nulls(len(rows), pa.int32() if at == 4 else pa.string()) for at in range(1, 7)]

@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from caregrade import build_session
+from caregrade.catalog import QUERIES
 from tests import example
 from tests.building import write_sources
 from tests.dirty import dirty_tables
@@ -22,12 +24,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # The tables are tiny, so optimising compilation would cost more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -35,6 +34,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def run_ahead(
+    spark: SparkSession, request: pytest.FixtureRequest
+) -> Iterator[Callable[[str], dict[str, Future]]]:
+    """Start the queries of a module's selected tests side by side; tiny jobs leave cores idle."""
+    selected = [item for item in request.session.items if item.path == request.path]
+    names = [item.callspec.params["query"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+
+    def run(name: str, folder: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    yield lambda folder: {name: pool.submit(run, name, folder) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def small_folder() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

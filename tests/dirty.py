@@ -88,7 +88,8 @@ def dirty_tables(seed: int = 1, providers: int = 90) -> dict[str, list[tuple]]:
         ],
         "category_levels": _LEVELS + _LEVELS[:2],
         "cost_scores": rows(
-            16, lambda: (cost_provider(), pick(specialties), pick(_PAYERS), pick(_SCORES), *stamps())
+            16,
+            lambda: (cost_provider(), pick(specialties), pick(_PAYERS), pick(_SCORES), *stamps()),
         ),
         "aoc_scores": rows(
             2, lambda: (pick(ids), pick(specialties), "PRV", decimal(_AOC), *stamps())

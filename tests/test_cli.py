@@ -48,8 +48,9 @@ def test_faults_are_reported_without_a_traceback(run, tmp_path):
     assert "unknown sources" in run("validate --input {data} --source provider=x", status=1)
 
     (tmp_path / "spec.json").write_text('{"payers": []}')
-    assert "payers" in run("publish --input {data} --output {out}/r --spec {out}/spec.json", status=1)
-    assert not (tmp_path / "r").exists()
+    faulty = "publish --input {data} --output {out}/release --spec {out}/spec.json"
+    assert "payers" in run(faulty, status=1)
+    assert not (tmp_path / "release").exists()
 
 
 def test_refresh_builds_and_then_updates_a_live_table(spark, run, tmp_path):

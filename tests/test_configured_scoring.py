@@ -74,9 +74,8 @@ def test_scores_match_brute_force(spark, tmp_path, name, seed):
 
 def test_bundled_example_runs_as_a_whole_job(spark, dirty_folder):
     text = resources.files("caregrade.plans").joinpath("example_spec.json").read_text()
-    assert_same_rows(
-        configured_scoring_run(spark, dirty_folder), expected(spark, dirty_tables(), parse_spec(text))
-    )
+    published = configured_scoring_run(spark, dirty_folder)
+    assert_same_rows(published, expected(spark, dirty_tables(), parse_spec(text)))
 
 
 def test_repeating_and_reordering_source_rows_changes_no_bit(spark, dirty_folder, tmp_path):
@@ -85,7 +84,8 @@ def test_repeating_and_reordering_source_rows_changes_no_bit(spark, dirty_folder
         for name, rows in dirty_tables().items()
     }
     again = ScoringPlan.from_folder(spark, write_sources(tmp_path, shuffled))
-    assert rows_of(again.raw_scores) == rows_of(ScoringPlan.from_folder(spark, dirty_folder).raw_scores)
+    first = ScoringPlan.from_folder(spark, dirty_folder)
+    assert rows_of(again.raw_scores) == rows_of(first.raw_scores)
 
 
 @pytest.mark.parametrize("stored", [None, "packed_providers"])

@@ -16,8 +16,13 @@ DEFINITIONS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(run_ahead, mixed_folder):
+    return run_ahead(mixed_folder)
+
+
 @pytest.mark.parametrize("query", DEFINITIONS)
-def test_query_matches_its_definition(spark, mixed_folder, query):
+def test_query_matches_its_definition(results, mixed_folder, query):
     expected = defined(DEFINITIONS[query], mixed_folder)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[query](spark, mixed_folder), expected)
+    assert_same_rows(results[query].result(), expected)

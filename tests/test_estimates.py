@@ -90,7 +90,10 @@ def test_sample_takes_five_of_every_stratum_with_their_best_scores(spark, mixed_
 
 def test_sample_is_repeatable_and_favours_no_provider(spark):
     rows = spark.range(20_000).selectExpr(
-        "id % 20 AS provider_id", "id div 20 AS category_key", "'' AS payer_group", "1D AS composite_score"
+        "id % 20 AS provider_id",
+        "id div 20 AS category_key",
+        "'001' AS payer_group",
+        "1D AS composite_score",
     )
     sample = rows_of(audit_sample(rows, seed=1))
     assert sample == rows_of(audit_sample(rows.repartition(5), seed=1))

@@ -111,7 +111,8 @@ class TestResume:
         assert list(tmp_path.glob("raw_scores/*/*.parquet"))
 
         stages = list(run_stages(spark, locations, str(tmp_path)))
-        assert [(s.reused, s.rows.count()) for s in stages] == [(True, 20), (False, 35), (False, 23)]
+        assert [stage.reused for stage in stages] == [True, False, False]
+        assert [stage.rows.count() for stage in stages] == [20, 35, 23]
         assert scores_of(stages[-1].rows) == pytest.approx(PUBLISHED)
         assert all(stage.reused for stage in run_stages(spark, locations, str(tmp_path)))
 

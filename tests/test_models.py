@@ -16,7 +16,7 @@ from caregrade.models.patient import predict_patient_score
 from caregrade.models.segments import provider_segments
 from caregrade.sources.readers import read_folder
 from tests.building import frame, source, write_sources
-from tests.comparing import defined, rows_of, run_sql
+from tests.comparing import assert_same_rows, defined, rows_of, run_sql
 
 CELLS = """
     SELECT provider_id, category_key, avg(score) AS value FROM experience_scores
@@ -53,10 +53,12 @@ def test_adjusted_experience_matches_ten_plain_passes(spark, mixed_folder):
             residuals = (cells.value - mean - cells[other]).groupby(cells[key])
             cells[effect] = residuals.transform("sum") / (residuals.transform("size") + 5)
 
-    assert rows_of(queries.adjusted_experience(spark, mixed_folder)) == [
-        pytest.approx((provider, len(own), own.value.mean(), mean + own.provider_effect.iloc[0]), rel=1e-12)
+    expected = [
+        (provider, len(own), own.value.mean(), mean + own.provider_effect.iloc[0])
         for provider, own in cells.groupby("provider_id")
     ]
+    adjusted = rows_of(queries.adjusted_experience(spark, mixed_folder))
+    assert adjusted == [pytest.approx(row, rel=1e-12) for row in expected]
 
 
 class TestPredictions:
@@ -77,18 +79,15 @@ class TestPredictions:
         rows = queries.predict_experience(spark, dirty_folder)
         expected = run_sql(
             f"""
-            SELECT provider_id, category_key, value, (provider_id + category_key) % 5 = 0
+            SELECT * RENAME (value AS label), (provider_id + category_key) % 5 = 0 AS held_out
             FROM ({CELLS})
             NATURAL FULL JOIN (
                 SELECT DISTINCT provider_id, category_key
                 FROM provider_specialties JOIN specialty_categories USING (specialty_id)
-                WHERE provider_id IS NOT NULL AND category_key IS NOT NULL)
-            ORDER BY ALL""",
+                WHERE provider_id IS NOT NULL AND category_key IS NOT NULL)""",
             dirty_folder,
         )
-        assert rows_of(rows.drop("prediction")) == [
-            pytest.approx(tuple(row.values()), rel=1e-12) for row in expected.to_pylist()
-        ]
+        assert_same_rows(rows.drop("prediction"), expected)
         assert rows.where("(prediction BETWEEN 1 AND 100) IS NOT TRUE").isEmpty()
 
     def test_credential_keeps_up_with_the_lowest_specialty(self, sources, medium_folder):
@@ -109,12 +108,14 @@ class TestPredictions:
         rows = queries.predict_credential(spark, dirty_folder)
         expected = run_sql(
             """
-            SELECT provider_id, if(count(DISTINCT is_md_do) = 1, any_value(is_md_do), NULL),
-                provider_id % 5 = 0
-            FROM providers WHERE provider_id IS NOT NULL GROUP BY provider_id ORDER BY ALL""",
+            SELECT
+                provider_id,
+                if(count(DISTINCT is_md_do) = 1, any_value(is_md_do), NULL) AS label,
+                provider_id % 5 = 0 AS held_out
+            FROM providers WHERE provider_id IS NOT NULL GROUP BY provider_id""",
             dirty_folder,
         )
-        assert rows_of(rows.drop("probability")) == [tuple(r.values()) for r in expected.to_pylist()]
+        assert_same_rows(rows.drop("probability"), expected)
         assert rows.where("(probability BETWEEN 0 AND 1) IS NOT TRUE").isEmpty()
 
     def test_patient_score_keeps_up_with_least_squares(self, sources, medium_folder):
@@ -139,13 +140,11 @@ class TestPredictions:
             """
             SELECT DISTINCT provider_id, (
                 SELECT avg(_c7) FROM patient_scores
-                WHERE _c0 = provider_id AND _c7 BETWEEN 1 AND 100 AND _c7 <> 50)
-            FROM providers WHERE provider_id IS NOT NULL ORDER BY ALL""",
+                WHERE _c0 = provider_id AND _c7 BETWEEN 1 AND 100 AND _c7 <> 50) AS label
+            FROM providers WHERE provider_id IS NOT NULL""",
             dirty_folder,
         )
-        assert rows_of(rows, "provider_id", "label") == [
-            pytest.approx(tuple(row.values()), rel=1e-12) for row in expected.to_pylist()
-        ]
+        assert_same_rows(rows.select("provider_id", "label"), expected)
         assert rows.where("(prediction BETWEEN 1 AND 100) IS NOT TRUE").isEmpty()
 
     @pytest.mark.parametrize(
@@ -223,7 +222,8 @@ class TestSegments:
     )
     def test_as_many_segments_as_distinct_points_allow(self, spark, values, sizes):
         rows = [(provider, value, -value, 61.0) for provider, value in enumerate(values)]
-        result = provider_segments(frame(spark, "provider_id long, a double, b double, c double", rows))
+        profile = frame(spark, "provider_id long, a double, b double, c double", rows)
+        result = provider_segments(profile)
         numbers = {value: number for number, value in enumerate(dict.fromkeys(values), start=1)}
         assert rows_of(result.rows) == [(at, numbers[value]) for at, value in enumerate(values)]
         assert [segment.size for segment in result.segments] == sizes
@@ -247,8 +247,9 @@ class TestAnomalies:
         rows += [(provider, *values, 61.0) for provider, values in planted.items()]
         specialties += [(1000, 0), (1001, 0), (1001, 0), (1001, None), (1002, 0), (1002, 1)]
 
+        columns = "provider_id long, cost_mean double, care_mean double, flat_mean double"
         ranked = provider_anomalies(
-            frame(spark, "provider_id long, cost_mean double, care_mean double, flat_mean double", rows),
+            frame(spark, columns, rows),
             source(spark, "provider_specialties", specialties),
             ["cost", "care", "flat"],
         )

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from decimal import Decimal
+from functools import cache
 
 import pytest
 
@@ -11,7 +12,7 @@ from tests.building import extract, frame, write_sources
 from tests.comparing import rows_of
 from tests.example import PAYERS
 
-# Specialties that each lead to one category, apart from the last two, which share theirs.
+# Specialties with the key, name and level of the one category that each leads to.
 LEVEL_1, LEVEL_3, OVERRIDE, VISIT, LEVELLESS_VISIT, RESPELLED, FM, BH, PEDS, TWIN = range(1, 11)
 CATEGORIES = {
     LEVEL_1: (10, "ONE", 1),
@@ -35,13 +36,20 @@ CASES = {
     "aoc_rounding": {"has": {LEVEL_3: [60]}, "aoc": ["1.005", "0.004"]},
     "aoc_null_competes": {"has": {LEVEL_3: [60]}, "aoc": ["-5.000", None]},
     "foreign_cost": {"has": {LEVEL_1: [60]}, "cost": [(LEVEL_3, "001", 70)]},
-    "two_routes": {"has": {LEVEL_3: [60], TWIN: []}, "cost": [(LEVEL_3, "001", 70), (TWIN, "001", 8)]},
+    "two_routes": {
+        "has": {LEVEL_3: [60], TWIN: []},
+        "cost": [(LEVEL_3, "001", 70), (TWIN, "001", 8)],
+    },
     "odd_payer": {"has": {LEVEL_3: [60]}, "cost": [(LEVEL_3, "XYZ", 70)]},
     "blank_and_own": {"has": {LEVEL_3: [60]}, "cost": [(LEVEL_3, None, 5), (LEVEL_3, "001", 70)]},
     "blank_repeats": {"has": {LEVEL_3: [60]}, "cost": [(LEVEL_3, None, 5), (LEVEL_3, "001", 0)]},
     "empty_payer": {"has": {LEVEL_3: [60]}, "cost": [(LEVEL_3, "", 44)]},
     "unknown_credential": {"has": {OVERRIDE: [60]}, "md": None, "cost": [(OVERRIDE, "001", 70)]},
-    "no_degree": {"has": {OVERRIDE: [60], VISIT: [60]}, "md": False, "cost": [(OVERRIDE, "001", 70)]},
+    "no_degree": {
+        "has": {OVERRIDE: [60], VISIT: [60]},
+        "md": False,
+        "cost": [(OVERRIDE, "001", 70)],
+    },
     "levelless_visit": {"has": {LEVELLESS_VISIT: [60]}},
     "respelled_visit": {"has": {RESPELLED: [60]}},
     "copies_fill_top": {"has": {FM: [90], LEVEL_3: [10]}},
@@ -60,7 +68,8 @@ def case_tables():
         tables["office_visit_providers"] += [(provider,)] if case.get("listed", True) else []
         for specialty, scores in case["has"].items():
             tables["provider_specialties"].append((provider, specialty))
-            tables["experience_scores"] += [(provider, *CATEGORIES[specialty][:2], s) for s in scores]
+            key, name, _ = CATEGORIES[specialty]
+            tables["experience_scores"] += [(provider, key, name, score) for score in scores]
         tables["cost_scores"] += [(provider, *row, *extract(1)) for row in case.get("cost", [])]
         tables["patient_scores"] += [(provider, score) for score in case.get("patient", [])]
         tables["quality_scores"] += [(provider, Decimal(s)) for s in case.get("quality", [])]
@@ -79,12 +88,11 @@ def plan(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def look(plan):
     """Look up some columns of one case's rows at a stage."""
-    names = ("completed_payers", "category_scores", "office_visit_scores", "raw_scores", "published")
-    stages = {name: plan.stage(name).collect() for name in names}
+    collected = cache(lambda stage: plan.stage(stage).collect())
 
     def rows(case, *columns, stage="category_scores"):
         provider = list(CASES).index(case)
-        own = (row for row in stages[stage] if row.provider_id == provider)
+        own = (row for row in collected(stage) if row.provider_id == provider)
         return sorted((tuple(row[column] for column in columns) for row in own), key=repr)
 
     return rows

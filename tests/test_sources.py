@@ -87,8 +87,9 @@ def test_stored_table_reads_back_and_is_replaced_only_on_request(spark, tmp_path
 
 def test_scratch_folders_are_new_and_on_the_shared_storage(spark):
     first, second = (Path(files.scratch_folder(spark, "test")) for _ in range(2))
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first != second
-    assert first.is_dir() and first.parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    assert first.parent == Path(shared) and files.exists(spark, str(first))
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
@@ -99,7 +100,7 @@ def test_cluster_without_shared_storage_is_refused(master):
 
 
 def test_export_keeps_every_payer_code_apart(spark, tmp_path):
-    codes = ["001", " 001", "001\n", "1", "MLP", "mlp", "a/b=%41", "É", "__HIVE_DEFAULT_PARTITION__"]
+    codes = ["001", " 001", "001\n", "1", "MLP", "mlp", "é/b=%41", "__HIVE_DEFAULT_PARTITION__"]
     rows = sorted((1, 2, "NAME", code, 3.5) for code in codes * 2)
     published, target = constant_rows(spark, rows, PUBLISHED_SCHEMA), str(tmp_path / "export")
 

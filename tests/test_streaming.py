@@ -1,6 +1,7 @@
 """The streaming jobs, stopped in the middle of a batch and started again."""
 
 import random
+from contextlib import nullcontext
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from caregrade import STANDARD
 from caregrade.sources.readers import read_folder
-from caregrade.streaming.feeds import read_feed, start_batches
+from caregrade.streaming.feeds import StreamingJob, read_feed
 from caregrade.streaming.intake import CostIntake
 from caregrade.streaming.maxima import PillarMaxima
 from caregrade.streaming.monitoring import FeedMonitor
@@ -37,17 +38,19 @@ def run(spark, tmp_path):
     landing.mkdir()
 
     def deliver(make_job, name, stops):
-        def catch_up():
+        def catch_up(stop=None):
             job = make_job(str(tmp_path / "workspace"))
-            job.start(read_feed(spark, name, str(landing)), available_now=True).awaitTermination()
+            feed = read_feed(spark, name, str(landing))
+            with stop or nullcontext():
+                job.start(feed, available_now=True).awaitTermination()
             return job
 
         for number, rows in enumerate(deliveries_of(name, len(stops))):
             pq.write_table(as_delivered(name, rows), landing / f"{number}.parquet")
-            with stops[number], pytest.raises(StreamingQueryException, match="Stopped"):
-                catch_up()
-            catch_up()
-        return catch_up()
+            with pytest.raises(StreamingQueryException, match="Stopped"):
+                catch_up(stops[number])
+            job = catch_up()
+        return job
 
     return deliver
 
@@ -125,12 +128,11 @@ def test_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, mont
     rows = [(number, None, "", None, *extract(month)) for number, month in enumerate(months)]
     batches = []
 
-    def start(stream, available_now):
-        return start_batches(
-            stream, lambda batch, _: batches.append(rows_of(batch)), str(tmp_path), available_now
-        )
+    class Recorder(StreamingJob):
+        def process(self, batch, batch_id):
+            batches.append(rows_of(batch))
 
-    replay(source(spark, "cost_scores", rows), "cost_scores", start)
+    replay(source(spark, "cost_scores", rows), Recorder("cost_scores", str(tmp_path)))
     arrived = [row for batch in batches for row in batch]
     assert len(batches) == 3 and sorted(arrived) == rows
     assert [row[-1] for row in arrived] == [row[-1] for row in rows]
