@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql.types import DataType, DecimalType, IntegerType, StringType
+from pyspark.sql.types import DataType, DecimalType, StringType
 
 from caregrade.functions.sql import case, literal
 from caregrade.functions.text_order import from_text_order, to_text_order
@@ -42,17 +42,15 @@ def matched(pillar: Pillar, value: str) -> str:
 
 
 def to_sort_key(pillar: Pillar, value: str) -> str:
-    """A key whose natural order is the pillar's order of values."""
-    if not pillar.is_text:
-        return value
-    return to_text_order(value) if pillar.value_type == IntegerType() else f"string({value})"
+    """A fixed-size key whose natural order is the pillar's order of values."""
+    return to_text_order(value, _scale(pillar.value_type)) if pillar.is_text else value
 
 
 def from_sort_key(pillar: Pillar, key: str) -> str:
     """The value behind a key made by :func:`to_sort_key`."""
     if not pillar.is_text:
         return key
-    return from_text_order(key) if pillar.value_type == IntegerType() else _as_value(pillar, key)
+    return _as_value(pillar, from_text_order(key, _scale(pillar.value_type)))
 
 
 def greatest(pillar: Pillar, value: str) -> str:
@@ -102,4 +100,8 @@ def _as_value(pillar: Pillar, expression: str) -> str:
 
 def _spells_zero_with_decimals(pillar: Pillar, kind: DataType) -> bool:
     """As text, ``0.00`` sorts after ``0``: it counts as present and never as zero."""
-    return pillar.is_text and isinstance(kind, DecimalType) and kind.scale > 0
+    return pillar.is_text and _scale(kind) > 0
+
+
+def _scale(kind: DataType) -> int:
+    return kind.scale if isinstance(kind, DecimalType) else 0

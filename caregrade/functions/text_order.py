@@ -1,30 +1,40 @@
-"""Order integers the way their text sorts, without putting text into an aggregate.
+"""Order numbers the way their text sorts, without putting text into an aggregate.
 
 As text, ``9`` sorts after ``85`` and ``100``. Spark takes the maximum of strings by sorting
 every input partition first. The key built here is a long with the same order, so the same
 maximum runs as a hash aggregate.
+
+From its highest bits down, a key holds the whole part padded with zeros to ten digits, that
+part's length, and the fraction. A minus sign sorts before every digit, so the keys of negative
+numbers are shifted below zero.
 """
 
 from __future__ import annotations
 
-from caregrade.functions.sql import array
-
-# A key is the digits padded with zeros to ten places, followed by four bits for the number of
-# digits. A minus sign sorts before every digit, so negative numbers are shifted below zero.
-_PADDING = array(f"{10**zeros}L" for zeros in reversed(range(10)))
-_NEGATIVE_SHIFT = 2**40
-
-
-def to_text_order(value: str) -> str:
-    """A long that sorts like the text of a 32-bit integer."""
-    size = f"abs(bigint({value}))"
-    digits = f"length(string({size}))"
-    padded = f"{size} * element_at({_PADDING}, {digits})"
-    return f"(shiftleft({padded}, 4) + {digits} - if({value} < 0, {_NEGATIVE_SHIFT}, 0))"
+from decimal import Decimal
 
+from caregrade.functions.sql import array, literal
 
-def from_text_order(key: str) -> str:
-    """The integer that :func:`to_text_order` turned into this key."""
-    padded = f"shiftright({key} & {_NEGATIVE_SHIFT - 1}, 4)"
-    size = f"({padded} div element_at({_PADDING}, int({key} & 15)))"
-    return f"int({size} * if({key} < 0, -1, 1))"
+_PADDING = array(f"{10**zeros}L" for zeros in reversed(range(10)))
+_FRACTIONS = 2**20
+_LENGTHS = 2**4
+_NEGATIVE_SHIFT = 2**60
+
+
+def to_text_order(value: str, scale: int = 0) -> str:
+    """The key of a number of up to ten whole digits, written with ``scale`` (0 to 6) decimals."""
+    whole = f"abs(bigint({value}))"
+    length = f"length(string({whole}))"
+    padded = f"{whole} * element_at({_PADDING}, {length})"
+    fraction = f"bigint(abs({value}) % 1 * {10**scale})" if scale else "0"
+    shift = f"if({value} < 0, {_NEGATIVE_SHIFT}, 0)"
+    return f"(({padded} * {_LENGTHS} + {length}) * {_FRACTIONS} + {fraction} - {shift})"
+
+
+def from_text_order(key: str, scale: int = 0) -> str:
+    """The number that :func:`to_text_order` turned into this key."""
+    above_fraction = f"(({key} & {_NEGATIVE_SHIFT - 1}) div {_FRACTIONS})"
+    padding = f"element_at({_PADDING}, int({above_fraction} % {_LENGTHS}))"
+    whole = f"{above_fraction} div {_LENGTHS} div {padding}"
+    fraction = f"({key} & {_FRACTIONS - 1}) * {literal(Decimal(10) ** -scale)}" if scale else "0"
+    return f"(({whole} + {fraction}) * if({key} < 0, -1, 1))"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregrade.functions.credentials import gather_credentials
 from caregrade.functions.pillar_values import STORED_DECIMAL
 from caregrade.functions.scores import IS_SCORED
 from caregrade.functions.sql import array, case, literal
@@ -14,8 +15,6 @@ from caregrade.operators.release import COMPOSITE_SCORE
 from caregrade.operators.top_k import mean_of_best, top_k_means, with_place
 from caregrade.spec import ScoringSpec
 
-_CREDENTIALS = ("true", "false", "NULL")
-
 
 def visit_candidates(category_scores: DataFrame, cohort_flags: DataFrame) -> DataFrame:
     """Every scored row, of any category, with its provider's cohort flags if it has any."""
@@ -43,15 +42,11 @@ def office_visit_scores(
     A provider has one score per category and payer, however many source rows it has.
     """
     scores = category_scores.where(IS_SCORED).selectExpr("provider_id", "is_md_do", "score")
-    credentials = array(
-        f"struct(boolean({value}) AS is_md_do, bool_or(is_md_do <=> {value}) AS held)"
-        for value in _CREDENTIALS
-    )
     means = (
         with_place(scores, ["provider_id"], [F.desc("score")])
         .groupBy("provider_id")
         .agg(
-            F.expr(f"{credentials} AS _credentials"),
+            F.expr(f"{gather_credentials()} AS _credentials"),
             *(F.expr(f"{mean_of_best('score', c.top_k)} AS {c.name}_mean") for c in spec.cohorts),
         )
     )
@@ -64,8 +59,8 @@ def office_visit_scores(
             *(f"{mean} AS {name}" for name, mean in flagged.items()),
             f"coalesce({', '.join(flagged.values())}) AS score",
         )
-        .where("held")
-        .drop("held")
+        .where("_held")
+        .drop("_held")
     )
 
 

@@ -17,10 +17,13 @@ small enough to broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrade.functions import pillar_values as values
+from caregrade.functions.credentials import gather_credentials
 from caregrade.functions.sql import array, literal
 from caregrade.operators.frames import stack
 from caregrade.operators.roster import named_categories, only_providers, scorable_specialties
@@ -34,27 +37,9 @@ def pack_providers(sources: Sources, spec: ScoringSpec, only: DataFrame | None =
     ``_specialties`` lists the provider's specialties. A pillar recorded by provider is a plain
     value; one recorded by specialty or category is a map from :func:`map_key` to the value.
     """
-    plain = spec.pillars_by("provider")
-    facts = stack(
-        [
-            sources["providers"].selectExpr("provider_id", "struct(is_md_do) AS _credential"),
-            scorable_specialties(sources),
-            *(sources[p.source].selectExpr("provider_id", _sort_key(p)) for p in plain),
-        ]
-    )
-    reduced = facts.groupBy("provider_id").agg(
-        F.expr("collect_set(_credential) AS _credentials"),
-        F.expr("sort_array(collect_set(specialty_id)) AS _specialties"),
-        *(F.expr(f"{values.from_sort_key(p, f'max(`{p.name}`)')} AS `{p.name}`") for p in plain),
-    )
-    packed = (
-        only_providers(reduced, only)
-        .where("provider_id IS NOT NULL AND size(_specialties) > 0")
-        .selectExpr("* EXCEPT (_credentials)", "inline(_credentials)")
-    )
-    for pillar in spec.pillars_by("specialty", "category"):
-        packed = packed.join(_pack_map(sources, pillar, only).hint("merge"), "provider_id", "left")
-    return packed
+    nested = _nested_facts(sources, spec.pillars_by("specialty", "category"), only)
+    plain = _plain_facts(sources, spec.pillars_by("provider"), only)
+    return plain.join(nested.hint("merge"), "provider_id")
 
 
 def pack_payers(sources: Sources, spec: ScoringSpec, only: DataFrame | None = None) -> DataFrame:
@@ -78,7 +63,7 @@ def pack_payers(sources: Sources, spec: ScoringSpec, only: DataFrame | None = No
     )
     by_specialty = slotted.groupBy("provider_id", "_other_payer", "specialty_id").agg(
         F.expr("bit_or(shiftleft(1L, coalesce(_slot, 0))) AS _slots_used"),
-        *(F.expr(_greatest_per_slot(pillar, len(codes))) for pillar in spec.payer_pillars),
+        *(_greatest_per_slot(pillar, len(codes)) for pillar in spec.payer_pillars),
     )
     known = named_categories(sources).selectExpr("specialty_id", "true AS _known").distinct()
     payers = array(
@@ -90,10 +75,7 @@ def pack_payers(sources: Sources, spec: ScoringSpec, only: DataFrame | None = No
         .join(known, "specialty_id", "left")
         .repartition("provider_id")
         .groupBy("provider_id", "_other_payer")
-        .agg(
-            F.expr(f"{payers} AS _payers"),
-            *(F.expr(_slots_by_specialty(pillar)) for pillar in spec.payer_pillars),
-        )
+        .agg(F.expr(f"{payers} AS _payers"), *map(_slots_by_specialty, spec.payer_pillars))
         .drop("_other_payer")
     )
 
@@ -116,32 +98,60 @@ def map_key(pillar: Pillar) -> str:
     return "xxhash64(category_key, category_name)"
 
 
-def _sort_key(pillar: Pillar) -> str:
-    return f"{values.to_sort_key(pillar, values.prepared_score(pillar))} AS `{pillar.name}`"
+def _plain_facts(sources: Sources, pillars: Sequence[Pillar], only: DataFrame | None) -> DataFrame:
+    """Credentials and per-provider values, from one aggregate over all their sources."""
+    listed = sources["providers"].selectExpr("*", "true AS _listed")
+    scores = (sources[p.source].selectExpr("provider_id", _sort_key(p)) for p in pillars)
+    credentials = F.expr(f"{gather_credentials('_listed')} AS _credentials")
+    reduced = stack([listed, *scores]).groupBy("provider_id").agg(credentials, *_greatest(pillars))
+    return (
+        only_providers(reduced, only)
+        .selectExpr("* EXCEPT (_credentials)", "inline(_credentials)")
+        .where("_held")
+        .drop("_held")
+    )
 
 
-def _pack_map(sources: Sources, pillar: Pillar, only: DataFrame | None) -> DataFrame:
-    entries = (
+def _nested_facts(sources: Sources, pillars: Sequence[Pillar], only: DataFrame | None) -> DataFrame:
+    """Specialties and pillar maps. Entries are distinct before they are brought together."""
+    entries = [scorable_specialties(sources).distinct(), *(_entries(sources, p) for p in pillars)]
+    return (
+        only_providers(stack(entries), only)
+        .repartition("provider_id")
+        .groupBy("provider_id")
+        .agg(
+            F.expr("sort_array(collect_list(specialty_id)) AS _specialties"),
+            *(F.expr(f"map_from_entries(collect_list(`{p.name}`)) AS `{p.name}`") for p in pillars),
+        )
+        .where("size(_specialties) > 0")
+    )
+
+
+def _entries(sources: Sources, pillar: Pillar) -> DataFrame:
+    return (
         sources[pillar.source]
         .join(named_categories(sources), list(pillar.keys[1:]), "semi")
         .selectExpr("provider_id", f"{map_key(pillar)} AS _key", _sort_key(pillar))
         .groupBy("provider_id", "_key")
-        .agg(F.expr(f"{values.from_sort_key(pillar, f'max(`{pillar.name}`)')} AS _value"))
-    )
-    return (
-        only_providers(entries, only)
-        .repartition("provider_id")
-        .groupBy("provider_id")
-        .agg(F.expr(f"map_from_entries(collect_list(struct(_key, _value))) AS `{pillar.name}`"))
+        .agg(*_greatest([pillar]))
+        .selectExpr("provider_id", f"struct(_key, `{pillar.name}`) AS `{pillar.name}`")
     )
 
 
-def _greatest_per_slot(pillar: Pillar, slots: int) -> str:
-    keys = array(f"max(if(_slot = {slot}, `{pillar.name}`, NULL))" for slot in range(slots))
-    return f"{keys} AS `{pillar.name}`"
+def _sort_key(pillar: Pillar) -> str:
+    return f"{values.to_sort_key(pillar, values.prepared_score(pillar))} AS `{pillar.name}`"
+
+
+def _greatest(pillars: Sequence[Pillar]) -> list[Column]:
+    return [F.expr(values.from_sort_key(p, f"max(`{p.name}`)")).alias(p.name) for p in pillars]
+
+
+def _greatest_per_slot(pillar: Pillar, slots: int) -> Column:
+    keys = (f"max(if(_slot = {slot}, `{pillar.name}`, NULL))" for slot in range(slots))
+    greatest = (values.matched(pillar, values.from_sort_key(pillar, key)) for key in keys)
+    return F.expr(f"{array(greatest)} AS `{pillar.name}`")
 
 
-def _slots_by_specialty(pillar: Pillar) -> str:
-    value = values.matched(pillar, values.from_sort_key(pillar, "_key"))
-    entry = f"struct(specialty_id, transform(`{pillar.name}`, _key -> {value}))"
-    return f"map_from_entries(collect_list(if(_known, {entry}, NULL))) AS `{pillar.name}`"
+def _slots_by_specialty(pillar: Pillar) -> Column:
+    entry = f"if(_known, struct(specialty_id, `{pillar.name}`), NULL)"
+    return F.expr(f"map_from_entries(collect_list({entry})) AS `{pillar.name}`")

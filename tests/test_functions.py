@@ -10,16 +10,18 @@ from tests.building import frame
 from tests.comparing import rows_of
 
 
-def test_text_order_sorts_like_text_and_can_be_undone(spark):
-    chance = random.Random(0)
-    numbers = {0, 2**31 - 1, -(2**31)}
-    for digits in range(10):
-        near = [10**digits - 1, 10**digits, *(chance.randrange(10**digits) for _ in range(50))]
-        numbers |= {*near, *(-number for number in near)}
-    keyed = frame(spark, "n int", [(n,) for n in [*numbers, None]]).selectExpr(
-        f"{to_text_order('n')} AS key", "n"
+@pytest.mark.parametrize("scale", [0, 2, 6])
+def test_text_order_sorts_like_text_and_can_be_undone(spark, scale):
+    chance, kind = random.Random(0), f"decimal(10,{scale})" if scale else "int"
+    digits = {0, 2**31 - 1, -(2**31)}
+    for length in range(10):
+        near = [10**length - 1, 10**length, *(chance.randrange(10**length) for _ in range(50))]
+        digits |= {*near, *(-number for number in near)}
+    numbers = [Decimal(number).scaleb(-scale) if scale else number for number in digits]
+    keyed = frame(spark, f"n {kind}", [(n,) for n in [*numbers, None]]).selectExpr(
+        f"{to_text_order('n', scale)} AS key", "n"
     )
-    null, *rows = rows_of(keyed.selectExpr("*", from_text_order("key")))
+    null, *rows = rows_of(keyed.selectExpr("*", from_text_order("key", scale)))
 
     assert null == (None, None, None)
     assert [n for _, n, _ in rows] == sorted(numbers, key=str)
