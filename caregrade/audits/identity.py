@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caregrade.layout import PEER_GROUP
 from caregrade.operators.components import link_to_roots
+from caregrade.operators.salting import with_group_figure
 
 
 def provider_identity_groups(quality_detail: DataFrame) -> DataFrame:
@@ -17,20 +18,14 @@ def provider_identity_groups(quality_detail: DataFrame) -> DataFrame:
     """
     registered = quality_detail.where("npi != '' AND provider_id IS NOT NULL")
     holders = registered.selectExpr("npi", "provider_id AS node").distinct()
-    lowest = holders.groupBy("npi").agg(F.min("node").alias("parent"))
-    members = link_to_roots(holders.join(lowest, "npi").where("node > parent")).selectExpr(
-        "node AS provider_id", "parent AS group_id"
-    )
-    sizes = members.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
-    return (
-        quality_detail.select("provider_id")
-        .dropna()
-        .distinct()
-        .join(members, "provider_id", "left")
-        .selectExpr("provider_id", "coalesce(group_id, provider_id) AS group_id")
-        .join(sizes, "group_id", "left")
-        .selectExpr("provider_id", "group_id", "coalesce(group_size, 1) AS group_size")
+    links = with_group_figure(holders, "npi", "parent", F.min, F.col("node"))
+    roots = link_to_roots(links.where("node > parent"))
+    providers = quality_detail.selectExpr("provider_id AS node").dropna().distinct()
+    members = providers.join(roots, "node", "left").selectExpr(
+        "node AS provider_id", "coalesce(parent, node) AS group_id"
     )
+    sized = with_group_figure(members, "group_id", "group_size", F.sum, F.lit(1))
+    return sized.select("provider_id", "group_id", "group_size")
 
 
 def identity_score_gaps(published: DataFrame, groups: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def predict_credential(sources: Sources) -> Predictions:
 
     shares = training.groupBy("lowest").agg(F.expr("avg(int(label)) AS baseline"))
     rows = (
-        estimated.join(shares, "lowest", "left")
+        estimated.join(materialize(shares, "shares"), "lowest", "left")
         .select("provider_id", "label", "held_out", "probability", "baseline")
         .fillna({"baseline": share})
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregrade.operators.salting import with_group_figure
 from caregrade.sources.writers import materialize
 
 
@@ -16,38 +17,35 @@ def link_to_roots(links: DataFrame) -> DataFrame:
     """Point every linked node straight at the lowest node of its component.
 
     Both the input and the result have the columns ``node`` and ``parent``, with
-    ``node > parent``; a component's lowest node has no row. Each pass is written to a scratch
+    ``node > parent``; a component's lowest node has no row. Each step is written to a scratch
     table, which keeps the plan short and survives lost executors.
     """
     links = materialize(links.select("node", "parent").distinct(), "links")
     while True:
-        stepped = materialize(_small_star(_large_star(links)), "links")
-        links = stepped.drop("moved")
-        if stepped.where("moved").isEmpty():
-            return links
-
-
-def _lowest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("lowest"))
+        links = _store(_small_star(_store(_large_star(links))))
+        if links.where("moved").isEmpty():
+            return links.drop("moved")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its parent to that parent's own lowest parent."""
-    onward = _lowest_parents(links).withColumnRenamed("node", "parent")
-    return links.join(onward, "parent", "left").selectExpr(
-        "node", "coalesce(lowest, parent) AS parent", "lowest IS NOT NULL AS moved"
+    ends = links.selectExpr("stack(2, node, parent, parent, node) AS (centre, neighbour)")
+    return (
+        with_group_figure(ends, "centre", "lowest", F.min, F.least("centre", "neighbour"))
+        .where("neighbour > centre")
+        .selectExpr("neighbour AS node", "lowest AS parent", "lowest != centre AS moved")
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Keep each node's lowest parent, and link its other parents to that one."""
-    return (
-        links.join(_lowest_parents(links), "node")
-        .selectExpr(
-            "if(parent = lowest, node, parent) AS node",
-            "lowest AS parent",
-            "moved OR parent != lowest AS moved",
-        )
-        .groupBy("node", "parent")
-        .agg(F.bool_or("moved").alias("moved"))
+    return with_group_figure(links, "node", "lowest", F.min, F.col("parent")).selectExpr(
+        "if(parent = lowest, node, parent) AS node",
+        "lowest AS parent",
+        "moved OR parent != lowest AS moved",
     )
+
+
+def _store(links: DataFrame) -> DataFrame:
+    distinct = links.groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))
+    return materialize(distinct, "links")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caregrade.functions.sql import is_in
 from caregrade.layout import CATEGORY
+from caregrade.operators.frames import stack
 from caregrade.operators.partitioning import by_provider
 from caregrade.sources.readers import Sources
 from caregrade.spec import LevelOverride, ScoringSpec
@@ -18,11 +19,13 @@ def build_roster(sources: Sources) -> DataFrame:
     """Expand every provider row to its specialties, categories and listed levels.
 
     Unmatched providers stay and repeated source rows multiply, so this shows the directory as
-    it was delivered.
+    it was delivered. The outer join to specialties is taken in two parts, because Spark can
+    split a hot provider's specialty rows across tasks only in an inner join.
     """
+    providers, practised = sources["providers"], sources["provider_specialties"]
+    unmatched = providers.join(practised.select("provider_id").distinct(), "provider_id", "anti")
     return (
-        sources["providers"]
-        .join(sources["provider_specialties"], "provider_id", "left")
+        stack([providers.join(practised, "provider_id"), unmatched])
         .join(sources["specialties"], "specialty_id", "left")
         .join(sources["specialty_categories"], "specialty_id", "left")
         .join(sources["category_levels"], "category_key", "left")
