@@ -7,11 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregrade.frames import stack, stack_named
 from caregrade.functions.scores import IS_SCORED
 from caregrade.functions.sql import case, is_in, literal
 from caregrade.layout import CATEGORY
 from caregrade.operators import roster
-from caregrade.operators.frames import stack, stack_named
 from caregrade.sources.readers import Sources
 from caregrade.spec import LevelOverride, Pillar, ScoringSpec
 from caregrade.standard import STANDARD

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caregrade.frames import stack_named
 from caregrade.layout import SCORE_KEY
-from caregrade.operators.frames import stack_named
 
 _CONFLICTS = {
     "credential_count": "is_md_do",

@@ -8,10 +8,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregrade.frames import stack_named
 from caregrade.functions import pillar_values as values
 from caregrade.functions.sql import all_of, literal
 from caregrade.layout import CATEGORY
-from caregrade.operators.frames import stack_named
 from caregrade.sources.readers import Sources
 from caregrade.spec import GRAIN_KEYS, Pillar, ScoringSpec
 from caregrade.standard import STANDARD

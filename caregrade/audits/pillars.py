@@ -7,11 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregrade.frames import stack
 from caregrade.functions import pillar_values as values
 from caregrade.functions.scores import IS_SCORED, is_office_visit
 from caregrade.functions.sql import array, case, is_in, literal
 from caregrade.layout import SCORE_KEY
-from caregrade.operators.frames import stack
 from caregrade.operators.release import COMPOSITE_SCORE
 from caregrade.operators.scoring import is_lacking, points
 from caregrade.sources.readers import Sources

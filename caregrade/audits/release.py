@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caregrade.frames import stack_named
 from caregrade.functions.scores import BAND_EDGES, IS_SCORED, band_names, band_of, is_office_visit
 from caregrade.functions.sketches import distinct_sketch
 from caregrade.functions.sql import array, literal
 from caregrade.layout import PEER_GROUP
-from caregrade.operators.frames import stack_named
 from caregrade.plans.publishing import read_release
 from caregrade.sources.writers import check_mode, write_table
 from caregrade.spec import ScoringSpec

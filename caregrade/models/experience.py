@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caregrade.frames import stack
 from caregrade.functions.sql import literal
 from caregrade.models.holdout import IS_TRAINING, Predictions, evaluate, is_held_out
-from caregrade.operators.frames import stack
 from caregrade.operators.partitioning import by_provider
 from caregrade.operators.roster import distinct_specialties
 from caregrade.sources.readers import Sources

@@ -7,9 +7,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregrade.frames import stack
 from caregrade.functions.sql import is_in, literal
 from caregrade.models.holdout import IS_TRAINING, Predictions, evaluate, is_held_out
-from caregrade.operators.frames import stack
 from caregrade.sources.readers import Sources
 from caregrade.sources.schemas import SCORE_SCALES
 from caregrade.sources.writers import materialize

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType
 
-from caregrade.operators.frames import constant_rows
+from caregrade.frames import constant_rows
 from caregrade.sources.schemas import schema_of
 
 _SCHEMA = schema_of(pillar=StringType(), weight=DoubleType(), explained_share=DoubleType())

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caregrade.frames import stack
 from caregrade.functions.sql import case, is_in, literal
-from caregrade.operators.frames import stack
 from caregrade.sources.readers import Sources
 from caregrade.spec import ScoringSpec
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from caregrade.operators.frames import constant_rows
+from caregrade.frames import constant_rows
 from caregrade.sources.schemas import schema_of
 
 LOOKUP_SCHEMA = schema_of(domain_code=StringType(), domain_name=StringType())

@@ -22,10 +22,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caregrade.frames import stack
 from caregrade.functions import pillar_values as values
 from caregrade.functions.credentials import gather_credentials
 from caregrade.functions.sql import array, literal
-from caregrade.operators.frames import stack
 from caregrade.operators.roster import named_categories, only_providers, scorable_specialties
 from caregrade.sources.readers import Sources
 from caregrade.spec import Pillar, ScoringSpec

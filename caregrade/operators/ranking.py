@@ -48,7 +48,9 @@ def rank_in_groups(
 
     # Rows that are still crowded share one value, so they rank alike in whichever task they are.
     salt = F.when(F.col("_crowded"), F.xxhash64(*rows.columns))
-    within_range = Window.partitionBy(*by, "_above", salt).orderBy(F.desc("_ticks"))
+    # Spark sorts fastest on the first key, so that one is made to tell the ranges apart.
+    range_keys = (F.xxhash64(*by, "_above"), *by, "_above", salt)
+    within_range = Window.partitionBy(*range_keys).orderBy(F.desc("_ticks"))
     rank = F.col("_above") + F.rank().over(within_range)
     return located.select(*rows.columns, "group_size", rank.alias("rank"))
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregrade.frames import stack
 from caregrade.functions.sql import is_in
 from caregrade.layout import CATEGORY
-from caregrade.operators.frames import stack
 from caregrade.operators.partitioning import by_provider
 from caregrade.sources.readers import Sources
 from caregrade.spec import LevelOverride, ScoringSpec

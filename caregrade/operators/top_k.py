@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caregrade.operators.frames import stack
+from caregrade.frames import stack
 
 
 def with_place(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

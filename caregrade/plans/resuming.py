@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
 import logging
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -11,10 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregrade.operators.frames import stack
+from caregrade.frames import stack
 from caregrade.plans.stages import ScoringPlan
 from caregrade.sources.readers import read_sources
-from caregrade.sources.spec_file import format_spec
+from caregrade.sources.spec_file import fingerprint
 from caregrade.sources.versioned import VersionedTable
 from caregrade.spec import ScoringSpec
 from caregrade.standard import STANDARD
@@ -51,7 +49,7 @@ def run_stages(
     meant for one delivery of the sources: use a new one when their content changes.
     """
     sources = read_sources(spark, locations)
-    run = _run_label({name: locations[name] for name in sources}, spec)
+    run = "run-" + fingerprint(spec, {name: locations[name] for name in sources})
     finished: dict[str, DataFrame] = {}
     for name, stage in STORED_STAGES.items():
         rows = ScoringPlan(sources, spec, **finished).stage(stage)
@@ -78,8 +76,3 @@ def stage_summary(stages: Iterable[StoredStage]) -> DataFrame:
 
 def _score_column(rows: DataFrame) -> str:
     return "score" if "score" in rows.columns else "composite_score"
-
-
-def _run_label(locations: Mapping[str, str], spec: ScoringSpec) -> str:
-    settings = json.dumps(locations, sort_keys=True) + format_spec(spec)
-    return "run-" + hashlib.sha256(settings.encode()).hexdigest()[:16]

@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caregrade.frames import stack_named
 from caregrade.operators import office_visits, payers, pillars, roster, scoring
-from caregrade.operators.frames import stack_named
 from caregrade.plans.stages import ScoringPlan
 from caregrade.sources.readers import read_folder
 from caregrade.sources.schemas import CATEGORY_SOURCES, DIRECTORY_SOURCES

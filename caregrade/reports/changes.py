@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregrade.frames import stack
 from caregrade.functions.scores import band_of
 from caregrade.functions.sql import case
 from caregrade.layout import SCORE_KEY
-from caregrade.operators.frames import stack
 
 # Smaller differences are floating-point noise.
 _TOLERANCE = 1e-9

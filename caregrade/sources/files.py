@@ -21,7 +21,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, target = _resolve(spark, folder)
     if not system.exists(target):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(target))
+    # Joining the paths in the JVM fetches them in one call, however many there are.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(target))
+    listing = spark._jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", paths)
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

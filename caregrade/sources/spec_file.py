@@ -6,6 +6,7 @@ leaves out are taken from the standard rules.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, replace
@@ -44,6 +45,12 @@ def format_spec(spec: ScoringSpec) -> str:
     return json.dumps(document, indent=2, default=str)
 
 
+def fingerprint(spec: ScoringSpec, *context: object) -> str:
+    """A short name for these rules and any further JSON values, to recognise stored work by."""
+    described = format_spec(spec) + json.dumps(context, sort_keys=True)
+    return hashlib.sha256(described.encode()).hexdigest()[:16]
+
+
 def _exactly(kind: type) -> Callable[[Any], Any]:
     def check(value: Any) -> Any:
         if type(value) is not kind:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from caregrade.operators.frames import no_rows, stack
+from caregrade.frames import no_rows, stack
 from caregrade.sources import files
 
 _MARKERS = "_commits"
@@ -72,14 +72,15 @@ class VersionedTable:
         if not self.keys or len(live) <= 1:
             return self._rows(self._scan(live, only))
 
-        # The oldest commit is the large one. It is only filtered; the later ones are resolved.
-        oldest, later = self._scan(live[:1], only), self._scan(live[1:], only)
+        if only is not None:
+            return self._rows(self._latest(self._scan(live, only)))
+
+        # The oldest commit is the large one, so it is only filtered by the changed keys.
+        oldest, later = self._scan(live[:1]), self._scan(live[1:])
         changed = later.selectExpr(*(f"{key} AS _new_{key}" for key in self.keys)).distinct()
         same_key = F.expr(" AND ".join(f"{key} <=> _new_{key}" for key in self.keys))
-        if len(live) > 2:
-            latest = F.max("_commit").over(Window.partitionBy(*self.keys))
-            later = later.withColumn("_latest", latest).where("_commit = _latest")
-        return self._rows(stack([oldest.join(changed, same_key, "anti"), later]))
+        newer = later if len(live) == 2 else self._latest(later)
+        return self._rows(stack([oldest.join(changed, same_key, "anti"), newer]))
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Replace the whole table; returns the rows as stored."""
@@ -107,9 +108,10 @@ class VersionedTable:
         return self.add(combine(stack([rows, stored])), label)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current rows no longer need, for a retention job to clear."""
-        live = self._live()
-        return [f"{self.path}/{commit.name}" for commit in self._commits() if commit not in live]
+        """Folders of old commits and stopped attempts, which can go once the writer is done."""
+        needed = {_MARKERS, *(commit.name for commit in self._live())}
+        names = files.list_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if name not in needed]
 
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         if label is not None and not re.fullmatch(r"[\w.-]+", label):
@@ -142,5 +144,9 @@ class VersionedTable:
         rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{c.name}" for c in commits))
         return rows if only is None else rows.join(only, self.keys, "semi")
 
+    def _latest(self, scanned: DataFrame) -> DataFrame:
+        latest = F.max("_commit").over(Window.partitionBy(*self.keys))
+        return scanned.withColumn("_latest", latest).where("_commit = _latest")
+
     def _rows(self, scanned: DataFrame) -> DataFrame:
         return scanned.where("_removed IS NULL").select(*self.schema.names)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType
 
-from caregrade.operators.frames import constant_rows, stack
+from caregrade.frames import constant_rows, stack
 from caregrade.sources.schemas import schema_of
 from caregrade.sources.versioned import VersionedTable
 from caregrade.spec import WEIGHT_TYPE, ScoringSpec, SpecError, Weights, check_weights

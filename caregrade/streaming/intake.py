@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from caregrade.frames import stack
 from caregrade.functions.sql import case
-from caregrade.operators.frames import stack
 from caregrade.sources.schemas import SOURCE_SCHEMAS, schema_of
 from caregrade.sources.versioned import VersionedTable
 from caregrade.streaming.feeds import StreamingJob, batch_label

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
-from caregrade.operators.frames import stack
+from caregrade.frames import stack
 from caregrade.sources.schemas import schema_of
 from caregrade.sources.versioned import VersionedTable
 from caregrade.streaming.feeds import StreamingJob, batch_label

@@ -10,6 +10,7 @@ from caregrade.plans.stages import ScoringPlan
 from caregrade.reports.changes import band_moves
 from caregrade.sources.readers import Sources
 from caregrade.sources.schemas import SOURCE_SCHEMAS, schema_of
+from caregrade.sources.spec_file import fingerprint
 from caregrade.sources.versioned import VersionedTable
 from caregrade.spec import GRAIN_KEYS, ScoringSpec
 from caregrade.standard import STANDARD
@@ -28,7 +29,6 @@ _ALERT_SCHEMA = schema_of(
     new_band=StringType(),
 )
 _STATIC_STAGES = ("packed_providers", "provider_cohorts")
-_INITIAL = "initial"
 
 
 class LiveScores(StreamingJob):
@@ -36,7 +36,8 @@ class LiveScores(StreamingJob):
 
     The first use of a workspace stores everything that does not depend on costs, and the scores
     without any cost rows. A batch then rescores only its own providers, from those tables and
-    the cost rows received so far. No state is held in memory and no row is too late.
+    the cost rows received so far. No state is held in memory and no row is too late. A restart
+    under other rules or weights first rescores everyone, so the table never mixes the two.
     """
 
     def __init__(
@@ -47,11 +48,12 @@ class LiveScores(StreamingJob):
         self._costs = VersionedTable(spark, f"{workspace}/costs", _COST_SCHEMA)
         self._scores = live_scores(spark, f"{workspace}/scores")
         self._static: dict[str, DataFrame] = {}
+        label = self._rules_label()
         for stage in _STATIC_STAGES:
             rows = self._plan().stage(stage)
             table = VersionedTable(spark, f"{workspace}/{stage}", rows.schema)
-            self._static[stage] = table.overwrite(rows, _INITIAL)
-        self._scores.overwrite(self._plan().published, _INITIAL)
+            self._static[stage] = table.overwrite(rows, label)
+        self._scores.overwrite(self._plan().published, label)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Record a batch of cost rows and replace the stored rows of its providers."""
@@ -68,6 +70,13 @@ class LiveScores(StreamingJob):
         new = self._scores.add(self._plan(affected).published, label, replacing=affected)
         return self._scores.read(only=affected, before=label), new
 
+    def _rules_label(self) -> str:
+        """The label of the last full scoring if it followed these rules, otherwise a new one."""
+        earlier = [label for label in self._scores.labels() if label.startswith("rules-")]
+        rules = fingerprint(self._spec)
+        unchanged = earlier and earlier[-1].endswith(rules)
+        return earlier[-1] if unchanged else f"rules-{len(earlier)}-{rules}"
+
     def _plan(self, only: DataFrame | None = None) -> ScoringPlan:
         sources = {**self._sources, "cost_scores": self._costs.read()}
         return ScoringPlan(sources, self._spec, only, **self._static)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from caregrade.operators.frames import constant_rows
+from caregrade.frames import constant_rows
 from caregrade.sources.schemas import SOURCE_SCHEMAS
 
 Tables = Mapping[str, Sequence[tuple]]

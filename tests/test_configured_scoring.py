@@ -8,7 +8,7 @@ from importlib import resources
 import pytest
 
 from caregrade import STANDARD, ScoringPlan
-from caregrade.operators.frames import constant_rows
+from caregrade.frames import constant_rows
 from caregrade.plans.queries import configured_scoring_run
 from caregrade.sources.schemas import PUBLISHED_SCHEMA
 from caregrade.sources.spec_file import parse_spec

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from caregrade import SourceError, folder_locations, read_sources
-from caregrade.operators.frames import constant_rows
+from caregrade.frames import constant_rows
 from caregrade.sources import exports, files
 from caregrade.sources.readers import read_source
 from caregrade.sources.schemas import PUBLISHED_SCHEMA

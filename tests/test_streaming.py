@@ -15,11 +15,11 @@ from caregrade.streaming.maxima import PillarMaxima
 from caregrade.streaming.monitoring import FeedMonitor
 from caregrade.streaming.queries import stream_score_alerts
 from caregrade.streaming.replay import replay
-from caregrade.streaming.rescoring import ScoreAlerts
+from caregrade.streaming.rescoring import LiveScores, ScoreAlerts
 from tests import example
 from tests.brute_force import published_rows
 from tests.building import as_delivered, extract, source, write_sources
-from tests.comparing import assert_same_rows, defined, rows_of
+from tests.comparing import assert_same_rows, defined, rows_of, scores_of
 from tests.dirty import dirty_tables
 from tests.stopping import stop_at_commit
 
@@ -87,6 +87,14 @@ def test_scores_and_alerts_survive_a_stop_at_every_commit(spark, run, dirty_fold
     assert_same_rows(live.published(), defined("publish_scores", dirty_folder))
 
 
+def test_restart_under_other_rules_rescores_everyone(spark, example_folder, tmp_path):
+    sources = read_folder(spark, example_folder)
+    LiveScores(spark, sources, str(tmp_path)).process(sources["cost_scores"], 0)
+    for spec, score in ((STANDARD.numeric(), 80), (STANDARD, 34.4)):
+        published = LiveScores(spark, sources, str(tmp_path), spec).published()
+        assert scores_of(published)[2, 461, "MLP"] == pytest.approx(score)
+
+
 def test_alert_names_both_bands(spark, tmp_path):
     costs = [*example.TABLES["cost_scores"], (1, 10, "001", 99, *extract(9))]
     folder = write_sources(tmp_path, {**example.TABLES, "cost_scores": costs})
