@@ -12,28 +12,31 @@ from caregrade.standard import STANDARD
 
 
 def provider_scorecard(published: DataFrame, spec: ScoringSpec = STANDARD) -> DataFrame:
-    """One row per provider: its office-visit score, and breadth, mean and best of the rest."""
-    office_visit = is_office_visit(spec)
-    return (
+    """One row per provider: its office-visit score, and breadth, mean and best of the rest.
+
+    Each row is tallied once under its category and once under its payer. Two distinct counts
+    would give the same, but Spark would shuffle rows that are already grouped by provider.
+    """
+    tallies = (
         published.selectExpr(
             "provider_id",
-            f"if({office_visit}, composite_score, NULL) AS visit_score",
-            f"if({office_visit}, NULL, composite_score) AS score",
-            f"if({office_visit}, NULL, category_key) AS category_key",
-            f"if({office_visit}, NULL, payer_group) AS payer_group",
-        )
-        .groupBy("provider_id")
-        .agg(
-            F.max("visit_score").alias("office_visit_score"),
-            F.count_distinct("category_key").alias("category_count"),
-            F.count_distinct("payer_group").alias("payer_count"),
-            F.avg("score").alias("mean_score"),
-            F.max("score").alias("best_score"),
-            F.expr(
-                f"min(if(score IS NULL, NULL, struct(-{ticks('score')}, category_key)))"
-                ".category_key AS best_category_key"
-            ),
+            "composite_score AS score",
+            f"{is_office_visit(spec)} AS is_visit",
+            "stack(2, category_key, NULL, NULL, payer_group) AS (category, payer)",
         )
+        .groupBy("provider_id", "is_visit", "category", "payer")
+        .agg(*map(F.expr, ["count(*) AS rows", "sum(score) AS total", "max(score) AS best"]))
+    )
+    categories = "FILTER (WHERE NOT is_visit AND category IS NOT NULL)"
+    return tallies.groupBy("provider_id").agg(
+        F.expr("max(best) FILTER (WHERE is_visit) AS office_visit_score"),
+        F.expr(f"count(*) {categories} AS category_count"),
+        F.expr("count(payer) FILTER (WHERE NOT is_visit) AS payer_count"),
+        F.expr(f"sum(total) {categories} / sum(rows) {categories} AS mean_score"),
+        F.expr(f"max(best) {categories} AS best_score"),
+        F.expr(f"min_by(category, struct(-{ticks('best')}, category)) {categories}").alias(
+            "best_category_key"
+        ),
     )
 
 

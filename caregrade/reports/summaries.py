@@ -22,10 +22,12 @@ _DIMENSIONS = ("care_level", "is_md_do", "payer_group")
 def score_summary(raw: DataFrame) -> DataFrame:
     """Published scores by every combination of care level, credential and payer group.
 
-    ``grouped_by`` tells a subtotal's nulls from real ones. Rows are first reduced per provider,
-    so the cube multiplies that smaller table.
+    ``grouped_by`` tells a subtotal's nulls from real ones. Rows are reduced per provider and then
+    copied once for each subset of the dimensions, whose number has a bit for each one it keeps.
+    Unlike ``cube``, this lets providers be counted within the partitions they are already in.
     """
-    grouped = ", ".join(f"if(grouping({name}) = 0, '{name}', NULL)" for name in _DIMENSIONS)
+    keeps = {name: f"getbit(subset, {bit}) = 1" for bit, name in enumerate(_DIMENSIONS)}
+    kept_names = ", ".join(f"if({kept}, '{name}', NULL)" for name, kept in keeps.items())
     return (
         raw.where(IS_PUBLISHED)
         .selectExpr("provider_id", *_DIMENSIONS, f"{COMPOSITE_SCORE} AS score")
@@ -36,17 +38,20 @@ def score_summary(raw: DataFrame) -> DataFrame:
             F.min("score").alias("lowest"),
             F.max("score").alias("highest"),
         )
-        .cube(*_DIMENSIONS)
+        .selectExpr("*", f"explode(sequence(0, {2 ** len(_DIMENSIONS) - 1})) AS subset")
+        .withColumns({name: F.expr(f"if({kept}, {name}, NULL)") for name, kept in keeps.items()})
+        .groupBy("subset", *_DIMENSIONS)
         .agg(
-            F.expr(f"coalesce(nullif(concat_ws(',', {grouped}), ''), 'total') AS grouped_by"),
             F.sum("rows").alias("row_count"),
             F.count_distinct("provider_id").alias("provider_count"),
             F.expr("sum(total) / sum(rows) AS mean_score"),
             F.min("lowest").alias("min_score"),
             F.max("highest").alias("max_score"),
         )
-        .where("row_count > 0")
-        .selectExpr("grouped_by", "* EXCEPT (grouped_by)")
+        .selectExpr(
+            f"if(subset = 0, 'total', concat_ws(',', {kept_names})) AS grouped_by",
+            "* EXCEPT (subset)",
+        )
     )
 
 
