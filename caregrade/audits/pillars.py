@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrade.frames import stack
@@ -48,7 +48,7 @@ def coverage(raw: DataFrame, tests: Mapping[str, str]) -> DataFrame:
     and ``x_providers``. Each level is rolled up from the one before, so rows are read once.
     """
 
-    def each(template: str) -> list:
+    def each(template: str) -> list[Column]:
         return [F.expr(template.format(name=name)) for name in tests]
 
     passed = (F.expr(f"bool_or({test}) AS {name}_passed") for name, test in tests.items())
@@ -72,7 +72,10 @@ def coverage(raw: DataFrame, tests: Mapping[str, str]) -> DataFrame:
 
 
 def pillar_coverage(raw: DataFrame, spec: ScoringSpec = STANDARD) -> DataFrame:
-    """One row: the providers and keys whose aoc, experience, patient and cost are no defaults."""
+    """One row: the providers and keys with an aoc, experience, patient or cost of their own.
+
+    A value equal to the default does not count, nor do the placeholders in office-visit rows.
+    """
     measured = {
         name: f"{values.as_number(spec.pillar(name))} != {literal(spec.pillar(name).default)}"
         for name in ("aoc", "experience", "patient", "cost")

@@ -23,8 +23,8 @@ from caregrade.spec import Pillar, ScoringSpec
 
 FULL_POINTS = 100
 
-# Pillar values are weighted as whole ten-thousandths. Doubles hold those products and their sum
-# exactly, which gives the result of decimal arithmetic at a fraction of its cost.
+# Pillar values are weighted as whole ten-thousandths. Integer arithmetic on those is as exact as
+# decimal arithmetic, at a fraction of its cost.
 UNITS = 10_000
 
 
@@ -96,7 +96,7 @@ def composite_score(charged: DataFrame, spec: ScoringSpec) -> DataFrame:
     """
     units = f"if({IS_SCORED}, {' + '.join(f'_{name}_units' for name in spec.pillar_names)}, NULL)"
     scale = UNITS * FULL_POINTS
-    num = f"CAST(bigint({units}) AS decimal(18,0)) * {1 / scale:f}"
+    num = f"CAST({units} AS decimal(18,0)) * {1 / scale:f}"
     return charged.selectExpr(
         "*",
         f"CAST({num} AS {values.STORED_DECIMAL}) AS num",
@@ -148,4 +148,4 @@ def points(pillar: Pillar, spec: ScoringSpec) -> str:
 
 def weighted_units(pillar: Pillar, spec: ScoringSpec) -> str:
     """The pillar's value in :data:`UNITS` times its points: an exact whole number."""
-    return f"(rint({values.as_number(pillar)} * {UNITS}) * {points(pillar, spec)})"
+    return f"(floor({values.as_number(pillar)} * {UNITS} + 0.5D) * {points(pillar, spec)})"

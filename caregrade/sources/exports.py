@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregrade.sources.schemas import PUBLISHED_SCHEMA
-from caregrade.sources.writers import check_mode
+from caregrade.sources.writers import check_mode, check_replaceable
 
 # Codes of capitals and digits name their folder. Any other is spelled in hexadecimal, so that
 # "mlp" and " 001" stay apart from "MLP" and "001" on every file system.
@@ -20,6 +20,8 @@ def export_by_payer(published: DataFrame, target: str, mode: str = "error") -> N
     code is ever guessed back from a folder name.
     """
     check_mode(mode)
+    if mode == "overwrite":
+        check_replaceable(published.sparkSession, target, prefix="payer=")
     (
         published.selectExpr("*", f"{_FOLDER} AS payer")
         .write.mode(mode)

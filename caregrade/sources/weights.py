@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
@@ -15,6 +16,8 @@ from caregrade.sources.schemas import schema_of
 from caregrade.sources.versioned import VersionedTable
 from caregrade.spec import WEIGHT_TYPE, ScoringSpec, SpecError, Weights, check_weights
 
+logger = logging.getLogger(__name__)
+
 
 class WeightsTable:
     """Pillar weights per care level. Revised rows stay in the table as inactive."""
@@ -36,6 +39,8 @@ class WeightsTable:
 
     def read(self) -> DataFrame:
         """All rows, active and retired."""
+        if not self._table.labels():
+            raise FileNotFoundError(f"there is no weights table at {self._table.path}")
         return self._table.read()
 
     def active_weights(self) -> Weights:
@@ -51,8 +56,6 @@ class WeightsTable:
 
     def revise(self, care_level: int, weights: Mapping[str, Decimal], as_of: dt.date) -> None:
         """Retire a level's active row and add a new one. A repeated revision changes nothing."""
-        if not self._table.labels():
-            raise SpecError(f"there is no weights table at {self._table.path} to revise")
         revision = self._active_rows({care_level: weights}, as_of)
         retired = self.read().withColumn("active", F.expr(f"active AND care_level != {care_level}"))
         points = "_".join(str(int(weights[name] * 100)) for name in self._pillars)
@@ -78,4 +81,7 @@ def with_stored_weights(
     """
     table = WeightsTable(spark, path, spec.pillar_names)
     table.create(spec.weights, as_of or dt.date.today())
-    return spec.with_weights(table.active_weights())
+    weights = table.active_weights()
+    if weights != spec.weights:
+        logger.warning("using the weights in %s, which differ from the specification's", path)
+    return spec.with_weights(weights)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from caregrade.sources.files import scratch_folder
+from caregrade.sources.files import list_names, scratch_folder
 from caregrade.sources.readers import CATALOG_PREFIX
 
+_SPARK_BOOKKEEPING = ("_SUCCESS", "_temporary", ".spark-staging")
+
 
 def check_mode(mode: str) -> None:
     """Fail unless the save mode is one under which running a job twice cannot double rows."""
@@ -14,6 +16,16 @@ def check_mode(mode: str) -> None:
         raise ValueError(f"mode must be 'error' or 'overwrite', not {mode!r}")
 
 
+def check_replaceable(spark: SparkSession, folder: str, prefix: str) -> None:
+    """Fail if a folder holds anything but an earlier result, whose names start with ``prefix``.
+
+    Spark clears a folder before overwriting it, so a mistyped path could cost other data.
+    """
+    for name in list_names(spark, folder):
+        if not name.startswith((prefix, *_SPARK_BOOKKEEPING)):
+            raise FileExistsError(f"will not overwrite {folder}: it also holds {name}")
+
+
 def write_table(frame: DataFrame, location: str, mode: str = "error") -> DataFrame:
     """Write a result and return it as read back.
 
@@ -24,6 +36,8 @@ def write_table(frame: DataFrame, location: str, mode: str = "error") -> DataFra
         name = location.removeprefix(CATALOG_PREFIX)
         writer.saveAsTable(name)
         return spark.table(name)
+    if mode == "overwrite":
+        check_replaceable(spark, location, prefix="part-")
     writer.save(location)
     return spark.read.schema(frame.schema).parquet(location)
 

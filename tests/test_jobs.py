@@ -99,6 +99,11 @@ class TestWeightsTable:
         with pytest.raises(SpecError, match="level 3 has two active rows"):
             weights.active_weights()
 
+    def test_missing_table_cannot_be_revised(self, spark, tmp_path):
+        absent = WeightsTable(spark, str(tmp_path / "absent"), STANDARD.pillar_names)
+        with pytest.raises(FileNotFoundError, match="no weights table"):
+            absent.revise(1, EXPERIENCE_ONLY, APRIL)
+
     def test_table_for_other_pillars_is_rejected(self, spark, weights, tmp_path):
         with pytest.raises(SpecError, match="must weight exactly"):
             WeightsTable(spark, str(tmp_path / "weights"), ["cost", "charm"]).active_weights()

@@ -6,6 +6,7 @@ import pytest
 
 from caregrade import ScoringPlan
 from caregrade.catalog import QUERIES
+from caregrade.plans.incremental import providers_in
 from caregrade.sources.readers import read_folder
 
 # The JVM leaves longer methods to its interpreter, which is many times slower.
@@ -55,6 +56,15 @@ def test_each_large_source_is_scanned_once_and_only_for_its_columns(plan, explai
     ]
 
 
+def test_a_few_providers_are_picked_out_before_their_rows_are_aggregated(plan, explain):
+    only = providers_in(plan.sources["providers"].limit(3))
+    lines = explain(ScoringPlan(plan.sources, only=only).published).splitlines()
+    for table in ("cost_scores", "experience_scores", "aoc_scores"):
+        [scan] = [at for at, line in enumerate(lines) if f"/{table}.parquet" in line]
+        aggregate = max(at for at in range(scan) if "partial_" in lines[at])
+        assert any(re.search(r"\[provider_id.*LeftSemi", line) for line in lines[aggregate:scan])
+
+
 def test_no_broadcast_bypasses_the_size_check(spark, plan, explain):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

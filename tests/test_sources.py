@@ -85,6 +85,14 @@ def test_stored_table_reads_back_and_is_replaced_only_on_request(spark, tmp_path
     assert rows_of(read_source(spark, "providers", location)) == second
 
 
+@pytest.mark.parametrize("write", [write_table, exports.export_by_payer])
+def test_overwriting_never_clears_a_folder_of_other_data(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="also holds notes.txt"):
+        write(constant_rows(spark, [], PUBLISHED_SCHEMA), str(tmp_path), "overwrite")
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_scratch_folders_are_new_and_on_the_shared_storage(spark):
     first, second = (Path(files.scratch_folder(spark, "test")) for _ in range(2))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
