@@ -150,7 +150,7 @@ def imputation_rates(spark: SparkSession, folder: str) -> DataFrame:
 def off_scale_pillars(spark: SparkSession, folder: str) -> DataFrame:
     """The providers whose scores rest on a pillar value outside its source's scale."""
     plan = ScoringPlan.from_folder(spark, folder, CATEGORY_SOURCES)
-    return pillars.off_scale_pillars(plan.category_scores)
+    return pillars.off_scale_pillars(plan.workings)
 
 
 def provider_pillar_profile(spark: SparkSession, folder: str) -> DataFrame:

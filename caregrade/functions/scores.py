@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
+from caregrade.functions.pillar_values import as_stored
 from caregrade.functions.sql import case, literal
 from caregrade.layout import PILLAR_ROW, SCORE
 from caregrade.spec import ScoringSpec
@@ -23,12 +24,12 @@ def is_office_visit(spec: ScoringSpec) -> str:
 
 
 def score_row(spec: ScoringSpec) -> list[str]:
-    """The columns that identify a category score.
+    """The columns that identify a category score, in their stored form.
 
     A blank payer's copy and the payer's own row differ only in the pillars recorded by payer,
     so those belong to the identity.
     """
-    return [*PILLAR_ROW, *(f"`{pillar.name}`" for pillar in spec.payer_pillars)]
+    return [*PILLAR_ROW, *(f"{as_stored(p)} AS `{p.name}`" for p in spec.payer_pillars)]
 
 
 def ticks(score: str) -> str:

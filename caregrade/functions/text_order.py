@@ -16,8 +16,8 @@ from decimal import Decimal
 from caregrade.functions.sql import array, literal
 
 _PADDING = array(f"{10**zeros}L" for zeros in reversed(range(10)))
-_FRACTIONS = 2**20
-_LENGTHS = 2**4
+_FRACTION_BITS = 20
+_LENGTH_BITS = 4
 _NEGATIVE_SHIFT = 2**60
 
 
@@ -26,15 +26,17 @@ def to_text_order(value: str, scale: int = 0) -> str:
     whole = f"abs(bigint({value}))"
     length = f"length(string({whole}))"
     padded = f"{whole} * element_at({_PADDING}, {length})"
-    fraction = f"bigint(abs({value}) % 1 * {10**scale})" if scale else "0"
-    shift = f"if({value} < 0, {_NEGATIVE_SHIFT}, 0)"
-    return f"(({padded} * {_LENGTHS} + {length}) * {_FRACTIONS} + {fraction} - {shift})"
+    key = f"shiftleft(shiftleft({padded}, {_LENGTH_BITS}) | {length}, {_FRACTION_BITS})"
+    if scale:
+        key += f" + bigint(abs({value}) % 1 * {10**scale})"
+    return f"({key} - if({value} < 0, {_NEGATIVE_SHIFT}, 0))"
 
 
 def from_text_order(key: str, scale: int = 0) -> str:
     """The number that :func:`to_text_order` turned into this key."""
-    above_fraction = f"(({key} & {_NEGATIVE_SHIFT - 1}) div {_FRACTIONS})"
-    padding = f"element_at({_PADDING}, int({above_fraction} % {_LENGTHS}))"
-    whole = f"{above_fraction} div {_LENGTHS} div {padding}"
-    fraction = f"({key} & {_FRACTIONS - 1}) * {literal(Decimal(10) ** -scale)}" if scale else "0"
-    return f"(({whole} + {fraction}) * if({key} < 0, -1, 1))"
+    padded = f"shiftright({key} & {_NEGATIVE_SHIFT - 1}, {_FRACTION_BITS + _LENGTH_BITS})"
+    length = f"int(shiftright({key}, {_FRACTION_BITS}) & {2**_LENGTH_BITS - 1})"
+    size = f"{padded} div element_at({_PADDING}, {length})"
+    if scale:
+        size += f" + ({key} & {2**_FRACTION_BITS - 1}) * {literal(Decimal(10) ** -scale)}"
+    return f"(({size}) * if({key} < 0, -1, 1))"

@@ -41,8 +41,9 @@ def assess_pillars(rows: DataFrame, spec: ScoringSpec, pillars: Sequence[Pillar]
     """Add the working terms of these filled pillars, where the rows do not have them yet.
 
     For each pillar, ``_<name>_passes`` says whether the level's gate accepts it,
-    ``_<name>_charge`` holds the points it forfeits by being zero and ``_<name>_units`` is its
-    weighted value. ``_admitted`` says whether the credential and level allow a score at all.
+    ``_<name>_charge`` holds the points it forfeits by being zero, ``_<name>_units`` is its
+    weighted value and ``_<name>_stored`` its stored form. ``_admitted`` says whether the
+    credential and level allow a score at all.
     """
     open_levels = [level for level, gate in spec.gates.items() if not gate.md_do_only]
     terms = {
@@ -59,7 +60,8 @@ def assess_pillars(rows: DataFrame, spec: ScoringSpec, pillars: Sequence[Pillar]
             f"_{pillar.name}_charge": (
                 f"if({values.is_zero(pillar, kind)}, coalesce({points(pillar, spec)}, 0), 0)"
             ),
-            f"_{pillar.name}_units": weighted_units(pillar, spec),
+            f"_{pillar.name}_units": _weighted_units(pillar, spec),
+            f"_{pillar.name}_stored": values.as_stored(pillar),
         }
     added = [f"{term} AS {name}" for name, term in terms.items() if name not in rows.columns]
     return rows.selectExpr("*", *added) if added else rows
@@ -116,6 +118,11 @@ def stored_form(rows: DataFrame, pillars: Sequence[Pillar]) -> DataFrame:
 
 def as_table(rows: DataFrame, spec: ScoringSpec) -> DataFrame:
     """The score table's columns that the rows have so far, in order and in stored form."""
+
+    def stored(pillar: Pillar) -> str:
+        term = f"_{pillar.name}_stored"
+        return term if term in rows.columns else values.as_stored(pillar)
+
     results = (
         "score_flag",
         *(f"{name}_missing" for name in spec.pillar_names),
@@ -126,7 +133,7 @@ def as_table(rows: DataFrame, spec: ScoringSpec) -> DataFrame:
     )
     return rows.selectExpr(
         *PILLAR_ROW,
-        *(f"{values.as_stored(pillar)} AS `{pillar.name}`" for pillar in spec.stored_pillars),
+        *(f"{stored(pillar)} AS `{pillar.name}`" for pillar in spec.stored_pillars),
         *(column for column in results if column in rows.columns),
     )
 
@@ -146,6 +153,6 @@ def points(pillar: Pillar, spec: ScoringSpec) -> str:
     return f"map({pairs})[care_level]"
 
 
-def weighted_units(pillar: Pillar, spec: ScoringSpec) -> str:
+def _weighted_units(pillar: Pillar, spec: ScoringSpec) -> str:
     """The pillar's value in :data:`UNITS` times its points: an exact whole number."""
     return f"(floor({values.as_number(pillar)} * {UNITS} + 0.5D) * {points(pillar, spec)})"

@@ -221,7 +221,7 @@ def weights_revision(spark: SparkSession, folder: str) -> DataFrame:
     table.create(STANDARD.weights, RUN_DATE)
     plan = ScoringPlan(sources, STANDARD.with_weights(table.active_weights()))
     table.revise(REVISED_LEVEL, REVISED_WEIGHTS, REVISION_DATE)
-    return rescore_with(plan.category_scores, STANDARD.with_weights(table.active_weights()))
+    return rescore_with(plan.workings, STANDARD.with_weights(table.active_weights()))
 
 
 def payer_exports(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from caregrade.functions.scores import IS_SCORED, score_row
+from caregrade.layout import PILLAR_ROW
 from caregrade.operators import scoring
 from caregrade.spec import ScoringSpec
 
@@ -16,8 +17,8 @@ def rescore_with(category_scores: DataFrame, revised: ScoringSpec) -> DataFrame:
     and no join is needed.
     """
     rows = category_scores.where(IS_SCORED).selectExpr(
-        *score_row(revised),
-        *(f"`{pillar.name}`" for pillar in revised.shared_pillars),
+        *PILLAR_ROW,
+        *(f"`{name}`" for name in revised.pillar_names),
         "score_flag",
         "score AS old_score",
     )

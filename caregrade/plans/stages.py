@@ -26,7 +26,7 @@ from caregrade.sources.schemas import (
     SCORING_SOURCES,
 )
 from caregrade.sources.writers import materialize
-from caregrade.spec import ScoringSpec
+from caregrade.spec import Pillar, ScoringSpec
 from caregrade.standard import STANDARD
 
 # The stages in order, with the sources that each one needs.
@@ -37,6 +37,7 @@ STAGES = {
     "pillar_scores": CATEGORY_SOURCES,
     "completed_payers": CATEGORY_SOURCES,
     "flagged": CATEGORY_SOURCES,
+    "workings": CATEGORY_SOURCES,
     "category_scores": CATEGORY_SOURCES,
     "provider_cohorts": COHORT_SOURCES,
     "office_visit_scores": SCORING_SOURCES,
@@ -124,15 +125,23 @@ class ScoringPlan:
     def flagged(self) -> DataFrame:
         """Completed rows with their gaps filled and their eligibility decided."""
         rows = unpacking.unpack_payers(self._assessed_categories, self.spec)
-        rows = self._assess_payer_pillars(payers.complete_payers(rows, self.spec.payers))
+        rows = self._assess(payers.complete_payers(rows, self.spec.payers), self.spec.payer_pillars)
         return scoring.as_table(scoring.flag_eligibility(rows, self.spec), self.spec)
 
+    @cached_property
+    def workings(self) -> DataFrame:
+        """The category scores with their pillars still numbers, and with their working terms.
+
+        A report that calculates with the pillars can take these instead of the category scores,
+        and is then spared parsing them back from text.
+        """
+        rows = unpacking.unpack_completed_payers(self._assessed_categories, self.spec)
+        return scoring.weigh(self._assess(rows, self.spec.payer_pillars), self.spec)
+
     @cached_property
     def category_scores(self) -> DataFrame:
         """The distinct flagged rows with their weighted scores."""
-        rows = unpacking.unpack_completed_payers(self._assessed_categories, self.spec)
-        rows = scoring.weigh(self._assess_payer_pillars(rows), self.spec)
-        return scoring.as_table(rows, self.spec)
+        return scoring.as_table(self.workings, self.spec)
 
     @cached_property
     def provider_cohorts(self) -> DataFrame:
@@ -167,15 +176,12 @@ class ScoringPlan:
 
     @cached_property
     def _assessed_categories(self) -> DataFrame:
-        shared = self.spec.shared_pillars
-        filled = scoring.impute_pillars(self._categories, shared)
-        return scoring.stored_form(scoring.assess_pillars(filled, self.spec, shared), shared)
+        return self._assess(self._categories, self.spec.shared_pillars)
 
     def _given(self, name: str, rows: DataFrame) -> ScoringPlan:
         return ScoringPlan(self.sources, self.spec, self._only, **{**self._stored, name: rows})
 
-    def _assess_payer_pillars(self, rows: DataFrame) -> DataFrame:
-        pillars = self.spec.payer_pillars
+    def _assess(self, rows: DataFrame, pillars: Sequence[Pillar]) -> DataFrame:
         return scoring.assess_pillars(scoring.impute_pillars(rows, pillars), self.spec, pillars)
 
 

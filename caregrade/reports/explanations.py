@@ -9,7 +9,7 @@ from caregrade.functions.scores import is_office_visit, score_row, ticks
 from caregrade.functions.sql import array, literal
 from caregrade.operators.office_visits import deciding_cohorts, provider_visit_scores
 from caregrade.operators.release import COMPOSITE_SCORE
-from caregrade.operators.scoring import UNITS, points, weighted_units
+from caregrade.operators.scoring import UNITS, assess_pillars, points
 from caregrade.operators.top_k import with_place
 from caregrade.spec import Pillar, ScoringSpec
 from caregrade.standard import STANDARD
@@ -103,5 +103,4 @@ def office_visit_by_category(
 
 
 def _with_units(category_scores: DataFrame, spec: ScoringSpec) -> DataFrame:
-    units = (f"{weighted_units(p, spec)} AS _{p.name}_units" for p in spec.pillars)
-    return category_scores.where("score IS NOT NULL").selectExpr("*", *units)
+    return assess_pillars(category_scores.where("score IS NOT NULL"), spec, spec.pillars)

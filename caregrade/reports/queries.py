@@ -80,13 +80,13 @@ def pillar_correlations(spark: SparkSession, folder: str) -> DataFrame:
 def pillar_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Every category score as the sum of what each pillar contributes."""
     plan = ScoringPlan.from_folder(spark, folder, CATEGORY_SOURCES)
-    return explanations.pillar_contributions(plan.category_scores)
+    return explanations.pillar_contributions(plan.workings)
 
 
 def pillar_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """How far scores at each care level would move without each pillar."""
     plan = ScoringPlan.from_folder(spark, folder, CATEGORY_SOURCES)
-    return explanations.pillar_sensitivity(plan.category_scores)
+    return explanations.pillar_sensitivity(plan.workings)
 
 
 def office_visit_drivers(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,8 @@ import pytest
 
 from caregrade import STANDARD, ScoringPlan, folder_locations, publish
 from caregrade.audits import attrition, pillars, release
+from caregrade.plans.reweighting import rescore_with
+from caregrade.reports.explanations import pillar_contributions
 from tests.comparing import rows_of, scores_of
 from tests.example import PUBLISHED
 
@@ -82,3 +84,15 @@ def test_coverage(stored):
 def test_dropouts(plan, stored):
     dropouts = attrition.provider_dropouts(plan.sources, stored.raw)
     assert rows_of(dropouts) == [(4, "no_category"), (5, "no_specialty")]
+
+
+def test_stored_scores_can_be_explained_and_reweighted(plan):
+    row = plan.category_scores.where("category_key = 163 AND payer_group = '001'")
+    parts = [f"{name}_part" for name in STANDARD.pillar_names]
+    assert rows_of(pillar_contributions(row), *parts, "top_pillar") == [
+        pytest.approx((24.5, 0.24, 3.05, 5, 16, "experience"))
+    ]
+
+    even = dict.fromkeys(STANDARD.pillar_names, Decimal("0.2"))
+    rescored = rescore_with(row, STANDARD.with_weights({**STANDARD.weights, 2: even}))
+    assert rows_of(rescored, "old_score", "new_score") == [pytest.approx((0.4879, 0.5236))]
