@@ -47,6 +47,8 @@ def fit_effects(
     Cells are partitioned by provider once; a provider has at most one per category. Each pass
     then shuffles and stores only the category effects, which also keeps the plan from growing.
     """
+    if passes < 1:
+        raise ValueError(f"passes must be at least 1, not {passes}")
     cells = by_provider(cells, cells, _CELL_GROWTH).sortWithinPartitions("provider_id").persist()
     try:
         mean = cells.agg(F.coalesce(F.avg("value"), F.lit(_MIDDLE_OF_SCALE))).first()[0]
