@@ -6,14 +6,17 @@ each value came from, and let a roster that was edited by hand be scored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrade.functions import pillar_values as values
 from caregrade.functions.sql import is_in
 from caregrade.layout import CATEGORY, PILLAR_ROW
+from caregrade.operators.roster import attach_payers
 from caregrade.sources.readers import Sources
-from caregrade.spec import Pillar, ScoringSpec
+from caregrade.spec import GRAIN_KEYS, Pillar, ScoringSpec
 
 _SPECIALTY_ROW = ("provider_id", "is_md_do", "specialty_id", *CATEGORY, "care_level")
 
@@ -34,20 +37,24 @@ def greatest_by_key(scores: DataFrame, pillar: Pillar) -> DataFrame:
     return scores.groupBy(*pillar.keys).agg(F.expr(f"{value} AS `{pillar.name}`"))
 
 
-def assemble_pillars(roster: DataFrame, sources: Sources, spec: ScoringSpec) -> DataFrame:
-    """Each roster row, without its specialty code, with the greatest match of every pillar.
+def assemble_pillars(category_roster: DataFrame, sources: Sources, spec: ScoringSpec) -> DataFrame:
+    """Each roster row once per payer of its provider, with the greatest match of every pillar.
 
-    Sources are reduced before they are joined, so no join multiplies rows. An empty payer
-    becomes null only afterwards, because it still has to match the cost rows that share it.
+    Sources are reduced before they are joined, and categories meet payers in the last join, so
+    the expanded rows are never shuffled. An empty payer becomes null only at the end, because
+    it still has to match the cost rows that share it.
     """
-    rows = roster.select(*_SPECIALTY_ROW, "payer_group").distinct()
-    for pillar in sorted(spec.pillars, key=lambda pillar: len(pillar.keys)):
-        greatest = greatest_by_key(sources[pillar.source], pillar)
-        rows = rows.join(greatest, list(pillar.keys), "left")
-    return rows.selectExpr(
-        *_SPECIALTY_ROW,
-        "nullif(payer_group, '') AS payer_group",
-        *(f"{values.matched(p, f'`{p.name}`')} AS `{p.name}`" for p in spec.stored_pillars),
+    categories = category_roster.select(*_SPECIALTY_ROW).distinct()
+    specialty = list(GRAIN_KEYS["specialty"])
+    payers = attach_payers(categories.select(*specialty).distinct(), sources["cost_scores"])
+    return (
+        _join_pillars(categories, sources, spec.shared_pillars)
+        .join(_join_pillars(payers, sources, spec.payer_pillars), specialty)
+        .selectExpr(
+            *_SPECIALTY_ROW,
+            "nullif(payer_group, '') AS payer_group",
+            *(f"{values.matched(p, f'`{p.name}`')} AS `{p.name}`" for p in spec.stored_pillars),
+        )
     )
 
 
@@ -58,3 +65,10 @@ def collapse_pillars(assembled: DataFrame, spec: ScoringSpec) -> DataFrame:
         for pillar in spec.stored_pillars
     )
     return assembled.groupBy(*PILLAR_ROW).agg(*greatest)
+
+
+def _join_pillars(rows: DataFrame, sources: Sources, pillars: Sequence[Pillar]) -> DataFrame:
+    for pillar in sorted(pillars, key=lambda pillar: len(pillar.keys)):
+        greatest = greatest_by_key(sources[pillar.source], pillar)
+        rows = rows.join(greatest.hint("merge"), list(pillar.keys), "left")
+    return rows

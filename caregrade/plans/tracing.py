@@ -28,14 +28,12 @@ def filter_roster(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_pillars(spark: SparkSession, folder: str) -> DataFrame:
     """The pillar values that each of a provider's specialties brings to a category and payer."""
-    plan = ScoringPlan.from_folder(spark, folder, CATEGORY_SOURCES)
-    assembled = pillars.assemble_pillars(plan.provider_roster, plan.sources, plan.spec)
-    return scoring.stored_form(assembled, plan.spec.pillars)
+    return scoring.stored_form(_assembled(spark, folder), STANDARD.pillars)
 
 
 def collapse_pillars(spark: SparkSession, folder: str) -> DataFrame:
     """The pillar scores, reached by merging the per-specialty rows instead of by packing."""
-    collapsed = pillars.collapse_pillars(assemble_pillars(spark, folder), STANDARD)
+    collapsed = pillars.collapse_pillars(_assembled(spark, folder), STANDARD)
     return scoring.as_table(collapsed, STANDARD)
 
 
@@ -80,3 +78,8 @@ def office_visit_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rebuilt office-visit rows that go into the raw table."""
     plan = ScoringPlan.from_folder(spark, folder)
     return office_visits.office_visit_rows(plan.office_visit_scores, plan.spec)
+
+
+def _assembled(spark: SparkSession, folder: str) -> DataFrame:
+    sources = read_folder(spark, folder, CATEGORY_SOURCES)
+    return pillars.assemble_pillars(roster.category_roster(sources, STANDARD), sources, STANDARD)
