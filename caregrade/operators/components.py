@@ -6,11 +6,14 @@ never holds more links than it started with, and needs about log n passes for a
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrade.operators.salting import with_group_figure
-from caregrade.sources.writers import materialize
+from caregrade.sources.files import temporary_folder
+from caregrade.sources.writers import materialize, write_table
 
 
 def link_to_roots(links: DataFrame) -> DataFrame:
@@ -18,13 +21,24 @@ def link_to_roots(links: DataFrame) -> DataFrame:
 
     Both the input and the result have the columns ``node`` and ``parent``, with
     ``node > parent``; a component's lowest node has no row. Each step is written to a scratch
-    table, which keeps the plan short and survives lost executors.
+    table, which keeps the plan short and survives lost executors, and is removed as soon as the
+    next one is complete.
     """
-    links = materialize(links.select("node", "parent").distinct(), "links")
-    while True:
-        links = _store(_small_star(_store(_large_star(links))))
-        if links.where("moved").isEmpty():
-            return links.drop("moved")
+    with ExitStack() as previous:
+
+        def store(step: DataFrame) -> DataFrame:
+            distinct = step.groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))
+            with ExitStack() as current:
+                folder = current.enter_context(temporary_folder(step.sparkSession, "links"))
+                stored = write_table(distinct, f"{folder}/links")
+                previous.close()
+                previous.enter_context(current.pop_all())
+            return stored
+
+        links = store(links.select("node", "parent", F.lit(True).alias("moved")))
+        while not links.where("moved").isEmpty():
+            links = store(_small_star(store(_large_star(links))))
+        return materialize(links.drop("moved"), "roots")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -44,8 +58,3 @@ def _small_star(links: DataFrame) -> DataFrame:
         "lowest AS parent",
         "moved OR parent != lowest AS moved",
     )
-
-
-def _store(links: DataFrame) -> DataFrame:
-    distinct = links.groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))
-    return materialize(distinct, "links")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +48,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder on shared storage, and remove it again when the block ends."""
+    path = scratch_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        system, target = _resolve(spark, path)
+        system.delete(target, True)
+        system.cancelDeleteOnExit(target)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
