@@ -3,31 +3,33 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregrade.models.errors import NotConverged
 from caregrade.models.holdout import IS_TRAINING, Predictions, evaluate, is_held_out
 from caregrade.sources.readers import Sources
 from caregrade.sources.writers import materialize
 
-# The size of the feature space, which also bounds the specialties gathered for one provider.
-_FEATURES = 2**14
+# The most that Spark accepts, so that the vocabulary leaves no term out.
+_EVERY_TERM = 2**31 - 1
 
 
-def predict_credential(sources: Sources) -> Predictions:
+def predict_credential(sources: Sources, max_passes: int = 1000) -> Predictions:
     """Each provider's probability of being an MD or DO, by logistic regression.
 
-    The features mark every specialty and, apart from those, the lowest one. The baseline is the
-    training share among providers with the same lowest specialty.
+    Each specialty seen in training has two features of its own: for having it, and for having it
+    as the lowest. The baseline is the training share among providers with the same lowest
+    specialty. A fit that has not settled within ``max_passes`` is an error.
     """
     providers = materialize(_labelled_providers(sources), "providers")
     training = providers.where(IS_TRAINING)
     count, share = training.selectExpr("count(*)", "coalesce(avg(int(label)), 0.5D)").first()
 
     if count and 0 < share < 1:
-        estimated = _with_probability(providers, training_rows=count)
+        estimated = _with_probability(providers, count, max_passes)
     else:
         estimated = providers.withColumn("probability", F.lit(share))
 
@@ -47,7 +49,7 @@ def _labelled_providers(sources: Sources) -> DataFrame:
         .groupBy("provider_id")
         .agg(
             F.min("specialty_id").alias("lowest_id"),
-            F.expr(f"collect_set('has ' || pmod(specialty_id, {_FEATURES})) AS specialties"),
+            F.expr("collect_set('has ' || specialty_id) AS specialties"),
         )
     )
     return (
@@ -66,12 +68,20 @@ def _labelled_providers(sources: Sources) -> DataFrame:
     )
 
 
-def _with_probability(providers: DataFrame, training_rows: int) -> DataFrame:
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
-    featured = hashing.transform(providers).withColumn("target", F.col("label").cast("double"))
+def _with_probability(providers: DataFrame, training_rows: int, max_passes: int) -> DataFrame:
+    vocabulary = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=_EVERY_TERM, binary=True
+    ).fit(providers.where(IS_TRAINING))
+    featured = vocabulary.transform(providers).withColumn("target", F.col("label").cast("double"))
     # A standard normal prior on each coefficient keeps rare specialties near the overall share.
     regression = LogisticRegression(
-        labelCol="target", regParam=1 / training_rows, standardization=False, maxIter=50, tol=1e-4
+        labelCol="target",
+        regParam=1 / training_rows,
+        standardization=False,
+        maxIter=max_passes,
+        tol=1e-4,
     )
     model = regression.fit(featured.where(IS_TRAINING))
+    if model.summary.totalIterations >= max_passes:
+        raise NotConverged(f"the credential model has not settled after {max_passes} passes")
     return model.transform(featured).withColumn("probability", vector_to_array("probability")[1])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from caregrade.functions.scores import ticks
 from caregrade.functions.sql import array, case, literal
+from caregrade.models.errors import NotConverged
 from caregrade.operators.ranking import rank_in_groups
 from caregrade.sources.writers import materialize
 
@@ -44,12 +45,13 @@ class Segmentation:
 
 
 def provider_segments(
-    profile: DataFrame, count: int = 4, tolerance: float = 0.01, max_passes: int = 100
+    profile: DataFrame, count: int = 4, tolerance: float = 0.01, max_passes: int = 1000
 ) -> Segmentation:
     """Split the profiled providers into ``count`` segments, numbered by their lowest provider.
 
     It stops once at most a ``tolerance`` share of providers is nearer to another segment's
-    centre. Each pass is one aggregation, of which only the centres come back.
+    centre, and fails if that takes more than ``max_passes``. Each pass is one aggregation, of
+    which only the centres come back.
     """
     axes = [name for name in profile.columns if name != "provider_id"]
     points = _standardized(materialize(profile, "profile"), axes)
@@ -68,6 +70,8 @@ def provider_segments(
         if moved <= tolerance and len(clusters) == len(centres):
             break
         assignment, clusters = _nearest(axes, centres), improved
+    else:
+        raise NotConverged(f"the segments have not settled after {max_passes} passes")
 
     numbers = case((f"cluster = {row.cluster}", str(n)) for n, row in enumerate(clusters, start=1))
     segments = [

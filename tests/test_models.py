@@ -11,6 +11,7 @@ from caregrade import STANDARD
 from caregrade.models import queries
 from caregrade.models.anomalies import provider_anomalies
 from caregrade.models.credential import predict_credential
+from caregrade.models.errors import NotConverged
 from caregrade.models.experience import predict_experience
 from caregrade.models.patient import predict_patient_score
 from caregrade.models.segments import provider_segments
@@ -104,6 +105,20 @@ class TestPredictions:
         assert result.error == pytest.approx(rmse(held_out.probability, held_out.label) ** 2)
         assert result.error <= min(result.baseline_error + 0.03, held_out.label.var() * 0.75)
 
+    def test_every_specialty_has_a_feature_of_its_own(self, spark):
+        is_md_do = {provider: provider % 2 == 0 for provider in range(200)}
+        practised = [(provider, 1 if md else 16_385) for provider, md in is_md_do.items()]
+        practised += [(provider, 0) for provider in is_md_do]
+        sources = {
+            "providers": source(spark, "providers", list(is_md_do.items())),
+            "provider_specialties": source(spark, "provider_specialties", practised),
+        }
+        assert predict_credential(sources).error < 0.01
+
+    def test_unsettled_credential_fit_is_an_error(self, sources):
+        with pytest.raises(NotConverged):
+            predict_credential(sources, max_passes=2)
+
     def test_conflicting_credentials_give_no_label(self, spark, dirty_folder):
         rows = queries.predict_credential(spark, dirty_folder)
         expected = run_sql(
@@ -229,6 +244,11 @@ class TestSegments:
         assert [segment.size for segment in result.segments] == sizes
         assert all(segment.centre["c"] == 0 for segment in result.segments)
 
+    def test_unsettled_segments_are_an_error(self, spark):
+        rows = [(provider, 1.3**provider) for provider in range(40)]
+        with pytest.raises(NotConverged):
+            provider_segments(frame(spark, "provider_id long, a double", rows), max_passes=1)
+
 
 class TestAnomalies:
     def test_planted_profiles_rank_first(self, spark):
