@@ -1,9 +1,10 @@
 """Composite scores for healthcare providers, computed and audited on Apache Spark."""
 
-from caregrade.plans.publishing import Release, publish, read_release
+from caregrade.plans.publishing import publish
 from caregrade.plans.stages import ScoringPlan
 from caregrade.session import build_session
 from caregrade.sources.readers import SourceError, folder_locations, read_sources
+from caregrade.sources.releases import Release, read_release
 from caregrade.spec import ScoringSpec, SpecError
 from caregrade.standard import STANDARD
 

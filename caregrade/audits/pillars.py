@@ -19,6 +19,8 @@ from caregrade.sources.schemas import SCORE_SCALES
 from caregrade.spec import ScoringSpec
 from caregrade.standard import STANDARD
 
+COVERED_PILLARS = ("aoc", "experience", "patient", "cost")
+
 
 def provider_pillar_profile(raw: DataFrame, spec: ScoringSpec = STANDARD) -> DataFrame:
     """Each provider's mean of every pillar over the categories in which it is scored.
@@ -78,7 +80,7 @@ def pillar_coverage(raw: DataFrame, spec: ScoringSpec = STANDARD) -> DataFrame:
     """
     measured = {
         name: f"{values.as_number(spec.pillar(name))} != {literal(spec.pillar(name).default)}"
-        for name in ("aoc", "experience", "patient", "cost")
+        for name in COVERED_PILLARS
     }
     counts = coverage(raw.where(f"NOT {is_office_visit(spec)}"), measured)
     with_aoc = profile_aoc_count(provider_pillar_profile(raw, spec))

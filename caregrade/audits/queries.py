@@ -18,7 +18,8 @@ from caregrade.audits import (
 )
 from caregrade.functions.scores import IS_SCORED
 from caregrade.plans.publishing import publish
-from caregrade.plans.stages import STAGES, ScoringPlan
+from caregrade.plans.stages import ScoringPlan
+from caregrade.plans.steps import step
 from caregrade.sources.files import scratch_folder
 from caregrade.sources.readers import folder_locations, read_folder, read_table
 from caregrade.sources.schemas import CATEGORY_SOURCES, DIRECTORY_SOURCES
@@ -170,8 +171,7 @@ def drill_down(
     equals: Mapping[str, object] = OVERRIDE_CHECK,
 ) -> DataFrame:
     """The rows of a scoring stage that equal all the given values."""
-    plan = ScoringPlan.from_folder(spark, folder, STAGES.get(stage, ()))
-    return spot_checks.drill_down(plan.stage(stage), **equals)
+    return spot_checks.drill_into(read_folder(spark, folder, step(stage).sources), stage, equals)
 
 
 def threshold_review(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,7 +189,8 @@ def qa_report(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a release, audit the stored tables, and return the audit's counts."""
     output = scratch_folder(spark, "release")
     publish(spark, folder_locations(folder), output)
-    return release.audit_release(spark, output, f"{output}/audit").counts
+    audits = ["counts", "office_visits"]
+    return release.audit_release(spark, output, f"{output}/audit", names=audits)["counts"]
 
 
 def office_visit_listing(spark: SparkSession, folder: str) -> DataFrame:

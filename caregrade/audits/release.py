@@ -2,69 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregrade.frames import stack_named
+from caregrade.audits.pillars import COVERED_PILLARS, pillar_coverage, provider_pillar_profile
+from caregrade.frames import stack
 from caregrade.functions.scores import BAND_EDGES, IS_SCORED, band_names, band_of, is_office_visit
 from caregrade.functions.sketches import distinct_sketch
 from caregrade.functions.sql import array, literal
 from caregrade.layout import PEER_GROUP
-from caregrade.plans.publishing import read_release
+from caregrade.sources.readers import CATALOG_PREFIX
+from caregrade.sources.releases import Release, read_release
 from caregrade.sources.writers import check_mode, write_table
 from caregrade.spec import ScoringSpec
 from caregrade.standard import STANDARD
 
-
-@dataclass(frozen=True)
-class ReleaseAudit:
-    """The counts of a release, and its office-visit scores to look through."""
-
-    counts: DataFrame
-    office_visits: DataFrame
+# The audits of a stored release, by the name of the table that each one's findings go to.
+RELEASE_AUDITS: dict[str, Callable[[Release], DataFrame]] = {
+    "counts": lambda stored: release_counts(stored.raw, stored.published),
+    "office_visits": lambda stored: office_visit_listing(stored.published, stored.spec),
+    "score_bands": lambda stored: score_bands(stored.published, stored.spec),
+    "payer_coverage": lambda stored: payer_coverage(stored.published),
+    "pillar_profile": lambda stored: provider_pillar_profile(stored.raw, stored.spec),
+    "pillar_coverage": lambda stored: pillar_coverage(stored.raw, stored.spec),
+}
 
 
 def audit_release(
-    spark: SparkSession, folder: str, output: str, mode: str = "error", spec: ScoringSpec = STANDARD
-) -> ReleaseAudit:
-    """Audit the release stored in ``folder`` without rescoring, and store both findings."""
+    spark: SparkSession,
+    target: str,
+    output: str,
+    mode: str = "error",
+    names: Sequence[str] | None = None,
+) -> dict[str, DataFrame]:
+    """Audit a stored release under its own rules, and store and return the findings by name.
+
+    No source is read. ``output`` is a folder or ``table:<database>``. By default every audit runs,
+    except pillar coverage where the release lacks one of the pillars it counts.
+    """
     check_mode(mode)
-    release = read_release(spark, folder)
-    counts = release_counts(release.raw, release.published)
-    listing = office_visit_listing(release.published, spec)
-    return ReleaseAudit(
-        counts=write_table(counts, f"{output}/counts", mode),
-        office_visits=write_table(listing, f"{output}/office_visits", mode),
-    )
+    stored = read_release(spark, target)
+    if names is None:
+        covered = set(COVERED_PILLARS) <= set(stored.spec.pillar_names)
+        names = [name for name in RELEASE_AUDITS if covered or name != "pillar_coverage"]
+    findings = {name: RELEASE_AUDITS[name](stored) for name in names}
+    within = f"{output}.audit_" if output.startswith(CATALOG_PREFIX) else f"{output}/"
+    return {name: write_table(rows, within + name, mode) for name, rows in findings.items()}
 
 
 def release_counts(raw: DataFrame, published: DataFrame) -> DataFrame:
     """The four standing counts of a release as rows of ``metric``, ``care_level``, ``total``."""
-    metrics = {
-        "row_count": row_count(published),
-        "provider_count": provider_count(published),
-        "category_count": category_count(published),
-        "scores_by_level": scores_by_level(raw),
-    }
-    return stack_named(metrics, "metric").select("metric", "care_level", "total")
-
+    sizes = published_counts(published).unpivot([], None, "metric", "total")
+    levels = scores_by_level(raw).withColumn("metric", F.lit("scores_by_level"))
+    return stack([sizes, levels]).select("metric", "care_level", "total")
 
-def row_count(rows: DataFrame) -> DataFrame:
-    """The ``total`` of rows, repeats included."""
-    return rows.selectExpr("count(*) AS total")
 
-
-def provider_count(rows: DataFrame) -> DataFrame:
-    """The ``total`` of distinct providers."""
-    return rows.selectExpr("count(DISTINCT provider_id) AS total")
-
-
-def category_count(rows: DataFrame) -> DataFrame:
-    """The ``total`` of distinct category keys."""
-    return rows.selectExpr("count(DISTINCT category_key) AS total")
+def published_counts(published: DataFrame) -> DataFrame:
+    """One row from one scan: the rows, repeats included, and the distinct providers and keys."""
+    return published.selectExpr(
+        "count(*) AS row_count",
+        "count(DISTINCT provider_id) AS provider_count",
+        "count(DISTINCT category_key) AS category_count",
+    )
 
 
 def scores_by_level(raw: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,21 @@ from pyspark.sql import functions as F
 from caregrade.functions import pillar_values as values
 from caregrade.functions.scores import IS_SCORED, score_row, ticks
 from caregrade.functions.sql import all_of, array, is_in, literal
-from caregrade.layout import PEER_GROUP, SCORE_KEY
+from caregrade.layout import CATEGORY, PEER_GROUP, SCORE_KEY
 from caregrade.operators.release import best_scores
+from caregrade.operators.roster import rostered_providers
 from caregrade.operators.top_k import top_k
+from caregrade.plans.stages import ScoringPlan
+from caregrade.plans.steps import step
+from caregrade.sources.readers import Sources
+from caregrade.sources.schemas import CATEGORY_SOURCES, SCORING_SOURCES
 from caregrade.sources.writers import materialize
 from caregrade.spec import ScoringSpec
 from caregrade.standard import STANDARD
 
+# The columns of large sources that reach a score row unchanged and affect no other row.
+_ROW_FILTERS = {"providers": ("is_md_do",), "experience_scores": CATEGORY}
+
 
 def drill_down(rows: DataFrame, **equals: object) -> DataFrame:
     """The rows whose columns equal all the given values; ``None`` asks for nulls."""
@@ -28,6 +37,34 @@ def drill_down(rows: DataFrame, **equals: object) -> DataFrame:
     return rows
 
 
+def drill_into(
+    sources: Sources, stage: str, equals: Mapping[str, object], spec: ScoringSpec = STANDARD
+) -> DataFrame:
+    """:func:`drill_down` into the stage of this query name, scoring no more than it needs.
+
+    The values are applied to the sources wherever that cannot change the matching rows. Office
+    visits draw on all of a provider's categories and credentials, so the stages that hold them
+    are narrowed by provider only.
+    """
+    chosen = step(stage)
+    pools_scores = chosen.sources == SCORING_SOURCES
+
+    def narrowed(name: str, *columns: str) -> DataFrame:
+        shared = set(columns) & set(sources[name].columns)
+        return drill_down(sources[name], **{c: value for c, value in equals.items() if c in shared})
+
+    narrow = {
+        name: narrowed(name, "provider_id", *(() if pools_scores else _ROW_FILTERS.get(name, ())))
+        for name in chosen.sources
+    }
+    only = None
+    if chosen.sources == CATEGORY_SOURCES and not equals.keys().isdisjoint(("is_md_do", *CATEGORY)):
+        categories = narrowed("specialty_categories", *CATEGORY)
+        concerned = rostered_providers({**narrow, "specialty_categories": categories})
+        only = materialize(concerned, "providers")
+    return drill_down(chosen.rows(ScoringPlan(narrow, spec, only)), **equals)
+
+
 def threshold_review(
     category_scores: DataFrame,
     spec: ScoringSpec = STANDARD,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import datetime as dt
 import logging
 import sys
@@ -15,19 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregrade.audits.inputs import validate_sources
-from caregrade.audits.release import audit_release
+from caregrade.audits.release import RELEASE_AUDITS, audit_release
+from caregrade.audits.spot_checks import drill_into
 from caregrade.catalog import QUERIES
+from caregrade.models.errors import NotConverged
 from caregrade.plans import incremental, publishing, resuming
 from caregrade.plans.current_costs import CurrentCosts
-from caregrade.plans.stages import ScoringPlan
+from caregrade.plans.steps import STEPS
 from caregrade.session import build_session
 from caregrade.sources import exports
 from caregrade.sources.readers import SourceError, folder_locations, read_source, read_sources
+from caregrade.sources.releases import read_release, target_folder
 from caregrade.sources.schemas import SCORING_SOURCES, SOURCE_SCHEMAS
 from caregrade.sources.spec_file import format_spec, parse_spec
 from caregrade.sources.weights import WeightsTable
 from caregrade.sources.writers import write_table
-from caregrade.spec import ScoringSpec, SpecError
+from caregrade.spec import ScoringSpec, Weights
 from caregrade.standard import STANDARD
 from caregrade.streaming.feeds import read_feed
 from caregrade.streaming.intake import CostIntake
@@ -37,8 +41,6 @@ from caregrade.streaming.rescoring import LiveScores, ScoreAlerts
 
 Options = argparse.Namespace
 
-_PREVIEW_ROWS = 40
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -47,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("caregrade").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (AnalysisException, OSError, SourceError, SpecError) as error:
+    except (AnalysisException, NotConverged, OSError, ValueError) as error:
         print(f"caregrade: {error}", file=sys.stderr)
         return 1
     return 0
@@ -69,27 +71,36 @@ def _publish(options: Options) -> None:
         options.mode,
         spec=spec,
         extract_dates={source: date for source, date in dates.items() if date},
+        weights=_chosen_weights(options, spec),
         cohort_flags=spark.read.parquet(options.cohort_flags) if options.cohort_flags else None,
     )
 
 
 def _audit(options: Options) -> None:
-    """Count a stored release and list its office visits."""
-    spec, spark = _spec(options), _session(options)
-    _show(audit_release(spark, options.release, options.output, options.mode, spec).counts)
+    """Audit a stored release under the rules it was made with, without reading any source."""
+    spark = _session(options)
+    findings = audit_release(spark, options.release, options.output, options.mode, options.only)
+    if "counts" in findings:
+        _show(findings["counts"])
+
+
+def _drill_down(options: Options) -> None:
+    """Show the rows of a scoring stage that have the given values."""
+    spec, needed = _weighted_spec(options), STEPS[options.stage].sources
+    sources = read_sources(_session(options), _locations(options), needed)
+    equals = {**dict(options.where), **dict.fromkeys(options.null)}
+    _deliver(drill_into(sources, options.stage, equals, spec), options)
 
 
 def _export(options: Options) -> None:
-    """Write a stored release as one folder per payer group."""
-    spark = _session(options)
-    published = publishing.read_release(spark, options.release).published
-    exports.export_by_payer(published, options.output, options.mode)
-    _show(exports.export_manifest(exports.read_export(spark, options.output)))
+    """Write a stored release as one folder per payer group, with a manifest."""
+    published = read_release(_session(options), options.release).published
+    _show(exports.export_by_payer(published, options.output, options.mode))
 
 
 def _revise_weights(options: Options) -> None:
     """Retire one care level's stored weights and add new ones."""
-    table = WeightsTable(_session(options), options.table, _spec(options).pillar_names)
+    table = _weights_table(options, options.table, _spec(options))
     table.revise(options.level, dict(options.weight), options.as_of)
     _show(table.read().orderBy("care_level", "as_of"))
 
@@ -102,22 +113,19 @@ def _resume(options: Options) -> None:
 
 
 def _refresh(options: Options) -> None:
-    """Rescore the providers of one cost extract in a live table; the first run scores all."""
+    """Rescore the providers of one cost extract in a live table, or all if the rules are new."""
     spec, spark = _weighted_spec(options), _session(options)
     sources = read_sources(spark, _locations(options))
-    table = incremental.live_scores(spark, options.table)
-    if table.labels():
-        extract = sources["cost_scores"].where(F.col("snapshot_date") == options.extract_date)
-        incremental.apply_extract(table, sources, extract, spec)
-    else:
-        table.overwrite(ScoringPlan(sources, spec).published)
+    table = incremental.live_scores(spark, options.table, options.buckets)
+    extract = sources["cost_scores"].where(F.col("snapshot_date") == options.extract_date)
+    incremental.apply_extract(table, sources, extract, spec)
 
 
 def _merge_costs(options: Options) -> None:
     """Upsert a delivery of cost rows into the table of current costs."""
     spark = _session(options)
     delivery = read_source(spark, "cost_scores", options.delivery)
-    CurrentCosts(spark, options.workspace).merge(delivery)
+    CurrentCosts(spark, options.workspace, options.buckets).merge(delivery)
 
 
 def _stream(options: Options) -> None:
@@ -127,10 +135,11 @@ def _stream(options: Options) -> None:
     if options.job in ("scores", "alerts"):
         static = [name for name in SCORING_SOURCES if name != source]
         kind = LiveScores if options.job == "scores" else ScoreAlerts
-        job = kind(spark, read_sources(spark, _locations(options), static), options.workspace, spec)
+        sources = read_sources(spark, _locations(options), static)
+        job = kind(spark, sources, options.workspace, spec, options.buckets)
     elif options.job == "maxima":
         pillar = spec.pillar(options.pillar)
-        source, job = pillar.source, PillarMaxima(spark, options.workspace, pillar)
+        source, job = pillar.source, PillarMaxima(spark, options.workspace, pillar, options.buckets)
     else:
         job = (CostIntake if options.job == "intake" else FeedMonitor)(spark, options.workspace)
     feed = read_feed(spark, source, options.landing, options.files_per_batch)
@@ -139,8 +148,7 @@ def _stream(options: Options) -> None:
 
 def _query(options: Options) -> None:
     """Run a ready-made query on a folder of sources."""
-    result = QUERIES[options.name](_session(options), options.input)
-    _show(write_table(result, options.output, options.mode) if options.output else result)
+    _deliver(QUERIES[options.name](_session(options), options.input), options)
 
 
 def _queries(options: Options) -> None:
@@ -155,8 +163,8 @@ def _show_spec(options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    session, sources, rules, weights, replace = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    session, sources, rules, weights, replace, result, state = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
     repeated = {"type": _pair, "action": "append", "default": []}
     session.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **repeated)
@@ -165,10 +173,15 @@ def _parser() -> argparse.ArgumentParser:
         "--source", metavar="NAME=LOCATION", help="a Parquet path or table:<name>", **repeated
     )
     rules.add_argument("--spec", type=Path, metavar="FILE", help="scoring rules as JSON")
-    weights.add_argument("--weights", metavar="TABLE", help="score with a stored weights table")
+    either = weights.add_mutually_exclusive_group()
+    either.add_argument("--weights", metavar="TABLE", help="score with a stored weights table")
+    either.add_argument("--weights-of", metavar="RELEASE", help="score with a release's weights")
+    result.add_argument("--output", metavar="LOCATION", help="store the rows, not print them")
+    state.add_argument("--buckets", type=int, metavar="N", help="the key buckets of a new table")
     replace.add_argument(
         "--overwrite", dest="mode", action="store_const", const="overwrite", default="error"
     )
+    target = {"required": True, "metavar": "TARGET", "help": "a folder or table:<database>"}
     date = {"type": dt.date.fromisoformat, "metavar": "DATE"}
 
     parser = argparse.ArgumentParser(prog="caregrade", description="Score healthcare providers.")
@@ -184,22 +197,28 @@ def _parser() -> argparse.ArgumentParser:
 
     command("validate", _validate, session, sources)
 
-    option = command("publish", _publish, session, sources, rules, replace)
-    option("--output", required=True, metavar="FOLDER")
+    option = command("publish", _publish, session, sources, rules, weights, replace)
+    option("--output", **target)
     option("--cost-date", help="the last cost extract to count", **date)
     option("--aoc-date", help="the last aoc extract to count", **date)
     option("--cohort-flags", metavar="PATH", help="stored flags to use instead of computed ones")
 
-    option = command("audit", _audit, session, rules, replace)
-    option("--release", required=True, metavar="FOLDER")
-    option("--output", required=True, metavar="FOLDER")
+    option = command("audit", _audit, session, replace)
+    option("--release", **target)
+    option("--output", **target)
+    option("--only", action="append", choices=RELEASE_AUDITS, help="an audit to run; default all")
+
+    option = command("drill-down", _drill_down, session, sources, rules, weights, result, replace)
+    option("stage", choices=STEPS, metavar="STAGE", help=f"one of {', '.join(STEPS)}")
+    option("--where", metavar="COLUMN=VALUE", help="a value to match", **repeated)
+    option("--null", action="append", default=[], metavar="COLUMN", help="a column that is null")
 
     option = command("export", _export, session, replace)
-    option("--release", required=True, metavar="FOLDER")
+    option("--release", **target)
     option("--output", required=True, metavar="FOLDER")
 
     option = command("revise-weights", _revise_weights, session, rules)
-    option("--table", required=True, help="the weights folder in the output of publish")
+    option("--table", required=True, help="<output of publish>/weights")
     option("--level", required=True, type=int)
     option("--as-of", required=True, **date)
     option("weight", nargs="+", type=_weight, metavar="PILLAR=WEIGHT")
@@ -207,15 +226,15 @@ def _parser() -> argparse.ArgumentParser:
     option = command("resume", _resume, session, sources, rules, weights)
     option("--workspace", required=True, metavar="FOLDER")
 
-    option = command("refresh", _refresh, session, sources, rules, weights)
+    option = command("refresh", _refresh, session, sources, rules, weights, state)
     option("--table", required=True, metavar="FOLDER")
     option("--extract-date", required=True, **date)
 
-    option = command("merge-costs", _merge_costs, session)
+    option = command("merge-costs", _merge_costs, session, state)
     option("--delivery", required=True, metavar="LOCATION")
     option("--workspace", required=True, metavar="FOLDER")
 
-    option = command("stream", _stream, session, sources, rules, weights)
+    option = command("stream", _stream, session, sources, rules, weights, state)
     option("job", choices=["scores", "alerts", "intake", "maxima", "monitor"])
     option("--landing", required=True, metavar="FOLDER")
     option("--workspace", required=True, metavar="FOLDER")
@@ -223,10 +242,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--files-per-batch", type=int, metavar="N")
     option("--available-now", action="store_true", help="stop once caught up")
 
-    option = command("query", _query, session, replace)
+    option = command("query", _query, session, result, replace)
     option("name", choices=QUERIES, metavar="NAME")
     option("--input", required=True, metavar="FOLDER")
-    option("--output", metavar="LOCATION", help="where to store the whole result")
 
     command("queries", _queries)
     command("spec", _show_spec, rules)
@@ -266,11 +284,31 @@ def _spec(options: Options) -> ScoringSpec:
 
 def _weighted_spec(options: Options) -> ScoringSpec:
     spec = _spec(options)
-    if not options.weights:
-        return spec
-    table = WeightsTable(_session(options), options.weights, spec.pillar_names)
-    return spec.with_weights(table.active_weights())
+    return spec.with_weights(_chosen_weights(options, spec) or spec.weights)
+
+
+def _chosen_weights(options: Options, spec: ScoringSpec) -> Weights | None:
+    if options.weights_of:
+        return read_release(_session(options), options.weights_of).spec.weights
+    if options.weights:
+        return _weights_table(options, options.weights, spec).active_weights()
+    return None
+
+
+def _weights_table(options: Options, location: str, spec: ScoringSpec) -> WeightsTable:
+    spark = _session(options)
+    return WeightsTable(spark, target_folder(spark, location), spec.pillar_names)
+
+
+def _deliver(rows: DataFrame, options: Options) -> None:
+    if options.output:
+        write_table(rows, options.output, options.mode)
+    else:
+        _show(rows)
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(_PREVIEW_ROWS, truncate=60)
+    """Print every row in full, separated by tabs, fetching one partition at a time."""
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(rows.columns)
+    writer.writerows(rows.toLocalIterator())

@@ -18,7 +18,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _VARIANTS = {
     "numeric_scores": {"pillar_scores": "numeric_pillar_scores"},
     "specialty_aoc_scores": {"pillar_scores": "specialty_aoc_pillar_scores"},
-    "current_cost_scores": {"cost_scores": "merge_cost_extracts"},
+    "current_cost_scores": {"cost_scores": "latest_cost_rows"},
     "snapshot_scores": {"cost_scores": "earlier_cost_scores", "aoc_scores": "earlier_aoc_scores"},
 }
 

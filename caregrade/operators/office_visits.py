@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrade.functions.credentials import gather_credentials
@@ -10,15 +10,19 @@ from caregrade.functions.pillar_values import STORED_DECIMAL
 from caregrade.functions.scores import IS_SCORED
 from caregrade.functions.sql import array, case, literal
 from caregrade.layout import SCORE
+from caregrade.operators.lanes import LANE_KEY, lane_of
 from caregrade.operators.payers import expand_payers
 from caregrade.operators.release import COMPOSITE_SCORE
 from caregrade.operators.top_k import mean_of_best, top_k_means, with_place
-from caregrade.spec import ScoringSpec
+from caregrade.spec import Cohort, ScoringSpec
 
 
 def visit_candidates(category_scores: DataFrame, cohort_flags: DataFrame) -> DataFrame:
-    """Every scored row, of any category, with its provider's cohort flags if it has any."""
-    return category_scores.where(IS_SCORED).join(cohort_flags.hint("merge"), "provider_id", "left")
+    """Every scored row, of any category, with its provider's cohort flags if it has any.
+
+    Give the flags as a stored table, so that Spark can broadcast it or split a large provider.
+    """
+    return category_scores.where(IS_SCORED).join(cohort_flags, "provider_id", "left")
 
 
 def cohort_means(candidates: DataFrame, spec: ScoringSpec) -> DataFrame:
@@ -39,16 +43,14 @@ def office_visit_scores(
 
     A cohort decides only how many of the provider's scores count, never which. The scores are
     therefore ranked once for all cohorts, and the flags join the result, one row per provider.
-    A provider has one score per category and payer, however many source rows it has.
+    Each lane of a provider is first reduced to its best scores and the total of the others, so
+    no task ranks all the scores of a provider with very many payers.
     """
-    scores = category_scores.where(IS_SCORED).selectExpr("provider_id", "is_md_do", "score")
+    order = [F.desc("score"), "_tier", "_lane", "is_md_do"]
     means = (
-        with_place(scores, ["provider_id"], [F.desc("score")])
+        with_place(_lane_leaders(category_scores, spec), ["provider_id"], order)
         .groupBy("provider_id")
-        .agg(
-            F.expr(f"{gather_credentials()} AS _credentials"),
-            *(F.expr(f"{mean_of_best('score', c.top_k)} AS {c.name}_mean") for c in spec.cohorts),
-        )
+        .agg(F.expr(f"{gather_credentials()} AS _credentials"), *map(_mean, spec.cohorts))
     )
     flagged = {f"{c.name}_mean": f"if(`{c.name}` = 1, {c.name}_mean, NULL)" for c in spec.cohorts}
     return (
@@ -99,3 +101,24 @@ def provider_visit_scores(visit_scores: DataFrame) -> DataFrame:
     """Each provider's office-visit score once, as a ``composite_score`` on the published scale."""
     score = F.expr(f"max({COMPOSITE_SCORE}) AS composite_score")
     return visit_scores.groupBy("provider_id").agg(score)
+
+
+def _lane_leaders(category_scores: DataFrame, spec: ScoringSpec) -> DataFrame:
+    """A row for each score of a lane that can be among the best, and a last tier for the rest.
+
+    Rows that still carry their ``_lane`` from scoring are ranked without a shuffle.
+    """
+    lane = "_lane" if "_lane" in category_scores.columns else lane_of("payer_group", spec)
+    scores = category_scores.where(IS_SCORED).selectExpr("provider_id", lane, "is_md_do", "score")
+    last_tier = max(cohort.top_k or 0 for cohort in spec.cohorts) + 1
+    return (
+        with_place(scores, LANE_KEY, [F.desc("score")])
+        .groupBy(*LANE_KEY, "is_md_do", F.least("place", F.lit(last_tier)).alias("_tier"))
+        .agg(*map(F.expr, ["max(score) AS score", "sum(score) AS _sum", "count(score) AS _count"]))
+    )
+
+
+def _mean(cohort: Cohort) -> Column:
+    of_all = "try_divide(sum(_sum), sum(_count))"
+    mean = of_all if cohort.top_k is None else mean_of_best("score", cohort.top_k)
+    return F.expr(f"{mean} AS {cohort.name}_mean")

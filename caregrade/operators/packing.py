@@ -1,4 +1,4 @@
-"""Reduce all the sources to one compact, packed row per provider.
+"""Reduce all the sources to compact, packed rows: one for most providers.
 
 A provider is scored once for every category and payer, so the score table is far larger than
 its sources. Joining and grouping at that size is what makes scoring slow. Instead each source
@@ -7,8 +7,8 @@ is reduced to its own grain and nested into the provider's row, and
 
 Nothing nested here grows with the number of source rows. Scores are reduced by map-side
 aggregation before they meet, specialties and categories are kept only if the category lookup
-knows them, and payers are held in a fixed number of slots. A catch-all provider that owns a
-third of a source therefore packs as small as any other.
+knows them, and the standard payers are held in a fixed number of slots. Any other payer gets a
+row of its own, and :mod:`caregrade.operators.lanes` spreads those rows over tasks.
 
 ``only`` limits the work to the providers in a DataFrame. It is applied after the reduction, so
 it cannot bring a catch-all's raw rows together; Spark moves it down to the scan whenever it is
@@ -26,10 +26,13 @@ from caregrade.frames import stack
 from caregrade.functions import pillar_values as values
 from caregrade.functions.credentials import gather_credentials
 from caregrade.functions.sql import array, literal
+from caregrade.operators.lanes import LANE_KEY, copy_to_lanes, join_lanes, lane_of, other_lanes
 from caregrade.operators.roster import named_categories, only_providers, scorable_specialties
 from caregrade.sources.readers import Sources
 from caregrade.spec import Pillar, ScoringSpec
 
+_SLOTS_PER_MASK = 64
+
 
 def pack_providers(sources: Sources, spec: ScoringSpec, only: DataFrame | None = None) -> DataFrame:
     """One row per rostered provider and credential, with all that does not depend on a payer.
@@ -61,30 +64,34 @@ def pack_payers(sources: Sources, spec: ScoringSpec, only: DataFrame | None = No
         "if(_slot = 0, nullif(payer_group, ''), NULL) AS _other_payer",
         *map(_sort_key, spec.payer_pillars),
     )
+    masks = [divmod(slot, _SLOTS_PER_MASK) for slot in range(len(codes))]
     by_specialty = slotted.groupBy("provider_id", "_other_payer", "specialty_id").agg(
-        F.expr("bit_or(shiftleft(1L, coalesce(_slot, 0))) AS _slots_used"),
+        *(_slots_used(mask) for mask, bit in masks if bit == 0),
         *(_greatest_per_slot(pillar, len(codes)) for pillar in spec.payer_pillars),
     )
     known = named_categories(sources).selectExpr("specialty_id", "true AS _known").distinct()
     payers = array(
-        f"if(getbit(bit_or(_slots_used), {slot}) = 1, {code}, NULL)"
-        for slot, code in enumerate(codes)
+        f"if(getbit(bit_or(_used_{mask}), {bit}) = 1, {code}, NULL)"
+        for (mask, bit), code in zip(masks, codes, strict=True)
     )
     return (
         only_providers(by_specialty, only)
         .join(known, "specialty_id", "left")
-        .repartition("provider_id")
-        .groupBy("provider_id", "_other_payer")
+        .selectExpr("*", lane_of("_other_payer", spec))
+        .repartition(*LANE_KEY)
+        .groupBy(*LANE_KEY, "_other_payer")
         .agg(F.expr(f"{payers} AS _payers"), *map(_slots_by_specialty, spec.payer_pillars))
         .drop("_other_payer")
     )
 
 
-def join_payers(providers: DataFrame, payers: DataFrame) -> DataFrame:
+def join_payers(
+    providers: DataFrame, sources: Sources, spec: ScoringSpec, only: DataFrame | None = None
+) -> DataFrame:
     """Complete packed providers with their payers; one without cost rows has a blank payer."""
-    return providers.join(payers.hint("merge"), "provider_id", "left").selectExpr(
-        "* EXCEPT (_payers)", "coalesce(_payers, array('')) AS _payers"
-    )
+    lanes = only_providers(other_lanes(sources["cost_scores"], spec), only)
+    packed = join_lanes(copy_to_lanes(providers, lanes), pack_payers(sources, spec, only))
+    return packed.selectExpr("* EXCEPT (_payers)", "coalesce(_payers, array('')) AS _payers")
 
 
 def map_key(pillar: Pillar) -> str:
@@ -146,6 +153,12 @@ def _greatest(pillars: Sequence[Pillar]) -> list[Column]:
     return [F.expr(values.from_sort_key(p, f"max(`{p.name}`)")).alias(p.name) for p in pillars]
 
 
+def _slots_used(mask: int) -> Column:
+    slot = "coalesce(_slot, 0)"
+    bit = f"if({slot} div {_SLOTS_PER_MASK} = {mask}, shiftleft(1L, {slot} % {_SLOTS_PER_MASK}), 0)"
+    return F.expr(f"bit_or({bit}) AS _used_{mask}")
+
+
 def _greatest_per_slot(pillar: Pillar, slots: int) -> Column:
     keys = (f"max(if(_slot = {slot}, `{pillar.name}`, NULL))" for slot in range(slots))
     greatest = (values.matched(pillar, values.from_sort_key(pillar, key)) for key in keys)

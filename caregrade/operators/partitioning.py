@@ -4,26 +4,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from caregrade.operators.lanes import LANE_KEY
+
 # A few bytes in a list of providers become some sixty rows of a hundred bytes each.
 SCORE_TABLE_GROWTH = 1000
 
 _PARTITION_BYTES = 128 * 2**20
+# What Spark reports for a table of whose size it knows nothing.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def by_provider(frame: DataFrame, source: DataFrame, growth: int = SCORE_TABLE_GROWTH) -> DataFrame:
-    """Hash rows by provider, for work about ``growth`` times the size of ``source``.
+    """Hash rows by provider; use this only on rows already reduced to a bounded number each."""
+    return frame.repartition(partition_count(source, growth), "provider_id")
+
+
+def by_lane(frame: DataFrame, providers: DataFrame) -> DataFrame:
+    """Hash rows by provider and lane, ready to be expanded to the scores of ``providers``."""
+    return frame.repartition(partition_count(providers, SCORE_TABLE_GROWTH), *LANE_KEY)
+
+
+def partition_count(source: DataFrame, growth: int) -> int:
+    """The partitions for work about ``growth`` times the size of the tables behind ``source``.
 
     Adaptive execution would size the partitions by the rows as they are now, which understates
-    the work many times over; naming their number keeps it from merging them. Use this only on
-    rows already reduced to a bounded number per provider.
+    the work many times over; naming their number keeps it from merging them. Where the size is
+    unknown, the session's number of shuffle partitions stands in.
     """
-    spark = frame.sparkSession
+    spark = source.sparkSession
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    needed = _estimated_bytes(source) * growth // _PARTITION_BYTES
-    partitions = min(max(needed, 2 * spark.sparkContext.defaultParallelism), 4 * usual)
+    size = _stored_bytes(source)
+    needed = usual if size >= _UNKNOWN_BYTES else size * growth // _PARTITION_BYTES
+    partitions = max(needed, 2 * spark.sparkContext.defaultParallelism)
     # Spark drops a repartition that matches the shuffle before it, and may then merge that one.
-    return frame.repartition(partitions + (partitions == usual), "provider_id")
+    return partitions + (partitions == usual)
 
 
-def _estimated_bytes(frame: DataFrame) -> int:
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _stored_bytes(frame: DataFrame) -> int:
+    """The size of the tables that a frame reads; Spark's guess for a join is their product."""
+    tables = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(tables.apply(at).stats().sizeInBytes()) for at in range(tables.size()))

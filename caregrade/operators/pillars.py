@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from caregrade.functions import pillar_values as values
 from caregrade.functions.sql import is_in
 from caregrade.layout import CATEGORY, PILLAR_ROW
+from caregrade.operators.lanes import copy_to_lanes, join_lanes, lane_of, other_lanes
 from caregrade.operators.roster import attach_payers
 from caregrade.sources.readers import Sources
 from caregrade.spec import GRAIN_KEYS, Pillar, ScoringSpec
@@ -45,16 +46,17 @@ def assemble_pillars(category_roster: DataFrame, sources: Sources, spec: Scoring
     it still has to match the cost rows that share it.
     """
     categories = category_roster.select(*_SPECIALTY_ROW).distinct()
-    specialty = list(GRAIN_KEYS["specialty"])
-    payers = attach_payers(categories.select(*specialty).distinct(), sources["cost_scores"])
-    return (
-        _join_pillars(categories, sources, spec.shared_pillars)
-        .join(_join_pillars(payers, sources, spec.payer_pillars), specialty)
-        .selectExpr(
-            *_SPECIALTY_ROW,
-            "nullif(payer_group, '') AS payer_group",
-            *(f"{values.matched(p, f'`{p.name}`')} AS `{p.name}`" for p in spec.stored_pillars),
-        )
+    payers = attach_payers(categories.select(*GRAIN_KEYS["specialty"]).distinct(), sources, spec)
+    by_payer = _join_pillars(payers, sources, spec.payer_pillars)
+    by_category = copy_to_lanes(
+        _join_pillars(categories, sources, spec.shared_pillars),
+        other_lanes(sources["cost_scores"], spec),
+    )
+    in_lanes = by_payer.selectExpr("*", lane_of("payer_group", spec))
+    return join_lanes(by_category, in_lanes, "specialty_id").selectExpr(
+        *_SPECIALTY_ROW,
+        "nullif(payer_group, '') AS payer_group",
+        *(f"{values.matched(p, f'`{p.name}`')} AS `{p.name}`" for p in spec.stored_pillars),
     )
 
 

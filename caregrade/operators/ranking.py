@@ -8,18 +8,22 @@ a single value, whose rows all tie and need no sorting.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregrade.functions.scores import ticks
+from caregrade.operators.salting import with_group_figure
 from caregrade.sources.writers import materialize
 
 ROWS_PER_TASK = 2_000_000
 
 # Range widths as powers of two, in billionths: about one score point, then finer down to one.
 _WIDTH_BITS = (30, 20, 10, 0)
+# Spark's increasing ids count the rows of a partition in their low bits.
+_ROW_BITS = 33
 
 
 def rank_in_groups(
@@ -55,6 +59,32 @@ def rank_in_groups(
     return located.select(*rows.columns, "group_size", rank.alias("rank"))
 
 
+def with_position(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    store: Callable[[DataFrame], DataFrame] = lambda rows: materialize(rows, "sorted"),
+) -> DataFrame:
+    """Add ``position``, which numbers all the rows from 0 in the given order.
+
+    The rows are sorted in parallel and stored; only the size of each partition is collected.
+    """
+    within_part = F.monotonically_increasing_id() % 2**_ROW_BITS
+    stored = store(
+        rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "position": within_part})
+    )
+    sizes = dict(stored.groupBy("_part").count().collect())
+    before = np.cumsum([sizes.get(part, 0) for part in range(-1, max(sizes, default=0))])
+    position = F.lit(before)[F.col("_part")] + F.col("position")
+    return stored.withColumn("position", position).drop("_part")
+
+
+def place_in_groups(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``place``, which numbers the rows of each non-null key from 1, however many they are."""
+    positioned = with_position(materialize(rows, "unsorted"), [key, *order])
+    with_first = with_group_figure(positioned, key, "_first", F.min, F.col("position"))
+    return with_first.select(*rows.columns, F.expr("int(position - _first + 1) AS place"))
+
+
 def quantiles_of_ranked(value: str, fractions: Mapping[str, float]) -> list[str]:
     """Aggregates: exact, linearly interpolated quantiles of groups from :func:`rank_in_groups`."""
 

@@ -11,6 +11,12 @@ from caregrade.spec import ScoringSpec
 
 IS_PUBLISHED = f"{IS_SCORED} AND score IS NOT NULL"
 COMPOSITE_SCORE = "score * 100"
+PUBLISHED_COLUMNS = (
+    "provider_id",
+    *CATEGORY,
+    "payer_group",
+    f"{COMPOSITE_SCORE} AS composite_score",
+)
 
 
 def raw_scores(category_scores: DataFrame, visit_rows: DataFrame, spec: ScoringSpec) -> DataFrame:
@@ -23,9 +29,7 @@ def raw_scores(category_scores: DataFrame, visit_rows: DataFrame, spec: ScoringS
 
 def publish_scores(raw: DataFrame) -> DataFrame:
     """The raw rows that have a score, on a scale of 100, neither rounded nor clamped."""
-    return raw.where(IS_PUBLISHED).selectExpr(
-        "provider_id", *CATEGORY, "payer_group", f"{COMPOSITE_SCORE} AS composite_score"
-    )
+    return raw.where(IS_PUBLISHED).selectExpr(*PUBLISHED_COLUMNS)
 
 
 def best_scores(published: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from caregrade.frames import stack
 from caregrade.functions.sql import is_in
 from caregrade.layout import CATEGORY
-from caregrade.operators.partitioning import by_provider
+from caregrade.operators.lanes import copy_to_lanes, join_lanes, lane_of, other_lanes
+from caregrade.operators.partitioning import by_lane, by_provider
 from caregrade.sources.readers import Sources
 from caregrade.spec import LevelOverride, ScoringSpec
 
@@ -57,10 +58,12 @@ def filter_roster(roster: DataFrame) -> DataFrame:
     return roster.where(HAS_NAMED_CATEGORY)
 
 
-def attach_payers(roster: DataFrame, cost_scores: DataFrame) -> DataFrame:
+def attach_payers(roster: DataFrame, sources: Sources, spec: ScoringSpec) -> DataFrame:
     """Give each roster row every payer that its provider has costs for, under any specialty."""
-    payers = cost_scores.select("provider_id", "payer_group").distinct()
-    return roster.join(payers.hint("merge"), "provider_id", "left")
+    costs = sources["cost_scores"]
+    payers = costs.select("provider_id", "payer_group").distinct()
+    copies = by_lane(copy_to_lanes(roster, other_lanes(costs, spec)), sources["providers"])
+    return join_lanes(copies, payers.selectExpr("*", lane_of("payer_group", spec))).drop("_lane")
 
 
 def distinct_directory(sources: Sources) -> dict[str, DataFrame]:
@@ -80,7 +83,7 @@ def category_roster(sources: Sources, spec: ScoringSpec) -> DataFrame:
 
 def provider_roster(sources: Sources, spec: ScoringSpec) -> DataFrame:
     """The category roster with each provider's payers."""
-    return attach_payers(category_roster(sources, spec), sources["cost_scores"])
+    return attach_payers(category_roster(sources, spec), sources, spec)
 
 
 def named_categories(sources: Sources) -> DataFrame:

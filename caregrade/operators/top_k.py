@@ -31,9 +31,9 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k:
     return with_place(rows, by, order).where(f"place <= {k}")
 
 
-def mean_of_best(value: str, k: int | None) -> str:
-    """Aggregate: the mean value of the first ``k`` places, or of all if ``k`` is ``None``."""
-    return f"avg({value})" if k is None else f"avg(if(place <= {k}, {value}, NULL))"
+def mean_of_best(value: str, k: int) -> str:
+    """Aggregate: the mean value of the first ``k`` places."""
+    return f"avg(if(place <= {k}, {value}, NULL))"
 
 
 def top_k_means(

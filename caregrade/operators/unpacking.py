@@ -1,6 +1,6 @@
 """Expand packed provider rows into one row per category, level and payer.
 
-Only the two lookups are joined here, so rows stay in their provider's partition. No step makes
+Only the two lookups are joined here, so rows stay in their packed row's partition. No step makes
 a row twice, so nothing has to be grouped or deduplicated after the expansion.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from caregrade.functions import pillar_values as values
 from caregrade.functions.sql import all_of
 from caregrade.layout import CATEGORY
+from caregrade.operators.lanes import LANE_KEY
 from caregrade.operators.packing import map_key
 from caregrade.operators.payers import complete_payers
 from caregrade.operators.roster import category_specialties, is_overridden
@@ -42,7 +43,7 @@ def unpack_categories(packed: DataFrame, sources: Sources, spec: ScoringSpec) ->
         .selectExpr("*", f"{route} AS _route")
         .where("get(_route, 0) = specialty_id")
         .selectExpr(
-            "provider_id",
+            *LANE_KEY,
             "is_md_do",
             *CATEGORY,
             "_payers",

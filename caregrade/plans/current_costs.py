@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,34 +19,41 @@ _HAS_KEY = all_of(f"{key} IS NOT NULL" for key in _KEYS)
 class CurrentCosts:
     """The stored table of current costs, and a quarantine for rows that lack part of the key."""
 
-    def __init__(self, spark: SparkSession, workspace: str) -> None:
+    def __init__(self, spark: SparkSession, workspace: str, buckets: int | None = None) -> None:
         schema = SOURCE_SCHEMAS["cost_scores"]
-        self._current = VersionedTable(spark, f"{workspace}/current_costs", schema, keys=_KEYS)
-        self._quarantine = VersionedTable(spark, f"{workspace}/quarantine", schema)
+
+        def table(name: str, keys: Sequence[str]) -> VersionedTable:
+            return VersionedTable(spark, f"{workspace}/{name}", schema, keys, buckets=buckets)
+
+        self._current = table("current_costs", _KEYS)
+        self._quarantine = table("quarantine", schema.names)
 
     def merge(self, delivery: DataFrame) -> None:
         """Upsert one delivery.
 
-        Which row wins does not depend on arrival, so deliveries may come late, overlap or be
-        replayed.
+        Which row wins does not depend on arrival, and the quarantine holds equal rows once, so
+        deliveries may come late, overlap or be replayed.
         """
-        set_aside = delivery.where(f"NOT {_HAS_KEY}").select(*self._quarantine.schema.names)
-        self._quarantine.add(set_aside.exceptAll(self._quarantine.read()))
-        self._current.upsert(delivery, combine=current_rows)
+        rows = delivery.select(*self._current.schema.names)
+        self._quarantine.add(rows.where(f"NOT {_HAS_KEY}").distinct())
+        self._current.upsert(rows.where(_HAS_KEY), combine=current_rows)
 
     def read(self) -> DataFrame:
         """One row per provider, specialty and payer, with the winning score and its extract."""
         return self._current.read().drop("loaded_at")
 
     def quarantined(self) -> DataFrame:
-        """The rows that were set aside."""
+        """The distinct rows that were set aside."""
         return self._quarantine.read()
 
 
 def current_rows(cost_scores: DataFrame) -> DataFrame:
-    """Each complete key's row of the latest extract, then latest load, then highest score."""
+    """Each key's row of the latest extract, then latest load, then highest score.
+
+    A null is a key value like any other.
+    """
     winner = F.max(F.struct("snapshot_date", "loaded_at", "score")).alias("winner")
-    return cost_scores.where(_HAS_KEY).groupBy(*_KEYS).agg(winner).select(*_KEYS, "winner.*")
+    return cost_scores.groupBy(*_KEYS).agg(winner).select(*_KEYS, "winner.*")
 
 
 def quarterly_deliveries(cost_scores: DataFrame) -> Iterator[DataFrame]:

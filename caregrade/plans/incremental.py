@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from caregrade.plans.stages import ScoringPlan
 from caregrade.sources.readers import Sources
 from caregrade.sources.schemas import PUBLISHED_SCHEMA
+from caregrade.sources.spec_file import fingerprint
 from caregrade.sources.versioned import VersionedTable
 from caregrade.sources.writers import materialize
 from caregrade.spec import ScoringSpec
 from caregrade.standard import STANDARD
 
 
-def live_scores(spark: SparkSession, path: str) -> VersionedTable:
+def live_scores(spark: SparkSession, path: str, buckets: int | None = None) -> VersionedTable:
     """A published table in which each provider's rows can be replaced as a whole."""
-    return VersionedTable(spark, path, PUBLISHED_SCHEMA, keys=["provider_id"])
+    return VersionedTable(spark, path, PUBLISHED_SCHEMA, keys=["provider_id"], buckets=buckets)
 
 
 def providers_in(rows: DataFrame) -> DataFrame:
@@ -23,6 +24,23 @@ def providers_in(rows: DataFrame) -> DataFrame:
     return materialize(rows.select("provider_id").dropna().distinct(), "providers")
 
 
+def rules_label(table: VersionedTable, spec: ScoringSpec) -> str:
+    """The label of the table's last full scoring if it followed these rules, else a new one."""
+    earlier = [label for label in table.labels() if label.startswith("rules-")]
+    rules = fingerprint(spec)
+    unchanged = earlier and earlier[-1].endswith(rules)
+    return earlier[-1] if unchanged else f"rules-{len(earlier)}-{rules}"
+
+
+def score_everyone(table: VersionedTable, sources: Sources, spec: ScoringSpec = STANDARD) -> bool:
+    """Replace all of a table's rows, unless they follow these rules; says whether it did."""
+    label = rules_label(table, spec)
+    is_stale = label not in table.labels()
+    if is_stale:
+        table.overwrite(ScoringPlan(sources, spec).published, label)
+    return is_stale
+
+
 def apply_extract(
     table: VersionedTable, sources: Sources, extract: DataFrame, spec: ScoringSpec = STANDARD
 ) -> DataFrame:
@@ -30,8 +48,11 @@ def apply_extract(
 
     ``sources`` must already include the extract, since a provider's score depends on all its
     rows. Rows that a provider no longer earns are removed. The new rows do not depend on the
-    stored ones, so a merge can be run again whether or not it finished. Returns the providers.
+    stored ones, so a merge can be run again whether or not it finished. A table that is new, or
+    was scored under other rules or weights, is scored in full instead, so it never mixes the two.
+    Returns the extract's providers.
     """
     affected = providers_in(extract)
-    table.add(ScoringPlan(sources, spec, only=affected).published, replacing=affected)
+    if not score_everyone(table, sources, spec):
+        table.add(ScoringPlan(sources, spec, only=affected).published, replacing=affected)
     return affected

@@ -5,37 +5,25 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caregrade.operators.release import publish_scores
 from caregrade.operators.roster import rostered_providers
 from caregrade.plans.stages import ScoringPlan
-from caregrade.sources import files
+from caregrade.sources import releases
 from caregrade.sources.readers import as_of, read_sources
 from caregrade.sources.schemas import SCORING_SOURCES
 from caregrade.sources.weights import with_stored_weights
-from caregrade.sources.writers import check_mode, write_table
-from caregrade.spec import ScoringSpec
+from caregrade.sources.writers import check_mode
+from caregrade.spec import ScoringSpec, Weights
 from caregrade.standard import STANDARD
 
 logger = logging.getLogger(__name__)
 
-RAW_TABLE = "raw_scores"
-PUBLISHED_TABLE = "composite_scores"
 WEIGHTS_TABLE = "weights"
 
 
-@dataclass(frozen=True)
-class Release:
-    """A stored release. ``roster_providers`` is known only to the run that made it."""
-
-    raw: DataFrame
-    published: DataFrame
-    roster_providers: int | None = None
-
-
 def publish(
     spark: SparkSession,
     locations: Mapping[str, str],
@@ -44,51 +32,50 @@ def publish(
     *,
     spec: ScoringSpec = STANDARD,
     extract_dates: Mapping[str, dt.date] | None = None,
+    weights: Weights | None = None,
     cohort_flags: DataFrame | None = None,
     run_date: dt.date | None = None,
-) -> Release:
-    """Score the sources and store the raw and the published table under ``output``.
+) -> releases.Release:
+    """Score the sources and store the raw table, the published table and their rules.
 
-    Nothing is written unless every source conforms and the target is free.
+    Nothing is written unless every source conforms and the target is free, and a run that is
+    stopped leaves the release before it whole.
 
     Args:
         spark: The session to run on.
         locations: Where each of the eleven scoring sources is.
-        output: The folder for the release and for the weights table. The first run creates
-            that table from ``spec``; later runs score with its active rows.
+        output: A folder or ``table:<database>``, for the release and for the weights table. The
+            first run creates that table from ``spec``; later runs score with its active rows.
         mode: ``"error"`` refuses to replace a release, ``"overwrite"`` replaces it.
         spec: The scoring rules.
-        extract_dates: The last extract to count for each dated source. Such a release gets a
-            folder of its own, named by :func:`release_folder`.
+        extract_dates: The last extract to count for each dated source. Such a release has a
+            place of its own, named by :func:`release_target`, and keeps its weights when rerun.
+        weights: Weights to score with instead of any stored ones.
         cohort_flags: Stored cohort flags to use instead of computing them.
         run_date: The date of newly created weights; today by default.
     """
     check_mode(mode)
     sources = as_of(read_sources(spark, locations, SCORING_SOURCES), extract_dates or {})
-    folder = release_folder(output, extract_dates or {})
-    for table in (RAW_TABLE, PUBLISHED_TABLE):
-        if mode == "error" and files.exists(spark, f"{folder}/{table}"):
-            raise FileExistsError(f"{folder}/{table} exists; choose overwrite to replace it")
+    target = release_target(output, extract_dates or {})
+    if mode == "error" and releases.is_taken(spark, target):
+        raise FileExistsError(f"a release exists at {target}; choose overwrite to replace it")
+
+    if weights is None and extract_dates and releases.release_runs(spark, target):
+        weights = releases.read_release(spark, target).spec.weights
+    if weights is None:
+        table = releases.target_folder(spark, f"{output}/{WEIGHTS_TABLE}")
+        spec = with_stored_weights(spark, spec, table, run_date)
+    else:
+        spec = spec.with_weights(weights)
 
-    spec = with_stored_weights(spark, spec, f"{output}/{WEIGHTS_TABLE}", run_date)
     plan = ScoringPlan(sources, spec).with_cohort_flags(cohort_flags)
-    raw = write_table(plan.raw_scores, f"{folder}/{RAW_TABLE}", mode)
-    published = write_table(publish_scores(raw), f"{folder}/{PUBLISHED_TABLE}", mode)
-
+    release = releases.store_release(plan.raw_scores, spec, target)
     roster_providers = rostered_providers(sources).count()
-    logger.info("published %s from a roster of %d providers", folder, roster_providers)
-    return Release(raw, published, roster_providers)
+    logger.info("published %s from a roster of %d providers", target, roster_providers)
+    return replace(release, roster_providers=roster_providers)
 
 
-def release_folder(output: str, extract_dates: Mapping[str, dt.date]) -> str:
+def release_target(output: str, extract_dates: Mapping[str, dt.date]) -> str:
     """Where a release lives: ``output`` itself, or below it if bound to extract dates."""
     dates = [f"{source}-{date}" for source, date in sorted(extract_dates.items())]
     return f"{output}/snapshots/{'_'.join(dates)}" if dates else output
-
-
-def read_release(spark: SparkSession, folder: str) -> Release:
-    """Open a stored release without scoring anything."""
-    return Release(
-        raw=spark.read.parquet(f"{folder}/{RAW_TABLE}"),
-        published=spark.read.parquet(f"{folder}/{PUBLISHED_TABLE}"),
-    )

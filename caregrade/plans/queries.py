@@ -177,7 +177,10 @@ def specialty_aoc_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_cost_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The published scores when only the latest statement of each cost counts, not the greatest."""
+    """The published scores when only the latest statement of each cost counts, not the greatest.
+
+    Only costs change: a row without a specialty or payer still puts its payer on the roster.
+    """
     sources = read_folder(spark, folder)
     return ScoringPlan({**sources, "cost_scores": current_rows(sources["cost_scores"])}).published
 
@@ -197,8 +200,7 @@ def incremental_rescore(spark: SparkSession, folder: str) -> DataFrame:
     is_new = F.col("snapshot_date") == F.lit(latest)
 
     table = incremental.live_scores(spark, scratch_folder(spark, "live-scores"))
-    earlier = ScoringPlan({**sources, "cost_scores": costs.where(~is_new)})
-    table.overwrite(earlier.published)
+    incremental.score_everyone(table, {**sources, "cost_scores": costs.where(~is_new)})
     affected = incremental.apply_extract(table, sources, costs.where(is_new))
 
     refreshed = affected.withColumn("refreshed", F.lit(True))
@@ -229,5 +231,4 @@ def payer_exports(spark: SparkSession, folder: str) -> DataFrame:
     published = materialize(ScoringPlan.from_folder(spark, folder).published, "published")
     target = f"{scratch_folder(spark, 'exports')}/by_payer"
     exports.export_by_payer(published, target)
-    exports.export_by_payer(published, target, mode="overwrite")
-    return exports.export_manifest(exports.read_export(spark, target))
+    return exports.export_by_payer(published, target, mode="overwrite")

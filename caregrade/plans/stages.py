@@ -17,33 +17,28 @@ from caregrade.operators import (
     scoring,
     unpacking,
 )
-from caregrade.operators.partitioning import by_provider
+from caregrade.operators.partitioning import by_lane
 from caregrade.sources.readers import Sources, read_folder
-from caregrade.sources.schemas import (
-    CATEGORY_SOURCES,
-    COHORT_SOURCES,
-    ROSTER_SOURCES,
-    SCORING_SOURCES,
-)
+from caregrade.sources.schemas import SCORING_SOURCES
 from caregrade.sources.writers import materialize
 from caregrade.spec import Pillar, ScoringSpec
 from caregrade.standard import STANDARD
 
-# The stages in order, with the sources that each one needs.
-STAGES = {
-    "provider_roster": ROSTER_SOURCES,
-    "packed_providers": CATEGORY_SOURCES,
-    "packed": CATEGORY_SOURCES,
-    "pillar_scores": CATEGORY_SOURCES,
-    "completed_payers": CATEGORY_SOURCES,
-    "flagged": CATEGORY_SOURCES,
-    "workings": CATEGORY_SOURCES,
-    "category_scores": CATEGORY_SOURCES,
-    "provider_cohorts": COHORT_SOURCES,
-    "office_visit_scores": SCORING_SOURCES,
-    "raw_scores": SCORING_SOURCES,
-    "published": SCORING_SOURCES,
-}
+# The stages, in order, that a plan can store or be given.
+STAGES = (
+    "provider_roster",
+    "packed_providers",
+    "packed",
+    "pillar_scores",
+    "completed_payers",
+    "flagged",
+    "workings",
+    "category_scores",
+    "provider_cohorts",
+    "office_visit_scores",
+    "raw_scores",
+    "published",
+)
 
 
 class ScoringPlan:
@@ -108,8 +103,7 @@ class ScoringPlan:
     @cached_property
     def packed(self) -> DataFrame:
         """All that is known about each provider."""
-        payer_rows = packing.pack_payers(self.sources, self.spec, self._only)
-        return packing.join_payers(self.packed_providers, payer_rows)
+        return packing.join_payers(self.packed_providers, self.sources, self.spec, self._only)
 
     @cached_property
     def pillar_scores(self) -> DataFrame:
@@ -151,9 +145,8 @@ class ScoringPlan:
     @cached_property
     def office_visit_scores(self) -> DataFrame:
         """Each scored provider's mean of its best category scores."""
-        return office_visits.office_visit_scores(
-            self.category_scores, self.provider_cohorts, self.spec
-        )
+        scores = self.category_scores if "category_scores" in self._stored else self.workings
+        return office_visits.office_visit_scores(scores, self.provider_cohorts, self.spec)
 
     @cached_property
     def raw_scores(self) -> DataFrame:
@@ -168,10 +161,10 @@ class ScoringPlan:
 
     @cached_property
     def _categories(self) -> DataFrame:
-        # This is the last shuffle of scoring. The category rows and the office visits both
-        # expand from it, which costs less than storing the expanded rows for the second use.
+        # The category rows and the office visits both expand from this shuffle, which costs
+        # less than storing the expanded rows for the second use.
         providers = self.sources["providers"] if self._only is None else self._only
-        packed = by_provider(self.packed, providers)
+        packed = by_lane(self.packed, providers)
         return unpacking.unpack_categories(packed, self.sources, self.spec)
 
     @cached_property

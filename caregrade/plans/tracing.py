@@ -7,79 +7,64 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caregrade.frames import stack_named
-from caregrade.operators import office_visits, payers, pillars, roster, scoring
 from caregrade.plans.stages import ScoringPlan
-from caregrade.sources.readers import read_folder
-from caregrade.sources.schemas import CATEGORY_SOURCES, DIRECTORY_SOURCES
-from caregrade.standard import STANDARD
+from caregrade.plans.steps import STEPS
 
 
 def override_level(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct roster rows at the level they are scored at, unmatched providers included."""
-    sources = roster.distinct_directory(read_folder(spark, folder, DIRECTORY_SOURCES))
-    return roster.override_level(roster.build_roster(sources), STANDARD.level_override)
+    return _run(spark, folder, "override_level")
 
 
 def filter_roster(spark: SparkSession, folder: str) -> DataFrame:
     """The roster rows that reach a named category, before payers are attached."""
-    return roster.category_roster(read_folder(spark, folder, DIRECTORY_SOURCES), STANDARD)
+    return _run(spark, folder, "filter_roster")
 
 
 def assemble_pillars(spark: SparkSession, folder: str) -> DataFrame:
     """The pillar values that each of a provider's specialties brings to a category and payer."""
-    return scoring.stored_form(_assembled(spark, folder), STANDARD.pillars)
+    return _run(spark, folder, "assemble_pillars")
 
 
 def collapse_pillars(spark: SparkSession, folder: str) -> DataFrame:
     """The pillar scores, reached by merging the per-specialty rows instead of by packing."""
-    collapsed = pillars.collapse_pillars(_assembled(spark, folder), STANDARD)
-    return scoring.as_table(collapsed, STANDARD)
+    return _run(spark, folder, "collapse_pillars")
 
 
 def split_by_payer(spark: SparkSession, folder: str) -> DataFrame:
     """The pillar rows, with a ``side`` that says whether payer completion will copy them."""
-    plan = ScoringPlan.from_folder(spark, folder, CATEGORY_SOURCES)
-    no_payer, has_payer = payers.split_by_payer(plan.pillar_scores)
-    return stack_named({"no_payer": no_payer, "has_payer": has_payer}, "side")
+    return _run(spark, folder, "split_by_payer")
 
 
 def expand_payers(spark: SparkSession, folder: str) -> DataFrame:
     """The copies, one per standard payer, that pillar rows without a payer become."""
-    plan = ScoringPlan.from_folder(spark, folder, CATEGORY_SOURCES)
-    no_payer, _ = payers.split_by_payer(plan.pillar_scores)
-    return payers.expand_payers(no_payer, plan.spec.payers)
+    return _run(spark, folder, "expand_payers")
 
 
 def impute_pillars(spark: SparkSession, folder: str) -> DataFrame:
     """The completed rows with defaults in place of absent pillars."""
-    plan = ScoringPlan.from_folder(spark, folder, CATEGORY_SOURCES)
-    return scoring.impute_pillars(plan.completed_payers, plan.spec.pillars)
+    return _run(spark, folder, "impute_pillars")
 
 
 def renormalize_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Each row with the points that its zero pillars forfeit, and the points that remain."""
-    plan = ScoringPlan.from_folder(spark, folder, CATEGORY_SOURCES)
-    return plan.category_scores.drop("num", "score")
+    return _run(spark, folder, "renormalize_weights")
 
 
 def visit_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The scored rows that office-visit scores are chosen from, with their cohort flags."""
-    plan = ScoringPlan.from_folder(spark, folder)
-    return office_visits.visit_candidates(plan.category_scores, plan.provider_cohorts)
+    return _run(spark, folder, "visit_candidates")
 
 
 def cohort_means(spark: SparkSession, folder: str) -> DataFrame:
     """The mean that each of a provider's cohorts would give, before precedence picks one."""
-    return office_visits.cohort_means(visit_candidates(spark, folder), STANDARD)
+    return _run(spark, folder, "cohort_means")
 
 
 def office_visit_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rebuilt office-visit rows that go into the raw table."""
-    plan = ScoringPlan.from_folder(spark, folder)
-    return office_visits.office_visit_rows(plan.office_visit_scores, plan.spec)
+    return _run(spark, folder, "office_visit_rows")
 
 
-def _assembled(spark: SparkSession, folder: str) -> DataFrame:
-    sources = read_folder(spark, folder, CATEGORY_SOURCES)
-    return pillars.assemble_pillars(roster.category_roster(sources, STANDARD), sources, STANDARD)
+def _run(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return STEPS[name].rows(ScoringPlan.from_folder(spark, folder, STEPS[name].sources))

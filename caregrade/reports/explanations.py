@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregrade.frames import stack
 from caregrade.functions.scores import is_office_visit, score_row, ticks
 from caregrade.functions.sql import array, literal
+from caregrade.layout import SCORE_KEY
 from caregrade.operators.office_visits import deciding_cohorts, provider_visit_scores
+from caregrade.operators.ranking import place_in_groups
 from caregrade.operators.release import COMPOSITE_SCORE
 from caregrade.operators.scoring import UNITS, assess_pillars, points
-from caregrade.operators.top_k import with_place
+from caregrade.operators.top_k import top_k, with_place
+from caregrade.sources.writers import materialize
 from caregrade.spec import Pillar, ScoringSpec
 from caregrade.standard import STANDARD
 
@@ -58,14 +62,19 @@ def pillar_sensitivity(category_scores: DataFrame, spec: ScoringSpec = STANDARD)
 def office_visit_drivers(
     category_scores: DataFrame, cohort_flags: DataFrame, spec: ScoringSpec = STANDARD
 ) -> DataFrame:
-    """The category scores whose mean is each provider's office-visit score, best first."""
+    """The category scores whose mean is each provider's office-visit score, best first.
+
+    Where a cohort takes the best few, those are cut out before the shuffle. Where it takes all,
+    they are numbered by a parallel sort, since a provider can have any number of them.
+    """
     order = [F.expr(ticks("score")).desc(), F.asc_nulls_last("category_key"), "payer_group"]
-    return (
-        with_place(category_scores.where("score IS NOT NULL"), ["provider_id"], order)
-        .join(deciding_cohorts(cohort_flags, spec).hint("merge"), "provider_id")
-        .where(_COUNTS_FOR_COHORT)
-        .select("provider_id", "place", "cohort", "category_key", "payer_group", "score")
-    )
+    scores = category_scores.where("score IS NOT NULL").select(*SCORE_KEY, "score")
+    cohorts = materialize(deciding_cohorts(cohort_flags, spec), "cohorts")
+    deepest = max(cohort.top_k or 1 for cohort in spec.cohorts)
+    best = top_k(scores, ["provider_id"], order, deepest).join(cohorts, "provider_id")
+    every = scores.join(cohorts.where("top_k IS NULL"), "provider_id")
+    drivers = stack([best.where("place <= top_k"), place_in_groups(every, "provider_id", order)])
+    return drivers.select("provider_id", "place", "cohort", "category_key", "payer_group", "score")
 
 
 def office_visit_by_category(

@@ -6,22 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregrade.sources.schemas import PUBLISHED_SCHEMA
-from caregrade.sources.writers import check_mode, check_replaceable
+from caregrade.sources.writers import check_mode, check_replaceable, write_table
+
+MANIFEST = "_manifest"
 
 # Codes of capitals and digits name their folder. Any other is spelled in hexadecimal, so that
 # "mlp" and " 001" stay apart from "MLP" and "001" on every file system.
 _FOLDER = r"if(payer_group RLIKE '^[A-Z0-9]+\\z', payer_group, 'hex-' || hex(payer_group))"
 
 
-def export_by_payer(published: DataFrame, target: str, mode: str = "error") -> None:
+def export_by_payer(published: DataFrame, target: str, mode: str = "error") -> DataFrame:
     """Write ``<target>/payer=<code>`` folders. An existing target needs ``mode="overwrite"``.
 
     The files keep their ``payer_group`` column, so each folder is complete on its own and no
-    code is ever guessed back from a folder name.
+    code is ever guessed back from a folder name. The :func:`export_manifest` of the rows as read
+    back is stored last, as ``<target>/_manifest``, and returned.
     """
     check_mode(mode)
     if mode == "overwrite":
-        check_replaceable(published.sparkSession, target, prefix="payer=")
+        check_replaceable(published.sparkSession, target, "payer=", MANIFEST)
     (
         published.selectExpr("*", f"{_FOLDER} AS payer")
         .write.mode(mode)
@@ -29,6 +32,8 @@ def export_by_payer(published: DataFrame, target: str, mode: str = "error") -> N
         .partitionBy("payer")
         .parquet(target)
     )
+    manifest = export_manifest(read_export(published.sparkSession, target))
+    return write_table(manifest, f"{target}/{MANIFEST}")
 
 
 def read_export(spark: SparkSession, target: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +38,20 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(target, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, failing if it is already there."""
+    system, target = _resolve(spark, path)
+    with closing(system.create(target, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, target = _resolve(spark, path)
+    with closing(system.open(target)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     """Rename a file or folder within one file system."""
     system, source = _resolve(spark, path)

@@ -31,15 +31,19 @@ def folder_locations(folder: str) -> dict[str, str]:
     return {name: f"{folder}/{name}.parquet" for name in SOURCE_SCHEMAS}
 
 
+def read_location(spark: SparkSession, location: str) -> DataFrame:
+    """Read whatever table is at a location."""
+    if location.startswith(CATALOG_PREFIX):
+        return spark.table(location.removeprefix(CATALOG_PREFIX))
+    return spark.read.parquet(location)
+
+
 def read_source(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Read one source, failing with its name and the column at fault if it does not conform."""
     if name not in SOURCE_SCHEMAS:
         raise SourceError(f"unknown source {name!r}; expected one of {sorted(SOURCE_SCHEMAS)}")
     try:
-        if location.startswith(CATALOG_PREFIX):
-            found = spark.table(location.removeprefix(CATALOG_PREFIX))
-        else:
-            found = spark.read.parquet(location)
+        found = read_location(spark, location)
     except AnalysisException as error:
         raise SourceError(f"source {name}: cannot read {location}") from error
 

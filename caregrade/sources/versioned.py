@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
@@ -21,13 +22,15 @@ from caregrade.frames import no_rows, stack
 from caregrade.sources import files
 
 _MARKERS = "_commits"
-_FULL, _DELTA = "full", "delta"
+_FULL, _DELTA, _FOLD = "full", "delta", "fold"
+_BUCKET_PREFIX = "_bucket="
 _BOOKKEEPING = [StructField("_commit", IntegerType()), StructField("_removed", BooleanType())]
 
 
 class _Commit(NamedTuple):
     number: str
     kind: str
+    buckets: str
     attempt: str
     label: str
 
@@ -37,12 +40,23 @@ class _Commit(NamedTuple):
         return "-".join(self)
 
 
+class _Part(NamedTuple):
+    """The files that one commit wrote to one bucket."""
+
+    commit: _Commit
+    bucket: int
+
+
 class VersionedTable:
     """A table made of its latest full commit and the deltas after it.
 
     Without ``keys`` a delta appends rows. With ``keys`` it replaces all earlier rows that share
-    a key with it, so an update writes only what changed. Once more than ``compact_after``
-    commits would have to be read, they are folded into a new full one.
+    a key with it, and rows are kept in buckets by a hash of the first key, so an update reads and
+    writes only the buckets it touches. The first commit fixes the number of ``buckets``, by
+    default one for each core of the cluster.
+
+    Once a bucket has ``compact_after`` deltas they are folded into one: with the bucket's older
+    rows if the table has keys, and otherwise only with each other.
     """
 
     def __init__(
@@ -52,39 +66,36 @@ class VersionedTable:
         schema: StructType,
         keys: Sequence[str] = (),
         compact_after: int | None = 16,
+        buckets: int | None = None,
     ) -> None:
+        if buckets is not None and buckets < 1:
+            raise ValueError(f"a table needs at least one bucket, not {buckets}")
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.compact_after = compact_after
+        self._first_buckets = (buckets or spark.sparkContext.defaultParallelism) if keys else 1
+        self._listed: dict[_Commit, list[_Part]] = {}
 
     def labels(self) -> list[str]:
         """The labels of the finished commits, oldest first; none if nothing is stored yet."""
         return [commit.label for commit in self._commits()]
 
     def read(self, only: DataFrame | None = None, before: str | None = None) -> DataFrame:
-        """The table's rows: all, or ``only`` those with the given keys, which must not be null.
+        """The table's rows: all, or ``only`` those with the given leading keys, none of them null.
 
         With ``before``, the rows are those the table had before the commit of that label.
         """
-        live = self._live(before)
-        if not self.keys or len(live) <= 1:
-            return self._rows(self._scan(live, only))
-
-        if only is not None:
-            return self._rows(self._latest(self._scan(live, only)))
-
-        # The oldest commit is the large one, so it is only filtered by the changed keys.
-        oldest, later = self._scan(live[:1]), self._scan(live[1:])
-        changed = later.selectExpr(*(f"{key} AS _new_{key}" for key in self.keys)).distinct()
-        same_key = F.expr(" AND ".join(f"{key} <=> _new_{key}" for key in self.keys))
-        newer = later if len(live) == 2 else self._latest(later)
-        return self._rows(stack([oldest.join(changed, same_key, "anti"), newer]))
+        if only is None:
+            return self._merge(self._live(before=before))
+        wanted = only.select(self._bucket(self._commits())).distinct().collect()
+        rows = self._merge(self._live({bucket for (bucket,) in wanted}, before))
+        return rows.join(only, only.columns, "semi").select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Replace the whole table; returns the rows as stored."""
-        return self._commit(rows, _FULL, label)
+        return self._rows(self._scan(self._commit(rows, _FULL, label)))
 
     def add(
         self, rows: DataFrame, label: str | None = None, replacing: DataFrame | None = None
@@ -96,9 +107,9 @@ class VersionedTable:
         if replacing is not None:
             rows = stack([rows, replacing.selectExpr(*self.keys, "true AS _removed")])
         added = self._commit(rows, _DELTA, label)
-        if self.compact_after and len(self._live()) > self.compact_after:
-            self.overwrite(self.read())
-        return added
+        if self.compact_after:
+            self._compact({part.bucket for part in added})
+        return self._rows(self._scan(added))
 
     def upsert(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None
@@ -109,44 +120,99 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders of old commits and stopped attempts, which can go once the writer is done."""
-        needed = {_MARKERS, *(commit.name for commit in self._live())}
+        needed = {_MARKERS, *(part.commit.name for parts in self._live() for part in parts)}
         names = files.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name not in needed]
 
-    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
+    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> list[_Part]:
         if label is not None and not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"label {label!r} may hold only letters, digits, '_', '.' and '-'")
         commits = self._commits()
         commit = next((done for done in commits if done.label == label), None)
         if commit is None:
-            commit = _Commit(f"{len(commits):08d}", kind, uuid.uuid4().hex[:8], label or "")
-            stamped = rows.selectExpr("*", f"{len(commits)} AS _commit")
-            stamped.write.parquet(f"{self.path}/{commit.name}")
+            buckets, attempt = str(self._bucket_count(commits)), uuid.uuid4().hex[:8]
+            commit = _Commit(f"{len(commits):08d}", kind, buckets, attempt, label or "")
+            stamps = {"_commit": F.lit(len(commits)), "_bucket": self._bucket(commits)}
+            stamped = rows.withColumns(stamps)
+            # Rebalancing writes few files for each bucket, yet splits a large one among tasks.
+            arranged = stamped.hint("rebalance", "_bucket") if self.keys else stamped
+            arranged.write.partitionBy("_bucket").parquet(f"{self.path}/{commit.name}")
             files.create_marker(self.spark, f"{self.path}/{_MARKERS}/{commit.name}")
-        return self._rows(self._scan([commit]))
+        return self._parts(commit)
+
+    def _compact(self, buckets: Collection[int]) -> None:
+        crowded = []
+        for parts in self._live(buckets):
+            deltas = [part for part in parts if part.commit.kind == _DELTA]
+            if len(deltas) >= self.compact_after:
+                crowded.append(parts if self.keys else deltas)
+        if crowded:
+            self._commit(self._merge(crowded), _FOLD, None)
 
     def _commits(self) -> list[_Commit]:
         markers = files.list_names(self.spark, f"{self.path}/{_MARKERS}")
-        return [_Commit(*marker.split("-", 3)) for marker in markers]
-
-    def _live(self, before: str | None = None) -> list[_Commit]:
-        live: list[_Commit] = []
-        for commit in self._commits():
-            if commit.label == before:
-                break
-            live = [commit] if commit.kind == _FULL else [*live, commit]
-        return live
-
-    def _scan(self, commits: Sequence[_Commit], only: DataFrame | None = None) -> DataFrame:
+        return [_Commit(*marker.split("-", 4)) for marker in markers]
+
+    def _bucket_count(self, commits: Sequence[_Commit]) -> int:
+        return int(commits[0].buckets) if commits else self._first_buckets
+
+    def _bucket(self, commits: Sequence[_Commit]) -> Column:
+        if not self.keys:
+            return F.lit(0)
+        key = F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)
+        return F.pmod(F.xxhash64(key), F.lit(self._bucket_count(commits)))
+
+    def _parts(self, commit: _Commit) -> list[_Part]:
+        if commit not in self._listed:
+            self._listed[commit] = [
+                _Part(commit, int(name.removeprefix(_BUCKET_PREFIX)))
+                for name in files.list_names(self.spark, f"{self.path}/{commit.name}")
+                if name.startswith(_BUCKET_PREFIX)
+            ]
+        return self._listed[commit]
+
+    def _live(
+        self, buckets: Collection[int] | None = None, before: str | None = None
+    ) -> list[list[_Part]]:
+        """For each of the buckets, or for all, the parts that still count, newest first."""
+        commits = self._commits()
+        unfinished = set(range(self._bucket_count(commits)) if buckets is None else buckets)
+        end = next((at for at, commit in enumerate(commits) if commit.label == before), None)
+        live, folded = defaultdict(list), False
+        for commit in reversed(commits[:end]):
+            if unfinished and not (folded and commit.kind == _DELTA):
+                parts = [part for part in self._parts(commit) if part.bucket in unfinished]
+                for part in parts:
+                    live[part.bucket].append(part)
+                if commit.kind == _FULL:
+                    break
+                if commit.kind == _FOLD and self.keys:
+                    unfinished -= {part.bucket for part in parts}
+                elif commit.kind == _FOLD:
+                    folded = True
+        return list(live.values())
+
+    def _merge(self, buckets: Sequence[Sequence[_Part]]) -> DataFrame:
+        """The rows of some buckets' parts that no later part replaces."""
+        rows = self._scan(part for parts in buckets for part in parts)
+        later = [part for parts in buckets for part in parts[:-1]]
+        if not self.keys or not later:
+            return self._rows(rows)
+        # Unlike a window, this join can be broadcast, or split where one key has very many rows.
+        changes = (
+            self._scan(later)
+            .groupBy(*(F.col(key).alias(f"_new_{key}") for key in self.keys))
+            .agg(F.max("_commit").alias("_latest"))
+        )
+        same_key = " AND ".join(f"{key} <=> _new_{key}" for key in self.keys)
+        return self._rows(rows.join(changes, F.expr(f"{same_key} AND _commit < _latest"), "anti"))
+
+    def _scan(self, parts: Iterable[_Part]) -> DataFrame:
         schema = StructType([*self.schema, *_BOOKKEEPING])
-        if not commits:
+        paths = [f"{self.path}/{commit.name}/{_BUCKET_PREFIX}{bucket}" for commit, bucket in parts]
+        if not paths:
             return no_rows(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{c.name}" for c in commits))
-        return rows if only is None else rows.join(only, self.keys, "semi")
-
-    def _latest(self, scanned: DataFrame) -> DataFrame:
-        latest = F.max("_commit").over(Window.partitionBy(*self.keys))
-        return scanned.withColumn("_latest", latest).where("_commit = _latest")
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def _rows(self, scanned: DataFrame) -> DataFrame:
         return scanned.where("_removed IS NULL").select(*self.schema.names)

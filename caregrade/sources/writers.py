@@ -16,13 +16,13 @@ def check_mode(mode: str) -> None:
         raise ValueError(f"mode must be 'error' or 'overwrite', not {mode!r}")
 
 
-def check_replaceable(spark: SparkSession, folder: str, prefix: str) -> None:
-    """Fail if a folder holds anything but an earlier result, whose names start with ``prefix``.
+def check_replaceable(spark: SparkSession, folder: str, *prefixes: str) -> None:
+    """Fail if a folder holds anything but an earlier result, whose names have these prefixes.
 
     Spark clears a folder before overwriting it, so a mistyped path could cost other data.
     """
     for name in list_names(spark, folder):
-        if not name.startswith((prefix, *_SPARK_BOOKKEEPING)):
+        if not name.startswith((*prefixes, *_SPARK_BOOKKEEPING)):
             raise FileExistsError(f"will not overwrite {folder}: it also holds {name}")
 
 
@@ -37,7 +37,7 @@ def write_table(frame: DataFrame, location: str, mode: str = "error") -> DataFra
         writer.saveAsTable(name)
         return spark.table(name)
     if mode == "overwrite":
-        check_replaceable(spark, location, prefix="part-")
+        check_replaceable(spark, location, "part-")
     writer.save(location)
     return spark.read.schema(frame.schema).parquet(location)
 

@@ -29,9 +29,6 @@ GRAIN_KEYS = {
 COMPARISONS = ("text", "numeric")
 WEIGHT_TYPE = DecimalType(3, 2)
 
-# A provider's standard payers are tracked in one 64-bit mask. Other payers have no limit.
-MAX_STANDARD_PAYERS = 63
-
 
 class SpecError(ValueError):
     """A scoring specification is incomplete or contradicts itself."""
@@ -178,10 +175,6 @@ class ScoringSpec:
             "payers must be a list of non-empty text codes",
         )
         _require(_distinct(self.payers), "payers must not repeat")
-        _require(
-            len(self.payers) <= MAX_STANDARD_PAYERS,
-            f"at most {MAX_STANDARD_PAYERS} payers can be standard",
-        )
         _check_cohorts(self.cohorts)
 
     @property

@@ -18,10 +18,12 @@ class PillarMaxima(StreamingJob):
     """A stored table of one pillar's greatest value and row count per key.
 
     There are as many keys as the table has rows and none ever expires, so the table itself is
-    the state: each batch is merged with the stored rows of just its keys.
+    the state: each batch is merged with the stored rows of just its keys, read from their buckets.
     """
 
-    def __init__(self, spark: SparkSession, workspace: str, pillar: Pillar) -> None:
+    def __init__(
+        self, spark: SparkSession, workspace: str, pillar: Pillar, buckets: int | None = None
+    ) -> None:
         super().__init__(pillar.source, workspace)
         self._pillar = pillar
         source = SOURCE_SCHEMAS[pillar.source]
@@ -30,7 +32,8 @@ class PillarMaxima(StreamingJob):
             **{pillar.name: pillar.value_type},
             row_count=LongType(),
         )
-        self._table = VersionedTable(spark, f"{workspace}/maxima", schema, keys=pillar.keys)
+        path = f"{workspace}/maxima"
+        self._table = VersionedTable(spark, path, schema, pillar.keys, buckets=buckets)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the keys of one batch. Rows with a null in the key can match nothing."""

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
-from caregrade.plans.incremental import live_scores, providers_in
+from caregrade.plans.incremental import live_scores, providers_in, rules_label
 from caregrade.plans.stages import ScoringPlan
 from caregrade.reports.changes import band_moves
 from caregrade.sources.readers import Sources
 from caregrade.sources.schemas import SOURCE_SCHEMAS, schema_of
-from caregrade.sources.spec_file import fingerprint
 from caregrade.sources.versioned import VersionedTable
 from caregrade.spec import GRAIN_KEYS, ScoringSpec
 from caregrade.standard import STANDARD
@@ -36,23 +38,34 @@ class LiveScores(StreamingJob):
 
     The first use of a workspace stores everything that does not depend on costs, and the scores
     without any cost rows. A batch then rescores only its own providers, from those tables and
-    the cost rows received so far. No state is held in memory and no row is too late. A restart
-    under other rules or weights first rescores everyone, so the table never mixes the two.
+    the cost rows received so far, and reads only their buckets of each. No state is held in
+    memory and no row is too late. A restart under other rules or weights first rescores everyone,
+    so the table never mixes the two. Other rules can prefer another of a key's costs, which is
+    why each distinct one is kept rather than only the greatest.
     """
 
     def __init__(
-        self, spark: SparkSession, sources: Sources, workspace: str, spec: ScoringSpec = STANDARD
+        self,
+        spark: SparkSession,
+        sources: Sources,
+        workspace: str,
+        spec: ScoringSpec = STANDARD,
+        buckets: int | None = None,
     ) -> None:
         super().__init__("cost_scores", workspace)
+
+        def table(name: str, schema: StructType, keys: Sequence[str]) -> VersionedTable:
+            return VersionedTable(spark, f"{workspace}/{name}", schema, keys, buckets=buckets)
+
         self._sources, self._spec = sources, spec
-        self._costs = VersionedTable(spark, f"{workspace}/costs", _COST_SCHEMA)
-        self._scores = live_scores(spark, f"{workspace}/scores")
-        self._static: dict[str, DataFrame] = {}
-        label = self._rules_label()
+        self._costs = table("costs", _COST_SCHEMA, _COST_COLUMNS)
+        self._scores = live_scores(spark, f"{workspace}/scores", buckets)
+        self._static: dict[str, VersionedTable] = {}
+        label = rules_label(self._scores, spec)
         for stage in _STATIC_STAGES:
-            rows = self._plan().stage(stage)
-            table = VersionedTable(spark, f"{workspace}/{stage}", rows.schema)
-            self._static[stage] = table.overwrite(rows, label)
+            rows = ScoringPlan(sources, spec).stage(stage)
+            self._static[stage] = table(stage, rows.schema, ["provider_id"])
+            self._static[stage].overwrite(rows, label)
         self._scores.overwrite(self._plan().published, label)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -64,22 +77,15 @@ class LiveScores(StreamingJob):
         return self._scores.read()
 
     def _rescore(self, batch: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
-        """Commit a batch; returns its providers' rows as they were and as they now are."""
+        """Commit a batch; returns its providers and their new rows."""
         received = batch.where("provider_id IS NOT NULL").select(*_COST_COLUMNS).distinct()
         affected = providers_in(self._costs.add(received, label))
-        new = self._scores.add(self._plan(affected).published, label, replacing=affected)
-        return self._scores.read(only=affected, before=label), new
-
-    def _rules_label(self) -> str:
-        """The label of the last full scoring if it followed these rules, otherwise a new one."""
-        earlier = [label for label in self._scores.labels() if label.startswith("rules-")]
-        rules = fingerprint(self._spec)
-        unchanged = earlier and earlier[-1].endswith(rules)
-        return earlier[-1] if unchanged else f"rules-{len(earlier)}-{rules}"
+        return affected, self._scores.add(self._plan(affected).published, label, replacing=affected)
 
     def _plan(self, only: DataFrame | None = None) -> ScoringPlan:
-        sources = {**self._sources, "cost_scores": self._costs.read()}
-        return ScoringPlan(sources, self._spec, only, **self._static)
+        sources = {**self._sources, "cost_scores": self._costs.read(only)}
+        static = {stage: table.read(only) for stage, table in self._static.items()}
+        return ScoringPlan(sources, self._spec, only, **static)
 
 
 class ScoreAlerts(LiveScores):
@@ -89,20 +95,17 @@ class ScoreAlerts(LiveScores):
     under its label. A restart at any point therefore neither repeats nor loses one.
     """
 
-    def __init__(
-        self, spark: SparkSession, sources: Sources, workspace: str, spec: ScoringSpec = STANDARD
-    ) -> None:
-        super().__init__(spark, sources, workspace, spec)
-        self._alerts = VersionedTable(
-            spark, f"{workspace}/alerts", _ALERT_SCHEMA, compact_after=None
-        )
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Rescore a batch's providers and log the scores that changed band."""
         label = batch_label(batch_id)
-        moves = band_moves(*self._rescore(batch, label))
+        affected, new = self._rescore(batch, label)
+        moves = band_moves(self._scores.read(only=affected, before=label), new)
         self._alerts.add(moves.selectExpr(f"{batch_id}L AS batch_id", "*"), label)
 
     def alerts(self) -> DataFrame:
         """All alerts so far, each with the batch that raised it."""
         return self._alerts.read()
+
+    @cached_property
+    def _alerts(self) -> VersionedTable:
+        return VersionedTable(self._scores.spark, f"{self.workspace}/alerts", _ALERT_SCHEMA)

@@ -40,7 +40,7 @@ def run_ahead(
 ) -> Iterator[Callable[[str], dict[str, Future]]]:
     """Start the queries of a module's selected tests side by side; tiny jobs leave cores idle."""
     selected = [item for item in request.session.items if item.path == request.path]
-    names = [item.callspec.params["query"] for item in selected]
+    names = [item.callspec.params["query"] for item in selected if "query" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=4)
 
     def run(name: str, folder: str):
@@ -52,12 +52,12 @@ def run_ahead(
 
 @pytest.fixture(scope="session")
 def small_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -79,3 +79,9 @@ def mixed_folder(tmp_path_factory: pytest.TempPathFactory, small_folder: str) ->
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"), {})
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)

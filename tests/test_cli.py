@@ -9,7 +9,7 @@ from caregrade.plans.current_costs import CurrentCosts
 from caregrade.plans.incremental import live_scores
 from caregrade.sources.exports import read_export
 from caregrade.sources.spec_file import parse_spec
-from tests.building import as_delivered
+from tests.building import as_delivered, extract, write_sources
 from tests.comparing import rows_of, scores_of
 from tests.example import PUBLISHED, TABLES
 
@@ -41,6 +41,33 @@ def test_publish_audit_export_and_reweigh(spark, run, tmp_path):
     revised = scores_of(read_release(spark, f"{tmp_path}/release").published)
     assert revised[1, 163, "001"] == pytest.approx(70)
 
+    run("audit --release {out}/release --output {out}/audit --overwrite")
+    assert ("60-70", 2, 0) in rows_of(spark.read.parquet(f"{tmp_path}/audit/score_bands"))
+
+    refresh = "refresh --input {data} --table {out}/live --extract-date 2025-12-01"
+    run(refresh)
+    run(refresh + " --weights-of {out}/release")
+    assert scores_of(live_scores(spark, f"{tmp_path}/live").read()) == revised
+
+
+def test_export_stores_and_prints_its_whole_manifest(spark, run, tmp_path):
+    payers = [f"{'LONG' * 20}{number}" for number in range(50)]
+    costs = [(3, 30, payer, 1, *extract(1)) for payer in payers]
+    write_sources(tmp_path / "in", {**TABLES, "providers": [(3, True)], "cost_scores": costs})
+    run("publish --input {out}/in --output {out}/release")
+    printed = run("export --release {out}/release --output {out}/export")
+    assert all(f"{payer}\t1\t1\t" in printed for payer in payers)
+    stored = spark.read.parquet(f"{tmp_path}/export/_manifest")
+    assert rows_of(stored, "payer_group", "row_count") == [(payer, 1) for payer in sorted(payers)]
+
+
+def test_drill_down_takes_a_stage_and_values(run):
+    command = "drill-down override_level --input {data} "
+    overridden = run(command + "--where is_md_do=false --where category_key=461")
+    assert overridden.splitlines()[1:] == ["2\tFalse\t20\tS20\t461\tCAT 461\t4"]
+    assert run(command + "--null specialty_id").splitlines()[1:] == ["5\tTrue\t\t\t\t\t"]
+    assert "no columns ['payer']" in run(command + "--where payer=001", status=1)
+
 
 def test_faults_are_reported_without_a_traceback(run, tmp_path):
     swapped = "validate --input {data} --source providers={data}/specialties.parquet"

@@ -72,6 +72,12 @@ def test_scores_match_brute_force(spark, tmp_path, name, seed):
     assert_same_rows(plan.published, expected(spark, tables, SPECS[name]))
 
 
+def test_there_can_be_any_number_of_standard_payers(spark, dirty_folder):
+    spec = replace(STANDARD, payers=(*(f"P{number}" for number in range(61)), *STANDARD.payers))
+    published = ScoringPlan.from_folder(spark, dirty_folder, spec=spec).published
+    assert_same_rows(published, expected(spark, dirty_tables(), spec))
+
+
 def test_bundled_example_runs_as_a_whole_job(spark, dirty_folder):
     text = resources.files("caregrade.plans").joinpath("example_spec.json").read_text()
     published = configured_scoring_run(spark, dirty_folder)

@@ -5,7 +5,10 @@ import re
 import pytest
 
 from caregrade import ScoringPlan
+from caregrade.audits.release import published_counts
+from caregrade.audits.spot_checks import drill_into
 from caregrade.catalog import QUERIES
+from caregrade.operators.partitioning import SCORE_TABLE_GROWTH, partition_count
 from caregrade.plans.incremental import providers_in
 from caregrade.sources.readers import read_folder
 
@@ -33,10 +36,16 @@ def plan(spark, small_folder):
     return ScoringPlan.from_folder(spark, small_folder)
 
 
-def test_scoring_stays_in_the_jvm_and_ranks_once(plan, explain):
+def test_scoring_stays_in_the_jvm(plan, explain):
     text = explain(plan.published)
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop|SinglePartition", text)
-    assert len(re.findall(r"\bWindow \[", text)) == 1
+
+
+def test_scores_are_reduced_within_their_lanes_before_a_provider_is_ranked(plan, explain):
+    _, by_provider, by_lane = re.split(r"\bWindow \[", explain(plan.office_visit_scores))
+    assert re.search(r"Exchange hashpartitioning(?s:.*)Aggregate.*_lane", by_provider)
+    assert "_lane" in by_lane.splitlines()[0]
+    assert "explode(_specialties" in by_lane.split("Exchange hashpartitioning")[0]
 
 
 def test_expanded_rows_are_never_shuffled_or_aggregated(plan, explain):
@@ -46,9 +55,11 @@ def test_expanded_rows_are_never_shuffled_or_aggregated(plan, explain):
 
 
 def test_each_large_source_is_scanned_once_and_only_for_its_columns(plan, explain):
+    """Costs get one more, narrow scan, for the rare payers outside the standard list."""
     scans = re.findall(r"/(\w+_scores)\.parquet.*ReadSchema: struct<(.*)>", explain(plan.published))
     assert sorted((table, re.findall(r"(\w+):", columns)) for table, columns in scans) == [
         ("aoc_scores", ["provider_id", "score"]),
+        ("cost_scores", ["provider_id", "payer_group"]),
         ("cost_scores", ["provider_id", "specialty_id", "payer_group", "score"]),
         ("experience_scores", ["provider_id", "category_key", "category_name", "score"]),
         ("patient_scores", ["_c0", "_c7"]),
@@ -60,9 +71,26 @@ def test_a_few_providers_are_picked_out_before_their_rows_are_aggregated(plan, e
     only = providers_in(plan.sources["providers"].limit(3))
     lines = explain(ScoringPlan(plan.sources, only=only).published).splitlines()
     for table in ("cost_scores", "experience_scores", "aoc_scores"):
-        [scan] = [at for at, line in enumerate(lines) if f"/{table}.parquet" in line]
-        aggregate = max(at for at in range(scan) if "partial_" in lines[at])
-        assert any(re.search(r"\[provider_id.*LeftSemi", line) for line in lines[aggregate:scan])
+        scans = [at for at, line in enumerate(lines) if f"/{table}.parquet" in line]
+        assert scans
+        for scan in scans:
+            aggregate = max(at for at in range(scan) if "partial_" in lines[at])
+            assert re.search(r"\[provider_id.*LeftSemi", "\n".join(lines[aggregate:scan]))
+
+
+def test_a_drill_down_filters_the_large_scans(plan, explain):
+    equals = {"provider_id": "7", "category_key": 461, "is_md_do": "false"}
+    text = explain(drill_into(plan.sources, "category_scores", equals))
+    scans = re.findall(r"/(provider\w*|\w+_scores)\.parquet.*PushedFilters: \[(.*)\]", text)
+    assert len(dict(scans)) == 7
+    assert all(re.search(r"EqualTo\((provider_id|_c0),7\)", pushed) for _, pushed in scans)
+    assert "EqualTo(category_key,461)" in dict(scans)["experience_scores"]
+    assert "EqualTo(is_md_do," in dict(scans)["providers"]
+
+
+def test_the_published_table_is_counted_in_one_scan(plan, explain):
+    stored = plan.with_stored("published").published
+    assert explain(published_counts(stored)).count("FileScan") == 1
 
 
 def test_no_broadcast_bypasses_the_size_check(spark, plan, explain):
@@ -97,6 +125,13 @@ def test_generated_methods_are_short_enough_to_compile(spark, small_folder, expl
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", text))) < LONGEST_COMPILED_METHOD
 
 
+def test_partitions_keep_growing_with_the_input(spark):
+    few, many = spark.range(10**8), spark.range(10**11)
+    inputs = (few, few.join(few, "id"), many)
+    counts = [partition_count(rows, SCORE_TABLE_GROWTH) for rows in inputs]
+    assert counts == pytest.approx([5960, 2 * 5960, 1000 * 5960], rel=0.001)
+
+
 def test_catch_all_provider_packs_no_larger_than_the_lookup(spark, example_folder):
     sources = read_folder(spark, example_folder)
     flood = spark.range(100_000).selectExpr(

@@ -47,7 +47,6 @@ def test_weights_are_read_as_exact_decimals():
         ({"payers": []}, "non-empty"),
         ({"payers": ["001", "001"]}, "must not repeat"),
         ({"payers": [1]}, "not of type str"),
-        ({"payers": [str(code) for code in range(64)]}, "at most 63"),
         ({"cohorts": [{"name": "a", "category_keys": [1]}]}, "exactly one cohort"),
         ({"cohorts": [{"name": "a", "top_k": 0}]}, "top_k"),
         ({"cohorts": [{"name": "cost"}]}, "names of their own"),

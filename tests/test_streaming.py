@@ -1,13 +1,17 @@
 """The streaming jobs, stopped in the middle of a batch and started again."""
 
 import random
+import re
 from contextlib import nullcontext
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from caregrade import STANDARD
+from caregrade.plans.current_costs import CurrentCosts
 from caregrade.sources.readers import read_folder
 from caregrade.streaming.feeds import StreamingJob, read_feed
 from caregrade.streaming.intake import CostIntake
@@ -95,6 +99,33 @@ def test_restart_under_other_rules_rescores_everyone(spark, example_folder, tmp_
         assert scores_of(published)[2, 461, "MLP"] == pytest.approx(score)
 
 
+def test_a_batch_of_one_provider_reads_only_its_bucket(spark, small_folder, tmp_path):
+    sources = read_folder(spark, small_folder)
+    costs = sources["cost_scores"]
+    alerts = ScoreAlerts(spark, sources, str(tmp_path), buckets=5)
+    maxima = PillarMaxima(spark, str(tmp_path), STANDARD.pillar("cost"), buckets=5)
+    current = CurrentCosts(spark, str(tmp_path), buckets=5)
+
+    def deliver(batch, number):
+        alerts.process(batch, number)
+        maxima.process(batch, number)
+        current.merge(batch)
+
+    deliver(costs, 0)
+    one = source(spark, "cost_scores", costs.dropna().take(1))
+    read = DataFrameReader.parquet
+    with mock.patch.object(DataFrameReader, "parquet", autospec=True, side_effect=read) as opened:
+        deliver(one, 1)
+
+    paths = [path for call in opened.mock_calls for path in call.args[1:] if str(tmp_path) in path]
+    parts = [re.fullmatch(r".*/(\w+)/[^/]+/_bucket=(\d)", path).groups() for path in paths]
+    tables = {"costs", "scores", "packed_providers", "provider_cohorts", "maxima", "current_costs"}
+    assert {table for table, _ in parts} >= tables
+    assert len({bucket for table, bucket in parts if table in tables}) == 1
+    for table in tables:
+        assert len({path.name for path in tmp_path.glob(f"{table}/*/_bucket=*")}) == 5
+
+
 def test_alert_names_both_bands(spark, tmp_path):
     costs = [*example.TABLES["cost_scores"], (1, 10, "001", 99, *extract(9))]
     folder = write_sources(tmp_path, {**example.TABLES, "cost_scores": costs})

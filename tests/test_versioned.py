@@ -54,7 +54,7 @@ def test_files_of_a_stopped_commit_are_ignored(table, rows):
 
 
 def test_keyed_changes_match_a_dictionary_through_compactions(table, rows):
-    chance, keyed = random.Random(3), table(keys=["name"], compact_after=3)
+    chance, keyed = random.Random(3), table(keys=["name"], compact_after=3, buckets=2)
     model, history = {}, []
     for step in range(8):
         history.append(sorted((row for held in model.values() for row in held), key=repr))
@@ -67,7 +67,7 @@ def test_keyed_changes_match_a_dictionary_through_compactions(table, rows):
     for step, held in enumerate(history):
         assert sorted(rows_of(keyed.read(before=f"step-{step}")), key=repr) == held
 
-    in_use = {Path(file).parent.name for file in keyed.read().inputFiles()}
+    in_use = {Path(file).parents[1].name for file in keyed.read().inputFiles()}
     superseded = [Path(folder) for folder in keyed.superseded_folders()]
     assert superseded and all(f.is_dir() and f.name not in in_use for f in superseded)
 
@@ -81,3 +81,30 @@ def test_upsert_writes_only_the_keys_it_was_given(table, rows):
     written = keyed.upsert(rows(("b", 10), ("b", 10), ("c", 5)), total)
     assert rows_of(written) == [("b", 22), ("c", 5)]
     assert rows_of(keyed.read()) == [("a", 1), ("b", 22), ("c", 5)]
+
+
+def test_only_the_touched_bucket_is_compacted(table, rows, tmp_path):
+    everyone = [(f"n{number}", 0) for number in range(40)]
+    table(keys=["name"], buckets=4).overwrite(rows(*everyone))
+    reopened = table(keys=["name"], compact_after=2, buckets=9)
+    for amount in (1, 2):
+        reopened.add(rows(("n0", amount)))
+
+    assert len(list(tmp_path.glob("table/*-full-*/_bucket=*"))) == 4
+    [folded] = tmp_path.glob("table/*-fold-*/_bucket=*")
+    one = reopened.read(only=rows(("n0", 0)).select("name"))
+    assert {Path(file).parts[-3:-1] for file in one.inputFiles()} == {folded.parts[-2:]}
+    assert rows_of(one) == [("n0", 2)]
+    assert rows_of(reopened.read()) == sorted([("n0", 2), *everyone[1:]])
+
+
+def test_appended_rows_are_rewritten_at_most_once(spark, table, rows, tmp_path):
+    log = table(compact_after=2)
+    for amount in range(5):
+        log.add(rows(("a", amount)))
+    folds = sorted(tmp_path.glob("table/*-fold-*/_bucket=0"))
+    assert [rows_of(spark.read.parquet(str(fold)), "amount") for fold in folds] == [
+        [(0,), (1,)],
+        [(2,), (3,)],
+    ]
+    assert rows_of(log.read()) == [("a", amount) for amount in range(5)]
