@@ -55,12 +55,14 @@ class WeightsTable:
         return weights
 
     def revise(self, care_level: int, weights: Mapping[str, Decimal], as_of: dt.date) -> None:
-        """Retire a level's active row and add a new one. A repeated revision changes nothing."""
-        revision = self._active_rows({care_level: weights}, as_of)
-        retired = self.read().withColumn("active", F.expr(f"active AND care_level != {care_level}"))
-        points = "_".join(str(int(weights[name] * 100)) for name in self._pillars)
-        label = f"level{care_level}.{as_of}.{points}"
-        self._table.overwrite(stack([retired, revision]).coalesce(1), label)
+        """Retire a level's active row and add a new one, unless it has these weights already."""
+        revision, active = self._active_rows({care_level: weights}, as_of), self.active_weights()
+        if care_level not in active:
+            raise SpecError(f"there is no level {care_level}; the table has {sorted(active)}")
+        if active[care_level] != {name: Decimal(weight) for name, weight in weights.items()}:
+            stays_active = F.expr(f"active AND care_level != {care_level}")
+            retired = self.read().withColumn("active", stays_active)
+            self._table.overwrite(stack([retired, revision]).coalesce(1))
 
     def _active_rows(self, weights: Weights, as_of: dt.date) -> DataFrame:
         check_weights(weights, self._pillars)

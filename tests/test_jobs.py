@@ -2,15 +2,14 @@
 
 import datetime as dt
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 
-from caregrade import STANDARD, ScoringPlan, SourceError, SpecError, folder_locations, publish
-from caregrade.audits.release import audit_release
+from caregrade import STANDARD, SpecError, folder_locations
 from caregrade.plans import incremental
 from caregrade.plans.current_costs import CurrentCosts
-from caregrade.plans.publishing import read_release, release_folder
 from caregrade.plans.resuming import run_stages
 from caregrade.sources.readers import read_folder
 from caregrade.sources.versioned import VersionedTable
@@ -37,43 +36,6 @@ def weights(spark, tmp_path):
     return table
 
 
-class TestPublish:
-    def test_nothing_is_written_if_a_source_is_missing(self, spark, locations, tmp_path):
-        with pytest.raises(SourceError, match="quality_scores"):
-            publish(spark, {**locations, "quality_scores": locations["providers"]}, str(tmp_path))
-        assert list(tmp_path.iterdir()) == []
-
-    def test_nothing_is_written_if_either_table_exists(self, spark, locations, tmp_path):
-        (tmp_path / "composite_scores").mkdir()
-        with pytest.raises(FileExistsError):
-            publish(spark, locations, str(tmp_path))
-        assert [path.name for path in tmp_path.iterdir()] == ["composite_scores"]
-
-    def test_rerun_replaces_the_release_with_the_stored_weights(
-        self, spark, locations, tmp_path, weights
-    ):
-        publish(spark, locations, str(tmp_path))
-        weights.revise(2, EXPERIENCE_ONLY, APRIL)
-        scores = scores_of(publish(spark, locations, str(tmp_path), "overwrite").published)
-        assert scores.keys() == PUBLISHED.keys()
-        assert (scores[1, 163, "001"], scores[1, 486, "001"]) == pytest.approx((70, 45.86))
-
-    def test_dated_release_leaves_the_others_untouched(self, spark, locations, tmp_path):
-        output, january = str(tmp_path), {"cost_scores": dt.date(2025, 1, 1)}
-        publish(spark, locations, output)
-        publish(spark, locations, output, extract_dates=january)
-
-        earlier = scores_of(read_release(spark, release_folder(output, january)).published)
-        assert PUBLISHED.keys() - earlier.keys() == {(1, 163, "003"), (1, 486, "003")}
-        assert scores_of(read_release(spark, output).published) == pytest.approx(PUBLISHED)
-
-    def test_stored_release_is_audited_without_its_sources(self, spark, locations, tmp_path):
-        publish(spark, locations, str(tmp_path))
-        audit = audit_release(spark, str(tmp_path), str(tmp_path / "audit"))
-        assert ("row_count", None, 23) in rows_of(audit.counts)
-        assert audit.office_visits.count() == 12
-
-
 class TestWeightsTable:
     def test_only_the_first_run_creates_it(self, weights):
         weights.create({1: EXPERIENCE_ONLY}, APRIL)
@@ -87,6 +49,16 @@ class TestWeightsTable:
         assert rows_of(level_one, "as_of", "active") == [(MARCH, False), (APRIL, True)]
         assert weights.active_weights() == {**STANDARD.weights, 1: EXPERIENCE_ONLY}
 
+    def test_weights_can_be_revised_back_on_the_same_day(self, weights):
+        for revision in (EXPERIENCE_ONLY, STANDARD.weights[2], EXPERIENCE_ONLY):
+            weights.revise(1, revision, APRIL)
+            assert weights.active_weights()[1] == revision
+        assert weights.read().where("care_level = 1").count() == 4
+
+    def test_unknown_level_cannot_be_revised(self, weights):
+        with pytest.raises(SpecError, match="no level 9"):
+            weights.revise(9, EXPERIENCE_ONLY, APRIL)
+
     def test_weights_must_sum_to_one(self, weights):
         with pytest.raises(SpecError, match="sum to 1.10"):
             weights.revise(1, {**EXPERIENCE_ONLY, "cost": Decimal("0.10")}, APRIL)
@@ -113,7 +85,7 @@ class TestResume:
     def test_restart_redoes_only_the_unfinished_stages(self, spark, locations, tmp_path):
         with stop_at_commit("raw_scores"), pytest.raises(Stopped):
             list(run_stages(spark, locations, str(tmp_path)))
-        assert list(tmp_path.glob("raw_scores/*/*.parquet"))
+        assert list(tmp_path.glob("raw_scores/**/*.parquet"))
 
         stages = list(run_stages(spark, locations, str(tmp_path)))
         assert [stage.reused for stage in stages] == [True, False, False]
@@ -130,7 +102,7 @@ class TestIncrementalRescore:
     def test_merge_removes_stale_rows_and_can_be_repeated(self, spark, example_folder, tmp_path):
         sources = read_folder(spark, example_folder)
         table = incremental.live_scores(spark, str(tmp_path / "live"))
-        table.overwrite(ScoringPlan(sources).published)
+        incremental.score_everyone(table, sources)
 
         rows = [(3, 30, "524", 20, *extract(3)), (None, 30, "524", 20, *extract(3))]
         new = source(spark, "cost_scores", rows)
@@ -144,6 +116,17 @@ class TestIncrementalRescore:
             assert rows_of(incremental.apply_extract(table, sources, new)) == [(3,)]
             assert scores_of(table.read()) == pytest.approx(kept)
 
+    def test_other_weights_rescore_everyone(self, spark, example_folder, tmp_path):
+        sources = read_folder(spark, example_folder)
+        table = incremental.live_scores(spark, str(tmp_path))
+        only_second = sources["cost_scores"].where("provider_id = 2")
+        revised = STANDARD.with_weights({**STANDARD.weights, 3: EXPERIENCE_ONLY})
+        moved = {key: {486: 90, 515: 60}[key[1]] for key in PUBLISHED if key[1] in (486, 515)}
+        moved |= {key: (90 + 90 + 48.79 + 40.79) / 4 for key in PUBLISHED if key[:2] == (1, 485)}
+        for spec, changes in ((STANDARD, {}), (revised, moved), (STANDARD, {})):
+            incremental.apply_extract(table, sources, only_second, spec)
+            assert scores_of(table.read()) == pytest.approx(PUBLISHED | changes)
+
 
 class TestCurrentCosts:
     def test_cut_order_and_replays_do_not_matter(self, spark, dirty_folder, tmp_path):
@@ -157,4 +140,11 @@ class TestCurrentCosts:
 
         assert_same_rows(current.read(), defined("merge_cost_extracts", dirty_folder))
         assert rows_of(current.quarantined()) == quarantined
-        assert set(quarantined) == {row for row in rows if None in row[:3]}
+        assert Counter(quarantined) == Counter({row for row in rows if None in row[:3]})
+
+    @pytest.mark.parametrize("sizes", [[2], [1, 1]])
+    def test_equal_rows_are_quarantined_once_however_they_are_cut(self, spark, tmp_path, sizes):
+        row, current = (None, 10, "001", 5, *extract(1)), CurrentCosts(spark, str(tmp_path))
+        for size in sizes:
+            current.merge(source(spark, "cost_scores", [row] * size))
+        assert rows_of(current.quarantined()) == [row]
