@@ -27,18 +27,24 @@ def link_to_roots(links: DataFrame) -> DataFrame:
     with ExitStack() as previous:
 
         def store(step: DataFrame) -> DataFrame:
-            distinct = step.groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))
             with ExitStack() as current:
                 folder = current.enter_context(temporary_folder(step.sparkSession, "links"))
-                stored = write_table(distinct, f"{folder}/links")
+                stored = write_table(step.distinct(), f"{folder}/links")
                 previous.close()
                 previous.enter_context(current.pop_all())
             return stored
 
-        links = store(links.select("node", "parent", F.lit(True).alias("moved")))
-        while not links.where("moved").isEmpty():
-            links = store(_small_star(store(_large_star(links))))
-        return materialize(links.drop("moved"), "roots")
+        links = store(links.select("node", "parent"))
+        while not _are_stars(links):
+            links = store(_large_star(store(_small_star(links))))
+        return materialize(links, "roots")
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a parent has no other link."""
+    ends = links.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
+    unsettled = F.expr("bool_or(has_parent) AND count(*) > 1 AS unsettled")
+    return ends.groupBy("node").agg(unsettled).where("unsettled").count() == 0
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -47,14 +53,12 @@ def _large_star(links: DataFrame) -> DataFrame:
     return (
         with_group_figure(ends, "centre", "lowest", F.min, F.least("centre", "neighbour"))
         .where("neighbour > centre")
-        .selectExpr("neighbour AS node", "lowest AS parent", "lowest != centre AS moved")
+        .selectExpr("neighbour AS node", "lowest AS parent")
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Keep each node's lowest parent, and link its other parents to that one."""
     return with_group_figure(links, "node", "lowest", F.min, F.col("parent")).selectExpr(
-        "if(parent = lowest, node, parent) AS node",
-        "lowest AS parent",
-        "moved OR parent != lowest AS moved",
+        "if(parent = lowest, node, parent) AS node", "lowest AS parent"
     )
