@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrade.llm.batches import map_batches, offsets, owners, places, slices
-from caregrade.llm.tables import Store
+from caregrade.llm.tables import Store, broadcast_if_small
 from caregrade.operators.components import link_to_roots
 from caregrade.operators.salting import with_group_figure
 
@@ -58,7 +58,7 @@ def link_similar(
     adaptive execution can split it.
     """
     pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-    members = store(members.join(store(pivots.where("n > 1")), "bucket"))
+    members = store(members.join(broadcast_if_small(store(pivots.where("n > 1"))), "bucket"))
     profiles = store(_with_cells(sketches, members, comparison, store))
     sets = store(fetch_sets(profiles.select("node")))
     followers = members.where("node != pivot")
@@ -99,7 +99,7 @@ def _with_cells(
     The pairs within a crowd of similar sets fall between few cells, so verifying them by pairs of
     cells ships each set a few times rather than once per partner.
     """
-    homes = members.groupBy("node").agg(F.min("pivot").alias("home"))
+    homes = broadcast_if_small(store(members.groupBy("node").agg(F.min("pivot").alias("home"))))
     weight = F.greatest("size", F.lit(comparison.tile_elements // comparison.tile_sets))
     weighed = with_group_figure(store(sketches.join(homes, "node")), "home", "load", F.sum, weight)
     share = _spread(F.ceil(F.col("load") / comparison.tile_elements))
@@ -236,6 +236,6 @@ def _verify(
 
     tile = ["low_cell", "high_cell"]
     wanted = survivors.select(*tile, F.explode(F.array_union("lefts", "rights")).alias("node"))
-    fetched = store(wanted.distinct()).join(sets, "node")
+    fetched = broadcast_if_small(store(wanted.distinct())).join(sets, "node")
     by_tile = survivors.groupBy(*tile).cogroup(fetched.groupBy(*tile))
     return by_tile.applyInArrow(verify_tile, "node long, parent long")

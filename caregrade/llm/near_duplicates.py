@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from caregrade.llm.batches import add_columns, text_blocks, whole_text
 from caregrade.llm.linking import Comparison, link_similar, number_groups
 from caregrade.llm.minhash import signatures
-from caregrade.llm.tables import keep, working_tables
+from caregrade.llm.tables import broadcast_if_small, keep, working_tables
 from caregrade.llm.words import count_shared, extend_hashes, shingle_sets, spaced_words
 
 # One byte of each minimum is kept, so unequal minima still agree this often.
@@ -125,12 +125,12 @@ def _groups(documents: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
 
         def fetch_sets(wanted: DataFrame) -> DataFrame:
             sources = store(nodes.join(wanted, "node", "left_semi").select("node", "identity"))
-            found = texts.join(sources, "identity").select("node", "text").dropDuplicates(["node"])
-            return _with_shingles(found, settings.shingle_words).drop("text")
+            found = texts.join(broadcast_if_small(sources), "identity").select("node", "text")
+            return _as_shingles(found.dropDuplicates(["node"]), settings.shingle_words)
 
         roots = link_similar(
             nodes.select("node", F.col("n_shingles").alias("size"), "sketch"),
-            nodes.select("node", F.explode("bands").alias("bucket")),
+            _buckets(nodes, settings.bands),
             fetch_sets,
             _comparison(settings),
             store,
@@ -146,7 +146,7 @@ def _identified(documents: DataFrame, column: Column) -> DataFrame:
 
 
 def _sketch(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Add each shingle set's size, ``digest``, ``bands`` and ``sketch``.
+    """Add each shingle set's size, ``digest`` and ``sketch``.
 
     The sketch holds the band keys and then one byte of each value that batches compare.
     """
@@ -164,21 +164,28 @@ def _sketch(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
                 yield {
                     "n_shingles": len(shingles),
                     "digest": xxhash.xxh3_128_digest(shingles),
-                    "bands": keys.view(np.int64),
                     "sketch": keys.tobytes() + values.tobytes(),
                 }
 
-    schema = "n_shingles long, digest binary, bands array<long>, sketch binary"
+    schema = "n_shingles long, digest binary, sketch binary"
     return add_columns(texts, schema, lambda: sketch, "text")
 
 
-def _with_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+def _buckets(nodes: DataFrame, bands: int) -> DataFrame:
+    """Each node's ``bucket`` in every band; a bucket's remainder by ``bands`` is its band."""
+    key = F.xxhash64(F.expr("substring(sketch, 8 * band + 1, 8)"))
+    in_bands = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+    bucket = F.pmod(key, F.lit(2**62 // bands)) * bands + F.col("band")
+    return in_bands.select("node", bucket.alias("bucket"))
+
+
+def _as_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
     def shingle(batch: pa.Array) -> Iterator[dict]:
         for block in text_blocks(batch):
             for shingles in shingle_sets(spaced_words(block), shingle_words):
                 yield {"elements": shingles.tobytes()}
 
-    return add_columns(texts, "elements binary", lambda: shingle, "text")
+    return add_columns(texts, "elements binary", lambda: shingle, "text").drop("text")
 
 
 def _comparison(settings: NearDuplicateSettings) -> Comparison:
@@ -197,8 +204,7 @@ def _comparison(settings: NearDuplicateSettings) -> Comparison:
             return alive
         # A pair that shares several buckets is passed on by the first of them only.
         left, right = sketches[np.stack((lefts, rights))[:, alive], :band_bytes].view(np.int64)
-        first_shared = left[np.arange(len(alive)), (left == right).argmax(axis=1)]
-        return alive[first_shared == buckets[alive]]
+        return alive[(left == right).argmax(axis=1) == buckets[alive] % settings.bands]
 
     def similar(left: np.ndarray, right: np.ndarray) -> bool:
         shared = count_shared(left, right)

@@ -7,12 +7,14 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caregrade.sources.files import scratch_folder, temporary_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_BROADCAST_ROWS = 500_000
 
 # A row may hold megabytes, so row groups are kept small and measured from their first row on.
 _PARQUET_OPTIONS = {
@@ -45,6 +47,14 @@ def keep(frame: DataFrame, name: str) -> DataFrame:
     return save(frame, f"{scratch_folder(frame.sparkSession, name)}/{name}")
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of a few numbers per row for broadcast, if it has few enough rows.
+
+    A larger one is joined by a shuffle, whose hot keys adaptive execution can split.
+    """
+    return F.broadcast(stored) if stored.count() <= _MAX_BROADCAST_ROWS else stored
+
+
 @contextmanager
 def working_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """A function that saves tables which last until the block ends."""
