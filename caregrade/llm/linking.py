@@ -235,7 +235,8 @@ def _verify(
         return pa.table([linked, [root(node) for node in linked]], schema=_LINKS)
 
     tile = ["low_cell", "high_cell"]
-    wanted = survivors.select(*tile, F.explode(F.array_union("lefts", "rights")).alias("node"))
-    fetched = broadcast_if_small(store(wanted.distinct())).join(sets, "node")
+    named = F.array_distinct(F.flatten(F.collect_list(F.array_union("lefts", "rights"))))
+    wanted = survivors.groupBy(*tile).agg(F.explode(named).alias("node"))
+    fetched = broadcast_if_small(store(wanted)).join(sets, "node")
     by_tile = survivors.groupBy(*tile).cogroup(fetched.groupBy(*tile))
     return by_tile.applyInArrow(verify_tile, "node long, parent long")
