@@ -90,7 +90,7 @@ def drop_near_duplicates(
     first = kept.groupBy("group").agg(F.min("identity").alias("identity"))
     winners = keep(alone.unionByName(first.where("group IS NOT NULL").drop("group")), "winners")
     rows = _identified(documents, F.struct("*").alias("row"))
-    return rows.join(winners, "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
+    return rows.dropDuplicates(["identity"]).join(winners, "identity", "left_semi").select("row.*")
 
 
 def least_agreements(settings: NearDuplicateSettings) -> list[int]:
