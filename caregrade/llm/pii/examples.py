@@ -103,7 +103,10 @@ def synthetic_examples(documents: DataFrame, size: int = 6000) -> DataFrame:
     """
     texts = documents.select(whole_text("text").alias("text"))
     plain_words = F.regexp_extract_all("text", F.lit(r"(?<!\S)\p{L}{1,20}(?!\S)"), 0)
-    sampled = texts.orderBy(F.xxhash64("text")).limit(_SOURCE_DOCUMENTS)
+    # Only texts with a fair chance of the lowest lots are sent on to be ranked.
+    lot = F.xxhash64("text") / 2.0**64 + 0.5
+    likely = texts.where(lot <= 10 * _SOURCE_DOCUMENTS / max(documents.count(), 1))
+    sampled = likely.orderBy(lot).limit(_SOURCE_DOCUMENTS)
     rows = sampled.select(F.slice(plain_words, 1, _WORDS_PER_DOCUMENT)).collect()
     words = sorted([*_FILLER, *(word for (some,) in rows for word in some)])
 

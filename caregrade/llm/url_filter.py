@@ -31,7 +31,8 @@ def judge_urls(
     fits that host and its subdomains where the ``url``'s path starts with its own. The longest
     decides, and of equally long ones that with the longer host. Without a rule, a URL is blocked
     if its host's share of bad pages exceeds ``max_bad_rate`` with the given ``confidence``.
-    ``outcomes`` holds the evidence for that: a ``url`` and whether it was ``bad``, or null.
+    ``outcomes`` holds the evidence for that: a ``url`` and whether it was ``bad``, or null. Rules
+    are tried one by one for each row, which suits hand-written lists of up to some hundreds.
 
     A URL that is null or has no ``://`` has the empty host and path, and that host is rated like
     any other. Each row of ``pages`` gives one row. Columns named like the new ones are replaced.
