@@ -120,5 +120,6 @@ def test_export_keeps_every_payer_code_apart(spark, tmp_path):
     exports.export_by_payer(published, target, "overwrite")
 
     folders = {path.name.lower() for path in Path(target).iterdir() if path.is_dir()}
-    assert len(folders) == len(codes) and "payer=001" in folders
+    assert len(folders - {exports.MANIFEST}) == len(codes)
+    assert {"payer=001", exports.MANIFEST} <= folders
     assert rows_of(exports.read_export(spark, target)) == rows
