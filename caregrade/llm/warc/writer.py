@@ -105,14 +105,14 @@ def _record(page: dict, date: str) -> bytes:
     )
     if not is_revisit:
         return format_record(headers, http_head + page["payload"])
-    reference = {
+    pointer = {
         "WARC-Profile": _IDENTICAL_PAYLOAD,
         "WARC-Refers-To": _record_id(original, digest, date),
         "WARC-Refers-To-Target-URI": _target(original),
         "WARC-Refers-To-Date": date,
         REFERS_TO_PAGE_ID: original["page_id"],
     }
-    return format_record(headers | reference, http_head)
+    return format_record(headers | pointer, http_head)
 
 
 def _record_id(page: dict, digest: str, date: str) -> str:
