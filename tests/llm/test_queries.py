@@ -37,7 +37,11 @@ def sample(medium_folder):
 def test_languages_of_held_out_documents(spark, medium_folder, sample):
     found = rows_of(queries.document_languages(spark, medium_folder))
     assert [row[:2] for row in found] == [(doc["doc_id"], fold(doc, 5) == 0) for doc in sample]
-    right = [row[2] == doc["lang"] for row, doc in zip(found, sample, strict=True) if row[1]]
+    right = [
+        row[2] == doc["lang"]
+        for row, doc in zip(found, sample, strict=True)
+        if row[1] and doc["text"] and doc["lang"]
+    ]
     assert sum(right) >= 0.98 * len(right)
 
 
@@ -84,8 +88,9 @@ def test_token_digests(spark, medium_folder, sample):
     encode = tiktoken.Encoding("plain", **options).encode_ordinary
     found = rows_of(queries.token_digests(spark, medium_folder))
     for row, doc in zip(found, sample, strict=True):
-        ids = list(map(str, encode(doc["text"])))
-        assert row == (doc["doc_id"], len(ids), sha256(" ".join(ids)), sha256(doc["text"]))
+        text = doc["text"] or ""
+        ids = list(map(str, encode(text)))
+        assert row == (doc["doc_id"], len(ids), sha256(" ".join(ids)), sha256(text))
 
 
 def test_benchmark_leaks(spark, medium_folder, sample):
@@ -103,7 +108,8 @@ def test_benchmark_leaks(spark, medium_folder, sample):
 
 
 def test_archived_pages(spark, medium_folder):
-    payloads = {page["page_id"]: page["html"].encode() for page in read(medium_folder, "pages")}
+    pages = read(medium_folder, "pages")
+    payloads = {page["page_id"]: (page["html"] or "").encode() for page in pages}
     last = {payload: page_id for page_id, payload in payloads.items() if len(payload) >= 1000}
     found = rows_of(queries.archived_pages(spark, medium_folder))
     for row, (page_id, payload) in zip(found, payloads.items(), strict=True):
