@@ -23,6 +23,7 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # Places that no match spans or looks across: where white space begins, and where punctuation
 # follows a Latin letter, a digit, a kana or a common ideograph.
 _SAFE_BOUNDARY = regex.compile(r"\S(?=[ \t\r\n])|[0-9A-Za-zぁ-んァ-ン一-龥](?=[,.;:!?、。，])")
+_CHUNK_CHARS = 2**15
 _MAX_RANK_FILE_BYTES = 32 * 2**20
 # tiktoken's matcher runs out of stack on a run of about a million spaces.
 _MAX_MATCHED_CHARS = 200_000
@@ -47,7 +48,7 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 
 def encode_texts(
-    documents: DataFrame, ranks: dict[bytes, int], *, chunk_chars: int = 2**15
+    documents: DataFrame, ranks: dict[bytes, int], *, chunk_chars: int = _CHUNK_CHARS
 ) -> DataFrame:
     """Add ``token_ids``: each whole ``text`` as tiktoken encodes it, without special tokens.
 
@@ -55,12 +56,11 @@ def encode_texts(
     ids. A null or empty text has no ids. Each row is encoded alone, so repeated rows agree, and
     an existing ``token_ids`` column is replaced.
     """
-    if chunk_chars < 1:
-        raise ValueError("chunk_chars must be positive")
+    _check_chunk_chars(chunk_chars)
 
     def start_task():
-        encoder = _Encoder(ranks, chunk_chars)
-        return lambda texts: ({"token_ids": encoder.encode(text)} for text in texts.to_pylist())
+        codec = _Codec(ranks)
+        return lambda texts: ({"token_ids": ids} for ids in codec.encode(texts, chunk_chars))
 
     return add_columns(documents, "token_ids array<int>", start_task, whole_text("text"))
 
@@ -73,21 +73,37 @@ def decode_tokens(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
 
     def start_task():
-        encoding = _encoding(ranks, SPLIT_PATTERN)
+        codec = _Codec(ranks)
 
-        def decode(ids: pa.ListScalar) -> bytes | None:
-            if not ids.is_valid or ids.values.null_count:
-                return None
-            try:
-                return encoding.decode_bytes(ids.values.to_numpy().tolist())
-            except (KeyError, OverflowError):
-                return None
+        def decode(ids: pa.ListScalar) -> dict:
+            is_whole = ids.is_valid and not ids.values.null_count
+            return {"decoded": codec.decode(ids.values.to_numpy()) if is_whole else None}
 
-        return lambda lists: ({"decoded": decode(ids)} for ids in lists)
+        return lambda lists: map(decode, lists)
 
     return add_columns(rows, "decoded binary", start_task, "token_ids")
 
 
+def encode_and_decode(
+    documents: DataFrame, ranks: dict[bytes, int], *, chunk_chars: int = _CHUNK_CHARS
+) -> DataFrame:
+    """The result of :func:`encode_texts` and then :func:`decode_tokens`.
+
+    Chaining those two takes two Python processes for each task; this takes one.
+    """
+    _check_chunk_chars(chunk_chars)
+
+    def start_task():
+        codec = _Codec(ranks)
+        return lambda texts: (
+            {"token_ids": ids, "decoded": codec.decode(ids)}
+            for ids in codec.encode(texts, chunk_chars)
+        )
+
+    schema = "token_ids array<int>, decoded binary"
+    return add_columns(documents, schema, start_task, whole_text("text"))
+
+
 def safe_chunks(text: str, chunk_chars: int) -> Iterator[str]:
     """Cut a text at the first safe boundary after every ``chunk_chars`` characters."""
     start = 0
@@ -97,15 +113,27 @@ def safe_chunks(text: str, chunk_chars: int) -> Iterator[str]:
     yield text[start:]
 
 
-class _Encoder:
-    def __init__(self, ranks: dict[bytes, int], chunk_chars: int) -> None:
-        self._ranks, self._chunk_chars = ranks, chunk_chars
+def _check_chunk_chars(chunk_chars: int) -> None:
+    if chunk_chars < 1:
+        raise ValueError("chunk_chars must be positive")
+
+
+class _Codec:
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self._ranks = ranks
         self._splitting = _encoding(ranks, SPLIT_PATTERN)
         self._unsplit: tiktoken.Encoding | None = None
 
-    def encode(self, text: str) -> np.ndarray:
-        chunks = safe_chunks(text, self._chunk_chars)
-        return np.concatenate([self._encode_chunk(chunk) for chunk in chunks]).view(np.int32)
+    def encode(self, texts: pa.Array, chunk_chars: int) -> Iterator[np.ndarray]:
+        for text in texts.to_pylist():
+            chunks = safe_chunks(text, chunk_chars)
+            yield np.concatenate([self._encode_chunk(chunk) for chunk in chunks]).view(np.int32)
+
+    def decode(self, ids: np.ndarray) -> bytes | None:
+        try:
+            return self._splitting.decode_bytes(ids.tolist())
+        except (KeyError, OverflowError):
+            return None
 
     def _encode_chunk(self, chunk: str) -> np.ndarray:
         if len(chunk) <= _MAX_MATCHED_CHARS:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregrade.llm.bpe import decode_tokens, encode_texts, read_ranks
+from caregrade.llm.bpe import encode_and_decode, read_ranks
 from caregrade.llm.decontamination import find_contamination
 from caregrade.llm.katz import fit_katz, score_corpus
 from caregrade.llm.language import fit_languages, identify_languages
@@ -80,9 +80,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
-    ranks = read_ranks()
-    encoded = encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), ranks)
-    return decode_tokens(encoded.drop("text"), ranks).select(
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return encode_and_decode(documents, read_ranks()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

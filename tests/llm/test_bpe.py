@@ -5,7 +5,14 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from caregrade.llm.bpe import SPLIT_PATTERN, decode_tokens, encode_texts, read_ranks, safe_chunks
+from caregrade.llm.bpe import (
+    SPLIT_PATTERN,
+    decode_tokens,
+    encode_and_decode,
+    encode_texts,
+    read_ranks,
+    safe_chunks,
+)
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, table, with_clashes
 
 
@@ -32,6 +39,7 @@ def test_ids_are_those_of_the_whole_text_and_decode_to_it(spark, ranks, encode):
     assert result.columns == rows.columns
     assert by_id(result, "token_ids") == [encode(text or "") for text in texts]
     assert by_id(result, "decoded") == [(text or "").encode() for text in texts]
+    assert encode_and_decode(rows, ranks).collect() == result.collect()
 
 
 def test_a_huge_run_of_spaces_round_trips(spark, ranks):
