@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregrade.llm.batches import whole_text
-from caregrade.llm.bpe import decode_tokens, encode_texts, read_ranks
+from caregrade.llm.bpe import encode_and_decode, read_ranks
 from caregrade.llm.decontamination import drop_contaminated
 from caregrade.llm.language import fit_languages, keep_identified
 from caregrade.llm.near_duplicates import drop_near_duplicates
@@ -52,9 +52,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is empty, and has no tokens.
     """
-    ranks = read_ranks()
-    decoded = decode_tokens(encode_texts(docs.select("doc_id", "text"), ranks), ranks)
-    return decoded.select(
+    return encode_and_decode(docs.select("doc_id", "text"), read_ranks()).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
