@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregrade.frames import stack
-from caregrade.llm.batches import arrow_schema, map_batches, offsets, places
+from caregrade.llm.batches import arrow_schema, map_batches, offsets
 from caregrade.llm.packed_rows import distinct_rows, look_up, pack, route, sum_by_key, unpack
 from caregrade.llm.tables import keep, save
 from caregrade.llm.vocabulary import Corpus, TokenCounts, token_counts
@@ -121,18 +121,18 @@ def score_corpus(corpus: Corpus, model: KatzModel, *, per_token: bool = False) -
 
     def score_block(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block, answers = _read_block(rows), answers.sort_by("shard")
-        counts = unigrams.of(block.tokens)
+        counts = unigrams.of(block.ids)
 
         def answered(lookup: _Lookup) -> np.ndarray:
-            keys, of_token = distinct_rows(lookup.keys(block))
+            keys, of_token = block.distinct(lookup.keys(block))
             packed = answers.filter(pc.equal(answers["lookup"], str(lookup)))["packed"]
-            values = np.empty((len(keys), lookup.value_columns), np.int64)
-            values[route(keys, shards).order] = unpack(packed, lookup.value_columns)
-            return values[of_token].T
+            asked_as = np.empty(len(keys), np.int32)
+            asked_as[route(keys, shards).order] = np.arange(len(keys))
+            return unpack(packed, lookup.value_columns).take(asked_as[of_token], axis=0).T
 
         def probability(width: int) -> np.ndarray:
             if width == 1:
-                return _unigram_probability(counts, discounted[0], unigrams)
+                return _unigram_probability(counts, discounted[0], unigrams)[block.tokens]
             (seen,) = answered(_Lookup(width, of_contexts=False))
             context_count, weight_bits = answered(_Lookup(width, of_contexts=True))
             own_share = _discount(seen, discounted[width - 1]) / _mass(context_count)
@@ -146,9 +146,9 @@ def score_corpus(corpus: Corpus, model: KatzModel, *, per_token: bool = False) -
             "doc_id": rows["doc_ids"][0].values,
             "held_out": block.held_out,
             "n_tokens": block.lengths,
-            "n_known": np.add.reduceat(counts > 0, bounds[:-1], dtype=np.int64),
+            "n_known": np.add.reduceat((counts > 0)[block.tokens], bounds[:-1], dtype=np.int64),
             "train_tokens": np.full(len(block.lengths), unigrams.total),
-            "base_score": np.add.reduceat(add_one, bounds[:-1]),
+            "base_score": np.add.reduceat(add_one[block.tokens], bounds[:-1]),
             "score": np.add.reduceat(scores, bounds[:-1]),
             "token_scores": pa.ListArray.from_arrays(bounds, scores),
         }
@@ -197,15 +197,25 @@ def _unigram_probability(
 
 
 class _Block(NamedTuple):
+    """The ``tokens`` of consecutive texts, as places in the sorted ``ids``."""
+
+    ids: np.ndarray
     tokens: np.ndarray
     lengths: np.ndarray
     held_out: np.ndarray
 
     def ngrams(self, width: int) -> np.ndarray:
         """For each token, a row of the ``width`` tokens that end with it."""
-        place, end = places(self.lengths), self.tokens[-1]
-        shifts = reversed(range(width))
-        return np.column_stack([np.where(place < n, end, np.roll(self.tokens, n)) for n in shifts])
+        columns, starts, end = [self.tokens], offsets(self.lengths)[:-1], self.tokens[-1]
+        while len(columns) < width:
+            columns.insert(0, np.roll(columns[0], 1))
+            columns[0][starts] = end
+        return np.column_stack(columns)
+
+    def distinct(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct ones of some rows of tokens, as ids, and each row's place among them."""
+        keys, of_row = distinct_rows(rows)
+        return self.ids.take(keys), of_row
 
 
 class _Lookup(NamedTuple):
@@ -231,7 +241,8 @@ class _Lookup(NamedTuple):
 
 def _read_block(row: pa.Table | pa.RecordBatch) -> _Block:
     return _Block(
-        unpack(row["tokens"], 1).ravel(),
+        unpack(row["ids"], 1).ravel(),
+        unpack(row["tokens"], 1).ravel().astype(np.int32),
         row["lengths"][0].values.to_numpy(),
         row["held_out"][0].values.to_numpy(zero_copy_only=False),
     )
@@ -251,7 +262,8 @@ def _count_ngrams(blocks: DataFrame, width: int, shards: int, spectrum_size: int
 
     def count_block(row: pa.RecordBatch) -> dict:
         block = _read_block(row)
-        ngrams, which = distinct_rows(block.ngrams(width)[~block.held_out.repeat(block.lengths)])
+        learned = block.ngrams(width).compress(~block.held_out.repeat(block.lengths), axis=0)
+        ngrams, which = block.distinct(learned)
         return route(ngrams, shards).bundles(np.column_stack((ngrams, np.bincount(which))))
 
     def count_shard(bundles: pa.Table) -> pa.Table:
@@ -309,7 +321,8 @@ def _answer(blocks: DataFrame, table: DataFrame, lookup: _Lookup, shards: int) -
     """For each block and shard, the values of the block's distinct keys in the order asked."""
 
     def ask(row: pa.RecordBatch) -> dict:
-        keys, _ = distinct_rows(lookup.keys(_read_block(row)))
+        block = _read_block(row)
+        keys, _ = block.distinct(lookup.keys(block))
         routing = route(keys, shards)
         asker = pa.repeat(row["block"][0], len(routing.shards))
         return {"block": asker, **routing.bundles(keys), "asked": np.diff(routing.bounds)}

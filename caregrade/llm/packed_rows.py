@@ -25,7 +25,7 @@ class Routing(NamedTuple):
 
     def bundles(self, rows: np.ndarray) -> dict:
         """The columns ``shard`` and ``packed`` that carry ``rows`` to their shards."""
-        return {"shard": self.shards, "packed": pack(rows[self.order], self.bounds)}
+        return {"shard": self.shards, "packed": pack(rows.take(self.order, axis=0), self.bounds)}
 
 
 def route(keys: np.ndarray, shards: int) -> Routing:
@@ -47,9 +47,10 @@ def route(keys: np.ndarray, shards: int) -> Routing:
 def pack(rows: np.ndarray, bounds: np.ndarray | None = None) -> pa.BinaryArray:
     """Encode non-negative integers, seven bits to a byte, as one value per run of rows."""
     bounds = np.array([0, len(rows)]) if bounds is None else bounds
-    rest = rows.ravel()
+    largest = int(rows.max(initial=0))
+    rest = rows.ravel().astype(np.min_scalar_type(largest))
     sizes = np.ones(len(rest), np.uint8)
-    for bits in range(7, int(rest.max(initial=0)).bit_length(), 7):
+    for bits in range(7, largest.bit_length(), 7):
         sizes += rest >= 1 << bits
     starts = offsets(sizes)
     cuts = starts[bounds * (len(rest) // max(len(rows), 1))].astype(np.int32)
@@ -81,19 +82,23 @@ def unpack(packed: pa.Array | pa.ChunkedArray, columns: int) -> np.ndarray:
 
 def distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows in order, and for each given row its place among them."""
+    if rows.shape[1] == 1 and rows.max(initial=0) <= len(rows):
+        present = np.bincount(rows[:, 0]) > 0
+        return np.flatnonzero(present)[:, None], (np.cumsum(present) - 1)[rows[:, 0]]
     order, is_first = _sort(rows)
-    places = np.empty(len(rows), np.int64)
-    places[order] = np.cumsum(is_first) - 1
-    return rows[order[is_first]], places
+    places = np.empty(len(rows), np.int32)
+    places[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return rows.take(order.compress(is_first), axis=0), places
 
 
 def sum_by_key(rows: np.ndarray, key_columns: int) -> np.ndarray:
     """One row for each distinct key, in order, with the sums of the other columns."""
     order, is_first = _sort(rows[:, :key_columns])
     firsts = np.flatnonzero(is_first)
-    sums = rows[order[firsts]]
+    rows = rows.take(order, axis=0)
+    sums = rows.take(firsts, axis=0)
     for column in range(key_columns, rows.shape[1]):
-        sums[:, column] = np.add.reduceat(rows[order, column], firsts)
+        sums[:, column] = np.add.reduceat(rows[:, column], firsts)
     return sums
 
 
@@ -104,19 +109,28 @@ def look_up(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
         return np.zeros((len(keys), table.shape[1] - width), np.int64)
     stored, wanted = np.split(_sort_keys(np.concatenate((table[:, :width], keys))), [len(table)])
     nearest = np.minimum(np.searchsorted(stored, wanted), len(table) - 1)
-    return table[nearest, width:] * (stored[nearest] == wanted)[:, None]
+    return table[:, width:].take(nearest, axis=0) * (stored[nearest] == wanted)[:, None]
 
 
 def _sort(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of the rows, and which of them in that order differ from the one before."""
-    keys = _sort_keys(rows)
-    order = np.argsort(keys)
-    return order, np.diff(keys[order], prepend=-1) != 0
+    keys, spare_bits = _sort_keys(rows), len(rows).bit_length()
+    if int(keys.max(initial=0)) << spare_bits < 2**63:
+        # Sorting values that carry their row number is several times faster than an argsort.
+        keys = keys << spare_bits | np.arange(len(keys))
+        keys.sort()
+        order, keys = keys & ((1 << spare_bits) - 1), keys >> spare_bits
+    else:
+        order = np.argsort(keys)
+        keys = keys[order]
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = keys[1:] != keys[:-1]
+    return order, is_first
 
 
 def _sort_keys(rows: np.ndarray) -> np.ndarray:
     """One integer for each row that compares as the row does."""
-    keys = np.ascontiguousarray(rows[:, 0])
+    keys = rows[:, 0].astype(np.int64)
     for column in rows.T[1:]:
         radix = int(column.max(initial=0)) + 1
         if (int(keys.max(initial=0)) + 1) * radix >= 2**63:

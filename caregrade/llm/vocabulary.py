@@ -21,6 +21,7 @@ from caregrade.llm.batches import arrow_schema, map_batches, offsets, slices, wh
 from caregrade.llm.packed_rows import pack, unpack
 from caregrade.llm.tables import Store, keep, working_tables
 from caregrade.llm.words import spaced_words
+from caregrade.operators.ranking import with_position
 
 END_TOKEN = ""
 
@@ -29,7 +30,8 @@ _BLOCK_ROWS = 100_000
 _BLOCK_COLUMNS = (
     "block long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, tokens binary"
 )
-_ROW_NUMBER_BITS = 33
+_BLOCKS_PER_TASK = 2**32
+_TOKENS_PER_TASK = 500_000
 
 
 class TokenCounts(NamedTuple):
@@ -57,7 +59,10 @@ class TokenCounts(NamedTuple):
 
 
 class Corpus(NamedTuple):
-    """Documents as ``blocks`` of token ids, and the ``vocabulary`` (token, id, n) behind them."""
+    """Documents in ``blocks``, and the ``vocabulary`` (token, id, n) that they are encoded with.
+
+    A block lists its distinct token ``ids`` in order, and its ``tokens`` are places in that list.
+    """
 
     blocks: DataFrame
     vocabulary: DataFrame
@@ -76,7 +81,9 @@ def learn_corpus(documents: DataFrame, held_out: Column | None = None) -> Corpus
             .groupBy(F.col("words").alias("token"))
             .agg(F.sum("counts").alias("n"))
         )
-        return _with_ids(blocks, keep(_number_tokens(store(counts), store), "vocabulary"), store)
+        numbered = with_position(store(counts), [F.desc("n"), "token"], store)
+        vocabulary = keep(numbered.selectExpr("token", "position AS id", "n"), "vocabulary")
+        return _with_ids(blocks, vocabulary, store)
 
 
 def encode_corpus(documents: DataFrame, vocabulary: DataFrame) -> Corpus:
@@ -103,7 +110,7 @@ def _split_documents(documents: DataFrame, held_out: Column) -> DataFrame:
 
 
 def _split_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    first = TaskContext.get().partitionId() << _ROW_NUMBER_BITS
+    first = TaskContext.get().partitionId() * _BLOCKS_PER_TASK
     for number, rows in enumerate(_full_blocks(batches), first):
         words = spaced_words(rows["text"])
         end = len(words.distinct)
@@ -136,37 +143,23 @@ def _as_one_list(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
-def _number_tokens(counts: DataFrame, store: Store) -> DataFrame:
-    """Number the tokens by falling count, from a parallel sort and the sizes of its partitions."""
-    ranked = store(
-        counts.orderBy(F.desc("n"), "token").select(
-            "token",
-            "n",
-            F.spark_partition_id().alias("part"),
-            (F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS).alias("place"),
-        )
-    )
-    sizes = dict(ranked.groupBy("part").count().collect())
-    firsts = offsets([sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)])
-    return ranked.select("token", (F.lit(firsts)[F.col("part")] + F.col("place")).alias("id"), "n")
-
-
 def _with_ids(blocks: DataFrame, vocabulary: DataFrame, store: Store) -> Corpus:
-    """Swap each block's own codes for ids. A word is looked up once a block, however frequent."""
-    unknown, schema = vocabulary.count(), arrow_schema(_BLOCK_COLUMNS)
+    """Swap each block's words for ids. A word is looked up once a block, however frequent."""
+    columns = f"{_BLOCK_COLUMNS}, ids binary"
+    unknown, schema = vocabulary.count(), arrow_schema(columns)
 
     def translate(block: pa.Table, known: pa.Table) -> pa.Table:
         codes = unpack(block["tokens"], 1)
         ids = np.full(codes.max() + 1, unknown)
         ids[known["code"].to_numpy()] = known["id"].to_numpy()
-        return block.drop_columns("tokens").append_column("tokens", pack(ids[codes])).cast(schema)
+        ids, places = np.unique(ids, return_inverse=True)
+        packed = [pack(places[codes]), pack(ids)]
+        return pa.table([*block.drop_columns("tokens").columns, *packed], schema=schema)
 
+    # With enough tasks, each one's share of the vocabulary fits a hash table and needs no sort.
+    usual = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = vocabulary.repartition(max(usual, unknown // _TOKENS_PER_TASK), "token")
     words = blocks.select("block", F.posexplode("words").alias("code", "token"))
-    known = store(words.join(vocabulary, "token").select("block", "code", "id"))
-    translated = (
-        blocks.select(*schema.names)
-        .groupBy("block")
-        .cogroup(known.groupBy("block"))
-        .applyInArrow(translate, _BLOCK_COLUMNS)
-    )
-    return Corpus(keep(translated, "tokens"), vocabulary)
+    known = store(words.join(shares.hint("shuffle_hash"), "token").select("block", "code", "id"))
+    by_block = blocks.drop("words", "counts").groupBy("block").cogroup(known.groupBy("block"))
+    return Corpus(keep(by_block.applyInArrow(translate, columns), "tokens"), vocabulary)
