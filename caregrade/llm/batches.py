@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,29 @@ def map_batches(
     )
 
 
+def map_groups(
+    rows: DataFrame,
+    order: Sequence[str],
+    schema: str,
+    compute: Callable[[int, Iterator[pa.RecordBatch]], Iterable[dict]],
+) -> DataFrame:
+    """Group rows by the first column of ``order``, an integer, and stream each to ``compute``.
+
+    A group arrives in that order and in pieces of bounded size, so it need not fit in memory.
+    """
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            keys, starts, sizes = np.unique(batch[order[0]], return_index=True, return_counts=True)
+            yield from zip(keys.tolist(), map(batch.slice, starts, sizes), strict=True)
+
+    def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for key, group in itertools.groupby(pieces(batches), key=lambda piece: piece[0]):
+            yield from compute(key, _filled(batch for _, batch in group))
+
+    return map_batches(rows.repartition(order[0]).sortWithinPartitions(*order), schema, compute_all)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return pa.schema(to_arrow_type(DataType.fromDDL(schema)))
@@ -112,3 +136,15 @@ def places(lengths: np.ndarray) -> np.ndarray:
     """For consecutive runs of these lengths, each element's place within its run."""
     bounds = offsets(lengths)
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], lengths)
+
+
+def _filled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join batches that Spark cut by their number of rows until they have a useful size."""
+    pending, size = [], 0
+    for batch in batches:
+        if size >= _BATCH_BYTES:
+            yield pa.concat_batches(pending)
+            pending, size = [], 0
+        pending.append(batch)
+        size += batch.nbytes
+    yield pa.concat_batches(pending)

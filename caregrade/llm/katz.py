@@ -21,8 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregrade.frames import stack
-from caregrade.llm.batches import arrow_schema, map_batches, offsets
-from caregrade.llm.packed_rows import distinct_rows, look_up, pack, route, sum_by_key, unpack
+from caregrade.llm.batches import arrow_schema, map_batches, map_groups, offsets
+from caregrade.llm.packed_rows import (
+    distinct_rows,
+    look_up,
+    pack,
+    route,
+    sum_bundles,
+    sum_by_key,
+    unpack,
+)
 from caregrade.llm.tables import keep, save
 from caregrade.llm.vocabulary import Corpus, TokenCounts, token_counts
 
@@ -266,15 +274,14 @@ def _count_ngrams(blocks: DataFrame, width: int, shards: int, spectrum_size: int
         ngrams, which = block.distinct(learned)
         return route(ngrams, shards).bundles(np.column_stack((ngrams, np.bincount(which))))
 
-    def count_shard(bundles: pa.Table) -> pa.Table:
-        rows = sum_by_key(unpack(bundles["packed"], width + 1), width)
+    def count_shard(shard: int, bundles: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        rows = sum_bundles(bundles, width + 1, width)
         counts = rows[:, -1]
         spectrum = np.bincount(counts[counts < spectrum_size], minlength=spectrum_size)
-        shard = bundles["shard"][:1]
-        return pa.table({"shard": shard, "packed": pack(rows), "spectrum": [spectrum]})
+        yield {"shard": [shard], "packed": pack(rows), "spectrum": [spectrum]}
 
     bundles = _each_row(blocks, _BUNDLES, count_block)
-    return bundles.groupBy("shard").applyInArrow(count_shard, f"{_BUNDLES}, spectrum array<long>")
+    return map_groups(bundles, ["shard"], f"{_BUNDLES}, spectrum array<long>", count_shard)
 
 
 def _weigh_contexts(
@@ -294,16 +301,16 @@ def _weigh_contexts(
         sums = sum_by_key(np.column_stack((keys[:, :-1], counts, used, used_below)), width - 1)
         return route(sums[:, : width - 1], shards).bundles(sums)
 
-    def weigh_shard(bundles: pa.Table) -> pa.Table:
-        sums = sum_by_key(unpack(bundles["packed"], width + 2), width - 1)
+    def weigh_shard(shard: int, bundles: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        sums = sum_bundles(bundles, width + 2, width - 1)
         contexts, (counts, used, used_below) = sums[:, :-3], sums[:, -3:].T
         mass, mass_below = _mass(counts), _mass(_suffix_counts(contexts, counts, unigrams))
         weights = ((mass - used) / mass) / ((mass_below - used_below) / mass_below)
         rows = np.column_stack((contexts, counts, weights.view(np.int64)))
-        return pa.table({"shard": bundles["shard"][:1], "packed": pack(rows)})
+        yield {"shard": [shard], "packed": pack(rows)}
 
     bundles = _each_row(ngrams.select("packed"), _BUNDLES, sum_shard)
-    return bundles.groupBy("shard").applyInArrow(weigh_shard, _BUNDLES)
+    return map_groups(bundles, ["shard"], _BUNDLES, weigh_shard)
 
 
 def _suffix_counts(keys: np.ndarray, counts: np.ndarray, unigrams: TokenCounts) -> np.ndarray:
@@ -327,16 +334,17 @@ def _answer(blocks: DataFrame, table: DataFrame, lookup: _Lookup, shards: int) -
         asker = pa.repeat(row["block"][0], len(routing.shards))
         return {"block": asker, **routing.bundles(keys), "asked": np.diff(routing.bounds)}
 
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        stored = unpack(shard["packed"], lookup.key_columns + lookup.value_columns)
-        values = look_up(stored, unpack(questions["packed"], lookup.key_columns))
-        packed = pack(values, offsets(questions["asked"].to_numpy()))
-        return questions.select(["block", "shard"]).append_column("packed", packed)
-
-    return (
-        _each_row(blocks, f"{_LOOKUPS}, asked long", ask)
-        .groupBy("shard")
-        .cogroup(table.groupBy("shard"))
-        .applyInArrow(answer, _LOOKUPS)
-        .withColumn("lookup", F.lit(str(lookup)))
-    )
+    def answer(_: int, pieces: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        stored = None
+        for piece in pieces:
+            # The shard's own row, if it has one, names no block and therefore comes first.
+            own, questions = piece[: piece["block"].null_count], piece[piece["block"].null_count :]
+            if stored is None:
+                stored = unpack(own["packed"], lookup.key_columns + lookup.value_columns)
+            values = look_up(stored, unpack(questions["packed"], lookup.key_columns))
+            packed = pack(values, offsets(questions["asked"].to_numpy()))
+            yield {"block": questions["block"], "shard": questions["shard"], "packed": packed}
+
+    rows = stack([table, _each_row(blocks, f"{_LOOKUPS}, asked long", ask)])
+    answers = map_groups(rows, ["shard", "block"], _LOOKUPS, answer)
+    return answers.withColumn("lookup", F.lit(str(lookup)))

@@ -7,6 +7,7 @@ groups and stores those values. The leading columns of a row are its key.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -102,6 +103,14 @@ def sum_by_key(rows: np.ndarray, key_columns: int) -> np.ndarray:
     return sums
 
 
+def sum_bundles(pieces: Iterable[pa.RecordBatch], columns: int, key_columns: int) -> np.ndarray:
+    """:func:`sum_by_key` over a stream of bundles, holding each key only once between pieces."""
+    sums = np.empty((0, columns), np.int64)
+    for piece in pieces:
+        sums = sum_by_key(np.concatenate((sums, unpack(piece["packed"], columns))), key_columns)
+    return sums
+
+
 def look_up(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The other columns of each key in a table that is sorted by key; zeros where it is absent."""
     width = keys.shape[1]
