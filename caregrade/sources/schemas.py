@@ -29,7 +29,8 @@ def schema_of(**columns: DataType) -> StructType:
 _ID = LongType()
 _INT = IntegerType()
 _TEXT = StringType()
-_EXTRACT_STAMPS = {"snapshot_date": DateType(), "loaded_at": TimestampNTZType()}
+
+EXTRACT_STAMPS = {"snapshot_date": DateType(), "loaded_at": TimestampNTZType()}
 
 SOURCE_SCHEMAS = {
     "providers": schema_of(provider_id=_ID, is_md_do=BooleanType()),
@@ -38,14 +39,14 @@ SOURCE_SCHEMAS = {
     "specialty_categories": schema_of(specialty_id=_ID, category_key=_ID, category_name=_TEXT),
     "category_levels": schema_of(category_key=_ID, care_level=_INT),
     "cost_scores": schema_of(
-        provider_id=_ID, specialty_id=_ID, payer_group=_TEXT, score=_INT, **_EXTRACT_STAMPS
+        provider_id=_ID, specialty_id=_ID, payer_group=_TEXT, score=_INT, **EXTRACT_STAMPS
     ),
     "aoc_scores": schema_of(
         provider_id=_ID,
         specialty_id=_ID,
         domain_code=_TEXT,
         score=DecimalType(9, 3),
-        **_EXTRACT_STAMPS,
+        **EXTRACT_STAMPS,
     ),
     "experience_scores": schema_of(
         provider_id=_ID, category_key=_ID, category_name=_TEXT, score=_INT
@@ -78,6 +79,7 @@ DIRECTORY_SOURCES = (
     "category_levels",
 )
 SCORE_SOURCES = tuple(SCORE_SCALES)
+DATED_SOURCES = ("cost_scores", "aoc_scores")
 ROSTER_SOURCES = (*DIRECTORY_SOURCES, "cost_scores")
 CATEGORY_SOURCES = (*DIRECTORY_SOURCES, *SCORE_SOURCES)
 COHORT_SOURCES = ("office_visit_providers", "provider_specialties", "specialty_categories")
