@@ -84,9 +84,14 @@ def as_number(pillar: Pillar) -> str:
     return f"double(`{pillar.name}`)"
 
 
+def stored_type(pillar: Pillar) -> str:
+    """The type in which tables hold the pillar: text, or a decimal if it is numeric."""
+    return "string" if pillar.is_text else STORED_DECIMAL
+
+
 def as_stored(pillar: Pillar) -> str:
-    """The pillar's column as stored tables hold it: text, or a decimal if it is numeric."""
-    return f"CAST(`{pillar.name}` AS {'string' if pillar.is_text else STORED_DECIMAL})"
+    """The pillar's column as stored tables hold it."""
+    return f"CAST(`{pillar.name}` AS {stored_type(pillar)})"
 
 
 def from_stored(pillar: Pillar) -> str:

@@ -60,13 +60,18 @@ def assemble_pillars(category_roster: DataFrame, sources: Sources, spec: Scoring
     )
 
 
-def collapse_pillars(assembled: DataFrame, spec: ScoringSpec) -> DataFrame:
-    """Merge a provider's specialties, taking each pillar's greatest value independently."""
+def collapse_pillars(
+    assembled: DataFrame, spec: ScoringSpec, keep_apart: Sequence[str] = ()
+) -> DataFrame:
+    """Merge the rows of a category and payer, taking each pillar's greatest value independently.
+
+    Rows that differ in a ``keep_apart`` column, such as the specialty, are not merged.
+    """
     greatest = (
         F.expr(f"{values.greatest(pillar, values.from_stored(pillar))} AS `{pillar.name}`")
         for pillar in spec.stored_pillars
     )
-    return assembled.groupBy(*PILLAR_ROW).agg(*greatest)
+    return assembled.groupBy(*PILLAR_ROW, *keep_apart).agg(*greatest)
 
 
 def _join_pillars(rows: DataFrame, sources: Sources, pillars: Sequence[Pillar]) -> DataFrame:
