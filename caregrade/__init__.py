@@ -1,6 +1,6 @@
 """Composite scores for healthcare providers, computed and audited on Apache Spark."""
 
-from caregrade.plans.publishing import publish
+from caregrade.plans.publishing import publish, restore
 from caregrade.plans.stages import ScoringPlan
 from caregrade.session import build_session
 from caregrade.sources.readers import SourceError, folder_locations, read_sources
@@ -20,4 +20,5 @@ __all__ = [
     "publish",
     "read_release",
     "read_sources",
+    "restore",
 ]

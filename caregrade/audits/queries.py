@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +15,11 @@ from caregrade.audits import (
     pillars,
     release,
     spot_checks,
+    trace,
 )
 from caregrade.functions.scores import IS_SCORED
 from caregrade.plans.publishing import publish
+from caregrade.plans.queries import REVISED_LEVEL, REVISED_WEIGHTS
 from caregrade.plans.stages import ScoringPlan
 from caregrade.plans.steps import step
 from caregrade.sources.files import scratch_folder
@@ -174,6 +176,17 @@ def drill_down(
     return spot_checks.drill_into(read_folder(spark, folder, step(stage).sources), stage, equals)
 
 
+def provider_trace(
+    spark: SparkSession,
+    folder: str,
+    equals: Mapping[str, object] = OVERRIDE_CHECK,
+    stages: Sequence[str] | None = None,
+) -> DataFrame:
+    """Every row, from roster to publication, of the providers with a matching roster row."""
+    sources = read_folder(spark, folder)
+    return trace.trace_providers(sources, trace.choose_providers(sources, equals=equals), stages)
+
+
 def threshold_review(spark: SparkSession, folder: str) -> DataFrame:
     """The rows with a very high score, much missing weight, or a score without a cost."""
     plan = ScoringPlan.from_folder(spark, folder, CATEGORY_SOURCES)
@@ -193,6 +206,14 @@ def qa_report(spark: SparkSession, folder: str) -> DataFrame:
     return release.audit_release(spark, output, f"{output}/audit", names=audits)["counts"]
 
 
+def audit_stored_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish under revised weights, run all audits on the stored tables, and list their counts."""
+    output = scratch_folder(spark, "release")
+    revised = {**STANDARD.weights, REVISED_LEVEL: REVISED_WEIGHTS}
+    publish(spark, folder_locations(folder), output, weights=revised)
+    return release.audit_totals(release.audit_release(spark, output, f"{output}/audit"))
+
+
 def office_visit_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The published office-visit scores."""
     return release.office_visit_listing(ScoringPlan.from_folder(spark, folder).published)

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregrade.audits.pillars import COVERED_PILLARS, pillar_coverage, provider_pillar_profile
-from caregrade.frames import stack
+from caregrade.frames import stack, stack_named
 from caregrade.functions.scores import BAND_EDGES, IS_SCORED, band_names, band_of, is_office_visit
 from caregrade.functions.sketches import distinct_sketch
 from caregrade.functions.sql import array, literal
 from caregrade.layout import PEER_GROUP
-from caregrade.sources.readers import CATALOG_PREFIX
+from caregrade.sources.readers import CATALOG_PREFIX, location_in
 from caregrade.sources.releases import Release, read_release
 from caregrade.sources.writers import check_mode, write_table
 from caregrade.spec import ScoringSpec
@@ -29,29 +29,79 @@ RELEASE_AUDITS: dict[str, Callable[[Release], DataFrame]] = {
     "pillar_coverage": lambda stored: pillar_coverage(stored.raw, stored.spec),
 }
 
+_TABLE_SIZES = [f"count_if(_table = '{name}') AS {name}_rows" for name in ("raw", "published")]
+
 
 def audit_release(
     spark: SparkSession,
-    target: str,
+    release: str | Release,
     output: str,
     mode: str = "error",
     names: Sequence[str] | None = None,
 ) -> dict[str, DataFrame]:
     """Audit a stored release under its own rules, and store and return the findings by name.
 
-    No source is read. ``output`` is a folder or ``table:<database>``. By default every audit runs,
-    except pillar coverage where the release lacks one of the pillars it counts.
+    ``release`` is a target, whose current release is taken, or one opened by its run or by its
+    table names. No source is read, and nothing is written if either table is missing. ``output``
+    is a folder or ``table:<database>``. By default every audit runs, except pillar coverage where
+    the release lacks one of the pillars it counts.
     """
     check_mode(mode)
-    stored = read_release(spark, target)
+    stored = read_release(spark, release) if isinstance(release, str) else release
     if names is None:
         covered = set(COVERED_PILLARS) <= set(stored.spec.pillar_names)
         names = [name for name in RELEASE_AUDITS if covered or name != "pillar_coverage"]
     findings = {name: RELEASE_AUDITS[name](stored) for name in names}
-    within = f"{output}.audit_" if output.startswith(CATALOG_PREFIX) else f"{output}/"
+    within = location_in(output, "audit_" if output.startswith(CATALOG_PREFIX) else "")
     return {name: write_table(rows, within + name, mode) for name, rows in findings.items()}
 
 
+def audit_totals(findings: Mapping[str, DataFrame]) -> DataFrame:
+    """The findings of all six audits on one sheet of ``audit``, ``metric``, ``item``, ``total``.
+
+    An item is the care level, band or payer that a count is for. The two listings are counted.
+    """
+
+    def counts(rows: DataFrame, item: str = "item") -> DataFrame:
+        rows = rows if item in rows.columns else rows.withColumn(item, F.lit(None).cast("string"))
+        return rows.withColumnRenamed(item, "item").unpivot("item", None, "metric", "total")
+
+    def size(name: str) -> DataFrame:
+        return counts(findings[name].selectExpr("count(*) AS row_count"))
+
+    sheets = {
+        "qa_report": findings["counts"].selectExpr("metric", "string(care_level) AS item", "total"),
+        "score_bands": counts(findings["score_bands"], "band"),
+        "payer_coverage": counts(findings["payer_coverage"], "payer_group"),
+        "pillar_coverage": counts(findings["pillar_coverage"]),
+        "provider_pillar_profile": size("pillar_profile"),
+        "office_visit_listing": size("office_visits"),
+    }
+    return stack_named(sheets, "audit")
+
+
+def payer_totals(stored: Release) -> DataFrame:
+    """Each payer's rows and sum of scores in both tables, to show that they belong together."""
+    both = stack_named({"raw": stored.raw, "published": stored.published}, "_table")
+    return both.groupBy("payer_group").agg(
+        *map(F.expr, _TABLE_SIZES),
+        F.sum("score").alias("raw_sum"),
+        F.sum("composite_score").alias("published_sum"),
+    )
+
+
+def category_totals(stored: Release) -> DataFrame:
+    """Each category key's rows in both tables, and its published providers, payers and mean."""
+    raw = stored.raw.select("category_key")
+    both = stack_named({"raw": raw, "published": stored.published}, "_table")
+    return both.groupBy("category_key").agg(
+        *map(F.expr, _TABLE_SIZES),
+        F.count_distinct("provider_id").alias("provider_count"),
+        F.count_distinct("payer_group").alias("payer_count"),
+        F.avg("composite_score").alias("mean_score"),
+    )
+
+
 def release_counts(raw: DataFrame, published: DataFrame) -> DataFrame:
     """The four standing counts of a release as rows of ``metric``, ``care_level``, ``total``."""
     sizes = published_counts(published).unpivot([], None, "metric", "total")

@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from caregrade.audits.inputs import validate_sources
 from caregrade.audits.release import RELEASE_AUDITS, audit_release
 from caregrade.audits.spot_checks import drill_into
+from caregrade.audits.trace import TRACE_STAGES, choose_providers, trace_providers
 from caregrade.catalog import QUERIES
 from caregrade.models.errors import NotConverged
-from caregrade.plans import incremental, publishing, resuming
+from caregrade.plans import history, incremental, publishing, resuming
 from caregrade.plans.current_costs import CurrentCosts
 from caregrade.plans.steps import STEPS
 from caregrade.session import build_session
 from caregrade.sources import exports
 from caregrade.sources.readers import SourceError, folder_locations, read_source, read_sources
-from caregrade.sources.releases import read_release, target_folder
+from caregrade.sources.releases import read_recipe, read_release, read_tables, release_runs
 from caregrade.sources.schemas import SCORING_SOURCES, SOURCE_SCHEMAS
 from caregrade.sources.spec_file import format_spec, parse_spec
 from caregrade.sources.weights import WeightsTable
@@ -71,15 +72,36 @@ def _publish(options: Options) -> None:
         options.mode,
         spec=spec,
         extract_dates={source: date for source, date in dates.items() if date},
+        make_current=options.make_current,
         weights=_chosen_weights(options, spec),
         cohort_flags=spark.read.parquet(options.cohort_flags) if options.cohort_flags else None,
     )
 
 
+def _releases(options: Options) -> None:
+    """List a target's finished runs with their extract dates; the last one is current."""
+    spark = _session(options)
+    for run in release_runs(spark, options.release):
+        dates = read_recipe(spark, options.release, run).extract_dates
+        print(run, *(f"{source}={date}" for source, date in dates.items()), sep="\t")
+
+
+def _restore(options: Options) -> None:
+    """Score an earlier run again with its own weights and dates, and make it current."""
+    publishing.restore(_session(options), _locations(options), options.release, options.earlier)
+
+
+def _history(options: Options) -> None:
+    """Store every value that each published score has had, with the period for which it held."""
+    spec, spark = _weighted_spec(options), _session(options)
+    history.backfill_history(spark, _locations(options), options.output, options.mode, spec)
+
+
 def _audit(options: Options) -> None:
     """Audit a stored release under the rules it was made with, without reading any source."""
     spark = _session(options)
-    findings = audit_release(spark, options.release, options.output, options.mode, options.only)
+    release = options.release or read_tables(spark, *options.tables, _spec(options))
+    findings = audit_release(spark, release, options.output, options.mode, options.only)
     if "counts" in findings:
         _show(findings["counts"])
 
@@ -88,8 +110,14 @@ def _drill_down(options: Options) -> None:
     """Show the rows of a scoring stage that have the given values."""
     spec, needed = _weighted_spec(options), STEPS[options.stage].sources
     sources = read_sources(_session(options), _locations(options), needed)
-    equals = {**dict(options.where), **dict.fromkeys(options.null)}
-    _deliver(drill_into(sources, options.stage, equals, spec), options)
+    _deliver(drill_into(sources, options.stage, _wanted_values(options), spec), options)
+
+
+def _trace(options: Options) -> None:
+    """Show all rows of chosen providers, from the roster to publication."""
+    spec, sources = _weighted_spec(options), read_sources(_session(options), _locations(options))
+    providers = choose_providers(sources, options.provider, _wanted_values(options), spec)
+    _deliver(trace_providers(sources, providers, options.stage, spec), options)
 
 
 def _export(options: Options) -> None:
@@ -163,8 +191,8 @@ def _show_spec(options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    session, sources, rules, weights, replace, result, state = (
-        argparse.ArgumentParser(add_help=False) for _ in range(7)
+    session, sources, rules, weights, replace, result, state, values = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
     )
     repeated = {"type": _pair, "action": "append", "default": []}
     session.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **repeated)
@@ -178,6 +206,10 @@ def _parser() -> argparse.ArgumentParser:
     either.add_argument("--weights-of", metavar="RELEASE", help="score with a release's weights")
     result.add_argument("--output", metavar="LOCATION", help="store the rows, not print them")
     state.add_argument("--buckets", type=int, metavar="N", help="the key buckets of a new table")
+    values.add_argument("--where", metavar="COLUMN=VALUE", help="a value to match", **repeated)
+    values.add_argument(
+        "--null", action="append", default=[], metavar="COLUMN", help="a column that is null"
+    )
     replace.add_argument(
         "--overwrite", dest="mode", action="store_const", const="overwrite", default="error"
     )
@@ -201,24 +233,37 @@ def _parser() -> argparse.ArgumentParser:
     option("--output", **target)
     option("--cost-date", help="the last cost extract to count", **date)
     option("--aoc-date", help="the last aoc extract to count", **date)
+    option("--make-current", action="store_true", help="let a dated release be the current one")
     option("--cohort-flags", metavar="PATH", help="stored flags to use instead of computed ones")
 
-    option = command("audit", _audit, session, replace)
+    option = command("releases", _releases, session)
     option("--release", **target)
+
+    option = command("restore", _restore, session, sources)
+    option("--release", **target)
+    option("earlier", metavar="RUN", help="a run as the releases command lists it")
+
+    option = command("history", _history, session, sources, rules, weights, replace)
+    option("--output", required=True, metavar="LOCATION", help="a folder or table:<name>")
+
+    option = command("audit", _audit, session, _audited_release(), rules, replace)
     option("--output", **target)
     option("--only", action="append", choices=RELEASE_AUDITS, help="an audit to run; default all")
 
-    option = command("drill-down", _drill_down, session, sources, rules, weights, result, replace)
+    spot_check = (session, sources, rules, weights, values, result, replace)
+    option = command("drill-down", _drill_down, *spot_check)
     option("stage", choices=STEPS, metavar="STAGE", help=f"one of {', '.join(STEPS)}")
-    option("--where", metavar="COLUMN=VALUE", help="a value to match", **repeated)
-    option("--null", action="append", default=[], metavar="COLUMN", help="a column that is null")
+
+    option = command("trace", _trace, *spot_check)
+    option("--provider", type=int, action="append", default=[], metavar="ID")
+    option("--stage", action="append", choices=TRACE_STAGES, help="a stage to show; default all")
 
     option = command("export", _export, session, replace)
     option("--release", **target)
     option("--output", required=True, metavar="FOLDER")
 
     option = command("revise-weights", _revise_weights, session, rules)
-    option("--table", required=True, help="<output of publish>/weights")
+    option("--table", required=True, help="<folder>/weights or table:<database>.weights")
     option("--level", required=True, type=int)
     option("--as-of", required=True, **date)
     option("weight", nargs="+", type=_weight, metavar="PILLAR=WEIGHT")
@@ -251,6 +296,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _audited_release() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    either = parser.add_mutually_exclusive_group(required=True)
+    either.add_argument("--release", metavar="TARGET", help="a folder or table:<database>")
+    either.add_argument(
+        "--tables", nargs=2, metavar=("RAW", "PUBLISHED"), help="two tables scored under --spec"
+    )
+    return parser
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
@@ -278,6 +333,10 @@ def _locations(options: Options) -> dict[str, str]:
     return {**(folder_locations(options.input) if options.input else {}), **bound}
 
 
+def _wanted_values(options: Options) -> dict[str, str | None]:
+    return {**dict(options.where), **dict.fromkeys(options.null)}
+
+
 def _spec(options: Options) -> ScoringSpec:
     return parse_spec(options.spec.read_text(encoding="utf-8")) if options.spec else STANDARD
 
@@ -289,15 +348,14 @@ def _weighted_spec(options: Options) -> ScoringSpec:
 
 def _chosen_weights(options: Options, spec: ScoringSpec) -> Weights | None:
     if options.weights_of:
-        return read_release(_session(options), options.weights_of).spec.weights
+        return read_recipe(_session(options), options.weights_of).spec.weights
     if options.weights:
         return _weights_table(options, options.weights, spec).active_weights()
     return None
 
 
 def _weights_table(options: Options, location: str, spec: ScoringSpec) -> WeightsTable:
-    spark = _session(options)
-    return WeightsTable(spark, target_folder(spark, location), spec.pillar_names)
+    return WeightsTable(_session(options), location, spec.pillar_names)
 
 
 def _deliver(rows: DataFrame, options: Options) -> None:

@@ -14,12 +14,19 @@ from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
-# Results that are the published scores with some steps or source tables swapped for others.
+_EARLIER = {"cost_scores": "earlier_cost_scores", "aoc_scores": "earlier_aoc_scores"}
+_REVISED = {"level_rules": "revised_level_rules"}
+
+# Results that are another result with some steps or source tables swapped for others.
 _VARIANTS = {
-    "numeric_scores": {"pillar_scores": "numeric_pillar_scores"},
-    "specialty_aoc_scores": {"pillar_scores": "specialty_aoc_pillar_scores"},
-    "current_cost_scores": {"cost_scores": "latest_cost_rows"},
-    "snapshot_scores": {"cost_scores": "earlier_cost_scores", "aoc_scores": "earlier_aoc_scores"},
+    "numeric_scores": ("publish_scores", {"pillar_scores": "numeric_pillar_scores"}),
+    "specialty_aoc_scores": ("publish_scores", {"pillar_scores": "specialty_aoc_pillar_scores"}),
+    "current_cost_scores": ("publish_scores", {"cost_scores": "latest_cost_rows"}),
+    "snapshot_scores": ("publish_scores", _EARLIER),
+    "earlier_raw_scores": ("raw_scores", _EARLIER),
+    "standard_level_rules": ("level_rules", {}),
+    "revised_raw_scores": ("raw_scores", _REVISED),
+    "audit_stored_release": ("audit_totals", _REVISED),
 }
 
 
@@ -30,8 +37,7 @@ def is_defined(name: str) -> bool:
 
 def definition(name: str) -> str:
     """One self-contained statement that computes the named result."""
-    swaps = _VARIANTS.get(name, {})
-    result = "publish_scores" if swaps else name
+    result, swaps = _VARIANTS.get(name, (name, {}))
     steps: dict[str, str] = {}
     for step in (*swaps, result):
         _add_step(step, swaps, steps)

@@ -12,10 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from caregrade.operators.roster import rostered_providers
 from caregrade.plans.stages import ScoringPlan
 from caregrade.sources import releases
-from caregrade.sources.readers import as_of, read_sources
-from caregrade.sources.schemas import SCORING_SOURCES
+from caregrade.sources.readers import Sources, as_of, latest_extracts, location_in, read_sources
 from caregrade.sources.weights import with_stored_weights
-from caregrade.sources.writers import check_mode
 from caregrade.spec import ScoringSpec, Weights
 from caregrade.standard import STANDARD
 
@@ -32,14 +30,17 @@ def publish(
     *,
     spec: ScoringSpec = STANDARD,
     extract_dates: Mapping[str, dt.date] | None = None,
+    make_current: bool = False,
     weights: Weights | None = None,
     cohort_flags: DataFrame | None = None,
     run_date: dt.date | None = None,
+    approve: releases.Approval | None = None,
 ) -> releases.Release:
-    """Score the sources and store the raw table, the published table and their rules.
+    """Score the sources and store the raw table, the published table and their recipe.
 
     Nothing is written unless every source conforms and the target is free, and a run that is
-    stopped leaves the release before it whole.
+    stopped leaves the release before it whole. The recipe names the last extract that was counted
+    of each dated source, so :func:`restore` is not misled by later ones.
 
     Args:
         spark: The session to run on.
@@ -50,32 +51,54 @@ def publish(
         spec: The scoring rules.
         extract_dates: The last extract to count for each dated source. Such a release has a
             place of its own, named by :func:`release_target`, and keeps its weights when rerun.
+        make_current: Store a dated release as the current one of ``output`` instead.
         weights: Weights to score with instead of any stored ones.
         cohort_flags: Stored cohort flags to use instead of computing them.
         run_date: The date of newly created weights; today by default.
+        approve: A test of the stored raw table. If it fails, nothing is published and
+            :class:`~caregrade.sources.releases.ReleaseWithheld` is raised.
     """
-    check_mode(mode)
-    sources = as_of(read_sources(spark, locations, SCORING_SOURCES), extract_dates or {})
-    target = release_target(output, extract_dates or {})
-    if mode == "error" and releases.is_taken(spark, target):
-        raise FileExistsError(f"a release exists at {target}; choose overwrite to replace it")
-
-    if weights is None and extract_dates and releases.release_runs(spark, target):
-        weights = releases.read_release(spark, target).spec.weights
+    sources, dates = read_sources(spark, locations), extract_dates or {}
+    target = output if make_current else release_target(output, dates)
+    releases.check_target(spark, target, mode)
+
+    if weights is None and target != output and releases.release_runs(spark, target):
+        weights = releases.read_recipe(spark, target).spec.weights
     if weights is None:
-        table = releases.target_folder(spark, f"{output}/{WEIGHTS_TABLE}")
-        spec = with_stored_weights(spark, spec, table, run_date)
+        spec = with_stored_weights(spark, spec, location_in(output, WEIGHTS_TABLE), run_date)
     else:
         spec = spec.with_weights(weights)
 
-    plan = ScoringPlan(sources, spec).with_cohort_flags(cohort_flags)
-    release = releases.store_release(plan.raw_scores, spec, target)
-    roster_providers = rostered_providers(sources).count()
-    logger.info("published %s from a roster of %d providers", target, roster_providers)
-    return replace(release, roster_providers=roster_providers)
+    unbound = {name: rows for name, rows in sources.items() if name not in dates}
+    recipe = releases.Recipe(spec, {**latest_extracts(unbound), **dates}, cohort_flags)
+    return _release(sources, recipe, target, approve)
+
+
+def restore(
+    spark: SparkSession, locations: Mapping[str, str], target: str, run: str
+) -> releases.Release:
+    """Score an earlier run of the target again by its own recipe, and make that the current one.
+
+    The weights table is neither read nor changed. Sources without extract dates count as they
+    are now, and so do late rows of the recorded extracts.
+    """
+    recipe = releases.read_recipe(spark, target, run)
+    releases.check_target(spark, target, "overwrite")
+    return _release(read_sources(spark, locations), recipe, target)
 
 
 def release_target(output: str, extract_dates: Mapping[str, dt.date]) -> str:
     """Where a release lives: ``output`` itself, or below it if bound to extract dates."""
     dates = [f"{source}-{date}" for source, date in sorted(extract_dates.items())]
     return f"{output}/snapshots/{'_'.join(dates)}" if dates else output
+
+
+def _release(
+    sources: Sources, recipe: releases.Recipe, target: str, approve: releases.Approval | None = None
+) -> releases.Release:
+    plan = ScoringPlan(as_of(sources, recipe.extract_dates), recipe.spec)
+    raw = plan.with_cohort_flags(recipe.cohort_flags).raw_scores
+    release = releases.store_release(raw, recipe, target, approve)
+    roster_providers = rostered_providers(sources).count()
+    logger.info("published %s in %s from %d providers", release.run, target, roster_providers)
+    return replace(release, roster_providers=roster_providers)

@@ -9,20 +9,30 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Mapping
+from contextlib import suppress
 from decimal import Decimal
+from functools import partial
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caregrade.audits.release import category_totals, payer_totals
+from caregrade.frames import stack_named
 from caregrade.operators import cohorts, domains, pillars, roster
-from caregrade.plans import incremental, publishing, resuming
+from caregrade.plans import history, incremental, publishing, resuming
 from caregrade.plans.current_costs import CurrentCosts, current_rows, quarterly_deliveries
 from caregrade.plans.reweighting import rescore_with
 from caregrade.plans.stages import ScoringPlan
-from caregrade.sources import exports
+from caregrade.sources import exports, releases
 from caregrade.sources.files import scratch_folder
-from caregrade.sources.readers import folder_locations, read_folder, read_table
+from caregrade.sources.readers import (
+    CATALOG_PREFIX,
+    folder_locations,
+    location_in,
+    read_folder,
+    read_table,
+)
 from caregrade.sources.schemas import (
     CATEGORY_SOURCES,
     COHORT_SOURCES,
@@ -31,7 +41,7 @@ from caregrade.sources.schemas import (
 )
 from caregrade.sources.spec_file import parse_spec
 from caregrade.sources.weights import WeightsTable, with_stored_weights
-from caregrade.sources.writers import materialize
+from caregrade.sources.writers import materialize, scratch_database
 from caregrade.standard import STANDARD
 
 logger = logging.getLogger(__name__)
@@ -155,6 +165,46 @@ def snapshot_scores(
     return publishing.publish(spark, locations, output, extract_dates=extract_dates).published
 
 
+def versioned_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish, revise the weights, stop a run, finish it and roll back; total each step by payer.
+
+    After every step the current release is opened anew, as any reader of the store would.
+    """
+    locations, store = folder_locations(folder), scratch_folder(spark, "release")
+    publish = partial(publishing.publish, spark, locations, store, "overwrite", run_date=RUN_DATE)
+    weights = WeightsTable(spark, f"{store}/{publishing.WEIGHTS_TABLE}", STANDARD.pillar_names)
+    current = {}
+
+    first = publish(extract_dates=EARLIER_EXTRACTS, make_current=True)
+    current["first"] = releases.read_release(spark, store)
+
+    weights.revise(REVISED_LEVEL, REVISED_WEIGHTS, REVISION_DATE)
+    with suppress(releases.ReleaseWithheld):
+        publish(approve=lambda raw: False)
+    current["stopped"] = releases.read_release(spark, store)
+
+    publish()
+    current["second"] = releases.read_release(spark, store)
+
+    publishing.restore(spark, locations, store, first.run)
+    current["restored"] = releases.read_release(spark, store)
+    return stack_named({step: payer_totals(found) for step, found in current.items()}, "step")
+
+
+def catalog_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish into a new catalog database, read its tables by name and total them by category."""
+    target = CATALOG_PREFIX + scratch_database(spark, "release")
+    publishing.publish(spark, folder_locations(folder), target, run_date=RUN_DATE)
+    tables = (location_in(target, name) for name in (releases.RAW_TABLE, releases.PUBLISHED_TABLE))
+    return category_totals(releases.read_tables(spark, *tables))
+
+
+def score_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every value that each published score has had, with the period for which it held."""
+    output = f"{scratch_folder(spark, 'history')}/score_history"
+    return history.backfill_history(spark, folder_locations(folder), output)
+
+
 def configured_scoring_run(
     spark: SparkSession, folder: str, spec_json: str | None = None
 ) -> DataFrame:

@@ -15,10 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
-from caregrade.sources.schemas import COLUMN_POSITIONS, SCORING_SOURCES, SOURCE_SCHEMAS
+from caregrade.frames import stack_named
+from caregrade.sources.schemas import (
+    COLUMN_POSITIONS,
+    DATED_SOURCES,
+    SCORING_SOURCES,
+    SOURCE_SCHEMAS,
+)
 
 Sources = Mapping[str, DataFrame]
 
+# The last extract that counts, by source; None where no extract does.
+ExtractDates = Mapping[str, dt.date | None]
+
 CATALOG_PREFIX = "table:"
 
 
@@ -31,6 +40,11 @@ def folder_locations(folder: str) -> dict[str, str]:
     return {name: f"{folder}/{name}.parquet" for name in SOURCE_SCHEMAS}
 
 
+def location_in(target: str, name: str) -> str:
+    """The location of a named table in a folder, or in ``table:<database>``."""
+    return f"{target}.{name}" if target.startswith(CATALOG_PREFIX) else f"{target}/{name}"
+
+
 def read_location(spark: SparkSession, location: str) -> DataFrame:
     """Read whatever table is at a location."""
     if location.startswith(CATALOG_PREFIX):
@@ -92,7 +106,7 @@ def name_by_position(name: str, extract: DataFrame, positions: Mapping[str, int]
     return extract.toDF(*(names.get(position, f"_c{position}") for position in range(width)))
 
 
-def as_of(sources: Sources, extract_dates: Mapping[str, dt.date]) -> dict[str, DataFrame]:
+def as_of(sources: Sources, extract_dates: ExtractDates) -> dict[str, DataFrame]:
     """Cut each named source off after the extract of the given date."""
     cut = {
         name: sources[name].where(F.col("snapshot_date") <= date)
@@ -101,6 +115,14 @@ def as_of(sources: Sources, extract_dates: Mapping[str, dt.date]) -> dict[str, D
     return {**sources, **cut}
 
 
+def latest_extracts(sources: Sources) -> ExtractDates:
+    """The date of the latest extract of each of these sources that is dated."""
+    latest = {
+        name: sources[name].agg(F.max("snapshot_date")) for name in DATED_SOURCES if name in sources
+    }
+    return dict(stack_named(latest, "source").collect()) if latest else {}
+
+
 def _timestamps_in_utc(frame: DataFrame) -> DataFrame:
     """Turn instants into UTC wall-clock times, so the session's time zone cannot move a day."""
     instants = [field.name for field in frame.schema if field.dataType == TimestampType()]

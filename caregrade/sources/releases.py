@@ -1,33 +1,55 @@
-"""Stored releases: the raw table, the published table and the rules that made them.
+"""Stored releases: the raw table, the published table and the recipe that made them.
 
 Every run writes all three under new names and then creates one marker file. Readers follow the
 latest marker, so they see a whole release or the one before, whenever a run is stopped. Earlier
 runs stay readable. A release takes one writer at a time.
 
 A target is a folder, or ``table:<database>`` to store the tables in the session's catalog. Markers
-and rules then go below the database's own folder, and the views ``raw_scores`` and
+and recipes then go below the database's own folder, and the views ``raw_scores`` and
 ``composite_scores`` follow the latest run.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caregrade.operators.release import IS_PUBLISHED, PUBLISHED_COLUMNS, publish_scores
 from caregrade.sources import files
-from caregrade.sources.readers import CATALOG_PREFIX, read_location
+from caregrade.sources.readers import CATALOG_PREFIX, ExtractDates, read_location
 from caregrade.sources.spec_file import format_spec, parse_spec
-from caregrade.sources.writers import write_table
+from caregrade.sources.views import check_switchable, switch_view
+from caregrade.sources.writers import check_mode, write_table
 from caregrade.spec import ScoringSpec
+from caregrade.standard import STANDARD
 
 RAW_TABLE = "raw_scores"
 PUBLISHED_TABLE = "composite_scores"
 
 _MARKERS = "_releases"
 _RULES = "rules.json"
+_DATES = "extract_dates.json"
+_FLAGS = "cohort_flags"
+
+Approval = Callable[[DataFrame], bool]
+
+
+class ReleaseWithheld(RuntimeError):
+    """A run's raw table was not approved, so the release before it is still the current one."""
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """All that it takes, besides the sources, to score a release again."""
+
+    spec: ScoringSpec
+    extract_dates: ExtractDates = field(default_factory=dict)
+    cohort_flags: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -36,55 +58,103 @@ class Release:
 
     raw: DataFrame
     published: DataFrame
-    spec: ScoringSpec
-    run: str
+    recipe: Recipe
+    run: str | None = None
     roster_providers: int | None = None
 
+    @property
+    def spec(self) -> ScoringSpec:
+        """The rules, weights included, that the release was scored by."""
+        return self.recipe.spec
+
+
+def store_release(
+    raw: DataFrame, recipe: Recipe, target: str, approve: Approval | None = None
+) -> Release:
+    """Store raw scores as the target's latest release, and return it as read back.
 
-def store_release(raw: DataFrame, spec: ScoringSpec, target: str) -> Release:
-    """Store raw scores as the target's latest release, and return it as read back."""
+    ``approve`` is shown the stored raw table. Unless it agrees, the run stops there.
+    """
     spark = raw.sparkSession
-    folder = target_folder(spark, target)
+    folder = _target_folder(spark, target)
     run = f"run_{len(release_runs(spark, target)) + 1:06d}_{uuid.uuid4().hex[:8]}"
-    raw = write_table(raw, _table_location(target, run, RAW_TABLE))
+    raw_location = _table_location(target, run, RAW_TABLE)
+    raw = write_table(raw, raw_location)
+    if approve is not None and not approve(raw):
+        raise ReleaseWithheld(f"the scores at {raw_location} were not approved")
     published = write_table(publish_scores(raw), _table_location(target, run, PUBLISHED_TABLE))
-    files.write_text(spark, f"{folder}/{run}/{_RULES}", format_spec(spec))
+    _write_recipe(spark, f"{folder}/{run}", recipe)
     files.create_marker(spark, f"{folder}/{_MARKERS}/{run}")
     if _has_views(target):
         _point_views(spark, _database(target), run)
-    return Release(raw, published, spec, run)
+    return Release(raw, published, recipe, run)
 
 
 def read_release(spark: SparkSession, target: str, run: str | None = None) -> Release:
     """Open a target's latest release, or an earlier one of its :func:`release_runs`."""
-    runs = [name for name in release_runs(spark, target) if run in (None, name)]
-    if not runs:
-        raise FileNotFoundError(f"{target} has no finished {run or 'release'}")
-    run = runs[-1]
+    run = _finished_run(spark, target, run)
     return Release(
         raw=read_location(spark, _table_location(target, run, RAW_TABLE)),
         published=read_location(spark, _table_location(target, run, PUBLISHED_TABLE)),
-        spec=parse_spec(files.read_text(spark, f"{target_folder(spark, target)}/{run}/{_RULES}")),
+        recipe=read_recipe(spark, target, run),
         run=run,
     )
 
 
+def read_tables(
+    spark: SparkSession, raw: str, published: str, spec: ScoringSpec = STANDARD
+) -> Release:
+    """Open a release by the locations of its two tables, such as ``table:db.raw_scores``."""
+    return Release(read_location(spark, raw), read_location(spark, published), Recipe(spec))
+
+
+def read_recipe(spark: SparkSession, target: str, run: str | None = None) -> Recipe:
+    """The recipe of a finished run. It can be read even after the run's tables were cleared."""
+    folder = f"{_target_folder(spark, target)}/{_finished_run(spark, target, run)}"
+    dates, flags = json.loads(files.read_text(spark, f"{folder}/{_DATES}")), f"{folder}/{_FLAGS}"
+    return Recipe(
+        spec=parse_spec(files.read_text(spark, f"{folder}/{_RULES}")),
+        extract_dates={name: date and dt.date.fromisoformat(date) for name, date in dates.items()},
+        cohort_flags=read_location(spark, flags) if files.exists(spark, flags) else None,
+    )
+
+
 def release_runs(spark: SparkSession, target: str) -> list[str]:
     """The names of a target's finished runs, oldest first."""
-    return files.list_names(spark, f"{target_folder(spark, target)}/{_MARKERS}")
+    return files.list_names(spark, f"{_target_folder(spark, target)}/{_MARKERS}")
 
 
-def is_taken(spark: SparkSession, target: str) -> bool:
-    """Whether a target holds a release, or anything else named like one of its tables."""
+def check_target(spark: SparkSession, target: str, mode: str) -> None:
+    """Fail unless a release may be stored at the target under this save mode."""
+    check_mode(mode)
     names = (RAW_TABLE, PUBLISHED_TABLE)
     if _has_views(target):
-        named = (spark.catalog.tableExists(f"{_database(target)}.{name}") for name in names)
+        views = [f"{_database(target)}.{name}" for name in names]
+        for view in views:
+            check_switchable(spark, view)
+        named = map(spark.catalog.tableExists, views)
     else:
-        named = (files.exists(spark, f"{target_folder(spark, target)}/{name}") for name in names)
-    return bool(release_runs(spark, target)) or any(named)
+        named = (files.exists(spark, f"{_target_folder(spark, target)}/{name}") for name in names)
+    if mode == "error" and (release_runs(spark, target) or any(named)):
+        raise FileExistsError(f"a release exists at {target}; choose overwrite to replace it")
+
+
+def _write_recipe(spark: SparkSession, folder: str, recipe: Recipe) -> None:
+    dates = json.dumps(dict(recipe.extract_dates), default=dt.date.isoformat, sort_keys=True)
+    files.write_text(spark, f"{folder}/{_RULES}", format_spec(recipe.spec))
+    files.write_text(spark, f"{folder}/{_DATES}", dates)
+    if recipe.cohort_flags is not None:
+        write_table(recipe.cohort_flags, f"{folder}/{_FLAGS}")
 
 
-def target_folder(spark: SparkSession, target: str) -> str:
+def _finished_run(spark: SparkSession, target: str, run: str | None) -> str:
+    runs = [name for name in release_runs(spark, target) if run in (None, name)]
+    if not runs:
+        raise FileNotFoundError(f"{target} has no finished {run or 'release'}")
+    return runs[-1]
+
+
+def _target_folder(spark: SparkSession, target: str) -> str:
     """The folder for a target's files: itself, or a hidden one in its database's folder."""
     if not target.startswith(CATALOG_PREFIX):
         return target
@@ -109,8 +179,6 @@ def _has_views(target: str) -> bool:
 def _point_views(spark: SparkSession, database: str, run: str) -> None:
     """The published view reads the raw view, so the first statement switches both."""
     raw = f"{database}.{RAW_TABLE}"
-    spark.sql(f"CREATE OR REPLACE VIEW {raw} AS SELECT * FROM {raw}_{run}")
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {database}.{PUBLISHED_TABLE} AS "
-        f"SELECT {', '.join(PUBLISHED_COLUMNS)} FROM {raw} WHERE {IS_PUBLISHED}"
-    )
+    switch_view(spark, raw, f"SELECT * FROM {raw}_{run}")
+    published = f"SELECT {', '.join(PUBLISHED_COLUMNS)} FROM {raw} WHERE {IS_PUBLISHED}"
+    switch_view(spark, f"{database}.{PUBLISHED_TABLE}", published)

@@ -78,6 +78,10 @@ class VersionedTable:
         self._first_buckets = (buckets or spark.sparkContext.defaultParallelism) if keys else 1
         self._listed: dict[_Commit, list[_Part]] = {}
 
+    def exists(self) -> bool:
+        """Whether anything is stored yet."""
+        return bool(self._commits())
+
     def labels(self) -> list[str]:
         """The labels of the finished commits, oldest first; none if nothing is stored yet."""
         return [commit.label for commit in self._commits()]

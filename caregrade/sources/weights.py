@@ -12,17 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType
 
 from caregrade.frames import constant_rows, stack
+from caregrade.sources.readers import CATALOG_PREFIX
 from caregrade.sources.schemas import schema_of
 from caregrade.sources.versioned import VersionedTable
+from caregrade.sources.views import SwitchedTable
 from caregrade.spec import WEIGHT_TYPE, ScoringSpec, SpecError, Weights, check_weights
 
 logger = logging.getLogger(__name__)
 
 
 class WeightsTable:
-    """Pillar weights per care level. Revised rows stay in the table as inactive."""
+    """Pillar weights per care level, in a folder or in ``table:<name>``.
 
-    def __init__(self, spark: SparkSession, path: str, pillar_names: Sequence[str]) -> None:
+    Revised rows stay in the table as inactive.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, pillar_names: Sequence[str]) -> None:
+        self._location = location
         self._pillars = tuple(pillar_names)
         schema = schema_of(
             care_level=IntegerType(),
@@ -30,17 +36,18 @@ class WeightsTable:
             active=BooleanType(),
             as_of=DateType(),
         )
-        self._table = VersionedTable(spark, path, schema)
+        kind = SwitchedTable if location.startswith(CATALOG_PREFIX) else VersionedTable
+        self._table = kind(spark, location.removeprefix(CATALOG_PREFIX), schema)
 
     def create(self, weights: Weights, as_of: dt.date) -> None:
         """Store the first weights, dated ``as_of``. An existing table is left as it is."""
-        if not self._table.labels():
-            self._table.overwrite(self._active_rows(weights, as_of).coalesce(1), "created")
+        if not self._table.exists():
+            self._table.overwrite(self._active_rows(weights, as_of).coalesce(1))
 
     def read(self) -> DataFrame:
         """All rows, active and retired."""
-        if not self._table.labels():
-            raise FileNotFoundError(f"there is no weights table at {self._table.path}")
+        if not self._table.exists():
+            raise FileNotFoundError(f"there is no weights table at {self._location}")
         return self._table.read()
 
     def active_weights(self) -> Weights:
@@ -74,16 +81,16 @@ class WeightsTable:
 
 
 def with_stored_weights(
-    spark: SparkSession, spec: ScoringSpec, path: str, as_of: dt.date | None = None
+    spark: SparkSession, spec: ScoringSpec, location: str, as_of: dt.date | None = None
 ) -> ScoringSpec:
-    """The specification with the active weights of the table at ``path``.
+    """The specification with the active weights of the table at ``location``.
 
     The first run creates that table from the specification's own weights, dated ``as_of`` or
     today. From then on the table decides.
     """
-    table = WeightsTable(spark, path, spec.pillar_names)
+    table = WeightsTable(spark, location, spec.pillar_names)
     table.create(spec.weights, as_of or dt.date.today())
     weights = table.active_weights()
     if weights != spec.weights:
-        logger.warning("using the weights in %s, which differ from the specification's", path)
+        logger.warning("using the weights in %s, which differ from the specification's", location)
     return spec.with_weights(weights)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from caregrade.sources.files import list_names, scratch_folder
+from caregrade.functions.sql import literal
+from caregrade.sources.files import full_address, list_names, scratch_folder
 from caregrade.sources.readers import CATALOG_PREFIX
 
 _SPARK_BOOKKEEPING = ("_SUCCESS", "_temporary", ".spark-staging")
@@ -42,6 +45,14 @@ def write_table(frame: DataFrame, location: str, mode: str = "error") -> DataFra
     return spark.read.schema(frame.schema).parquet(location)
 
 
+def scratch_database(spark: SparkSession, purpose: str) -> str:
+    """Make an empty database in the session's catalog, with its files in a scratch folder."""
+    name = f"caregrade_{purpose}_{uuid.uuid4().hex}"
+    folder = full_address(spark, scratch_folder(spark, purpose))
+    spark.sql(f"CREATE DATABASE {name} LOCATION {literal(folder)}")
+    return name
+
+
 def materialize(frame: DataFrame, name: str) -> DataFrame:
     """Write a result to a scratch table on shared storage and return it as read back.
 

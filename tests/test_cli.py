@@ -50,6 +50,30 @@ def test_publish_audit_export_and_reweigh(spark, run, tmp_path):
     assert scores_of(live_scores(spark, f"{tmp_path}/live").read()) == revised
 
 
+def test_catalog_release_is_listed_restored_and_audited_by_table_names(spark, run):
+    spark.sql("CREATE DATABASE shipped")
+    run("publish --input {data} --output table:shipped --cost-date 2025-01-01 --make-current")
+    first, *dates = run("releases --release table:shipped").split()
+    assert dates == ["aoc_scores=2025-01-01", "cost_scores=2025-01-01"]
+
+    run("restore --input {data} --release table:shipped " + first)
+    assert read_release(spark, "table:shipped").run != first
+    tables = "table:shipped.raw_scores table:shipped.composite_scores"
+    assert "row_count\t\t21" in run("audit --only counts --output {out} --tables " + tables)
+    assert "no finished run_9" in run("restore --release table:shipped run_9", status=1)
+
+
+def test_history_is_stored(spark, run, tmp_path):
+    run("history --input {data} --output {out}/history")
+    current = spark.read.parquet(f"{tmp_path}/history").where("valid_to IS NULL")
+    assert scores_of(current) == pytest.approx(PUBLISHED)
+
+
+def test_trace_of_one_stage_has_all_columns(run):
+    printed = run("trace --input {data} --provider 5 --stage roster").splitlines()
+    assert printed[1:] == ["roster\t5\tTrue" + "\t" * 15]
+
+
 def test_export_stores_and_prints_its_whole_manifest(spark, run, tmp_path):
     payers = [f"{'LONG' * 20}{number}" for number in range(50)]
     costs = [(3, 30, payer, 1, *extract(1)) for payer in payers]

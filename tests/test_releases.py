@@ -5,14 +5,16 @@ from decimal import Decimal
 from unittest import mock
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from caregrade import STANDARD, SourceError, folder_locations, publish, read_release
+from caregrade import STANDARD, SourceError, folder_locations, publish, read_release, restore
 from caregrade.audits.release import RELEASE_AUDITS, audit_release
 from caregrade.plans.publishing import release_target
 from caregrade.sources import releases
 from caregrade.sources.weights import WeightsTable
+from tests.building import extract, frame, write_sources
 from tests.comparing import assert_same_rows, defined, rows_of, scores_of
-from tests.example import PUBLISHED
+from tests.example import PUBLISHED, TABLES
 from tests.stopping import Stopped
 
 EXPERIENCE_ONLY = {**dict.fromkeys(STANDARD.pillar_names, Decimal(0)), "experience": Decimal(1)}
@@ -83,9 +85,9 @@ def test_dated_release_reruns_to_the_same_rows_after_a_revision(spark, locations
 @pytest.mark.parametrize("step", ["publish_scores", "files.write_text", "files.create_marker"])
 def test_a_stop_after_any_write_leaves_the_old_release_whole(spark, output, first, tmp_path, step):
     target, newer = str(tmp_path), read_release(spark, output)
-    old = releases.store_release(first.raw, first.spec, target)
+    old = releases.store_release(first.raw, first.recipe, target)
     with mock.patch(f"{releases.__name__}.{step}", side_effect=Stopped), pytest.raises(Stopped):
-        releases.store_release(newer.raw, newer.spec, target)
+        releases.store_release(newer.raw, newer.recipe, target)
     assert len(list(tmp_path.glob("run_*/raw_scores/_SUCCESS"))) == 2
 
     found = read_release(spark, target)
@@ -93,10 +95,75 @@ def test_a_stop_after_any_write_leaves_the_old_release_whole(spark, output, firs
     assert_same_rows(found.raw, first.raw)
     assert_same_rows(found.published, first.published)
 
-    releases.store_release(newer.raw, newer.spec, target)
+    releases.store_release(newer.raw, newer.recipe, target)
     assert_same_rows(read_release(spark, target).published, newer.published)
 
 
+def test_a_run_that_is_not_approved_stops_after_its_raw_table(spark, first, tmp_path):
+    def has_no_gaps(raw):
+        return raw.where("score IS NULL").isEmpty()
+
+    with pytest.raises(releases.ReleaseWithheld):
+        releases.store_release(first.raw, first.recipe, str(tmp_path), has_no_gaps)
+    assert [path.name for path in tmp_path.glob("*/*")] == ["raw_scores"]
+
+
+def test_restoring_keeps_to_the_recorded_extracts_weights_and_flags(spark, tmp_path):
+    store = str(tmp_path / "store")
+    before = write_sources(tmp_path / "before", {**TABLES, "aoc_scores": []})
+    flags = frame(spark, "provider_id long, bh int, fm int, peds int, uncat int", [(3, 1, 0, 0, 0)])
+    earlier = publish(spark, folder_locations(before), store, cohort_flags=flags)
+    dates = {"cost_scores": dt.date(2025, 2, 1), "aoc_scores": None}
+    assert releases.read_recipe(spark, store).extract_dates == dates
+
+    weights = WeightsTable(spark, f"{store}/weights", STANDARD.pillar_names)
+    weights.revise(2, EXPERIENCE_ONLY, dt.date(2026, 4, 1))
+    costs = [*TABLES["cost_scores"], (1, 10, "001", 99, *extract(3))]
+    after = write_sources(tmp_path / "after", {**TABLES, "cost_scores": costs})
+    restored = restore(spark, folder_locations(after), store, earlier.run)
+
+    assert releases.release_runs(spark, store) == [earlier.run, restored.run]
+    assert_same_rows(read_release(spark, store).raw, earlier.raw)
+    assert scores_of(restored.published)[3, 485, "001"] == pytest.approx(30.305)
+    assert weights.active_weights() == REVISED
+
+
+@pytest.mark.parametrize("kept", ["raw_scores", "composite_scores"])
+def test_no_audit_is_written_if_a_table_is_missing(spark, first, tmp_path, kept):
+    write_table = releases.write_table
+
+    def write_one(rows, location):
+        return write_table(rows, location) if location.endswith(kept) else rows
+
+    with mock.patch.object(releases, "write_table", write_one):
+        releases.store_release(first.raw, first.recipe, str(tmp_path / "store"))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        audit_release(spark, str(tmp_path / "store"), str(tmp_path / "audit"))
+    assert not (tmp_path / "audit").exists()
+
+
+def test_a_foreign_catalog_table_is_never_replaced(spark, locations):
+    spark.sql("CREATE DATABASE occupied")
+    spark.range(1).write.saveAsTable("occupied.composite_scores")
+    with pytest.raises(FileExistsError, match="composite_scores"):
+        publish(spark, locations, "table:occupied", "overwrite")
+    tables = spark.sql("SHOW TABLES IN occupied").where("NOT isTemporary")
+    assert rows_of(tables, "tableName") == [("composite_scores",)]
+
+
+def test_catalog_weights_are_created_once_and_keep_their_history(spark, example_folder):
+    spark.sql("CREATE DATABASE weighted")
+    weights = WeightsTable(spark, "table:weighted.weights", STANDARD.pillar_names)
+    weights.create(STANDARD.weights, dt.date(2026, 3, 1))
+    weights.create(REVISED, dt.date(2026, 3, 2))
+    created = defined("weights_table", example_folder).drop_columns("category_count")
+    assert_same_rows(spark.table("weighted.weights"), created)
+
+    weights.revise(2, EXPERIENCE_ONLY, dt.date(2026, 4, 1))
+    assert weights.active_weights() == REVISED
+    assert rows_of(spark.table("weighted.weights").where("NOT active"), "care_level") == [(2,)]
+
+
 def test_all_audits_describe_the_stored_scores(spark, output, example_folder, tmp_path):
     findings = audit_release(spark, output, str(tmp_path))
     assert {path.name for path in tmp_path.iterdir()} == set(RELEASE_AUDITS)
@@ -121,6 +188,7 @@ def test_releases_and_audits_round_trip_through_the_catalog(spark, locations):
     latest = publish(spark, locations, "table:released", "overwrite")
     publish(spark, locations, "table:released", extract_dates=JANUARY)
 
+    assert spark.table("released.weights").count() == 4
     assert spark.catalog.tableExists(f"released.composite_scores_{latest.run}")
     assert scores_of(spark.table("released.composite_scores")) == pytest.approx(PUBLISHED)
     assert_same_rows(spark.table("released.raw_scores"), read_release(spark, "table:released").raw)
