@@ -138,6 +138,11 @@ def places(lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], lengths)
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs of consecutive numbers with these starts and lengths, one after another."""
+    return starts.repeat(lengths) + places(lengths)
+
+
 def _filled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join batches that Spark cut by their number of rows until they have a useful size."""
     pending, size = [], 0

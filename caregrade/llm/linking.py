@@ -19,12 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregrade.llm.batches import map_batches, offsets, owners, places, slices
+from caregrade.llm.batches import map_batches
 from caregrade.llm.tables import Store, broadcast_if_small
+from caregrade.llm.tiles import facing_pairs
 from caregrade.operators.components import link_to_roots
 from caregrade.operators.salting import with_group_figure
 
-_PAIRS_AT_ONCE = 2**15
 _LINKS = pa.schema([("node", pa.int64()), ("parent", pa.int64())])
 
 
@@ -175,7 +175,7 @@ def _screen(seats: DataFrame, comparison: Comparison, by_bucket: bool) -> DataFr
             sketches = sketches.reshape(len(seated), -1)
             sizes = batch["seats"].value_lengths().to_numpy()
             bucket = batch["bucket"].to_numpy().repeat(sizes)
-            for pairs in _facing_pairs(side, sizes):
+            for pairs in facing_pairs(side, sizes):
                 pairs = pairs[:, component[pairs[0]] != component[pairs[1]]]
                 met_in = bucket[pairs[0]] if by_bucket else None
                 pairs = pairs[:, comparison.screen(sketches, *pairs, met_in)]
@@ -188,17 +188,6 @@ def _screen(seats: DataFrame, comparison: Comparison, by_bucket: bool) -> DataFr
     return map_batches(tiles, schema, screen_tiles)
 
 
-def _facing_pairs(side: np.ndarray, tile_sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """Pairs of seats that face each other, a bounded number at a time; tiles are sorted by side."""
-    seat, tile, bounds = np.arange(len(side)), owners(tile_sizes), offsets(tile_sizes)
-    first_right = bounds[:-1] + np.bincount(tile[side < 0], minlength=len(tile_sizes))
-    first_partner = np.where(side < 0, first_right[tile], seat + 1)
-    partners = np.where(side > 0, 0, bounds[1:][tile] - first_partner)
-    for start, stop in slices(partners, _PAIRS_AT_ONCE, len(side)):
-        lefts = seat[start:stop].repeat(partners[start:stop])
-        yield np.stack((lefts, first_partner[lefts] + places(partners[start:stop])))
-
-
 def _by_cells(nodes: np.ndarray, cells: np.ndarray) -> dict:
     pairs = pa.table([cells.min(0), cells.max(0), *nodes], ["low", "high", "left", "right"])
     lists = [("left", "list"), ("right", "list")]

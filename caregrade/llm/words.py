@@ -30,6 +30,14 @@ class Words(NamedTuple):
         return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64)[self.codes]
 
 
+def split_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs between ASCII white space of all texts in turn, and how many each text has."""
+    pieces = pc.ascii_split_whitespace(texts)
+    flat = pieces.flatten()
+    is_word = pc.binary_length(flat).to_numpy() > 0
+    return flat.filter(is_word), np.diff(offsets(is_word)[pieces.offsets.to_numpy()])
+
+
 def spaced_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space, with A to Z in lower case."""
     return _split(pc.ascii_lower(texts))
@@ -79,9 +87,6 @@ def count_shared(left: np.ndarray, right: np.ndarray) -> int:
 
 
 def _split(texts: pa.Array) -> Words:
-    pieces = pc.ascii_split_whitespace(texts)
-    flat = pieces.flatten()
-    is_word = pc.binary_length(flat).to_numpy() > 0
-    lengths = np.diff(offsets(is_word)[pieces.offsets.to_numpy()])
-    encoded = flat.filter(is_word).dictionary_encode()
+    words, lengths = split_at_spaces(texts)
+    encoded = words.dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), lengths)

@@ -7,7 +7,9 @@ import math
 import re
 import string
 from collections import Counter, defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+import xxhash
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -109,6 +111,57 @@ def multiset_jaccard(left: Counter, right: Counter) -> float:
     return (left & right).total() / (left | right).total() if left or right else 1.0
 
 
+def periodic_runs(words: Sequence[str], min_words: int = 12) -> list[tuple[int, int, int]]:
+    """Each run's start, length and period, from trying every period at every word."""
+    periods = {}
+    for period in range(1, len(words) // 2 + 1):
+        agreement = bytes(map(str.__eq__, words, words[period:]))
+        for match in re.finditer(b"\x01+", agreement):
+            length = len(match[0]) + period
+            if length >= max(min_words, 2 * period):
+                periods.setdefault((match.start(), length), period)
+    return sorted(((*span, period) for span, period in periods.items()), key=lambda run: run[::2])
+
+
+def collapsed(words: Sequence[str], runs: Sequence[tuple[int, int, int]]) -> str:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+
+def simhash(text: str | None) -> int:
+    words = spaced_words(text)
+    starts = range(max(len(words) - 2, 1)) if words else ()
+    hashes = [xxhash.xxh64_intdigest(" ".join(words[at : at + 3]).encode(), 42) for at in starts]
+    columns = zip(*(f"{value:064b}" for value in hashes), strict=True)
+    return int("0" + "".join("01"[2 * bits.count("1") > len(bits)] for bits in columns), 2)
+
+
+def simhash_components(fingerprints: Sequence[int], max_distance: int = 3) -> list[int]:
+    return components(fingerprints, lambda left, right: (left ^ right).bit_count() <= max_distance)
+
+
+def spelling_groups(counts: Mapping[str, int], ratio: int = 5) -> list[tuple]:
+    """Each word's form, root, count, near words and form's count, from trying every edit."""
+    alphabet, near = {"", *"".join(counts)}, defaultdict(set)
+    for word in counts:
+        for at, letter in itertools.product(range(len(word)), alphabet):
+            if (other := word[:at] + letter + word[at + 1 :]) != word and other in counts:
+                near[word].add(other)
+                near[other].add(word)
+
+    def form(word: str) -> str | None:
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        return best if best and counts[best] >= ratio * counts[word] else None
+
+    def root(word: str) -> str:
+        return root(form(word)) if form(word) else word
+
+    return [
+        (word, form(word), root(word), n, len(near[word]), counts.get(form(word)))
+        for word, n in sorted(counts.items())
+    ]
+
+
 class Katz:
     """Katz backoff over dictionaries; the empty token ends a text and pads its start."""
 
