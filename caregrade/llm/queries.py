@@ -14,6 +14,7 @@ from caregrade.llm.near_duplicates import group_near_duplicates
 from caregrade.llm.pii.examples import synthetic_examples
 from caregrade.llm.pii.model import fit_span_model
 from caregrade.llm.pii.redaction import find_personal_data
+from caregrade.llm.simhash import group_simhashes, simhash_texts
 from caregrade.llm.tables import read_table
 from caregrade.llm.vocabulary import learn_corpus
 from caregrade.llm.warc.reader import read_archives
@@ -116,6 +117,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hexadecimal, and its group of near duplicates."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    groups = group_simhashes(simhash_texts(documents))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document's id hashes to this fold; a null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

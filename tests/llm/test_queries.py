@@ -116,3 +116,12 @@ def test_archived_pages(spark, medium_folder):
         response = last.get(payload, page_id)
         assert row[:3] == (page_id, len(payload), hashlib.sha1(payload).hexdigest())
         assert row[3:] == (("response", None) if response == page_id else ("revisit", response))
+
+
+def test_simhash_groups(spark, medium_folder, sample):
+    fingerprints = [brute_force.simhash(doc["text"]) for doc in sample]
+    groups = brute_force.simhash_components(fingerprints)
+    assert rows_of(queries.simhash_groups(spark, medium_folder).drop("kept")) == [
+        (doc["doc_id"], f"{fingerprint:016x}", sample[group]["doc_id"])
+        for doc, fingerprint, group in zip(sample, fingerprints, groups, strict=True)
+    ]
