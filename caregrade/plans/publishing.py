@@ -35,6 +35,7 @@ def publish(
     cohort_flags: DataFrame | None = None,
     run_date: dt.date | None = None,
     approve: releases.Approval | None = None,
+    hold: bool = False,
 ) -> releases.Release:
     """Score the sources and store the raw table, the published table and their recipe.
 
@@ -47,7 +48,8 @@ def publish(
         locations: Where each of the eleven scoring sources is.
         output: A folder or ``table:<database>``, for the release and for the weights table. The
             first run creates that table from ``spec``; later runs score with its active rows.
-        mode: ``"error"`` refuses to replace a release, ``"overwrite"`` replaces it.
+        mode: ``"error"`` refuses to replace a release, ``"overwrite"`` replaces it, even if it
+            is a pair of plain catalog tables. Whatever is replaced stays stored.
         spec: The scoring rules.
         extract_dates: The last extract to count for each dated source. Such a release has a
             place of its own, named by :func:`release_target`, and keeps its weights when rerun.
@@ -57,6 +59,7 @@ def publish(
         run_date: The date of newly created weights; today by default.
         approve: A test of the stored raw table. If it fails, nothing is published and
             :class:`~caregrade.sources.releases.ReleaseWithheld` is raised.
+        hold: Store the run as a candidate, for :func:`~caregrade.sources.releases.promote`.
     """
     sources, dates = read_sources(spark, locations), extract_dates or {}
     target = output if make_current else release_target(output, dates)
@@ -71,7 +74,7 @@ def publish(
 
     unbound = {name: rows for name, rows in sources.items() if name not in dates}
     recipe = releases.Recipe(spec, {**latest_extracts(unbound), **dates}, cohort_flags)
-    return _release(sources, recipe, target, approve)
+    return _release(sources, recipe, target, approve, hold)
 
 
 def restore(
@@ -94,11 +97,16 @@ def release_target(output: str, extract_dates: Mapping[str, dt.date]) -> str:
 
 
 def _release(
-    sources: Sources, recipe: releases.Recipe, target: str, approve: releases.Approval | None = None
+    sources: Sources,
+    recipe: releases.Recipe,
+    target: str,
+    approve: releases.Approval | None = None,
+    hold: bool = False,
 ) -> releases.Release:
     plan = ScoringPlan(as_of(sources, recipe.extract_dates), recipe.spec)
     raw = plan.with_cohort_flags(recipe.cohort_flags).raw_scores
-    release = releases.store_release(raw, recipe, target, approve)
+    store = releases.store_candidate if hold else releases.store_release
+    release = store(raw, recipe, target, approve)
     roster_providers = rostered_providers(sources).count()
-    logger.info("published %s in %s from %d providers", release.run, target, roster_providers)
+    logger.info("stored %s in %s from %d providers", release.run, target, roster_providers)
     return replace(release, roster_providers=roster_providers)

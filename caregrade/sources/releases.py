@@ -1,12 +1,13 @@
 """Stored releases: the raw table, the published table and the recipe that made them.
 
-Every run writes all three under new names and then creates one marker file. Readers follow the
-latest marker, so they see a whole release or the one before, whenever a run is stopped. Earlier
-runs stay readable. A release takes one writer at a time.
-
-A target is a folder, or ``table:<database>`` to store the tables in the session's catalog. Markers
-and recipes then go below the database's own folder, and the views ``raw_scores`` and
-``composite_scores`` follow the latest run.
+A run first writes all three under new names, which makes it a candidate, and is then promoted in
+a single step. Readers see a whole release or the one before, whenever a run is stopped. Earlier
+runs and candidates stay readable. A release takes one writer at a time.
+
+A target is a folder, where that step creates a marker file, or ``table:<database>``. There the
+tables are in the session's catalog and the step redefines the view ``current_release``, which
+both the names ``raw_scores`` and ``composite_scores`` and :func:`read_release` follow. Recipes
+and the log of earlier runs go below the database's own folder.
 """
 
 from __future__ import annotations
@@ -19,28 +20,32 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caregrade.operators.release import IS_PUBLISHED, PUBLISHED_COLUMNS, publish_scores
+from caregrade.operators.release import publish_scores
 from caregrade.sources import files
 from caregrade.sources.readers import CATALOG_PREFIX, ExtractDates, read_location
 from caregrade.sources.spec_file import format_spec, parse_spec
-from caregrade.sources.views import check_switchable, switch_view
+from caregrade.sources.views import Switch
 from caregrade.sources.writers import check_mode, write_table
 from caregrade.spec import ScoringSpec
 from caregrade.standard import STANDARD
 
 RAW_TABLE = "raw_scores"
 PUBLISHED_TABLE = "composite_scores"
+SWITCH_VIEW = "current_release"
 
+_TABLES = (RAW_TABLE, PUBLISHED_TABLE)
+_RUN_PREFIX = "run_"
 _MARKERS = "_releases"
 _RULES = "rules.json"
 _DATES = "extract_dates.json"
 _FLAGS = "cohort_flags"
+_COMPLETE = "_complete"
 
 Approval = Callable[[DataFrame], bool]
 
 
 class ReleaseWithheld(RuntimeError):
-    """A run's raw table was not approved, so the release before it is still the current one."""
+    """A run was not approved, so the release before it is still the current one."""
 
 
 @dataclass(frozen=True)
@@ -71,34 +76,76 @@ class Release:
 def store_release(
     raw: DataFrame, recipe: Recipe, target: str, approve: Approval | None = None
 ) -> Release:
-    """Store raw scores as the target's latest release, and return it as read back.
+    """Store raw scores as the target's current release, and return it as read back."""
+    candidate = store_candidate(raw, recipe, target, approve)
+    promote(raw.sparkSession, target, candidate.run)
+    return candidate
+
+
+def store_candidate(
+    raw: DataFrame, recipe: Recipe, target: str, approve: Approval | None = None
+) -> Release:
+    """Store raw scores as a run that nobody sees yet, and return it as read back.
 
     ``approve`` is shown the stored raw table. Unless it agrees, the run stops there.
     """
     spark = raw.sparkSession
-    folder = _target_folder(spark, target)
-    run = f"run_{len(release_runs(spark, target)) + 1:06d}_{uuid.uuid4().hex[:8]}"
-    raw_location = _table_location(target, run, RAW_TABLE)
+    run = f"{_next_run(spark, target)}_{uuid.uuid4().hex[:8]}"
+    raw_location = table_location(target, run, RAW_TABLE)
     raw = write_table(raw, raw_location)
     if approve is not None and not approve(raw):
         raise ReleaseWithheld(f"the scores at {raw_location} were not approved")
-    published = write_table(publish_scores(raw), _table_location(target, run, PUBLISHED_TABLE))
-    _write_recipe(spark, f"{folder}/{run}", recipe)
-    files.create_marker(spark, f"{folder}/{_MARKERS}/{run}")
-    if _has_views(target):
-        _point_views(spark, _database(target), run)
+    published = write_table(publish_scores(raw), table_location(target, run, PUBLISHED_TABLE))
+    folder = f"{_target_folder(spark, target)}/{run}"
+    _write_recipe(spark, folder, recipe)
+    files.create_marker(spark, f"{folder}/{_COMPLETE}")
     return Release(raw, published, recipe, run)
 
 
+def promote(spark: SparkSession, target: str, run: str) -> None:
+    """Make a candidate the current release, both tables at once; doing so twice changes nothing.
+
+    A candidate that another run has overtaken is refused. In the catalog, tables and views that
+    were made elsewhere under the published names are kept as ``<name>_before_run_<number>``.
+    """
+    if _finished_run(spark, target, run) == current_run(spark, target):
+        return
+    if not run.startswith(_next_run(spark, target)):
+        raise ValueError(f"{run} was made before the current release; restore it instead")
+    switch = _switch(spark, target)
+    if switch is None:
+        _log_run(spark, target, run)
+        return
+    # The switch names only the current run, so the outgoing one is logged first.
+    for outgoing in release_runs(spark, target)[-1:]:
+        _log_run(spark, target, outgoing)
+    switch.take_over(_taken_over(spark, target), like=run)
+    switch.turn(run)
+
+
 def read_release(spark: SparkSession, target: str, run: str | None = None) -> Release:
-    """Open a target's latest release, or an earlier one of its :func:`release_runs`."""
-    run = _finished_run(spark, target, run)
-    return Release(
-        raw=read_location(spark, _table_location(target, run, RAW_TABLE)),
-        published=read_location(spark, _table_location(target, run, PUBLISHED_TABLE)),
-        recipe=read_recipe(spark, target, run),
-        run=run,
-    )
+    """Open a target's current release, or one of its earlier runs or candidates.
+
+    A database's current release is always what its two published names show. If that was not
+    published here, it has no run and is taken to follow the standard rules.
+    """
+    release = _open_run(spark, target, run) if run else find_release(spark, target)
+    if release is None:
+        raise FileNotFoundError(f"{target} has no finished release")
+    return release
+
+
+def find_release(spark: SparkSession, target: str) -> Release | None:
+    """The current release as :func:`read_release` opens it, or None if there is none."""
+    if run := current_run(spark, target):
+        return _open_run(spark, target, run)
+    switch, earlier = _switch(spark, target), _taken_over(spark, target)
+    if switch is None or not switch.is_occupied(earlier):
+        return None
+    names = [switch.source_of(name, earlier) for name in _TABLES]
+    if None in names:
+        raise FileNotFoundError(f"{target} lacks the table {_TABLES[names.index(None)]}")
+    return read_tables(spark, *(CATALOG_PREFIX + name for name in names))
 
 
 def read_tables(
@@ -119,26 +166,55 @@ def read_recipe(spark: SparkSession, target: str, run: str | None = None) -> Rec
     )
 
 
+def current_run(spark: SparkSession, target: str) -> str | None:
+    """The run that a target shows; None if it shows nothing, or tables made elsewhere."""
+    switch = _switch(spark, target)
+    if switch is None:
+        return max(release_runs(spark, target), default=None)
+    return _switched_run(switch) if switch.controls_names() else None
+
+
 def release_runs(spark: SparkSession, target: str) -> list[str]:
-    """The names of a target's finished runs, oldest first."""
-    return files.list_names(spark, f"{_target_folder(spark, target)}/{_MARKERS}")
+    """The runs that have been a target's current release, oldest first."""
+    logged = files.list_names(spark, f"{_target_folder(spark, target)}/{_MARKERS}")
+    switch = _switch(spark, target)
+    return sorted({*logged, switch and _switched_run(switch)} - {None})
+
+
+def candidate_runs(spark: SparkSession, target: str) -> list[str]:
+    """A target's finished runs that were never promoted."""
+    names = set(files.list_names(spark, _target_folder(spark, target)))
+    unreleased = names.difference(release_runs(spark, target))
+    return sorted(name for name in unreleased if _is_complete(spark, target, name))
 
 
 def check_target(spark: SparkSession, target: str, mode: str) -> None:
     """Fail unless a release may be stored at the target under this save mode."""
     check_mode(mode)
-    names = (RAW_TABLE, PUBLISHED_TABLE)
-    if _has_views(target):
-        views = [f"{_database(target)}.{name}" for name in names]
-        for view in views:
-            check_switchable(spark, view)
-        named = map(spark.catalog.tableExists, views)
+    folder, switch = _target_folder(spark, target), _switch(spark, target)
+    if mode == "overwrite":
+        return
+    if switch is None:
+        is_occupied = any(files.exists(spark, f"{folder}/{name}") for name in _TABLES)
     else:
-        named = (files.exists(spark, f"{_target_folder(spark, target)}/{name}") for name in names)
-    if mode == "error" and (release_runs(spark, target) or any(named)):
+        is_occupied = switch.is_occupied(_taken_over(spark, target))
+    if is_occupied or release_runs(spark, target):
         raise FileExistsError(f"a release exists at {target}; choose overwrite to replace it")
 
 
+def table_location(target: str, run: str, table: str) -> str:
+    """Where a run keeps its table of this name."""
+    if target.startswith(CATALOG_PREFIX):
+        return f"{CATALOG_PREFIX}{_database(target)}.{table}_{run}"
+    return f"{target}/{run}/{table}"
+
+
+def _open_run(spark: SparkSession, target: str, run: str) -> Release:
+    recipe = read_recipe(spark, target, run)
+    raw, published = (read_location(spark, table_location(target, run, name)) for name in _TABLES)
+    return Release(raw, published, recipe, run)
+
+
 def _write_recipe(spark: SparkSession, folder: str, recipe: Recipe) -> None:
     dates = json.dumps(dict(recipe.extract_dates), default=dt.date.isoformat, sort_keys=True)
     files.write_text(spark, f"{folder}/{_RULES}", format_spec(recipe.spec))
@@ -148,10 +224,31 @@ def _write_recipe(spark: SparkSession, folder: str, recipe: Recipe) -> None:
 
 
 def _finished_run(spark: SparkSession, target: str, run: str | None) -> str:
-    runs = [name for name in release_runs(spark, target) if run in (None, name)]
-    if not runs:
-        raise FileNotFoundError(f"{target} has no finished {run or 'release'}")
-    return runs[-1]
+    found = run or current_run(spark, target)
+    if found and (_is_complete(spark, target, found) or found in release_runs(spark, target)):
+        return found
+    raise FileNotFoundError(f"{target} has no finished {run or 'release'}")
+
+
+def _is_complete(spark: SparkSession, target: str, run: str) -> bool:
+    marker = f"{_target_folder(spark, target)}/{run}/{_COMPLETE}"
+    return run.startswith(_RUN_PREFIX) and files.exists(spark, marker)
+
+
+def _log_run(spark: SparkSession, target: str, run: str) -> None:
+    marker = f"{_target_folder(spark, target)}/{_MARKERS}/{run}"
+    if not files.exists(spark, marker):
+        files.create_marker(spark, marker)
+
+
+def _next_run(spark: SparkSession, target: str) -> str:
+    """How the names of the candidates to follow the current release begin."""
+    return f"{_RUN_PREFIX}{len(release_runs(spark, target)) + 1:06d}"
+
+
+def _taken_over(spark: SparkSession, target: str) -> str:
+    """The version that tables made elsewhere become; the same until a run replaces them."""
+    return f"before_{_next_run(spark, target)}"
 
 
 def _target_folder(spark: SparkSession, target: str) -> str:
@@ -162,23 +259,17 @@ def _target_folder(spark: SparkSession, target: str) -> str:
     return f"{home}/_caregrade/{target.partition('/')[2]}".rstrip("/")
 
 
-def _table_location(target: str, run: str, table: str) -> str:
-    if target.startswith(CATALOG_PREFIX):
-        return f"{CATALOG_PREFIX}{_database(target)}.{table}_{run}"
-    return f"{target}/{run}/{table}"
-
-
 def _database(target: str) -> str:
     return target.removeprefix(CATALOG_PREFIX).partition("/")[0]
 
 
-def _has_views(target: str) -> bool:
-    return target.startswith(CATALOG_PREFIX) and "/" not in target
+def _switch(spark: SparkSession, target: str) -> Switch | None:
+    """The published names of a database; folders and dated snapshots have none."""
+    if not target.startswith(CATALOG_PREFIX) or "/" in target:
+        return None
+    return Switch(spark, _database(target), SWITCH_VIEW, _TABLES)
 
 
-def _point_views(spark: SparkSession, database: str, run: str) -> None:
-    """The published view reads the raw view, so the first statement switches both."""
-    raw = f"{database}.{RAW_TABLE}"
-    switch_view(spark, raw, f"SELECT * FROM {raw}_{run}")
-    published = f"SELECT {', '.join(PUBLISHED_COLUMNS)} FROM {raw} WHERE {IS_PUBLISHED}"
-    switch_view(spark, f"{database}.{PUBLISHED_TABLE}", published)
+def _switched_run(switch: Switch) -> str | None:
+    version = switch.version()
+    return version if version and version.startswith(_RUN_PREFIX) else None

@@ -1,31 +1,23 @@
 """Catalog names that change all or nothing.
 
 Overwriting a catalog table drops it before the new rows are there. So each version is a table of
-its own, and the name that people query is a view, switched once that table is complete.
+its own, and the name that people query is a view, switched once that table is complete. A plain
+table that has such a name is renamed, never dropped.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from caregrade.functions.sql import literal
 from caregrade.sources.readers import CATALOG_PREFIX
 from caregrade.sources.writers import write_table
 
 
-def check_switchable(spark: SparkSession, name: str) -> None:
-    """Fail if the name belongs to a table, whose data a view could replace only by dropping it."""
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
-        raise FileExistsError(f"{name} is a table that was not published here; rename or drop it")
-
-
-def switch_view(spark: SparkSession, name: str, query: str) -> None:
-    """Make the name show the rows of a query."""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-
-
 class SwitchedTable:
     """A catalog table that is replaced whole, and whose earlier versions stay."""
 
@@ -44,8 +36,126 @@ class SwitchedTable:
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table; returns the rows as stored."""
-        check_switchable(self.spark, self.name)
-        version = f"{self.name}_{uuid.uuid4().hex[:8]}"
-        stored = write_table(rows, CATALOG_PREFIX + version)
-        switch_view(self.spark, self.name, f"SELECT * FROM {version}")
+        version = uuid.uuid4().hex[:8]
+        stored = write_table(rows, f"{CATALOG_PREFIX}{self.name}_{version}")
+        if _is_table(self.spark, self.name):
+            _put_behind_view(self.spark, self.name, f"{self.name}_before_{version}")
+        _define_view(self.spark, self.name, f"SELECT * FROM {self.name}_{version}")
         return stored
+
+
+class Switch:
+    """Several names of one database that change together, in a single catalog statement.
+
+    A version has a table ``<name>_<version>`` for each name. The switch is a view with one branch
+    for the version's label and one for each of its tables, and each name is a fixed view of its
+    own branch. Spark prunes the other branches, so a query by name scans just its own table.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, view: str, names: Sequence[str]) -> None:
+        self._spark = spark
+        self._database = database
+        self._view = f"{database}.{view}"
+        self._names = tuple(names)
+
+    def version(self) -> str | None:
+        """The version that the switch is turned to, if any."""
+        if not self._spark.catalog.tableExists(self._view):
+            return None
+        return self._spark.table(self._view).where("part IS NULL").select("version").first()[0]
+
+    def controls_names(self) -> bool:
+        """Whether every name exists and follows the switch."""
+        return all(map(self._follows, self._names))
+
+    def is_occupied(self, earlier: str) -> bool:
+        """Whether any name has rows of a version, or of a table or view made elsewhere."""
+        return self.version() is not None or any(
+            self.source_of(name, earlier) and not self._follows(name) for name in self._names
+        )
+
+    def source_of(self, name: str, earlier: str) -> str | None:
+        """Where a name's rows can be read: there, or where :meth:`take_over` has moved them."""
+        places = (f"{self._database}.{name}", self._table(name, earlier))
+        return next(filter(self._spark.catalog.tableExists, places), None)
+
+    def take_over(self, earlier: str, like: str) -> None:
+        """Make every name follow the switch, without changing the rows that it shows.
+
+        Those rows become the version ``earlier``. Names that do not exist yet show no rows, with
+        the columns of the version ``like``. After a stop, the same call finishes the work.
+        """
+        if self.controls_names():
+            return
+        if self.is_occupied(earlier):
+            for name in self._names:
+                self._keep_rows(name, earlier, like)
+            self.turn(earlier)
+        else:
+            _define_view(self._spark, self._view, self._branches(like, is_shown=False))
+        for name in self._names:
+            _define_view(self._spark, f"{self._database}.{name}", self._own_branch(name))
+
+    def turn(self, version: str) -> None:
+        """Show a version under all the names that follow the switch."""
+        _define_view(self._spark, self._view, self._branches(version, is_shown=True))
+
+    def _keep_rows(self, name: str, earlier: str, like: str) -> None:
+        shown, kept = f"{self._database}.{name}", self._table(name, earlier)
+        if _is_table(self._spark, shown):
+            _put_behind_view(self._spark, shown, kept)
+        elif not self._spark.catalog.tableExists(kept):
+            exists = self._spark.catalog.tableExists(shown)
+            rows = self._spark.table(shown if exists else self._table(name, like))
+            write_table(rows if exists else rows.limit(0), CATALOG_PREFIX + kept)
+
+    def _follows(self, name: str) -> bool:
+        return _view_text(self._spark, f"{self._database}.{name}") == self._own_branch(name)
+
+    def _own_branch(self, name: str) -> str:
+        return f"SELECT {name}.* FROM {self._view} WHERE part = {literal(name)}"
+
+    def _branches(self, version: str, is_shown: bool) -> str:
+        def branch(part: str | None) -> str:
+            label = literal(version) if is_shown else "string(NULL)"
+            rows = (f"{'struct(*)' if name == part else 'NULL'} AS {name}" for name in self._names)
+            columns = f"{label} AS version, {', '.join(rows)}"
+            if part is None:
+                return f"SELECT string(NULL) AS part, {columns}"
+            table = self._table(part, version)
+            return f"SELECT {literal(part)} AS part, {columns} FROM {table} WHERE {is_shown}"
+
+        return " UNION ALL ".join(map(branch, (*self._names, None)))
+
+    def _table(self, name: str, version: str) -> str:
+        return f"{self._database}.{name}_{version}"
+
+
+def _is_table(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW"
+
+
+def _view_text(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    return {detail: value for detail, value, _ in details}.get("View Text")
+
+
+def _define_view(spark: SparkSession, name: str, query: str) -> None:
+    # CREATE OR REPLACE would drop the view first; ALTER changes it in one step.
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER VIEW {name} WITH SCHEMA EVOLUTION")
+        spark.sql(f"ALTER VIEW {name} AS {query}")
+    else:
+        spark.sql(f"CREATE VIEW {name} WITH SCHEMA EVOLUTION AS {query}")
+
+
+def _put_behind_view(spark: SparkSession, name: str, new_name: str) -> None:
+    """Rename a table and show it under its old name. No catalog does both in one statement."""
+    try:
+        spark.sql(f"ALTER TABLE {name} RENAME TO {new_name}")
+        _define_view(spark, name, f"SELECT * FROM {new_name}")
+    finally:
+        if not spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {new_name} RENAME TO {name}")

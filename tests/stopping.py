@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
+from pyspark.sql import SparkSession
+
 from caregrade.sources import files
 
 
@@ -28,3 +31,32 @@ def stop_at_commit(table: str, once_committed: bool = False) -> Iterator[None]:
 
     with mock.patch.object(files, "create_marker", stop_or_create):
         yield
+
+
+@contextmanager
+def stop_at_change(number: int, for_good: bool) -> Iterator[None]:
+    """Raise :class:`Stopped` in place of a catalog statement or marker, counted from 0.
+
+    ``for_good`` lets no later one through either, as when the application is killed.
+    """
+    changes, run_sql, create_marker = itertools.count(), SparkSession.sql, files.create_marker
+
+    def count_change() -> None:
+        change = next(changes)
+        if change == number or (for_good and change > number):
+            raise Stopped(change)
+
+    def stop_or_run(spark, statement):
+        if statement.startswith(("ALTER", "CREATE", "DROP")):
+            count_change()
+        return run_sql(spark, statement)
+
+    def stop_or_create(spark, path):
+        count_change()
+        create_marker(spark, path)
+
+    with (
+        mock.patch.object(SparkSession, "sql", stop_or_run),
+        mock.patch.object(files, "create_marker", stop_or_create),
+    ):
+        yield

@@ -142,11 +142,11 @@ def test_no_audit_is_written_if_a_table_is_missing(spark, first, tmp_path, kept)
     assert not (tmp_path / "audit").exists()
 
 
-def test_a_foreign_catalog_table_is_never_replaced(spark, locations):
+def test_a_foreign_catalog_table_is_not_replaced_unasked(spark, locations):
     spark.sql("CREATE DATABASE occupied")
     spark.range(1).write.saveAsTable("occupied.composite_scores")
-    with pytest.raises(FileExistsError, match="composite_scores"):
-        publish(spark, locations, "table:occupied", "overwrite")
+    with pytest.raises(FileExistsError, match="choose overwrite"):
+        publish(spark, locations, "table:occupied")
     tables = spark.sql("SHOW TABLES IN occupied").where("NOT isTemporary")
     assert rows_of(tables, "tableName") == [("composite_scores",)]
 
