@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from caregrade.audits import (
     grain,
     identity,
     inputs,
+    lookups,
     pillars,
     release,
     spot_checks,
@@ -19,11 +21,12 @@ from caregrade.audits import (
 )
 from caregrade.functions.scores import IS_SCORED
 from caregrade.plans.publishing import publish
-from caregrade.plans.queries import REVISED_LEVEL, REVISED_WEIGHTS
+from caregrade.plans.queries import EARLIER_EXTRACTS, REVISED_LEVEL, REVISED_WEIGHTS
 from caregrade.plans.stages import ScoringPlan
 from caregrade.plans.steps import step
 from caregrade.sources.files import scratch_folder
 from caregrade.sources.readers import folder_locations, read_folder, read_table
+from caregrade.sources.releases import read_release
 from caregrade.sources.schemas import CATEGORY_SOURCES, DIRECTORY_SOURCES
 from caregrade.sources.writers import materialize
 from caregrade.standard import STANDARD
@@ -214,6 +217,18 @@ def audit_stored_release(spark: SparkSession, folder: str) -> DataFrame:
     return release.audit_totals(release.audit_release(spark, output, f"{output}/audit"))
 
 
+def stored_release_lookup(
+    spark: SparkSession,
+    folder: str,
+    equals: Mapping[str, object] = OVERRIDE_CHECK,
+    above: Decimal = Decimal("0.90"),
+) -> DataFrame:
+    """Store the release of earlier extracts, and look up some providers and high scores in it."""
+    locations, output = folder_locations(folder), scratch_folder(spark, "release")
+    publish(spark, locations, output, extract_dates=EARLIER_EXTRACTS, make_current=True)
+    return lookups.look_up(read_release(spark, output), equals=equals, above=above)
+
+
 def office_visit_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The published office-visit scores."""
     return release.office_visit_listing(ScoringPlan.from_folder(spark, folder).published)

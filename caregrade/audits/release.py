@@ -14,7 +14,7 @@ from caregrade.functions.sketches import distinct_sketch
 from caregrade.functions.sql import array, literal
 from caregrade.layout import PEER_GROUP
 from caregrade.sources.readers import CATALOG_PREFIX, location_in
-from caregrade.sources.releases import Release, read_release
+from caregrade.sources.releases import PUBLISHED_TABLE, RAW_TABLE, Release, read_release
 from caregrade.sources.writers import check_mode, write_table
 from caregrade.spec import ScoringSpec
 from caregrade.standard import STANDARD
@@ -80,6 +80,21 @@ def audit_totals(findings: Mapping[str, DataFrame]) -> DataFrame:
     return stack_named(sheets, "audit")
 
 
+def table_totals(stored: Release) -> DataFrame:
+    """Each table's rows, distinct providers and sum of scores, to tell releases apart."""
+    scores = {
+        RAW_TABLE: stored.raw,
+        PUBLISHED_TABLE: stored.published.withColumnRenamed("composite_score", "score"),
+    }
+    totals = (
+        "count(*) AS row_count",
+        "count(DISTINCT provider_id) AS provider_count",
+        "sum(score) AS score_sum",
+    )
+    by_table = {name: rows.selectExpr(*totals) for name, rows in scores.items()}
+    return stack_named(by_table, "table_name")
+
+
 def payer_totals(stored: Release) -> DataFrame:
     """Each payer's rows and sum of scores in both tables, to show that they belong together."""
     both = stack_named({"raw": stored.raw, "published": stored.published}, "_table")

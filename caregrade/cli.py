@@ -16,18 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregrade.audits.inputs import validate_sources
+from caregrade.audits.lookups import look_up
 from caregrade.audits.release import RELEASE_AUDITS, audit_release
-from caregrade.audits.spot_checks import drill_into
+from caregrade.audits.spot_checks import drill_down, drill_into
 from caregrade.audits.trace import TRACE_STAGES, choose_providers, trace_providers
 from caregrade.catalog import QUERIES
 from caregrade.models.errors import NotConverged
-from caregrade.plans import history, incremental, publishing, resuming
+from caregrade.plans import gating, history, incremental, publishing, resuming
 from caregrade.plans.current_costs import CurrentCosts
 from caregrade.plans.steps import STEPS
 from caregrade.session import build_session
-from caregrade.sources import exports
+from caregrade.sources import exports, releases
 from caregrade.sources.readers import SourceError, folder_locations, read_source, read_sources
-from caregrade.sources.releases import read_recipe, read_release, read_tables, release_runs
+from caregrade.sources.releases import Release, ReleaseWithheld, read_recipe, read_release
 from caregrade.sources.schemas import SCORING_SOURCES, SOURCE_SCHEMAS
 from caregrade.sources.spec_file import format_spec, parse_spec
 from caregrade.sources.weights import WeightsTable
@@ -50,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("caregrade").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (AnalysisException, NotConverged, OSError, ValueError) as error:
+    except (AnalysisException, NotConverged, OSError, ReleaseWithheld, ValueError) as error:
         print(f"caregrade: {error}", file=sys.stderr)
         return 1
     return 0
@@ -63,25 +64,38 @@ def _validate(options: Options) -> None:
 
 def _publish(options: Options) -> None:
     """Score the sources and store a release."""
-    spec, spark = _spec(options), _session(options)
-    dates = {"cost_scores": options.cost_date, "aoc_scores": options.aoc_date}
     publishing.publish(
-        spark,
+        _session(options),
         _locations(options),
         options.output,
         options.mode,
-        spec=spec,
-        extract_dates={source: date for source, date in dates.items() if date},
         make_current=options.make_current,
-        weights=_chosen_weights(options, spec),
-        cohort_flags=spark.read.parquet(options.cohort_flags) if options.cohort_flags else None,
+        hold=options.hold,
+        **_recipe_options(options),
     )
 
 
+def _gate(options: Options) -> None:
+    """Score a candidate, and publish it unless an audit count falls too far below the current."""
+    spark, locations, recipe = _session(options), _locations(options), _recipe_options(options)
+    try:
+        review = gating.publish_gated(spark, locations, options.output, options.max_fall, **recipe)
+    except gating.CandidateRejected as rejection:
+        _show(rejection.review.comparison)
+        raise
+    _show(review.comparison)
+
+
+def _promote(options: Options) -> None:
+    """Make a held or rejected candidate the current release."""
+    releases.promote(_session(options), options.release, options.candidate)
+
+
 def _releases(options: Options) -> None:
     """List a target's finished runs with their extract dates; the last one is current."""
     spark = _session(options)
-    for run in release_runs(spark, options.release):
+    listed = releases.candidate_runs if options.candidates else releases.release_runs
+    for run in listed(spark, options.release):
         dates = read_recipe(spark, options.release, run).extract_dates
         print(run, *(f"{source}={date}" for source, date in dates.items()), sep="\t")
 
@@ -99,18 +113,31 @@ def _history(options: Options) -> None:
 
 def _audit(options: Options) -> None:
     """Audit a stored release under the rules it was made with, without reading any source."""
-    spark = _session(options)
-    release = options.release or read_tables(spark, *options.tables, _spec(options))
+    spark, release = _session(options), _stored_release(options)
     findings = audit_release(spark, release, options.output, options.mode, options.only)
     if "counts" in findings:
         _show(findings["counts"])
 
 
+def _lookup(options: Options) -> None:
+    """Show the stored rows of chosen providers or with high scores, without reading any source."""
+    wanted = options.provider, _wanted_values(options), options.above
+    _deliver(look_up(_stored_release(options), *wanted), options)
+
+
 def _drill_down(options: Options) -> None:
-    """Show the rows of a scoring stage that have the given values."""
-    spec, needed = _weighted_spec(options), STEPS[options.stage].sources
-    sources = read_sources(_session(options), _locations(options), needed)
-    _deliver(drill_into(sources, options.stage, _wanted_values(options), spec), options)
+    """Show the rows of a scoring stage, or of a stored release, that have the given values."""
+    if options.release or options.tables or options.stored_run:
+        release = _stored_release(options)
+        stored = {"raw_scores": release.raw, "publish_scores": release.published}
+        if options.stage not in stored:
+            raise ValueError(f"a stored release has only the stages {' and '.join(stored)}")
+        rows = drill_down(stored[options.stage], **_wanted_values(options))
+    else:
+        spec, needed = _weighted_spec(options), STEPS[options.stage].sources
+        sources = read_sources(_session(options), _locations(options), needed)
+        rows = drill_into(sources, options.stage, _wanted_values(options), spec)
+    _deliver(rows, options)
 
 
 def _trace(options: Options) -> None:
@@ -191,8 +218,8 @@ def _show_spec(options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    session, sources, rules, weights, replace, result, state, values = (
-        argparse.ArgumentParser(add_help=False) for _ in range(8)
+    session, sources, rules, weights, extracts, replace, result, state, values = (
+        argparse.ArgumentParser(add_help=False) for _ in range(9)
     )
     repeated = {"type": _pair, "action": "append", "default": []}
     session.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **repeated)
@@ -215,6 +242,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     target = {"required": True, "metavar": "TARGET", "help": "a folder or table:<database>"}
     date = {"type": dt.date.fromisoformat, "metavar": "DATE"}
+    provider = {"type": int, "action": "append", "default": [], "metavar": "ID"}
+    extracts.add_argument("--cost-date", help="the last cost extract to count", **date)
+    extracts.add_argument("--aoc-date", help="the last aoc extract to count", **date)
+    extracts.add_argument("--cohort-flags", metavar="PATH", help="stored flags, not computed ones")
+    stored = _stored_release_parser()
 
     parser = argparse.ArgumentParser(prog="caregrade", description="Score healthcare providers.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -229,15 +261,22 @@ def _parser() -> argparse.ArgumentParser:
 
     command("validate", _validate, session, sources)
 
-    option = command("publish", _publish, session, sources, rules, weights, replace)
+    option = command("publish", _publish, session, sources, rules, weights, extracts, replace)
     option("--output", **target)
-    option("--cost-date", help="the last cost extract to count", **date)
-    option("--aoc-date", help="the last aoc extract to count", **date)
     option("--make-current", action="store_true", help="let a dated release be the current one")
-    option("--cohort-flags", metavar="PATH", help="stored flags to use instead of computed ones")
+    option("--hold", action="store_true", help="store a candidate and leave the current release")
+
+    option = command("gate", _gate, session, sources, rules, weights, extracts)
+    option("--output", **target)
+    option("--max-fall", type=float, default=gating.ALLOWED_FALL, metavar="SHARE")
+
+    option = command("promote", _promote, session)
+    option("--release", **target)
+    option("candidate", metavar="RUN", help="a run as releases --candidates lists it")
 
     option = command("releases", _releases, session)
     option("--release", **target)
+    option("--candidates", action="store_true", help="list the runs that never became current")
 
     option = command("restore", _restore, session, sources)
     option("--release", **target)
@@ -246,16 +285,20 @@ def _parser() -> argparse.ArgumentParser:
     option = command("history", _history, session, sources, rules, weights, replace)
     option("--output", required=True, metavar="LOCATION", help="a folder or table:<name>")
 
-    option = command("audit", _audit, session, _audited_release(), rules, replace)
+    option = command("audit", _audit, session, stored, rules, replace)
     option("--output", **target)
     option("--only", action="append", choices=RELEASE_AUDITS, help="an audit to run; default all")
 
+    option = command("lookup", _lookup, session, stored, rules, values, result, replace)
+    option("--provider", **provider)
+    option("--above", type=float, metavar="SCORE", help="a threshold on the raw scale, such as 0.9")
+
     spot_check = (session, sources, rules, weights, values, result, replace)
-    option = command("drill-down", _drill_down, *spot_check)
+    option = command("drill-down", _drill_down, stored, *spot_check)
     option("stage", choices=STEPS, metavar="STAGE", help=f"one of {', '.join(STEPS)}")
 
     option = command("trace", _trace, *spot_check)
-    option("--provider", type=int, action="append", default=[], metavar="ID")
+    option("--provider", **provider)
     option("--stage", action="append", choices=TRACE_STAGES, help="a stage to show; default all")
 
     option = command("export", _export, session, replace)
@@ -296,13 +339,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _audited_release() -> argparse.ArgumentParser:
+def _stored_release_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
-    either = parser.add_mutually_exclusive_group(required=True)
+    either = parser.add_mutually_exclusive_group()
     either.add_argument("--release", metavar="TARGET", help="a folder or table:<database>")
     either.add_argument(
         "--tables", nargs=2, metavar=("RAW", "PUBLISHED"), help="two tables scored under --spec"
     )
+    parser.add_argument(
+        "--run", dest="stored_run", metavar="RUN", help="an earlier run or candidate of --release"
+    )
     return parser
 
 
@@ -333,6 +379,25 @@ def _locations(options: Options) -> dict[str, str]:
     return {**(folder_locations(options.input) if options.input else {}), **bound}
 
 
+def _stored_release(options: Options) -> Release:
+    if options.release:
+        return read_release(_session(options), options.release, options.stored_run)
+    if options.stored_run or not options.tables:
+        raise ValueError("name the release by --release, with or without --run, or by --tables")
+    return releases.read_tables(_session(options), *options.tables, _spec(options))
+
+
+def _recipe_options(options: Options) -> dict[str, object]:
+    spec, flags = _spec(options), options.cohort_flags
+    dates = {"cost_scores": options.cost_date, "aoc_scores": options.aoc_date}
+    return {
+        "spec": spec,
+        "extract_dates": {source: date for source, date in dates.items() if date},
+        "weights": _chosen_weights(options, spec),
+        "cohort_flags": _session(options).read.parquet(flags) if flags else None,
+    }
+
+
 def _wanted_values(options: Options) -> dict[str, str | None]:
     return {**dict(options.where), **dict.fromkeys(options.null)}
 

@@ -63,6 +63,35 @@ def test_catalog_release_is_listed_restored_and_audited_by_table_names(spark, ru
     assert "no finished run_9" in run("restore --release table:shipped run_9", status=1)
 
 
+def test_a_rejected_candidate_is_reviewed_and_promoted_by_hand(spark, run, tmp_path):
+    write_sources(tmp_path / "in", {**TABLES, "providers": [(1, True)]})
+    assert "row_count\t\t0\t23\tTrue\tTrue" in run("gate --input {data} --output {out}/release")
+    refusal = run("gate --input {out}/in --output {out}/release --max-fall 0.5", status=1)
+    assert "row_count\t\t23\t10\tFalse\tFalse" in refusal and "was not published" in refusal
+
+    candidate = run("releases --release {out}/release --candidates").split()[0]
+    audit = "audit --only counts --output {out}/audit --overwrite --release {out}/release"
+    assert "row_count\t\t23" in run(audit)
+    assert "row_count\t\t10" in run(f"{audit} --run {candidate}")
+    run("promote --release {out}/release " + candidate)
+    assert "row_count\t\t10" in run(audit)
+
+
+def test_spot_checks_on_a_release_ignore_later_changes_to_the_sources(run, tmp_path):
+    write_sources(tmp_path / "in", TABLES)
+    run("publish --input {out}/in --output {out}/release")
+    write_sources(tmp_path / "in", {**TABLES, "patient_scores": [(2, 40)]})
+
+    check = "drill-down publish_scores --where category_key=461 "
+    assert float(run(check + "--input {out}/in").split()[-1]) == pytest.approx(24.4)
+    assert float(run(check + "--release {out}/release").split()[-1]) == pytest.approx(34.4)
+    found = run("lookup --release {out}/release --provider 2 --above 0.48")
+    assert (found.count("provider\tpublished\t2\t"), found.count("high_score\t")) == (7, 2)
+    assert "only the stages" in run("drill-down tag_cohorts --release {out}/release", status=1)
+    assert "no finished release" in run("lookup --release {out}/in --provider 2", status=1)
+    assert "--release" in run("lookup --provider 2", status=1)
+
+
 def test_history_is_stored(spark, run, tmp_path):
     run("history --input {data} --output {out}/history")
     current = spark.read.parquet(f"{tmp_path}/history").where("valid_to IS NULL")
