@@ -103,6 +103,11 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column)), F.lit(""))
 
 
+def row_identity() -> Column:
+    """An ``identity`` that finds a document's row again, even if its id is null or repeated."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("identity")
+
+
 def text_blocks(
     texts: pa.Array, max_bytes: int = 2**20, max_rows: int = 4096
 ) -> Iterator[pa.Array]:

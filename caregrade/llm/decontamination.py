@@ -1,64 +1,75 @@
 """Find benchmark items inside documents by size-partitioned MinHash containment search.
 
-A short item and a long document have almost no Jaccard similarity, even if one contains the
-other. So the items are partitioned by their number of shingles, and for each partition a
-document's shingles are signed in segments of a matching length. That turns the containment
-threshold into a least chance that a signature value agrees with some segment's, which sets the
-partition's signature length. Candidates are verified by exact containment in the whole document.
-See Zhu, Nargesian, Pu and Miller, "LSH Ensemble: Internet-Scale Domain Search" (2016).
+A short item and a long document have almost no Jaccard similarity, even if one contains the other.
+But an item's lowest shingle hashes, its MinHash signature, are a random sample of it, so the share
+of them that a document has estimates containment however long the document is. Items are
+partitioned by size, which sets the width of their shingles, the length of their signature and how
+many of its values must agree. Pairs that agree enough are verified by exact containment.
+See Koslicki and Zabeti, "Improving MinHash via the Containment Index" (2019).
+
+The index is a set of tables, and documents are read and signed once for a benchmark of any size.
+Only those with a hash that passes a filter of the index are set aside and joined with it.
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caregrade.frames import stack
-from caregrade.llm.batches import add_columns, offsets, owners, places, text_blocks, whole_text
-from caregrade.llm.minhash import segment_signatures, signatures
-from caregrade.llm.tables import keep
-from caregrade.llm.words import bare_words, shingle_sets, sorted_distinct
+from caregrade.llm.batches import add_columns, offsets, row_identity, text_blocks, whole_text
+from caregrade.llm.key_filter import KeyFilter, build_key_filter
+from caregrade.llm.tables import Store, broadcast_if_small, keep, working_tables
+from caregrade.llm.words import bare_words, count_shared, run_hashes, shingle_sets, sorted_distinct
 
-# A partition's segments are this many times as long as its smallest possible item.
-_SEGMENT_RATIO = 16
-_MAX_FILTER_SLOTS = 2**24
-_MATCHES = "matches array<struct<item_id: long, item_shingles: long, shared_shingles: long>>"
+_ITEMS_PER_ROW = 1024
 
 
 @dataclass(frozen=True)
 class ContainmentSettings:
     """A document holds an item if it has at least ``threshold`` of the item's word shingles.
 
-    Such a pair is missed with at most ``miss_probability``. Items are sent to the tasks in blocks
-    of about ``block_bytes`` of index, and the documents are read once for each block.
+    Such a pair is missed with at most ``miss_probability``, which overrides ``signature_values``
+    where it takes more of them.
     """
 
     shingle_words: int = 5
     threshold: float = 0.75
     miss_probability: float = 1e-6
-    block_bytes: int = 64 * 2**20
+    signature_values: int = 64
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.miss_probability < 1):
             raise ValueError("threshold must be in (0, 1] and miss_probability in (0, 1)")
-        if min(self.shingle_words, self.block_bytes) < 1:
+        if min(self.shingle_words, self.signature_values) < 1:
             raise ValueError("all sizes must be positive")
 
-    def signature_length(self, item_size: int, segment_length: int) -> int:
-        """How many hash functions it takes to find an item of at least this size.
+    def least_shared(self, size: int) -> int:
+        """How many of an item's shingles a document must have to hold it."""
+        return math.ceil(Fraction(str(self.threshold)) * size)
 
-        Each shared shingle is the least of the item and its own segment together with probability
-        ``1 / (item_size + segment_length)`` or more, and these events exclude each other.
-        """
-        agreement = self.threshold * item_size / (item_size + segment_length)
-        return math.ceil(math.log(self.miss_probability) / math.log1p(-agreement))
+    def signature_length(self, size: int) -> int:
+        """Size classes double, and a signature is as long as the smallest item of its class."""
+        of_class = min(1 << size.bit_length() - 1, self.signature_values)
+        lacking = 1 - self.threshold
+        enough = math.ceil(math.log(self.miss_probability, lacking)) if lacking else 1
+        return min(max(of_class, enough), size)
+
+    def least_agreeing(self, size: int) -> int:
+        """How many signature values a holding document has, but for the miss probability."""
+        held, drawn = self.least_shared(size), self.signature_length(size)
+        ways = (math.comb(held, n) * math.comb(size - held, drawn - n) for n in range(drawn))
+        tolerated = Fraction(self.miss_probability) * math.comb(size, drawn)
+        return sum(total <= tolerated for total in itertools.accumulate(ways))
 
 
 def find_contamination(
@@ -68,131 +79,165 @@ def find_contamination(
 ) -> DataFrame:
     """One row for each document and each benchmark item that it holds.
 
-    Returns ``doc_id``, ``item_id``, ``item_shingles``, ``shared_shingles`` and their ratio,
-    ``containment``. Only the ids and the whole ``text`` of both tables are read. Case and ASCII
-    punctuation are ignored. Null and wordless texts match nothing, and an item shorter than a
-    shingle matches only a document of just its words. Null ids are reported as they are. Repeated
-    documents are reported each time, repeated items once. An empty table gives no rows.
+    Returns ``doc_id``, ``item_id``, ``item_words``, ``item_shingles``, ``shared_shingles`` and the
+    ratio of the last two, ``containment``. An item of fewer words than a shingle is held where all
+    its words stand in a row. Words are those of :func:`~caregrade.llm.words.bare_words`, so case,
+    punctuation of any script and missing spaces around Chinese or Japanese make no difference.
+
+    Only the ids and the whole ``text`` of both tables are read. Null and wordless texts match
+    nothing, and null ids are reported as they are. Repeated documents are reported each time,
+    repeated items once. An empty table gives no rows.
     """
-    rows = documents.select("doc_id", whole_text("text").alias("text"))
-    blocks = _item_blocks(benchmark, settings)
-    found = (
-        _with_matches(rows, block, settings).select("doc_id", F.inline("matches"))
-        for block in blocks
-    )
-    # Storing each block's matches lets go of its index before the next is built.
-    matches = stack(keep(part, "matches") for part in found) if len(blocks) > 1 else next(found)
-    return matches.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
+    with working_tables(documents.sparkSession, "leaks") as store:
+        leaks = _search(documents, _index_items(benchmark, settings, 1, store), store)
+        ratio = "shared_shingles / item_shingles AS containment"
+        return keep(leaks.selectExpr("identity.doc_id", "* EXCEPT (identity)", ratio), "leaks")
 
 
 def drop_contaminated(
     documents: DataFrame,
     benchmark: DataFrame,
     settings: ContainmentSettings = ContainmentSettings(),
+    *,
+    min_item_words: int = 4,
 ) -> DataFrame:
-    """The rows, with their own columns, in which :func:`find_contamination` finds no item."""
-    for number, block in enumerate(_item_blocks(benchmark, settings)):
-        documents = keep(documents, "uncontaminated") if number else documents
-        rows = documents.select(whole_text("text").alias("text"), F.struct("*").alias("row"))
-        documents = _with_matches(rows, block, settings).where("size(matches) = 0").select("row.*")
-    return documents
+    """The rows, with their own columns, in which :func:`find_contamination` finds no item.
+
+    Items of fewer than ``min_item_words`` words drop nothing: an answer such as "yes" or "New
+    York" stands in countless documents that never saw the benchmark. Pass 1 to drop on all items.
+    """
+    with working_tables(documents.sparkSession, "leaks") as store:
+        leaks = _search(documents, _index_items(benchmark, settings, min_item_words, store), store)
+        leaking = keep(leaks.select("identity").distinct(), "leaking")
+    rows = documents.select(row_identity(), F.struct("*").alias("row"))
+    return rows.join(broadcast_if_small(leaking), "identity", "left_anti").select("row.*")
 
 
-class _Partition(NamedTuple):
-    """The items of one size class, by ``keys`` that join a hash function with an item's minimum.
+class _Index(NamedTuple):
+    """The stored ``items``, their signature ``values``, and the ``probes`` that propose them.
 
-    ``present`` marks the low bits of those minima, to reject most lookups at once.
+    ``widths`` are the shingle widths in use, and ``key_filter`` passes every signature value.
     """
 
-    segment_length: int
-    signature_length: int
-    keys: np.ndarray
-    items: np.ndarray
-    present: np.ndarray
-
-
-def _item_blocks(benchmark: DataFrame, settings: ContainmentSettings) -> list[DataFrame]:
-    """Split the distinct items by hash into as many blocks as their measured size calls for."""
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text"))
-    items = items.distinct()
-    size = items.agg(F.sum(_index_bytes(settings))).first()[0] or 0
-    blocks = size // settings.block_bytes + 1
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return [items.where(block == number) for number in range(blocks)]
-
-
-def _index_bytes(settings: ContainmentSettings) -> Column:
-    """At most: twelve bytes for each signature value, and eight for every second character."""
-    return 12 * settings.signature_length(1, _SEGMENT_RATIO) + 4 * F.length("text").cast("long")
-
-
-def _with_matches(rows: DataFrame, block: DataFrame, settings: ContainmentSettings) -> DataFrame:
-    items = block.toArrow()
-    item_ids = items["item_id"].to_pylist()
-    item_sets = [
-        shingles
-        for texts in text_blocks(items["text"].combine_chunks())
-        for shingles in shingle_sets(bare_words(texts), settings.shingle_words)
-    ]
-    partitions = _partition_by_size(item_sets, settings)
-    # Shorter segments mean more signatures for the same text, so fewer texts are taken at once.
-    block_bytes = min([2**20, *(2**13 * partition.segment_length for partition in partitions)])
-
-    def search(texts: pa.Array) -> Iterator[dict]:
-        for some in text_blocks(texts, block_bytes):
-            sets = shingle_sets(bare_words(some), settings.shingle_words)
-            matches = [[] for _ in sets]
-            for document, item in _candidates(sets, partitions):
-                held, wanted = sets[document], item_sets[item]
-                shared = int((held.take(held.searchsorted(wanted), mode="clip") == wanted).sum())
-                if shared / len(wanted) >= settings.threshold:
-                    matches[document].append((item_ids[item], len(wanted), shared))
-            yield from ({"matches": found} for found in matches)
-
-    return add_columns(rows, _MATCHES, lambda: search, "text")
-
-
-def _partition_by_size(sets: list[np.ndarray], settings: ContainmentSettings) -> list[_Partition]:
-    """Index the items in size classes that double, smallest first."""
-    sizes = np.array([len(shingles) for shingles in sets], np.int64)
-    partitions = []
-    for bits in range(int(sizes.max(initial=0)).bit_length()):
-        items = np.flatnonzero(sizes >> bits == 1).astype(np.int32)
-        if not len(items):
-            continue
-        segment_length = _SEGMENT_RATIO << bits
-        length = settings.signature_length(int(sizes[items].min()), segment_length)
-        minima = signatures([sets[item] for item in items], length)
-        keys = (np.arange(length) << 32 | minima).ravel()
-        order = np.argsort(keys)
-        present = np.zeros(min(64 << keys.size.bit_length(), _MAX_FILTER_SLOTS), bool)
-        present[minima & (len(present) - 1)] = True
-        partitions.append(
-            _Partition(segment_length, length, keys[order], items[order // length], present)
+    items: DataFrame
+    values: DataFrame
+    probes: DataFrame
+    widths: list[int]
+    key_filter: KeyFilter
+
+
+def _index_items(
+    benchmark: DataFrame, settings: ContainmentSettings, min_words: int, store: Store
+) -> _Index:
+    texts = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text"))
+    signed = _sign_items(texts.distinct(), settings).where(F.col("item_words") >= min_words)
+    items = store(signed.drop("text").withColumn("item", F.monotonically_increasing_id()))
+    values = store(
+        items.selectExpr(
+            "item", "least_agreeing", "size(signature) AS length", "explode(signature) AS key"
         )
-    return partitions
-
-
-def _candidates(sets: list[np.ndarray], partitions: list[_Partition]) -> Iterator[tuple[int, int]]:
-    """The documents and items that agree in a signature value."""
-    if not partitions:
-        return
-    finest = partitions[0].segment_length
-    longest = max(partition.signature_length for partition in partitions)
-    fine_minima, fine_segments = segment_signatures(sets, longest, finest)
-    for partition in partitions:
-        minima, segments = fine_minima[: partition.signature_length], fine_segments
-        if (step := partition.segment_length // finest) > 1:
-            segments = -(-fine_segments // step)
-            starts = offsets(fine_segments)[:-1].repeat(segments) + places(segments) * step
-            minima = np.minimum.reduceat(minima, starts, axis=1)
-
-        functions, columns = np.nonzero(partition.present[minima & (len(partition.present) - 1)])
-        keys = functions << 32 | minima[functions, columns]
-        firsts = np.searchsorted(partition.keys, keys)
-        hits = np.searchsorted(partition.keys, keys, side="right") - firsts
-        documents = owners(segments)[columns]
-        for document in sorted_distinct(documents[hits > 0]).tolist():
-            own = documents == document
-            entries = firsts[own].repeat(hits[own]) + places(hits[own])
-            yield from ((document, item) for item in sorted_distinct(partition.items[entries]))
+    )
+    # A document with enough of the values has one of any so many. The rarest are taken, which
+    # keeps a phrase that a whole benchmark shares from pairing all its items with a document.
+    frequencies = store(values.groupBy("key").count())
+    rarity = F.row_number().over(Window.partitionBy("item").orderBy("count", "key"))
+    ranked = values.join(frequencies, "key").withColumn("rarity", rarity)
+    probes = store(ranked.where("rarity <= length - least_agreeing + 1").select("item", "key"))
+    widths = sorted(items.agg(F.collect_set("width")).first()[0])
+    return _Index(items, values, probes, widths, build_key_filter(frequencies))
+
+
+def _sign_items(items: DataFrame, settings: ContainmentSettings) -> DataFrame:
+    """Add each item's size partition, signature and shingles; all null if it has no words."""
+
+    def sign(texts: pa.Array) -> Iterator[dict]:
+        least_agreeing = functools.cache(settings.least_agreeing)
+        for words in map(bare_words, text_blocks(texts)):
+            sets = shingle_sets(words, settings.shingle_words)
+            for length, shingles in zip(words.lengths.tolist(), sets, strict=True):
+                if not (size := len(shingles)):
+                    yield {}
+                    continue
+                yield {
+                    "item_words": length,
+                    "item_shingles": size,
+                    "width": min(length, settings.shingle_words),
+                    "least_shared": settings.least_shared(size),
+                    "least_agreeing": least_agreeing(size),
+                    "signature": shingles[: settings.signature_length(size)].view(np.int64),
+                    "shingles": shingles.tobytes(),
+                }
+
+    schema = (
+        "item_words long, item_shingles long, width int, least_shared long, least_agreeing int,"
+        " signature array<long>, shingles binary"
+    )
+    return add_columns(items, schema, lambda: sign, "text")
+
+
+def _search(documents: DataFrame, index: _Index, store: Store) -> DataFrame:
+    """The ``identity`` of each row that holds an item, with that item and their shared shingles."""
+    rows = documents.select(row_identity(), whole_text("text").alias("text"))
+    signed = _sign_documents(rows, index.widths, index.key_filter).where("size(keys) > 0")
+    suspects = store(signed.withColumn("suspect", F.monotonically_increasing_id()))
+    hits = suspects.select("suspect", F.explode("keys").alias("key"))
+
+    candidates = hits.join(broadcast_if_small(index.probes), "key").select("suspect", "item")
+    likely = (
+        candidates.distinct()
+        .join(broadcast_if_small(index.values), "item")
+        .join(hits, ["suspect", "key"])
+        .groupBy("suspect", "item", "least_agreeing")
+        .count()
+        .where("count >= least_agreeing")
+    )
+    return _verify(store(likely.select("suspect", "item")).join(index.items, "item"), suspects)
+
+
+def _sign_documents(rows: DataFrame, widths: list[int], key_filter: KeyFilter) -> DataFrame:
+    """Add ``keys``: the text's shingle hashes, of all the widths, that may be signature values."""
+
+    def sign(texts: pa.Array) -> Iterator[dict]:
+        for words in map(bare_words, text_blocks(texts)):
+            runs, stops = run_hashes(words, max(widths, default=1)), offsets(words.lengths)[1:]
+            found = [[] for _ in stops]
+            for width in widths:
+                starts = key_filter.passing(runs[width - 1])
+                starts = starts[starts + width <= stops[stops.searchsorted(starts, "right")]]
+                by_text = np.split(runs[width - 1][starts], starts.searchsorted(stops[:-1]))
+                for own, keys in zip(found, by_text, strict=True):
+                    own += sorted_distinct(keys).view(np.int64).tolist() if len(keys) else []
+            yield from ({"keys": keys} for keys in found)
+
+    return add_columns(rows, "keys array<long>", lambda: sign, "text")
+
+
+def _verify(pairs: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Count shared shingles exactly, shingling a text once for a bounded number of its items."""
+
+    def count(texts: pa.Array, items: pa.Array) -> Iterator[dict]:
+        wanted = iter(items)
+        for words in map(bare_words, text_blocks(texts)):
+            sets = functools.cache(functools.partial(shingle_sets, words))
+            for row, own in enumerate(itertools.islice(wanted, len(words.lengths))):
+                shared = [
+                    count_shared(sets(item["width"])[row], np.frombuffer(item["shingles"], "u8"))
+                    for item in own.as_py()
+                ]
+                yield {"shared": shared}
+
+    place = F.row_number().over(Window.partitionBy("suspect").orderBy("item"))
+    item = F.struct("item_id", "item_words", "item_shingles", "least_shared", "width", "shingles")
+    bundles = (
+        pairs.withColumn("bundle", F.floor(place / _ITEMS_PER_ROW))
+        .groupBy("suspect", "bundle")
+        .agg(F.collect_list(item).alias("items"))
+        .join(suspects.select("suspect", "identity", "text"), "suspect")
+    )
+    return (
+        add_columns(bundles, "shared array<long>", lambda: count, "text", "items")
+        .selectExpr("identity", "inline(arrays_zip(items, shared)) AS (item, shared_shingles)")
+        .select("identity", "item.*", "shared_shingles")
+        .where("shared_shingles >= least_shared")
+        .drop("least_shared", "width", "shingles")
+    )

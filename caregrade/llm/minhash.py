@@ -15,14 +15,14 @@ _SEGMENT = 64
 
 def signatures(sets: Sequence[np.ndarray], size: int) -> np.ndarray:
     """One row of ``size`` minima for each set of 64-bit hashes; all ones for an empty set."""
-    minima, segments = segment_signatures(sets, size, _SEGMENT)
+    minima, segments = _segment_signatures(sets, size, _SEGMENT)
     result = np.full((len(sets), size), np.iinfo(np.uint32).max, np.uint32)
     filled = segments > 0
     result[filled] = np.minimum.reduceat(minima, offsets(segments)[:-1][filled], axis=1).T
     return result
 
 
-def segment_signatures(
+def _segment_signatures(
     sets: Sequence[np.ndarray], size: int, length: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Cut each set into segments of up to ``length`` elements and sign each segment.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -11,9 +10,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from caregrade.llm.batches import offsets
-
-_WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+from caregrade.llm.batches import offsets, ranges
+
+_ONLY_WORDS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
+
+# Scripts that are written without spaces between words.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+# In turn: letters that upper case does not give back, invisible characters, separators (with the
+# apostrophe that counts as a letter), and the characters that are each a word.
+_FOLDS = (
+    ("ß", "ss"),
+    ("ς", "σ"),
+    (r"\p{Cf}", ""),
+    (r"(?:[^\p{L}\p{M}\p{N}]|ʼ)\p{M}*", " "),
+    (rf"[{_UNSPACED}]\p{{M}}*", r" \0 "),
+)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -44,24 +55,43 @@ def spaced_words(texts: pa.Array) -> Words:
 
 
 def bare_words(texts: pa.Array) -> Words:
-    """The runs between ASCII white space and punctuation, with all letters in lower case."""
-    lowered = pc.utf8_lower(texts)
+    """The runs of letters and digits of any script, in lower case and compatibility form.
+
+    Each character of a script that is written without spaces is a word.
+    """
+    lowered = pc.ascii_lower(texts)
     validity, bounds, data = lowered.buffers()
-    blanked = pa.py_buffer(data.to_pybytes().translate(_WITHOUT_PUNCTUATION))
-    buffers = [validity, bounds, blanked]
-    return _split(pa.Array.from_buffers(lowered.type, len(lowered), buffers, offset=lowered.offset))
+    buffers = [validity, bounds, pa.py_buffer(data.to_pybytes().translate(_ONLY_WORDS))]
+    blanked = pa.Array.from_buffers(lowered.type, len(lowered), buffers, offset=lowered.offset)
+    pieces = _split(blanked)
 
+    # Unicode's rules are slow, so they are applied only to the distinct pieces that need them.
+    needs_folding = pc.invert(pc.string_is_ascii(pieces.distinct))
+    folded = pc.utf8_lower(pc.utf8_normalize(pieces.distinct.filter(needs_folding), "NFKD"))
+    for pattern, replacement in _FOLDS:
+        folded = pc.replace_substring_regex(folded, pattern, replacement)
+    words = _split(pc.replace_with_mask(pieces.distinct, needs_folding, folded))
 
-def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
-    """For each text, the sorted 64-bit hashes of its distinct runs of ``width`` words.
+    counts = words.lengths[pieces.codes]
+    codes = words.codes[ranges(offsets(words.lengths)[pieces.codes], counts)]
+    return Words(words.distinct, codes, np.diff(offsets(counts)[offsets(pieces.lengths)]))
 
-    A text with fewer words has one shingle, made of all of them; one without words has none.
-    """
+
+def run_hashes(words: Words, width: int) -> list[np.ndarray]:
+    """For one to ``width`` words, the hash of the run at each word, even past its text's end."""
     hashes = words.hashes()
     runs = [hashes]
     for length in range(1, width):
         runs.append(extend_hashes(runs[-1][:-1], hashes[length:]))
-    sets = []
+    return runs
+
+
+def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
+    """For each text, the sorted 64-bit hashes of its distinct runs of ``width`` words.
+
+    A text with fewer words has one shingle, made of all of them; one without words has none.
+    """
+    runs, sets = run_hashes(words, width), []
     for start, stop in pairwise(offsets(words.lengths).tolist()):
         extra_words = max(min(width, stop - start) - 1, 0)
         sets.append(sorted_distinct(runs[extra_words][start : stop - extra_words]))

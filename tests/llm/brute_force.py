@@ -6,6 +6,7 @@ import itertools
 import math
 import re
 import string
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 
@@ -19,7 +20,13 @@ def spaced_words(text: str | None) -> list[str]:
 
 
 def bare_words(text: str | None) -> list[str]:
-    return spaced_words(re.sub(f"[{re.escape(string.punctuation)}]", " ", (text or "").lower()))
+    def spaced(character: str) -> str:
+        if unicodedata.name(character, "").startswith("CJK"):
+            return f" {character} "
+        return character if unicodedata.category(character)[0] in "LMN" else " "
+
+    folded = unicodedata.normalize("NFKD", text or "").casefold()
+    return folded.translate({ord(mark): spaced(mark) for mark in set(folded)}).split()
 
 
 def notice_words(text: str | None) -> list[str]:
@@ -31,6 +38,19 @@ def shingles(words: list[str], width: int = 5) -> set[tuple[str, ...]]:
     return {tuple(words[start : start + width]) for start in starts}
 
 
+def leaks(texts: Mapping, items: Mapping, threshold: float = 0.75) -> list[tuple]:
+    """Each text and item it holds, with the item's words, shingles and shared shingles."""
+    wanted = {item: words for item, text in items.items() if (words := bare_words(text))}
+    sets = {item: shingles(words) for item, words in wanted.items()}
+    widths, found = {min(len(words), 5) for words in wanted.values()}, []
+    for doc_id, words in zip(texts, map(bare_words, texts.values()), strict=True):
+        held = set().union(*(shingles(words, width) for width in widths))
+        for item, own in sets.items():
+            if len(own & held) >= threshold * len(own):
+                found.append((doc_id, item, len(wanted[item]), len(own), len(own & held)))
+    return found
+
+
 def components(items: Sequence, linked: Callable) -> list[int]:
     """For each item, the lowest index that it reaches, from a comparison of all pairs."""
     labels = list(range(len(items)))

@@ -1,59 +1,116 @@
+"""The benchmark items in this file are made up for the tests."""
+
+import math
 import random
+import unicodedata
+from unittest import mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from caregrade.llm import decontamination, key_filter, tables
 from caregrade.llm.decontamination import (
     ContainmentSettings,
     drop_contaminated,
     find_contamination,
 )
+from caregrade.llm.words import bare_words
 from tests.comparing import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, table, with_clashes
 
 ITEMS = "item_id long, text string"
-ONE_BLOCK, SEVERAL_BLOCKS = ContainmentSettings(), ContainmentSettings(block_bytes=40_000)
+
+# Each item, and the form in which a document quotes it.
+QUOTED = {
+    "Who wrote Moby Dick": "Who wrote Moby Dick",
+    "Which planet is the closest to the sun?": "“Which planet is the closest to the sun?”",
+    "It's what the ship's cook didn't say": "It’s what the ship’s cook didn’t say",
+    "世界上最高的山是哪一座": "他们问了一个问题。世界上最高的山是哪一座。没有人知道",
+    "日本で一番長い川は何ですか": "先生は日本で一番長い川は何ですかと聞いた",
+    "Wie heißt die größte Straße": "WIE HEISST DIE GRÖSSTE STRASSE",
+    "Où est le café préféré": unicodedata.normalize("NFD", "Où\xa0est le café pré\xadféré"),
+    "Define the first 10 figures": "—Deﬁne the ﬁrst １０ ﬁgures…",
+    "Ulaanbaatar": "(Ulaanbaatar)",
+}
 
 
 @pytest.fixture(scope="module")
 def leaky():
     chance = random.Random(1)
-    items = [prose(chance, size) for size in (5, 6, 9, 14, 20, 37, 60, 150, 700) * 2]
+    items = [prose(chance, size) for size in (3, 4, 5, 6, 9, 14, 20, 37, 60, 150, 700) * 2]
     texts = [
         f"{prose(chance, size)} {edited(chance, item, edits)}. {prose(chance, size)}"
         for item in items
         for size, edits in ((0, 0), (40, 1), (300, 3), (8000, 0))
     ]
+    texts += [" ".join(item.split()[: len(item.split()) * 3 // 4 + 1]) for item in items]
     items += [None, "", "too short"]
-    texts += [*ODD_TEXTS, "Too short!", "far too short indeed", " ".join(items[:5]).upper()]
-    item_sets, text_sets = (
-        [brute_force.shingles(brute_force.bare_words(text)) for text in side]
-        for side in (items, texts)
-    )
-    expected = [
-        (doc_id, item_id, len(item), len(item & text))
-        for doc_id, text in enumerate(text_sets)
-        for item_id, item in enumerate(item_sets)
-        if item and len(item & text) >= 0.75 * len(item)
-    ]
-    return items, texts, expected
+    texts += [*ODD_TEXTS, "Too short!", "far too short indeed", "too", "short"]
+    texts += [" ".join(items[:5]).upper()]
+    return dict(enumerate(items)), dict(enumerate(texts))
+
+
+def found_in(spark, texts: dict, items: dict, **settings) -> list[tuple]:
+    sides = documents(spark, texts.values()), table(spark, ITEMS, items.items())
+    return rows_of(find_contamination(*sides, ContainmentSettings(**settings)).drop("containment"))
 
 
-@pytest.mark.parametrize("settings", [ONE_BLOCK, SEVERAL_BLOCKS])
-def test_matches_equal_those_of_all_pairs(spark, leaky, settings):
-    items, texts, expected = leaky
-    benchmark = table(spark, ITEMS, enumerate(items))
-    found = find_contamination(documents(spark, texts), benchmark, settings)
-    assert rows_of(found.drop("containment")) == expected
+def test_short_quoted_and_unspaced_items_are_found_in_long_documents(spark):
+    chance = random.Random(2)
+    near_misses = ["Who really wrote Moby Dick", "世界上最高的楼是哪一栋", "Ulaanbaatars"]
+    passages = [*QUOTED.values(), *near_misses]
+    texts = [f"{prose(chance, 500)} {passage} {prose(chance, 500)}" for passage in passages]
+    rows, benchmark = documents(spark, texts), table(spark, ITEMS, enumerate(QUOTED))
+    found = rows_of(find_contamination(rows, benchmark), "doc_id", "item_id", "containment")
+    assert found == [(number, number, 1.0) for number in range(len(QUOTED))]
+    assert by_id(drop_contaminated(rows, benchmark), "doc_id") == [8, 9, 10, 11]
 
 
-@pytest.mark.parametrize("settings", [ONE_BLOCK, SEVERAL_BLOCKS])
-def test_only_contaminated_rows_are_dropped(spark, leaky, settings):
-    items, texts, expected = leaky
-    rows = with_clashes(documents(spark, texts), "matches")
-    kept = drop_contaminated(rows, table(spark, ITEMS, enumerate(items)), settings)
+@pytest.mark.parametrize("threshold", [0.75, 0.25])
+def test_matches_equal_those_of_all_pairs(spark, leaky, threshold):
+    items, texts = leaky
+    expected = brute_force.leaks(texts, items, threshold)
+    assert found_in(spark, texts, items, threshold=threshold) == expected
+
+
+def test_an_index_too_large_to_broadcast_or_filter_gives_the_same(spark, leaky):
+    items, texts = leaky
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    with (
+        mock.patch.object(tables, "_MAX_BROADCAST_ROWS", 0),
+        mock.patch.object(key_filter, "_SLOT_BITS", 2),
+        mock.patch.object(decontamination, "_ITEMS_PER_ROW", 2),
+    ):
+        assert found_in(session, texts, items) == brute_force.leaks(texts, items)
+
+
+def test_only_contaminated_rows_are_dropped(spark, leaky):
+    items, texts = leaky
+    rows = with_clashes(documents(spark, texts.values()), "identity", "keys", "item")
+    kept = drop_contaminated(rows, table(spark, ITEMS, items.items()), min_item_words=1)
     assert kept.columns == rows.columns
-    assert by_id(kept, "doc_id") == sorted({*range(len(texts))} - {row[0] for row in expected})
+    leaking = {leak[0] for leak in brute_force.leaks(texts, items)}
+    assert by_id(kept, "doc_id") == sorted(texts.keys() - leaking)
+
+
+def test_documents_are_read_once_for_a_large_benchmark_with_a_shared_phrase(spark):
+    chance, reads = random.Random(3), spark.sparkContext.accumulator(0)
+    items = [f"which of the following is true of {prose(chance, 25)}" for _ in range(50_000)]
+    texts = [f"which of the following is true of {prose(chance, 200)}" for _ in range(500)]
+    texts[7] += f" {items[-1]}"
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = documents(spark, texts).mapInArrow(counted, "doc_id long, text string")
+    found = find_contamination(rows, table(spark, ITEMS, enumerate(items)))
+    assert rows_of(found, "doc_id", "item_id") == [(7, len(items) - 1)]
+    assert reads.value == len(texts)
 
 
 def test_threshold_null_ids_and_repeats(spark):
@@ -76,5 +133,31 @@ def test_an_empty_side_matches_nothing(spark):
 
 
 def test_documents_are_not_shuffled(spark):
-    found = find_contamination(documents(spark, ["x"]), table(spark, ITEMS, [(0, "y")]))
-    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    kept = drop_contaminated(documents(spark, ["x"]), table(spark, ITEMS, [(0, "a b c d")]))
+    assert "Exchange hash" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_signatures_miss_no_more_than_allowed():
+    settings = ContainmentSettings()
+    for size in (1, 2, 15, 16, 63, 64, 127, 1000, 10**6):
+        held, drawn = math.ceil(0.75 * size), settings.signature_length(size)
+        missed = range(settings.least_agreeing(size))
+        ways = sum(math.comb(held, n) * math.comb(size - held, drawn - n) for n in missed)
+        assert ways / math.comb(size, drawn) <= settings.miss_probability
+        assert len(missed) > 0.4 * drawn
+
+
+def test_words_of_unspaced_scripts_are_characters_with_their_marks():
+    words = bare_words(pa.array(["No.1：东京tower", "", "น้ำ «ΟΔΟΣ» οδος"]))
+    assert words.lengths.tolist() == [5, 0, 4]
+    assert words.distinct.take(words.codes).to_pylist() == [
+        *("no", "1", "东", "京", "tower"),
+        *("น้ํ", "า", "οδοσ", "οδοσ"),
+    ]
+
+
+def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
+    keys = np.random.default_rng(1).integers(2**64, size=105_000, dtype=np.uint64)
+    own = spark.createDataFrame(pa.table({"key": keys[:5000].view(np.int64)}))
+    passing = key_filter.build_key_filter(own).passing(keys)
+    assert passing[:5000].tolist() == list(range(5000)) and len(passing) < 5020

@@ -94,16 +94,9 @@ def test_token_digests(spark, medium_folder, sample):
 
 
 def test_benchmark_leaks(spark, medium_folder, sample):
-    def sets(rows: list[dict], key: str) -> dict:
-        return {row[key]: brute_force.shingles(brute_force.bare_words(row["text"])) for row in rows}
-
-    items = sets(read(medium_folder, "benchmark"), "item_id")
-    expected = [
-        (doc_id, item_id, len(item), len(item & text), len(item & text) / len(item))
-        for doc_id, text in sets(sample, "doc_id").items()
-        for item_id, item in items.items()
-        if len(item & text) >= 0.75 * len(item)
-    ]
+    items = {item["item_id"]: item["text"] for item in read(medium_folder, "benchmark")}
+    leaks = brute_force.leaks({doc["doc_id"]: doc["text"] for doc in sample}, items)
+    expected = [(*leak, leak[4] / leak[3]) for leak in leaks]
     assert rows_of(queries.benchmark_leaks(spark, medium_folder)) == expected != []
 
 
