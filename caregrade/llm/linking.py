@@ -1,8 +1,9 @@
 """Find the connected groups of similar sets among candidates that share buckets.
 
-Every member of a bucket is first compared with the bucket's lowest node, which settles a group of
-near copies in linear work. Only pairs that are still in different components can change the
-result after that, and all of them are then examined. So no bucket is capped and no link is lost.
+Crowded buckets are first thinned by an exact filter. Every member of a bucket is then compared with
+the bucket's pivot, which settles a group of near copies in linear work. Only pairs that are still
+in different components can change the result after that, and all of them are then examined. So no
+bucket is capped and no link is lost.
 
 Both sweeps work in tiles of bounded size. Pairs are formed inside a task and screened on small
 sketches there; full sets are fetched only for the pairs that pass, once per tile.
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrade.llm.batches import map_batches
+from caregrade.llm.crowds import shared_buckets, thin_crowds
 from caregrade.llm.tables import Store, broadcast_if_small
 from caregrade.llm.tiles import facing_pairs
 from caregrade.operators.components import link_to_roots
@@ -33,12 +35,15 @@ class Comparison(NamedTuple):
 
     ``screen(sketches, lefts, rights, buckets)`` gets a matrix with a row of bytes per set and
     pairs of row numbers, and says which pairs may be similar. ``buckets`` is where each pair met,
-    or None if it is asked about only once. ``similar`` then decides on the sorted elements.
-    A tile compares about ``tile_sets`` sets, or ``tile_elements`` elements, with as many others.
+    or None if it is asked about only once. ``similar`` then decides on the sorted elements whether
+    their Jaccard similarity reaches ``threshold``. A tile compares about ``tile_sets`` sets, or
+    ``tile_elements`` elements, with as many others. Buckets above ``crowd_size`` are thinned.
     """
 
     screen: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None], np.ndarray]
     similar: Callable[[np.ndarray, np.ndarray], bool]
+    threshold: float
+    crowd_size: int = 64
     tile_sets: int = 256
     tile_elements: int = 2**20
 
@@ -57,18 +62,21 @@ def link_similar(
     64-bit integers as bytes. Both sides of a skewed join are stored or plain rows here, so that
     adaptive execution can split it.
     """
-    pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-    members = store(members.join(broadcast_if_small(store(pivots.where("n > 1"))), "bucket"))
+    members = shared_buckets(members, store)
     profiles = store(_with_cells(sketches, members, comparison, store))
     sets = store(fetch_sets(profiles.select("node")))
-    followers = members.where("node != pivot")
+    crowds = thin_crowds(members, sets, comparison.threshold, comparison.crowd_size, store)
 
     def links(seats: DataFrame, by_bucket: bool) -> DataFrame:
         survivors = store(_screen(seats.join(profiles, "node"), comparison, by_bucket))
         return _verify(survivors, sets, comparison.similar, store)
 
+    followers = (crowds.members() if crowds else members).where("node != pivot")
     roots = link_to_roots(links(_seats_around_pivots(followers, profiles), by_bucket=False))
-    seats = _seats_across_components(followers.where("n > 2"), roots, comparison.tile_sets, store)
+
+    unsettled = crowds.unsettled_members(roots, store) if crowds else members
+    followers = unsettled.where("node != pivot AND n > 2")
+    seats = _seats_across_components(followers, roots, comparison.tile_sets, store)
     return link_to_roots(roots.unionByName(links(seats, by_bucket=True)))
 
 

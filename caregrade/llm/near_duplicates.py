@@ -17,10 +17,10 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregrade.llm.batches import add_columns, text_blocks, whole_text
+from caregrade.llm.batches import add_columns, row_identity, text_blocks, whole_text
 from caregrade.llm.linking import Comparison, link_similar, number_groups
 from caregrade.llm.minhash import signatures
 from caregrade.llm.tables import broadcast_if_small, keep, working_tables
@@ -37,7 +37,8 @@ class NearDuplicateSettings:
 
     ``miss_probability`` sets both the number of bands, so that a pair at the threshold shares
     none with at most that probability, and the posterior below which a candidate is pruned.
-    ``tile_documents`` bounds the work of one task and has no effect on the result.
+    ``crowd_documents`` is the size above which a bucket is thinned by its members' rarest
+    shingles, and ``tile_documents`` bounds the work of one task. Neither loses a link.
     """
 
     shingle_words: int = 5
@@ -46,13 +47,14 @@ class NearDuplicateSettings:
     band_rows: int = 5
     batch_size: int = 32
     batches: int = 8
+    crowd_documents: int = 64
     tile_documents: int = 256
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.miss_probability < 1):
             raise ValueError("threshold must be in (0, 1] and miss_probability in (0, 1)")
         sizes = self.shingle_words, self.band_rows, self.batch_size, self.batches
-        if min(*sizes, self.tile_documents) < 1:
+        if min(*sizes, self.crowd_documents, self.tile_documents) < 1:
             raise ValueError("all sizes must be positive")
 
     @property
@@ -83,14 +85,23 @@ def drop_near_duplicates(
     """One row of each group of :func:`group_near_duplicates`, with its own columns.
 
     It is a row with the group's lowest id; ties are broken by a hash of the text. Of rows that
-    repeat both an id and a text, one stays.
+    repeat both an id and a text, one stays. All that is settled on ids and hashes, and the rows
+    themselves only pass through a join with the list of those that go.
     """
-    kept = _groups(documents, settings).where("kept")
-    alone = kept.where("group IS NULL").select("identity").distinct()
-    first = kept.groupBy("group").agg(F.min("identity").alias("identity"))
-    winners = keep(alone.unionByName(first.where("group IS NOT NULL").drop("group")), "winners")
-    rows = _identified(documents, F.struct("*").alias("row"))
-    return rows.dropDuplicates(["identity"]).join(winners, "identity", "left_semi").select("row.*")
+    groups = _groups(documents, settings)
+    first = groups.where("kept").groupBy("group").agg(F.min("identity").alias("first"))
+    fates = (
+        groups.join(keep(first.where("group IS NOT NULL"), "winners"), "group", "left")
+        .groupBy("identity", F.expr("group IS NULL OR identity = first AS stays"))
+        .count()
+    )
+    exceptions = keep(fates.where("count > 1 OR NOT stays"), "exceptions")
+    rows = documents.select(row_identity(), F.struct("*").alias("row"))
+    kept = rows.join(broadcast_if_small(exceptions), "identity", "left_anti")
+    if not (repeated := exceptions.where("stays")).isEmpty():
+        copies = rows.join(broadcast_if_small(repeated), "identity", "left_semi")
+        kept = kept.unionByName(copies.dropDuplicates(["identity"]))
+    return kept.select("row.*")
 
 
 def least_agreements(settings: NearDuplicateSettings) -> list[int]:
@@ -113,7 +124,7 @@ def least_agreements(settings: NearDuplicateSettings) -> list[int]:
 
 
 def _groups(documents: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    texts = _identified(documents, whole_text("text").alias("text"))
+    texts = documents.select(row_identity(), whole_text("text").alias("text"))
     with working_tables(documents.sparkSession, "sketches") as store:
         rows = store(_sketch(texts, settings).drop("text"))
         # Equal sets are merged first, so that any number of exact copies costs one node.
@@ -139,12 +150,6 @@ def _groups(documents: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
         return keep(number_groups(rows, nodes, roots, store), "groups")
 
 
-def _identified(documents: DataFrame, column: Column) -> DataFrame:
-    """A column beside an ``identity`` that finds the row again, whatever its id is."""
-    identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    return documents.select(identity.alias("identity"), column)
-
-
 def _sketch(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Add each shingle set's size, ``digest`` and ``sketch``.
 
@@ -202,13 +207,16 @@ def _comparison(settings: NearDuplicateSettings) -> Comparison:
             alive, agreeing = alive[agreeing >= needed], agreeing[agreeing >= needed]
         if buckets is None:
             return alive
-        # A pair that shares several buckets is passed on by the first of them only.
+        # A pair that shares several bands is passed on by the first of them only.
         left, right = sketches[np.stack((lefts, rights))[:, alive], :band_bytes].view(np.int64)
-        return alive[(left == right).argmax(axis=1) == buckets[alive] % settings.bands]
+        is_first_band = (left == right).argmax(axis=1) == buckets[alive] % settings.bands
+        is_rare_shingle = buckets[alive] < 0
+        return alive[is_first_band | is_rare_shingle]
 
     def similar(left: np.ndarray, right: np.ndarray) -> bool:
         shared = count_shared(left, right)
         union = len(left) + len(right) - shared
         return shared * threshold.denominator >= union * threshold.numerator
 
-    return Comparison(screen, similar, settings.tile_documents)
+    layout = settings.crowd_documents, settings.tile_documents
+    return Comparison(screen, similar, settings.threshold, *layout)

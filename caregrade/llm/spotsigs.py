@@ -121,7 +121,7 @@ def group_fingerprints(fingerprints: DataFrame, threshold: float = 0.75) -> Data
             nodes.select("node", "size", "sketch"),
             store(_index_rarest_spots(nodes, threshold, store)),
             lambda wanted: nodes.select("node", "elements").join(wanted, "node"),
-            Comparison(screen, similar),
+            Comparison(screen, similar, threshold),
             store,
         )
         groups = number_groups(rows.drop("fingerprint"), nodes, roots, store)
