@@ -25,8 +25,11 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 _SAFE_BOUNDARY = regex.compile(r"\S(?=[ \t\r\n])|[0-9A-Za-zぁ-んァ-ン一-龥](?=[,.;:!?、。，])")
 _CHUNK_CHARS = 2**15
 _MAX_RANK_FILE_BYTES = 32 * 2**20
-# tiktoken's matcher runs out of stack on a run of about a million spaces.
-_MAX_MATCHED_CHARS = 200_000
+# tiktoken's matcher runs out of stack on a huge run of white space, and on nothing else. These are
+# the characters that it reads as white space.
+_LONG_SPACE = regex.compile(
+    r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{256,}+"
+)
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -53,8 +56,8 @@ def encode_texts(
     """Add ``token_ids``: each whole ``text`` as tiktoken encodes it, without special tokens.
 
     A long text is encoded in chunks of about ``chunk_chars``, cut where that cannot change the
-    ids. A null or empty text has no ids. Each row is encoded alone, so repeated rows agree, and
-    an existing ``token_ids`` column is replaced.
+    ids. A null or empty text has no ids. Each row is encoded alone, so repeated rows agree and
+    no rows give no rows. An existing ``token_ids`` column is replaced.
     """
     _check_chunk_chars(chunk_chars)
 
@@ -126,8 +129,8 @@ class _Codec:
 
     def encode(self, texts: pa.Array, chunk_chars: int) -> Iterator[np.ndarray]:
         for text in texts.to_pylist():
-            chunks = safe_chunks(text, chunk_chars)
-            yield np.concatenate([self._encode_chunk(chunk) for chunk in chunks]).view(np.int32)
+            chunks = map(self._encode_chunk, safe_chunks(text, chunk_chars))
+            yield np.concatenate([np.array(ids, np.int32) for parts in chunks for ids in parts])
 
     def decode(self, ids: np.ndarray) -> bytes | None:
         try:
@@ -135,13 +138,16 @@ class _Codec:
         except (KeyError, OverflowError):
             return None
 
-    def _encode_chunk(self, chunk: str) -> np.ndarray:
-        if len(chunk) <= _MAX_MATCHED_CHARS:
-            return np.array(self._splitting.encode_ordinary(chunk), np.uint32)
-        self._unsplit = self._unsplit or _encoding(self._ranks, r"(?s).+")
-        matches = regex.finditer(SPLIT_PATTERN, chunk)
-        ids = (rank for match in matches for rank in self._unsplit.encode_ordinary(match[0]))
-        return np.fromiter(ids, np.uint32)
+    def _encode_chunk(self, chunk: str) -> Iterator[list[int]]:
+        done = 0
+        for run in _LONG_SPACE.finditer(chunk):
+            # The run is one match, but for its last character if something follows that.
+            stop = run.end() - (run.end() < len(chunk))
+            self._unsplit = self._unsplit or _encoding(self._ranks, r"(?s).+")
+            yield self._splitting.encode_ordinary(chunk[done : run.start()])
+            yield self._unsplit.encode_ordinary(chunk[run.start() : stop])
+            done = stop
+        yield self._splitting.encode_ordinary(chunk[done:])
 
 
 def _encoding(ranks: dict[bytes, int], pattern: str) -> tiktoken.Encoding:

@@ -42,6 +42,18 @@ def test_ids_are_those_of_the_whole_text_and_decode_to_it(spark, ranks, encode):
     assert encode_and_decode(rows, ranks).collect() == result.collect()
 
 
+def test_long_runs_are_split_as_tiktoken_splits_them(spark, ranks, encode):
+    spaces = [chr(point) for point in range(0x3001) if chr(point).isspace()] + ["\u180e", "\u200b"]
+    texts = [
+        # Only newer versions of Unicode know this character as a letter.
+        "ab1é" * 60_000 + "a\u0558's",
+        *(f"a{space * 300}{after}" for space in spaces for after in ("", "b", " b", "'s", "\n.")),
+        " \n" * 300_000 + " end",
+    ]
+    found = by_id(encode_texts(documents(spark, texts), ranks), "token_ids")
+    assert found == list(map(encode, texts))
+
+
 def test_a_huge_run_of_spaces_round_trips(spark, ranks):
     text = f"start{' ' * 1_100_000}end"
     result = decode_tokens(encode_texts(documents(spark, [text]), ranks), ranks)
