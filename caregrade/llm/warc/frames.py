@@ -18,9 +18,11 @@ _DICTIONARY_MAGIC = 0x184D2A5D
 _SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
 _DICTIONARY_HEADER = b"\x37\xa4\x30\xec"
 _REPEAT_BLOCK = 1
-_MAX_DICTIONARY_BYTES = 16 * 2**20
+# A dictionary may be this large whatever the limit on records.
+_DICTIONARY_BYTES = 16 * 2**20
 _TRAINED_DICTIONARY_BYTES = 2**15
 _TRAINING_BYTES = 2**20
+_PIECE_BYTES = 2**20
 
 
 class Frame(NamedTuple):
@@ -57,55 +59,59 @@ def compress_records(records: Iterator[bytes], level: int) -> Iterator[bytes]:
 def decompress_frames(stream: BinaryIO, max_bytes: int) -> Iterator[Frame]:
     """Read a file one frame at a time.
 
-    A frame that cannot be decoded is reported and passed over. Where the end of a frame cannot
-    be found, or the dictionary is unusable, that is reported and the file ends.
+    A frame that is too large or cannot be decoded, the dictionary's included, is reported and
+    passed over. Only where the end of a frame cannot be found does the file end early.
     """
     reader, decompressor = _Reader(stream), zstandard.ZstdDecompressor()
     while magic := stream.read(4):
-        offset = reader.position
+        offset, kind = reader.position, int.from_bytes(magic, "little")
         reader.position += len(magic)
+        is_dictionary = offset == 0 and kind == _DICTIONARY_MAGIC
+        limit = max(max_bytes, _DICTIONARY_BYTES) if is_dictionary else max_bytes
         try:
-            if int.from_bytes(magic, "little") in _SKIPPABLE_MAGICS:
-                skipped = reader.skippable_content()
-                if offset == 0 and int.from_bytes(magic, "little") == _DICTIONARY_MAGIC:
-                    decompressor = zstandard.ZstdDecompressor(dict_data=_load_dictionary(skipped))
-                continue
-            frame = reader.rest_of_frame(magic, max_bytes)
+            if kind not in _SKIPPABLE_MAGICS:
+                stored = _gathered(reader.frame_pieces(magic), 2 * limit)
+            else:
+                stored = _gathered(reader.skippable_pieces(), limit if is_dictionary else 0)
+                if not is_dictionary:
+                    continue
         except (ArchiveError, zstandard.ZstdError) as error:
             yield Frame(offset, reader.position - offset, None, f"{error}; the rest is unreadable")
             return
         try:
-            yield Frame(offset, len(frame), _decompress(decompressor, frame, max_bytes))
+            if stored is None:
+                raise _too_large(limit)
+            if is_dictionary:
+                decompressor = zstandard.ZstdDecompressor(dict_data=_load_dictionary(stored, limit))
+            else:
+                yield Frame(offset, len(stored), _decompress(decompressor, stored, limit))
         except (ArchiveError, zstandard.ZstdError) as error:
-            yield Frame(offset, len(frame), None, str(error))
+            yield Frame(offset, reader.position - offset, None, str(error))
 
 
 class _Reader:
     def __init__(self, stream: BinaryIO) -> None:
         self._stream, self.position = stream, 0
 
-    def skippable_content(self) -> bytes:
+    def skippable_pieces(self) -> Iterator[bytes]:
         size = int.from_bytes(self._take(4), "little")
-        if size > _MAX_DICTIONARY_BYTES:
-            raise ArchiveError(f"a skippable frame claims {size} bytes")
-        return self._take(size)
+        for done in range(0, size, _PIECE_BYTES):
+            yield self._take(min(size - done, _PIECE_BYTES))
 
-    def rest_of_frame(self, magic: bytes, max_bytes: int) -> bytes:
+    def frame_pieces(self, magic: bytes) -> Iterator[bytes]:
         """Follow the block headers to the frame's end, without decoding anything."""
         if magic != zstandard.FRAME_HEADER:
             raise ArchiveError("not a Zstandard frame")
-        frame = bytearray(magic + self._take(1))
-        frame += self._take(zstandard.frame_header_size(frame) - len(frame))
-        has_checksum = zstandard.get_frame_parameters(frame).has_checksum
+        start = magic + self._take(1)
+        start += self._take(zstandard.frame_header_size(start) - len(start))
+        yield start
         is_last = False
         while not is_last:
             header = self._take(3)
             fields = int.from_bytes(header, "little")
             is_last, kind, size = fields & 1, fields >> 1 & 3, fields >> 3
-            frame += header + self._take(1 if kind == _REPEAT_BLOCK else size)
-            if len(frame) > 2 * max_bytes:
-                raise ArchiveError(f"the frame holds more than {max_bytes} bytes")
-        return bytes(frame + self._take(4 * has_checksum))
+            yield header + self._take(1 if kind == _REPEAT_BLOCK else size)
+        yield self._take(4 * zstandard.get_frame_parameters(start).has_checksum)
 
     def _take(self, size: int) -> bytes:
         data = self._stream.read(size)
@@ -115,15 +121,37 @@ class _Reader:
         return data
 
 
-def _load_dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
+def _gathered(pieces: Iterator[bytes], max_bytes: int) -> bytes | None:
+    """Read all the pieces, and join them unless they exceed ``max_bytes``."""
+    kept, size = [], 0
+    for piece in pieces:
+        size += len(piece)
+        if size <= max_bytes:
+            kept.append(piece)
+    return b"".join(kept) if size <= max_bytes else None
+
+
+def _load_dictionary(content: bytes, max_bytes: int) -> zstandard.ZstdCompressionDict:
     if content.startswith(zstandard.FRAME_HEADER):
-        content = _decompress(zstandard.ZstdDecompressor(), content, _MAX_DICTIONARY_BYTES)
+        content = _decompress(zstandard.ZstdDecompressor(), content, max_bytes)
     if not content.startswith(_DICTIONARY_HEADER):
         raise ArchiveError("the leading frame holds no dictionary")
     return zstandard.ZstdCompressionDict(content)
 
 
 def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes, max_bytes: int) -> bytes:
-    if zstandard.frame_content_size(frame) > max_bytes:
-        raise ArchiveError(f"the frame holds more than {max_bytes} bytes")
-    return decompressor.decompress(frame, max_output_size=max_bytes)
+    declared = zstandard.frame_content_size(frame)
+    if declared > max_bytes:
+        raise _too_large(max_bytes)
+    if declared >= 0:
+        return decompressor.decompress(frame)
+    content = bytearray()
+    for piece in decompressor.read_to_iter(frame):
+        content += piece
+        if len(content) > max_bytes:
+            raise _too_large(max_bytes)
+    return bytes(content)
+
+
+def _too_large(max_bytes: int) -> ArchiveError:
+    return ArchiveError(f"the frame holds more than {max_bytes} bytes")

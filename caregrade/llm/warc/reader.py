@@ -23,10 +23,12 @@ RECORD_SCHEMA = (
 
 _BATCH_BYTES = 4 * 2**20
 _BATCH_ROWS = 4096
+# About the most that a Spark row can hold.
+_ROW_BYTES = 2**31 - 2**20
 
 
 def read_archives(
-    spark: SparkSession, path: str, *, strict: bool = True, max_record_bytes: int = 2**28
+    spark: SparkSession, path: str, *, strict: bool = True, max_record_bytes: int = _ROW_BYTES
 ) -> DataFrame:
     """One row for each record of the ``*.warc.zst`` files at or below ``path``.
 
@@ -34,7 +36,8 @@ def read_archives(
     lower case, ``payload`` is the content after any HTTP header, and ``payload_digest`` is the
     declared digest in hexadecimal. Checksums, mandatory fields, lengths and digests are verified.
     A record that fails, or exceeds ``max_record_bytes``, stops the job if ``strict``; otherwise it
-    gives a row with only its place and an ``error``. Empty files and folders give no rows.
+    gives a row with only its place and an ``error``, and reading goes on with the next. Lower that
+    limit for archives that are not trusted. Empty files and folders give no rows.
 
     Files are read in parallel. On local disks, HDFS, S3 and GCS a task streams its file and holds
     one record at a time; from any other store Spark hands it the whole file.

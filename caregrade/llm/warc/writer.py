@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrade.llm.batches import map_batches, whole_text
-from caregrade.llm.tables import save, working_tables
+from caregrade.llm.tables import Store, save, working_tables
 from caregrade.llm.warc.frames import compress_records
 from caregrade.llm.warc.records import format_record
 from caregrade.llm.warc.storage import STREAMED_SCHEMES, can_stream, locate
@@ -40,8 +40,9 @@ def write_archives(
 
     Of equal payloads with at least ``min_revisit_bytes``, those with the largest page id are
     responses and the others revisit one of them. A null id ranks lowest, null html is an empty
-    payload, and a null or empty URL is written as ``about:blank``. Other columns are ignored, and
-    no rows give no files. Records are dated ``captured_at``, by default now.
+    payload, and a null or empty URL is written as ``about:blank``. Repeated rows each get a record
+    with an id of its own. Other columns are ignored, and no rows give no files. Records are dated
+    ``captured_at``, by default now.
 
     Each task writes one file under a hidden name and renames it when it is whole, so a retried
     task replaces its own file. The list of files is stored last, as ``_manifest``, and returned:
@@ -73,26 +74,44 @@ def write_archives(
         whole_text("url").alias("url"),
         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("digest", F.sha1("payload"))
-    originals = (
-        rows.where(F.length("payload") >= min_revisit_bytes)
+    with working_tables(spark, "originals") as store:
+        marked = _with_originals(rows, min_revisit_bytes, store)
+        files = map_batches(marked, "file string, bytes long", write_file)
+        return save(files, f"{address}/_manifest")
+
+
+def _with_originals(rows: DataFrame, min_bytes: int, store: Store) -> DataFrame:
+    """Add the ``original`` of each repeated payload, and mark the one row that ``is_original``."""
+    originals = store(
+        rows.where(F.length("payload") >= min_bytes)
+        .groupBy("digest", "page_id", "url")
+        .count()
         .groupBy("digest")
-        .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
+        .agg(F.expr("max(struct(page_id, url, count)) AS original"), F.sum("count").alias("copies"))
         .where("copies > 1")
         .drop("copies")
     )
-    with working_tables(spark, "originals") as store:
-        # A stored table is broadcast if it is small, and otherwise joined with hot payloads split.
-        marked = rows.join(store(originals), "digest", "left")
-        files = map_batches(marked, "file string, bytes long", write_file)
-        return save(files, f"{address}/_manifest")
+    # A stored table is broadcast if it is small, and otherwise joined with hot payloads split.
+    is_original = F.expr("page_id <=> original.page_id AND url <=> original.url")
+    marked = rows.join(originals, "digest", "left").withColumn("is_original", is_original)
+    if originals.where("original.count > 1").isEmpty():
+        return marked
+
+    # Rows that are equal in every column can only be told apart once they are stored.
+    is_tied = F.expr("is_original AND original.count > 1")
+    tied = store(marked.where(is_tied).withColumn("serial", F.monotonically_increasing_id()))
+    firsts = store(tied.groupBy("digest").agg(F.min("serial").alias("first")))
+    untied = tied.join(firsts, "digest").withColumn("is_original", F.expr("serial = first"))
+    return marked.where(~is_tied).unionByName(untied.drop("serial", "first"))
 
 
 def _record(page: dict, date: str) -> bytes:
     original, digest = page["original"], page["digest"]
     is_revisit = original is not None and original["page_id"] != page["page_id"]
+    record_id = _original_id(page, digest, date) if page["is_original"] else f"<{uuid.uuid4().urn}>"
     headers = {
         "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": _record_id(page, digest, date),
+        "WARC-Record-ID": record_id,
         "WARC-Date": date,
         "WARC-Target-URI": _target(page),
         "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
@@ -107,7 +126,7 @@ def _record(page: dict, date: str) -> bytes:
         return format_record(headers, http_head + page["payload"])
     pointer = {
         "WARC-Profile": _IDENTICAL_PAYLOAD,
-        "WARC-Refers-To": _record_id(original, digest, date),
+        "WARC-Refers-To": _original_id(original, digest, date),
         "WARC-Refers-To-Target-URI": _target(original),
         "WARC-Refers-To-Date": date,
         REFERS_TO_PAGE_ID: original["page_id"],
@@ -115,7 +134,7 @@ def _record(page: dict, date: str) -> bytes:
     return format_record(headers | pointer, http_head)
 
 
-def _record_id(page: dict, digest: str, date: str) -> str:
+def _original_id(page: dict, digest: str, date: str) -> str:
     """An id that a revisit can work out for its original without seeing that record."""
     name = f"{page['page_id']} {digest} {date} {page['url']}"
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"

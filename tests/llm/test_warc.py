@@ -87,6 +87,38 @@ def test_large_equal_payloads_revisit_the_largest_id(spark, tmp_path):
         assert revisit.payload_digest == original.payload_digest
 
 
+def test_ties_on_the_largest_id_are_responses_and_every_record_has_its_own_id(spark, tmp_path):
+    html = "x" * 1000
+    rows = [(9, "http://a.test/", html), (9, "http://b.test/", html), (1, None, html), (2, "", "")]
+    write_archives(table(spark, PAGES, rows * 2), str(tmp_path))
+    records = {row.record_id: row for row in read_archives(spark, str(tmp_path)).collect()}
+    assert len(records) == 8
+    revisits = [row for row in records.values() if row.record_type == "revisit"]
+    assert [row.headers["page-id"] for row in revisits] == ["1", "1"]
+    for revisit in revisits:
+        assert records[revisit.headers["warc-refers-to"]].target_uri == "http://b.test/"
+
+
+def test_records_after_oversized_and_long_skippable_frames_are_read(spark, tmp_path):
+    frames = [
+        LEADING_FRAME,
+        frame(resource(random.randbytes(300_000))),
+        frame(resource(b"first")),
+        skippable(0x184D2A50, bytes(17 * 2**20)),
+        frame(resource(bytes(300_000)), write_content_size=False),
+        frame(resource(b"second")),
+    ]
+    (tmp_path / "large.warc.zst").write_bytes(b"".join(frames))
+    records = read_archives(spark, str(tmp_path), strict=False, max_record_bytes=1000)
+    too_large = "the frame holds more than 1000 bytes"
+    assert [row[1:] for row in rows_of(records, "offset", "frame_bytes", "payload", "error")] == [
+        (len(frames[1]), None, too_large),
+        (len(frames[2]), b"first", None),
+        (len(frames[4]), None, too_large),
+        (len(frames[5]), b"second", None),
+    ]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert write_archives(table(spark, PAGES, []), str(tmp_path)).isEmpty()
     (tmp_path / "empty.warc.zst").touch()
