@@ -8,13 +8,17 @@ A text belongs to the language whose profile is nearest by cosine. See Joshi, Ha
 Trigrams are weighted by the square root of their count, so a few common words or one repeated
 line cannot outweigh the rest. Weights are integers, which makes a result independent of how the
 rows are partitioned.
+
+A text's cosine grows with its number d of distinct trigrams, about as ``sqrt(1 - exp(-d / b))``,
+where the *breadth* b depends on the language. A filter learns each breadth from held-out texts, so
+that it rejects what scores far below texts of the same language and size.
 """
 
 from __future__ import annotations
 
 import hashlib
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrade.llm.batches import add_columns, map_batches, owners, text_blocks, whole_text
+from caregrade.llm.tables import working_tables
 
 UNDETERMINED = "und"
 
@@ -33,13 +38,20 @@ _TRIGRAMS_AT_ONCE = 256
 # Few enough that a row number and three letter numbers fit one 64-bit key.
 _BLOCK_ROWS = 256
 _BLOCK_BYTES = 2**19
+# One text in this many is held out, and a language needs so many to get a threshold of its own.
+_FOLDS = 5
+_MIN_HELD_OUT = 5
 
 
 class LanguageModel(NamedTuple):
-    """One unit-length prototype for each language, in the order of their names."""
+    """One unit-length prototype for each language, in the order of their names.
+
+    ``breadths`` has, for a filter, the breadth that nine tenths of a language's texts live up to.
+    """
 
     languages: list[str]
     prototypes: np.ndarray
+    breadths: Mapping[str, float] = {}
 
 
 def fit_languages(
@@ -51,49 +63,50 @@ def fit_languages(
     each time. Without usable rows the model has no language. More than ``max_languages``
     languages is an error, since the prototypes are sent to every task.
     """
-    if dimensions < 64 or dimensions % 8:
-        raise ValueError("dimensions must be a multiple of 8, and at least 64")
+    return _fit_prototypes(_count_labelled(documents), dimensions, max_languages)
 
-    def bundle_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            languages = batch["lang"].dictionary_encode()
-            counts = _TrigramCounts(
-                languages.indices.to_numpy(), batch["trigram"].to_numpy(), batch["n"].to_numpy()
-            )
-            profiles = _bundle(counts, len(languages.dictionary), dimensions)
-            yield {"lang": languages.dictionary, "profile": list(profiles)}
 
-    labelled = documents.where("lang IS NOT NULL").select(
-        F.col("lang").cast("string"), whole_text("text").alias("text")
-    )
-    counts = (
-        map_batches(labelled, "lang string, trigram long, n long", _count_by_language)
-        .groupBy("lang", "trigram")
-        .agg(F.sum("n").alias("n"))
-    )
-    profiles = (
-        map_batches(counts, "lang string, profile array<double>", bundle_by_language)
-        .select("lang", F.posexplode("profile"))
-        .groupBy("lang", "pos")
-        .agg(F.sum("col").alias("value"))
-        .groupBy("lang")
-        .agg(F.array_sort(F.collect_list(F.struct("pos", "value")))["value"].alias("profile"))
-        .limit(max_languages + 1)
+def fit_language_filter(
+    documents: DataFrame, *, dimensions: int = 2048, max_languages: int = 1000
+) -> LanguageModel:
+    """The model of :func:`fit_languages`, with a rejection threshold for each language.
+
+    A fifth of the labelled texts, chosen by hash so that copies stay together, is scored by
+    prototypes of the rest. Those that get their own label set their language's breadth. A
+    language with under five of them takes the breadth of all together, if there are five.
+    """
+    labelled = documents.where("lang IS NOT NULL").select(F.col("lang").cast("string"), "text")
+    is_held_out = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)) == 0
+    with working_tables(documents.sparkSession, "trigrams") as store:
+        learned = store(_summed(_count_labelled(labelled.where(~is_held_out))))
+        trial = _fit_prototypes(learned, dimensions, max_languages)
+        counts = learned.unionByName(_count_labelled(labelled.where(is_held_out)))
+        model = _fit_prototypes(counts, dimensions, max_languages)
+
+    # Rounding leaves few distinct values, so the exact percentile needs little memory.
+    log_breadth = "round(ln(n_trigrams / -log1p(-pow(least(score, 0.999), 2))), 2)"
+    measured = dict(
+        identify_languages(labelled.where(is_held_out), trial)
+        .where("lang_pred = lang AND score > 0")
+        .rollup("lang")
+        .agg(F.expr(f"exp(percentile({log_breadth}, 0.9))"), F.count("*").alias("n"))
+        .where(F.col("n") >= _MIN_HELD_OUT)
+        .drop("n")
         .collect()
     )
-    if len(profiles) > max_languages:
-        raise ValueError(f"the documents name more than {max_languages} languages")
-    profiles.sort()
-    prototypes = np.array([row.profile for row in profiles]).reshape(-1, dimensions)
-    return LanguageModel([row.lang for row in profiles], _unit_length(prototypes))
+    if not measured:
+        return model
+    breadths = {language: measured.get(language, measured[None]) for language in model.languages}
+    return model._replace(breadths=breadths)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score``: the nearest language and its cosine, clipped to 0..1.
+    """Add the nearest language, ``lang_pred``, its cosine ``score`` (0..1) and ``n_trigrams``.
 
-    Only the whole ``text`` is read, and each row is judged alone, so repeated rows agree. A null,
-    empty or letterless text is ``und`` with score 0, as is every text if the model has no
-    language. Ties go to the first name. Columns named like the new ones are replaced.
+    Only the whole ``text`` is read, and each row is judged alone, so repeated rows agree and no
+    rows give no rows. A null, empty or letterless text is ``und`` with score 0, as is every text
+    if the model has no language. Ties go to the first name. Columns named like the new ones are
+    replaced.
     """
 
     def predict(texts: pa.Array) -> Iterator[dict]:
@@ -102,29 +115,36 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
             counts = _count_trigrams(strings, np.arange(len(strings)))
             profiles = _bundle(counts, len(strings), model.prototypes.shape[1])
             cosines = np.round(_unit_length(profiles) @ model.prototypes.T, 9)
-            for text, row in zip(strings, cosines, strict=True):
+            sizes = np.bincount(counts.groups, minlength=len(strings))
+            for text, row, size in zip(strings, cosines, sizes, strict=True):
+                language, score = UNDETERMINED, 0.0
                 if model.languages and any(map(str.isalpha, text)):
-                    score = min(max(row.max(), 0.0), 1.0)
-                    yield {"lang_pred": model.languages[row.argmax()], "score": score}
-                else:
-                    yield {"lang_pred": UNDETERMINED, "score": 0.0}
+                    language, score = model.languages[row.argmax()], min(max(row.max(), 0.0), 1.0)
+                yield {"lang_pred": language, "score": score, "n_trigrams": size}
 
-    return add_columns(
-        documents, "lang_pred string, score double", lambda: predict, whole_text("text")
-    )
+    schema = "lang_pred string, score double, n_trigrams long"
+    return add_columns(documents, schema, lambda: predict, whole_text("text"))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, *, sigmas: float = 3) -> DataFrame:
-    """The rows, with their own columns, whose text is in one of the model's languages.
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, *, tolerance: float = 0.55, sigmas: float = 3
+) -> DataFrame:
+    """The rows, with their own columns, whose whole text is in one of the model's languages.
 
-    The cosine of unrelated profiles has a standard deviation of ``1 / sqrt(dimensions)``, and a
-    text must score ``sigmas`` times that. Null, empty and letterless texts always go. A model
-    without languages can reject nothing else.
+    A text must score ``tolerance`` times what its language's breadth gives for a text of its size,
+    if the model is a filter's. It must also score ``sigmas`` times ``1 / sqrt(dimensions)``, the
+    standard deviation of unrelated profiles. Null, empty and letterless texts always go, and a
+    model without languages can reject nothing else. No rows give no rows.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
+    threshold = F.lit(sigmas / model.prototypes.shape[1] ** 0.5)
+    if model.breadths:
+        breadths = F.create_map(*(F.lit(part) for pair in model.breadths.items() for part in pair))
+        usual = F.sqrt(-F.expm1(-F.col("n_trigrams") / breadths[F.col("lang_pred")]))
+        threshold = F.greatest(threshold, tolerance * usual)
     judged = identify_languages(documents.select("text", F.struct("*").alias("row")), model)
-    return judged.where(F.col("score") > sigmas / model.prototypes.shape[1] ** 0.5).select("row.*")
+    return judged.where(F.col("score") > threshold).select("row.*")
 
 
 class _TrigramCounts(NamedTuple):
@@ -135,6 +155,48 @@ class _TrigramCounts(NamedTuple):
     counts: np.ndarray
 
 
+def _count_labelled(documents: DataFrame) -> DataFrame:
+    """Partial counts ``n`` of each ``trigram`` in the texts of each ``lang``."""
+    labelled = documents.where("lang IS NOT NULL").select(
+        F.col("lang").cast("string"), whole_text("text").alias("text")
+    )
+    return map_batches(labelled, "lang string, trigram long, n long", _count_by_language)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("lang", "trigram").agg(F.sum("n").alias("n"))
+
+
+def _fit_prototypes(counts: DataFrame, dimensions: int, max_languages: int) -> LanguageModel:
+    if dimensions < 64 or dimensions % 8:
+        raise ValueError("dimensions must be a multiple of 8, and at least 64")
+
+    def bundle_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            languages = batch["lang"].dictionary_encode()
+            counts = _TrigramCounts(
+                languages.indices.to_numpy(), batch["trigram"].to_numpy(), batch["n"].to_numpy()
+            )
+            profiles = _bundle(counts, len(languages.dictionary), dimensions)
+            yield {"lang": languages.dictionary, "profile": list(profiles)}
+
+    profiles = (
+        map_batches(_summed(counts), "lang string, profile array<double>", bundle_by_language)
+        .select("lang", F.posexplode("profile"))
+        .groupBy("lang", "pos")
+        .agg(F.sum("col").alias("value"))
+        .groupBy("lang")
+        .agg(F.array_sort(F.collect_list(F.struct("pos", "value")))["value"].alias("profile"))
+        .limit(max_languages + 1)
+        .collect()
+    )
+    if len(profiles) > max_languages:
+        raise ValueError(f"the documents name more than {max_languages} languages")
+    profiles.sort()
+    prototypes = np.array([row.profile for row in profiles]).reshape(-1, dimensions)
+    return LanguageModel([row.lang for row in profiles], _unit_length(prototypes))
+
+
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         done = 0

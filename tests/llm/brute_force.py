@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import math
 import re
+import statistics
 import string
 import unicodedata
 from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
+import numpy as np
 import xxhash
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -114,16 +117,25 @@ def validated_spans(text: str | None) -> list[tuple[str, int, int]]:
     ]
 
 
+def anchors(labelled: Iterable[tuple], per_language: int = 20) -> tuple[str, ...]:
+    holders = defaultdict(Counter)
+    for lang, text in labelled:
+        holders[lang].update(set(bare_words(text)))
+    ranked = (sorted((-n, word) for word, n in own.items() if n > 1) for own in holders.values())
+    return tuple(sorted({word for own in ranked for _, word in own[:per_language]}))
+
+
 def spot_signatures(text: str | None, anchors: Sequence[str], chain: int = 2, distance: int = 1):
-    words = bare_words(text)
+    words, anchors = bare_words(text), set(anchors)
 
-    def content_after(place: int) -> list[str]:
-        return [word for word in words[place + 1 :] if word not in anchors]
+    def signature(place: int) -> tuple[str, ...]:
+        content = (words[at] for at in range(place + 1, len(words)) if words[at] not in anchors)
+        return words[place], *itertools.islice(content, distance - 1, chain * distance, distance)
 
-    spots = [place for place, word in enumerate(words) if word in anchors and content_after(place)]
     return Counter(
-        (words[place], *content_after(place)[distance - 1 :: distance][:chain])
-        for place in spots or range(len(words))
+        signature(place)
+        for place, word in enumerate(words)
+        if word in anchors or anchors.isdisjoint(words[max(place - 8, 0) : place + 9])
     )
 
 
@@ -131,6 +143,79 @@ def multiset_jaccard(left: Counter, right: Counter) -> float:
     return (left & right).total() / (left | right).total() if left or right else 1.0
 
 
+def language_profile(texts: Iterable[str]) -> np.ndarray:
+    """The unit-length bundle of the texts' trigrams, each bound from rotated letter vectors."""
+
+    def vector(letter: str, turns: int) -> np.ndarray:
+        random = np.frombuffer(hashlib.shake_128(b"%d" % ord(letter)).digest(256), np.uint8)
+        return np.roll(1 - 2.0 * np.unpackbits(random), 8 * turns)
+
+    padded = [f" {word} " for text in texts for word in text.lower().split()]
+    counts = Counter(word[at : at + 3] for word in padded for at in range(len(word) - 2))
+    bundle = sum(
+        round(4 * math.sqrt(n)) * vector(a, 2) * vector(b, 1) * vector(c, 0)
+        for (a, b, c), n in counts.items()
+    )
+    return bundle / np.linalg.norm(bundle)
+
+
+def host_and_path(url: str | None) -> tuple[str, str]:
+    found = re.search(r"://([^/?#]*)([^?#]*)", url or "")
+    return (found[1].translate(_LOWER), found[2]) if found else ("", "")
+
+
+def longest_rule(rules: Iterable[str], host: str, path: str) -> str | None:
+    def fits(rule: str) -> bool:
+        domain, _, start = rule.partition("/")
+        return f".{host}".endswith(f".{domain}") and path.startswith(f"/{start}")
+
+    return max(filter(fits, rules), key=lambda rule: (len(rule), rule.index("/")), default=None)
+
+
+def host_posteriors(outcomes: Iterable[tuple[str, bool]]) -> dict[str, np.ndarray]:
+    """Alpha and beta of hosts whose suffix is one label; a node is the names above it."""
+
+    def spread_at(depth: int) -> float:
+        excess = possible = 0
+        for parent in {node[:-1] for node in evidence if len(node) == depth}:
+            family = [pages for node, pages in evidence.items() if node[:-1] == parent]
+            if len(family) > 1:
+                rates = [float(pages[0] / pages.sum()) for pages in family]
+                chance = statistics.fmean(1 / pages.sum() for pages in family)
+                mean, observed = statistics.fmean(rates), statistics.variance(rates)
+                per_page = mean * (1 - mean) + observed / len(family)
+                excess += observed - per_page * chance
+                possible += per_page * (1 - chance)
+        return min(max(excess / possible, 1 / 1001), 1 / 2) if possible else 1 / 11
+
+    evidence, passed_up, spreads = defaultdict(lambda: np.zeros(2)), {}, {}
+    for host, bad in outcomes:
+        labels = host.split(".")
+        evidence[labels[-1], ".".join(labels[-2:]), host] += (bad, not bad)
+    for depth in (3, 2, 1):
+        spreads[depth] = spread_at(depth)
+        for node in [node for node in evidence if len(node) == depth]:
+            passed_up[node] = evidence[node] / (1 + (evidence[node].sum() - 1) * spreads[depth])
+            evidence[node[:-1]] += passed_up[node]
+
+    def posterior(node: tuple) -> np.ndarray:
+        if not node:
+            return evidence[node] + 0.5
+        others, spread = posterior(node[:-1]) - passed_up[node], spreads[len(node)]
+        strength = 1 / (spread + (1 - spread) / (others.sum() + 1)) - 1
+        return strength * others / others.sum() + evidence[node]
+
+    return {node[-1]: posterior(node) for node in evidence if len(node) == 3}
+
+
+def beta_share_below(alpha: float, beta: float, value: float) -> float:
+    """The beta distribution's probability below a value, summed over a grid of log-odds."""
+    odds = np.linspace(-60, 60, 240_001)
+    logs = -alpha * np.logaddexp(0, -odds) - beta * np.logaddexp(0, odds)
+    density = np.exp(logs - logs.max())
+    return density[odds < math.log(value / (1 - value))].sum() / density.sum()
+
+
 def periodic_runs(words: Sequence[str], min_words: int = 12) -> list[tuple[int, int, int]]:
     """Each run's start, length and period, from trying every period at every word."""
     periods = {}

@@ -1,14 +1,32 @@
 import math
 import random
+import string
 from collections import Counter
 
 import pytest
 
-from caregrade.llm.language import fit_languages, identify_languages, keep_identified
+from caregrade.llm.language import (
+    fit_language_filter,
+    fit_languages,
+    identify_languages,
+    keep_identified,
+)
+from caregrade.llm.tables import read_table
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, by_id, documents, prose, table, with_clashes
 
 LABELLED = "lang string, text string"
 
+# Made-up sentences in Italian, Finnish and Polish.
+FOREIGN = (
+    "la città si riempie di persone che vanno al mercato per comprare frutta fresca e verdura"
+    " mentre i bambini giocano nella piazza davanti alla chiesa e gli anziani parlano del tempo",
+    "aamulla aurinko nousi järven takaa ja kylän asukkaat lähtivät metsään poimimaan marjoja"
+    " sillä kesä oli ollut lämmin ja sateinen joten sato näytti tänä vuonna erityisen hyvältä",
+    "wczoraj wieczorem poszliśmy nad rzekę żeby popatrzeć jak rybacy wracają do portu a potem"
+    " długo rozmawialiśmy przy herbacie o książkach które przeczytaliśmy podczas ostatniej zimy",
+)
+
 
 @pytest.fixture(scope="module")
 def training():
@@ -47,6 +65,44 @@ def test_score_estimates_the_cosine_of_trigram_weights(spark, model, training):
     assert scores == [pytest.approx(exact, abs=0.05)]
 
 
+def test_scores_equal_those_of_plain_binding_and_bundling(spark, model, training):
+    chance = random.Random(7)
+    texts = [prose(chance, size, lang).title() for lang in SYLLABLES for size in (1, 30, 400)]
+    prototypes = {
+        name: brute_force.language_profile(text for lang, text in training if lang == name)
+        for name in model.languages
+    }
+    found = sorted(identify_languages(documents(spark, texts), model).collect())
+    for row, text in zip(found, texts, strict=True):
+        profile = brute_force.language_profile([text])
+        score, lang = max((profile @ prototype, name) for name, prototype in prototypes.items())
+        assert (row.lang_pred, row.score) == (lang, pytest.approx(score, abs=1e-8))
+
+
+def test_learned_thresholds_reject_junk_and_keep_clean_texts(spark, medium_folder):
+    chance, clean = random.Random(8), read_table(spark, medium_folder, "documents")
+    noise = ["".join(chance.choices(string.ascii_lowercase, k=n % 8 + 2)) for n in range(9000)]
+    junk = [
+        " ".join(chance.choices(vocabulary, k=size))
+        for vocabulary in (noise, *map(str.split, FOREIGN))
+        for size in (10, 30, 100, 3000) * 25
+    ]
+    mislabelled = table(spark, LABELLED, [("en", text) for text in junk[:100:3]])
+    seen, unseen = (clean.where(f"doc_id % 2 = {half}").select("lang", "text") for half in (0, 1))
+    model = fit_language_filter(seen.union(mislabelled))
+
+    kept = by_id(keep_identified(documents(spark, junk), model), "doc_id")
+    assert max(Counter(doc_id // 100 for doc_id in kept).values(), default=0) <= 5
+    assert keep_identified(unseen, model).count() >= 0.99 * unseen.count()
+
+
+def test_a_filter_learns_its_prototypes_from_all_texts(spark, model, training):
+    rare = ("el", "καλημέρα κόσμε, τι κάνεις σήμερα")
+    learned = fit_language_filter(table(spark, LABELLED, [*training, rare]))
+    assert learned.languages == list(learned.breadths) == ["de", "el", "en", "ru"]
+    assert (learned.prototypes[[0, 2, 3]] == model.prototypes).all()
+
+
 def test_the_whole_text_decides(spark, model):
     chance = random.Random(4)
     text = prose(chance, 5000, "en") + " " + prose(chance, 100_000, "ru")
