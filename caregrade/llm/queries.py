@@ -11,16 +11,26 @@ from caregrade.llm.katz import fit_katz, score_corpus
 from caregrade.llm.language import fit_languages, identify_languages
 from caregrade.llm.licenses import LICENSE_NAMES, scan_licenses
 from caregrade.llm.near_duplicates import group_near_duplicates
+from caregrade.llm.page_outcomes import label_pages
 from caregrade.llm.pii.examples import synthetic_examples
 from caregrade.llm.pii.model import fit_span_model
 from caregrade.llm.pii.redaction import find_personal_data
 from caregrade.llm.simhash import group_simhashes, simhash_texts
 from caregrade.llm.tables import read_table
+from caregrade.llm.url_filter import ALLOW, BLOCK, Rules, judge_urls
 from caregrade.llm.vocabulary import learn_corpus
 from caregrade.llm.warc.reader import read_archives
 from caregrade.llm.warc.writer import PAGE_ID, REFERS_TO_PAGE_ID, write_archives
 from caregrade.sources.files import scratch_folder
 
+URL_RULES = {
+    "org/": ALLOW,
+    "example.org/es/": BLOCK,
+    "example.org/en/1": BLOCK,
+    "com/fr/": ALLOW,
+    "com/de/": BLOCK,
+}
+
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language, learned from four fifths of the documents."""
@@ -39,6 +49,12 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
+def url_verdicts(spark: SparkSession, folder: str, rules: Rules = URL_RULES) -> DataFrame:
+    """Each page's verdict, by the longest fitting rule or else by its host's reputation."""
+    pages = read_table(spark, folder, "pages")
+    return judge_urls(pages.select("page_id", "url"), label_pages(pages), rules).drop("url")
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document names a licence exactly, and the labels of all its notices."""
     scanned = scan_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))

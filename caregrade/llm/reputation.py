@@ -10,7 +10,7 @@ for its whole domain. Priors then travel down, each without the evidence of the
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +19,8 @@ from pyspark.sql import functions as F
 
 from caregrade.llm.batches import add_columns
 from caregrade.llm.beta import beta_quantile
-from caregrade.llm.tables import keep, working_tables
-
-# Common public suffixes of more than one label; any last label is a suffix too.
-COMPOUND_SUFFIXES = tuple(
-    """
-    ac.jp ac.uk blogspot.com co.in co.jp co.kr co.nz co.uk co.za com.ar com.au com.br com.cn
-    com.mx com.tr edu.au github.io gov.au gov.uk net.au org.au org.uk
-    """.split()
-)
+from caregrade.llm.domains import COMMON_SUFFIXES, Suffixes, with_domains
+from caregrade.llm.tables import Store, keep, working_tables
 
 # A prior is worth between one and a thousand pages, and ten where no siblings tell otherwise.
 _MIN_SPREAD, _DEFAULT_SPREAD, _MAX_SPREAD = 1 / 1001, 1 / 11, 1 / 2
@@ -35,7 +28,7 @@ _LEVELS = ("site", "domain", "suffix", "crawl")
 
 
 def rate_hosts(
-    outcomes: DataFrame, *, confidence: float = 0.95, suffixes: Collection[str] = COMPOUND_SUFFIXES
+    outcomes: DataFrame, *, confidence: float = 0.95, suffixes: Suffixes = COMMON_SUFFIXES
 ) -> DataFrame:
     """Rate each ``host`` from rows that say whether one of its pages is ``bad``.
 
@@ -45,7 +38,7 @@ def rate_hosts(
 
     A null outcome is no evidence but still has its host rated, by the prior if need be. Repeated
     rows count each time. A null host is the empty one. Hosts that differ only in user name, port
-    or a final dot are one site, and an IP address is its own domain.
+    or a final dot are one site, and an IP address is its own domain. No rows give no rows.
     """
     if not 0 < confidence < 1:
         raise ValueError("confidence must be in (0, 1)")
@@ -59,7 +52,7 @@ def rate_hosts(
         F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
     )
     with working_tables(outcomes.sparkSession, "reputation") as store:
-        hosts = store(_with_lineage(counts, suffixes))
+        hosts = store(_with_lineage(counts, suffixes, store))
         nodes, below = store(_total(hosts, _LEVELS, F.lit(1))), []
         for level in range(1, len(_LEVELS)):
             parent = _LEVELS[level:]
@@ -77,26 +70,10 @@ def rate_hosts(
         return keep(bounded, "hosts")
 
 
-def _with_lineage(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
-    site = F.col("site")
-    is_address = site.rlike(r"^([0-9.]*|\[.*\])$")
-    suffix_labels = F.lit(1)
-    for labels in sorted({suffix.count(".") + 1 for suffix in suffixes} - {1}):
-        listed = [suffix for suffix in suffixes if suffix.count(".") + 1 == labels]
-        is_listed = F.substring_index(site, ".", -labels).isin(listed)
-        suffix_labels = F.when(is_listed, labels).otherwise(suffix_labels)
-
-    def last(labels: Column) -> Column:
-        return F.call_function("substring_index", site, F.lit("."), -labels)
-
-    bare = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:[0-9]*)?$", "")
-    return hosts.withColumn("site", bare).withColumns(
-        {
-            "domain": F.when(is_address, site).otherwise(last(suffix_labels + 1)),
-            "suffix": F.when(is_address, "").otherwise(last(suffix_labels)),
-            "crawl": F.lit(0),
-        }
-    )
+def _with_lineage(hosts: DataFrame, suffixes: Suffixes, store: Store) -> DataFrame:
+    site = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:[0-9]*)?$", "")
+    sites = store(hosts.withColumn("site", site))
+    return sites.join(with_domains(sites, suffixes, store), "site").withColumn("crawl", F.lit(0))
 
 
 def _total(nodes: DataFrame, keys: tuple[str, ...], weight: Column) -> DataFrame:

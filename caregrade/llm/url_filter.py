@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from caregrade.frames import constant_rows
 from caregrade.llm.batches import unused_name, whole_text
-from caregrade.llm.reputation import COMPOUND_SUFFIXES, rate_hosts
+from caregrade.llm.domains import COMMON_SUFFIXES, Suffixes, host_tails
+from caregrade.llm.reputation import rate_hosts
+from caregrade.llm.tables import Store, keep, working_tables
+
+Rules = DataFrame | Mapping[str, str]
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -19,61 +25,50 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 def judge_urls(
     pages: DataFrame,
     outcomes: DataFrame,
-    rules: Mapping[str, str] | None = None,
+    rules: Rules | None = None,
     *,
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
-    suffixes: Collection[str] = COMPOUND_SUFFIXES,
+    suffixes: Suffixes = COMMON_SUFFIXES,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``least_bad_rate``.
 
-    ``rules`` maps a host and path, such as ``example.org/ads/``, to ``allow`` or ``block``. A rule
-    fits that host and its subdomains where the ``url``'s path starts with its own. The longest
-    decides, and of equally long ones that with the longer host. Without a rule, a URL is blocked
-    if its host's share of bad pages exceeds ``max_bad_rate`` with the given ``confidence``.
-    ``outcomes`` holds the evidence for that: a ``url`` and whether it was ``bad``, or null. Rules
-    are tried one by one for each row, which suits hand-written lists of up to some hundreds.
+    ``rules`` gives each ``rule``, a host and path such as ``example.org/ads/``, the ``verdict``
+    ``allow`` or ``block``, as a table of any size or as a mapping. A rule fits that host and its
+    subdomains where the ``url``'s path starts with its own. The longest decides, and of equally
+    long ones that with the longer host; one listed with both verdicts blocks. Without a rule, a
+    URL is blocked if its host's share of bad pages exceeds ``max_bad_rate`` with the given
+    ``confidence``. ``outcomes`` is the evidence: a ``url`` and whether it was ``bad``, or null.
 
     A URL that is null or has no ``://`` has the empty host and path, and that host is rated like
-    any other. Each row of ``pages`` gives one row. Columns named like the new ones are replaced.
+    any other. URLs are read whole. Each row of ``pages`` gives one row, repeated or not, and no
+    rows give no rows. Columns named like the new ones are replaced.
     """
-    rules = rules or {}
-    for name, verdict in rules.items():
-        if "/" not in name[1:] or verdict not in (ALLOW, BLOCK):
-            raise ValueError(f"a rule maps 'host/path' to allow or block, unlike {name!r}")
-
-    evidence = outcomes.select(url_host("url").alias("host"), F.col("bad").cast("boolean"))
-    unlabelled = pages.select(url_host("url").alias("host"))
-    hosts = rate_hosts(
-        evidence.unionByName(unlabelled, allowMissingColumns=True),
-        confidence=confidence,
-        suffixes=suffixes,
-    )
-    # The ratings are a stored table: broadcast if it is small, else joined with hot hosts split.
-    name = unused_name()
-    rating = F.col(name)
-    ratings = hosts.select(F.struct("host", "bad_rate", "least_bad_rate").alias(name))
     parsed = pages.withColumns({"host": url_host("url"), "path": url_path("url")})
-    ruling = _longest_fitting_rule(rules)
-    reputation = F.when(rating["least_bad_rate"] > max_bad_rate, BLOCK).otherwise(ALLOW)
-    return (
-        parsed.join(ratings, F.col("host") == rating["host"], "left")
-        .withColumns(
-            {
-                "rule": ruling["rule"],
-                "verdict": F.coalesce(ruling["verdict"], reputation),
-                "bad_rate": rating["bad_rate"],
-                "least_bad_rate": rating["least_bad_rate"],
-            }
+    evidence = outcomes.select(url_host("url").alias("host"), F.col("bad").cast("boolean"))
+    with working_tables(pages.sparkSession, "urls") as store:
+        rules = _checked_rules(pages.sparkSession, {} if rules is None else rules, store)
+        places = store(parsed.select("host", "path").distinct())
+        evidence = evidence.unionByName(places.select("host"), allowMissingColumns=True)
+        hosts = rate_hosts(evidence, confidence=confidence, suffixes=suffixes)
+        reputation = F.when(F.col("least_bad_rate") > max_bad_rate, BLOCK).otherwise(ALLOW)
+        # The ratings are stored: broadcast if they are small, else joined with hot hosts split.
+        judged = keep(
+            places.join(_longest_fitting_rules(places, rules, store), ["host", "path"], "left")
+            .join(hosts.select("host", "bad_rate", "least_bad_rate"), "host")
+            .withColumn("verdict", F.coalesce("verdict", reputation)),
+            "verdicts",
         )
-        .drop(name)
-    )
+    name = unused_name()
+    found = F.col(name)
+    is_same = (F.col("host") == found["host"]) & (F.col("path") == found["path"])
+    joined = parsed.join(judged.select(F.struct("*").alias(name)), is_same, "left")
+    return joined.withColumns({column: found[column] for column in judged.columns}).drop(name)
 
 
 def url_host(column: str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
-    host = F.regexp_extract(whole_text(column), _HOST_AND_PATH, 1)
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return _ascii_lower(F.regexp_extract(whole_text(column), _HOST_AND_PATH, 1))
 
 
 def url_path(column: str) -> Column:
@@ -81,11 +76,43 @@ def url_path(column: str) -> Column:
     return F.regexp_extract(whole_text(column), _HOST_AND_PATH, 2)
 
 
-def _longest_fitting_rule(rules: Mapping[str, str]) -> Column:
-    rulings = []
-    for name in sorted(rules, key=lambda name: (-len(name), -name.index("/"))):
-        host, path = name.split("/", 1)
-        on_host = (F.col("host") == host) | F.col("host").endswith(f".{host}")
-        ruling = F.struct(F.lit(name).alias("rule"), F.lit(rules[name]).alias("verdict"))
-        rulings.append(F.when(on_host & F.col("path").startswith(f"/{path}"), ruling))
-    return F.coalesce(*rulings, F.lit(None).cast("struct<rule: string, verdict: string>"))
+def _checked_rules(spark: SparkSession, rules: Rules, store: Store) -> DataFrame:
+    """Each distinct ``rule``, with its ``verdict`` and its ``rule_host`` in lower case."""
+    if not isinstance(rules, DataFrame):
+        schema = StructType.fromDDL("rule string, verdict string")
+        rules = constant_rows(spark, list(rules.items()), schema)
+    is_valid = F.col("rule").rlike("^[^/]+/") & F.col("verdict").isin(ALLOW, BLOCK)
+    if invalid := rules.where(~F.coalesce(is_valid, F.lit(False))).first():
+        raise ValueError(f"a rule maps 'host/path' to allow or block, unlike {invalid.rule!r}")
+    host = _ascii_lower(F.substring_index("rule", "/", 1))
+    rule = F.concat(host, F.substr("rule", F.length(host) + 1))
+    return store(
+        rules.groupBy(rule.alias("rule"), host.alias("rule_host")).agg(
+            F.when(F.bool_or(F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW).alias("verdict")
+        )
+    )
+
+
+def _longest_fitting_rules(places: DataFrame, rules: DataFrame, store: Store) -> DataFrame:
+    """The deciding rule of each host and path that has one, by two joins on equal keys.
+
+    The first tells at which lengths a host's rules cut a path, so the second finds a rule by its
+    whole name. A host with very many rules therefore costs its pages one row for each length.
+    """
+    cut = F.length("rule") - F.length("rule_host")
+    cuts = store(rules.groupBy("rule_host").agg(F.collect_set(cut).alias("cuts")))
+    ruling = F.struct(F.length("rule"), F.length("rule_host"), "rule", "verdict")
+    return (
+        places.withColumn("rule_host", F.explode(host_tails("host", cuts, "rule_host")))
+        .join(cuts, "rule_host")
+        .withColumn("cut", F.expr("explode(filter(cuts, cut -> cut <= length(path)))"))
+        .select("host", "path", F.expr("rule_host || left(path, cut) AS rule"))
+        .join(rules, "rule")
+        .groupBy("host", "path")
+        .agg(F.max(ruling).alias("ruling"))
+        .select("host", "path", "ruling.rule", "ruling.verdict")
+    )
+
+
+def _ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

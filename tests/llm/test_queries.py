@@ -11,6 +11,8 @@ import tiktoken
 
 from caregrade.llm import queries
 from caregrade.llm.bpe import SPLIT_PATTERN, read_ranks
+from caregrade.llm.page_outcomes import label_pages
+from caregrade.llm.tables import read_table
 from tests.comparing import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import by_id
@@ -56,6 +58,20 @@ def test_likelihoods(spark, medium_folder, sample):
         assert row[5:7] == pytest.approx((add_one, plain.score(doc["text"])), rel=1e-9)
 
 
+def test_url_verdicts(spark, medium_folder):
+    pages = rows_of(label_pages(read_table(spark, medium_folder, "pages")), "page_id", "url", "bad")
+    places = [brute_force.host_and_path(url) for _, url, _ in pages]
+    outcomes = ((host, page[2]) for (host, _), page in zip(places, pages, strict=True))
+    posteriors = brute_force.host_posteriors(outcomes)
+    found = rows_of(queries.url_verdicts(spark, medium_folder))
+    for row, (host, path) in zip(found, places, strict=True):
+        rule = brute_force.longest_rule(queries.URL_RULES, host, path)
+        alpha, beta = posteriors[host]
+        otherwise = "block" if brute_force.beta_share_below(alpha, beta, 0.5) < 0.05 else "allow"
+        assert row[1:5] == (host, path, rule, queries.URL_RULES.get(rule, otherwise))
+        assert row[5] == pytest.approx(alpha / (alpha + beta))
+
+
 def test_licenses(spark, medium_folder, sample):
     found = rows_of(queries.document_licenses(spark, medium_folder))
     for row, doc in zip(found, sample, strict=True):

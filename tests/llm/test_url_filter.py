@@ -1,3 +1,4 @@
+import itertools
 import math
 import random
 
@@ -5,10 +6,15 @@ import numpy as np
 import pytest
 
 from caregrade.llm.beta import beta_quantile
+from caregrade.llm.domains import COMMON_SUFFIXES, read_suffix_list, with_domains
+from caregrade.llm.page_outcomes import label_pages
+from caregrade.llm.queries import url_verdicts
 from caregrade.llm.reputation import rate_hosts
+from caregrade.llm.tables import working_tables
 from caregrade.llm.url_filter import judge_urls
 from tests.comparing import rows_of
-from tests.llm.corpora import by_id, table, with_clashes
+from tests.llm import brute_force
+from tests.llm.corpora import by_id, prose, table, with_clashes
 
 PAGES, OUTCOMES = "page_id long, url string", "url string, bad boolean"
 
@@ -90,6 +96,93 @@ def test_shrinkage_beats_raw_rates_and_bounds_hold(spark):
     assert 7 < np.mean([row.alpha + row.beta - row.labelled for row in rated]) < 20
 
 
+def test_posteriors_equal_a_plain_version(spark):
+    chance, rows = random.Random(2), []
+    for suffix, domain, number in itertools.product(("com", "org", "test"), range(6), range(4)):
+        rate = chance.betavariate(1 + domain, 2 + len(suffix))
+        host = f"h{number}.d{domain}.{suffix}"
+        rows += [(host, chance.random() < rate) for _ in range(chance.randint(1, 40))]
+    expected = brute_force.host_posteriors(rows)
+    rated = rate_hosts(table(spark, "host string, bad boolean", rows)).collect()
+    assert len(rated) == len(expected)
+    for row in rated:
+        assert (row.alpha, row.beta) == pytest.approx(tuple(expected[row.host]), rel=1e-9)
+        below = brute_force.beta_share_below(row.alpha, row.beta, row.least_bad_rate)
+        assert below == pytest.approx(0.05, abs=1e-3)
+
+
+def test_content_alone_decides_which_host_is_blocked(spark, tmp_path):
+    # The hosts and their pages are made up for the test.
+    chance = random.Random(3)
+    words_by_host = {"garden.example.net": 9, "casino-pills.example.net": 90, "news.test": 90}
+    page = "<nav>{0}</nav><p>Welcome to {0}. {1}</p><footer>{0} {2}</footer>"
+    rows = [
+        (f"http://{host}/{n}", page.format(host, prose(chance, words), prose(chance, 99)))
+        for host, words in words_by_host.items()
+        for n in range(20)
+    ] + [(None, None), ("no scheme", "")]
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    table(spark, f"{PAGES}, html string", numbered).write.parquet(f"{tmp_path}/pages.parquet")
+    found = url_verdicts(spark, str(tmp_path))
+    assert by_id(found, "verdict") == ["block"] * 20 + ["allow"] * 42
+    assert rows_of(found, "host", "path", "rule")[:2] == [("", "", None)] * 2
+
+
+def test_thin_and_garbled_pages_are_bad(spark):
+    text = "word " * 50
+    cases = {
+        f"<p>{text}</p>": False,
+        f"<HEADER>{text}</HEADER><!-- {text} --><script>{text}": True,
+        text.replace("word", "word$$$"): True,
+        "<script>" * 100_000: True,
+        "": True,
+        None: None,
+    }
+    pages = with_clashes(table(spark, "page_id long, html string", enumerate(cases)), "bad")
+    assert by_id(label_pages(pages), "bad") == list(cases.values())
+
+
+def test_a_hundred_thousand_rules_are_joined(spark):
+    names = [*(f"s{n}.test/" for n in range(50_000)), *(f"big.test/{n}" for n in range(50_000))]
+    rules = {name: ("allow", "block")[number % 2] for number, name in enumerate(names)}
+    urls = [
+        *(f"http://www.{prefix}{n}.test/x" for prefix in ("s", "xs") for n in (0, 49_999, 50_000)),
+        *(f"http://big.test/{n}" for n in (7, 49_998, 50_001, 1_234_567, "other")),
+        f"http://{'a.' * 20_000}big.test/11",
+    ]
+    listed = [*rules.items(), ("BIG.test/49998", "block")]
+    judged = judge_urls(
+        table(spark, PAGES, enumerate(urls)),
+        table(spark, OUTCOMES, []),
+        table(spark, "rule string, verdict string", listed),
+    )
+    expected = [brute_force.longest_rule(rules, *brute_force.host_and_path(url)) for url in urls]
+    verdicts = {**rules, "big.test/49998": "block", None: "allow"}
+    assert by_id(judged, "rule") == expected
+    assert by_id(judged, "verdict") == [verdicts[rule] for rule in expected]
+
+
+def test_suffix_lists_have_wildcards_exceptions_and_international_names(spark, tmp_path):
+    def domains_of(sites, suffixes):
+        with working_tables(spark, "test") as store:
+            found = with_domains(table(spark, "site string", zip(sites)), suffixes, store)
+            return {site: (domain, suffix) for site, domain, suffix in found.collect()}
+
+    (tmp_path / "list.dat").write_text("// Made up\n\nuk\nco.uk note\n*.ck\n!www.ck\n公司.cn\n")
+    cases = {
+        "a.b.co.uk": ("b.co.uk", "co.uk"),
+        "co.uk": ("co.uk", "co.uk"),
+        "a.b.any.ck": ("b.any.ck", "any.ck"),
+        "a.www.ck": ("www.ck", "ck"),
+        "a.b.公司.cn": ("b.公司.cn", "公司.cn"),
+        "a.b.xn--55qx5d.cn": ("b.xn--55qx5d.cn", "xn--55qx5d.cn"),
+        "a.b.co.il": ("co.il", "il"),
+        "192.0.2.1": ("192.0.2.1", ""),
+    }
+    assert domains_of(cases, read_suffix_list(spark, f"{tmp_path}/list.dat")) == cases
+    assert domains_of(["a.b.co.il"], COMMON_SUFFIXES) == {"a.b.co.il": ("b.co.il", "co.il")}
+
+
 def test_no_pages_give_no_rows(spark):
     assert judge_urls(table(spark, PAGES, []), table(spark, OUTCOMES, [])).collect() == []
 
