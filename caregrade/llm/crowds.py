@@ -81,7 +81,8 @@ def thin_crowds(
     crowd = store(crowded.select("node").distinct())
     if crowd.isEmpty():
         return None
-    postings = store(_postings(sets.join(broadcast_if_small(crowd), "node"), threshold, store))
+    crowd_sets = sets.join(broadcast_if_small(crowd), "node")
+    postings = store(rarest_elements(crowd_sets, threshold, store))
 
     is_rare = F.col("holders") <= crowd_size
     rare = postings.where(is_rare).withColumn("bucket", F.col("element").bitwiseOR(-(2**63)))
@@ -103,8 +104,8 @@ def thin_crowds(
     )
 
 
-def _postings(sets: DataFrame, threshold: float, store: Store) -> DataFrame:
-    """Each set's shared elements that have any reach, with their number of ``holders``.
+def rarest_elements(sets: DataFrame, threshold: float, store: Store) -> DataFrame:
+    """``node``, ``size`` and each shared ``element`` with any ``reach``, with its ``holders``.
 
     Sets are gathered in blocks where they lie. A block counts and looks up each of its elements
     once, so a template costs a row per block rather than one per page.

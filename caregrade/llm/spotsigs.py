@@ -5,6 +5,9 @@ an anchor word with a short chain of the content words after it, and a fingerpri
 of a text's signatures. Fingerprints are partitioned by length, since only those of the same or
 neighbouring partitions can be alike, and compared by a Jaccard similarity that stops as soon as
 the threshold is out of reach. See Theobald, Siddharth and Paepcke, "SpotSigs" (2008).
+
+Anchors are learned from document frequencies. A word with no anchor near it starts a chain too, so
+tables, lists and unknown languages are covered, and an edit changes only the signatures near it.
 """
 
 from __future__ import annotations
@@ -17,13 +20,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregrade.llm.batches import add_columns, offsets, owners, text_blocks, whole_text
+from caregrade.frames import stack
+from caregrade.llm.batches import add_columns, map_batches, offsets, owners, text_blocks, whole_text
+from caregrade.llm.crowds import rarest_elements
 from caregrade.llm.linking import Comparison, link_similar, number_groups
-from caregrade.llm.tables import Store, keep, working_tables
-from caregrade.llm.words import bare_words, extend_hashes
+from caregrade.llm.tables import Store, broadcast_if_small, keep, working_tables
+from caregrade.llm.words import bare_words, extend_hashes, sorted_distinct
+from caregrade.operators.top_k import top_k
 
 # Articles, conjunctions, prepositions and auxiliary verbs of English, German, French and Spanish.
 COMMON_WORDS = tuple(
@@ -38,19 +44,55 @@ COMMON_WORDS = tuple(
 # Bounds are relaxed by this much, so that rounding cannot prune a pair that is exactly at them.
 _ROUNDING = 1e-9
 _STRIDE = 512
+_COUNTED_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
 class SpotSettings:
-    """A chain is up to ``chain_words`` content words, each ``distance`` after the one before."""
+    """A chain is up to ``chain_words`` content words, each ``distance`` after the one before.
+
+    One starts at each of the ``anchors``, and at each word that has none within ``reach`` words.
+    """
 
     anchors: tuple[str, ...] = COMMON_WORDS
     chain_words: int = 2
     distance: int = 1
+    reach: int = 8
 
     def __post_init__(self) -> None:
-        if min(self.chain_words, self.distance) < 1:
-            raise ValueError("chain_words and distance must be positive")
+        if min(self.chain_words, self.distance, self.reach) < 1:
+            raise ValueError("chain_words, distance and reach must be positive")
+
+
+def learn_anchors(
+    documents: DataFrame, *, per_language: int = 20, max_anchors: int = 4096
+) -> tuple[str, ...]:
+    """For each ``lang``, the words that the most whole texts have, if at least two do.
+
+    Null is a language like any other, ties go to the first word, and repeated rows count each
+    time. Of more than ``max_anchors``, the most widespread stay. No rows give no anchors.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            languages, done = batch["lang"].dictionary_encode(null_encoding="encode"), 0
+            for words in map(bare_words, text_blocks(batch["text"], _COUNTED_BYTES)):
+                radix = len(words.distinct) + 1
+                held = sorted_distinct(owners(words.lengths) * radix + words.codes)
+                text, word = np.divmod(held, radix)
+                keys = languages.indices.to_numpy().astype(np.int64)[done + text] * radix + word
+                keys, texts = np.unique(keys, return_counts=True)
+                lang = languages.dictionary.take(keys // radix)
+                yield {"lang": lang, "word": words.distinct.take(keys % radix), "texts": texts}
+                done += len(words.lengths)
+
+    rows = documents.select(F.col("lang").cast("string"), whole_text("text").alias("text"))
+    counts = map_batches(rows, "lang string, word string, texts long", count)
+    frequencies = counts.groupBy("lang", "word").agg(F.sum("texts").alias("texts"))
+    order = [F.desc("texts"), "word"]
+    common = top_k(frequencies.where("texts > 1"), ["lang"], order, per_language)
+    chosen = keep(common.orderBy(*order).limit(max_anchors).select("word"), "anchors")
+    return tuple(sorted({word for (word,) in chosen.collect()}))
 
 
 def fingerprint_texts(
@@ -65,10 +107,9 @@ def fingerprint_texts(
     For each text column ``x`` in ``compare_with``, also add ``x_fingerprint`` and ``near_x``: the
     multiset Jaccard similarity of the two fingerprints, or 0 where that is below ``threshold``.
 
-    Case and ASCII punctuation are ignored. In a text where no content word follows an anchor,
-    every word starts a chain. A null or wordless text has the empty fingerprint, which is like
-    itself only. Equal texts have equal fingerprints, in any row and table. Columns named like the
-    new ones are replaced.
+    Words are those of :func:`~caregrade.llm.words.bare_words`. A null or wordless text has the
+    empty fingerprint, which is like itself only. Equal texts have equal fingerprints, in any row
+    and table, and no rows give no rows. Columns named like the new ones are replaced.
     """
     _check_threshold(threshold)
 
@@ -85,47 +126,41 @@ def fingerprint_texts(
     return add_columns(rows, "fingerprint string" + "".join(added), lambda: fingerprint, *texts)
 
 
-def group_fingerprints(fingerprints: DataFrame, threshold: float = 0.75) -> DataFrame:
+def group_fingerprints(
+    fingerprints: DataFrame, threshold: float = 0.75, *, passes: int = 4
+) -> DataFrame:
     """For each row of ``doc_id`` and ``fingerprint``: ``doc_id``, ``component_id`` and ``kept``.
 
     Fingerprints are linked if their similarity reaches ``threshold``, and no such link is missed.
     The component id is the lowest id reachable, where a null id ranks last. Null and empty
-    fingerprints are linked with nothing.
+    fingerprints are linked with nothing. Repeated rows are each returned, and no rows give no rows.
+
+    The length partitions are indexed in ``passes``; more of them need less scratch space.
     """
     _check_threshold(threshold)
 
-    def parse(texts: pa.Array) -> Iterator[dict]:
-        for spots in map(_from_hex, texts.to_pylist()):
-            yield {
-                "spots": spots.view(np.int64),
-                "elements": spots.tobytes(),
-                "size": len(spots),
-                "sketch": np.int64(len(spots)).tobytes(),
-                "part": length_partition(len(spots), threshold),
-            }
-
     def screen(sketches: np.ndarray, lefts: np.ndarray, rights: np.ndarray, _) -> np.ndarray:
-        sizes = sketches.view(np.int64)[np.stack((lefts, rights)), 0]
+        sizes = sketches.view(">i8")[np.stack((lefts, rights)), 0]
         return sizes.min(axis=0) >= (threshold - _ROUNDING) * sizes.max(axis=0)
 
     def similar(left: np.ndarray, right: np.ndarray) -> bool:
         return pruned_jaccard(left, right, threshold) > 0
 
-    rows = fingerprints.select("doc_id", "fingerprint", F.md5("fingerprint").alias("digest"))
-    distinct = rows.where("fingerprint != ''").select("digest", "fingerprint").distinct()
-    schema = "spots array<long>, elements binary, size long, sketch binary, part long"
-    with working_tables(rows.sparkSession, "spots") as store:
-        nodes = add_columns(distinct, schema, lambda: parse, "fingerprint").drop("fingerprint")
-        nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
+    spark = fingerprints.sparkSession
+    with working_tables(spark, "spots") as store:
+        with working_tables(spark, "fingerprints") as store_briefly:
+            given = store_briefly(fingerprints.selectExpr("doc_id", "unhex(fingerprint) AS spots"))
+            given = given.withColumn("digest", F.md5("spots"))
+            rows = store(given.drop("spots"))
+            nodes = store(_as_nodes(given.where("length(spots) > 0"), threshold))
         roots = link_similar(
-            nodes.select("node", "size", "sketch"),
-            store(_index_rarest_spots(nodes, threshold, store)),
-            lambda wanted: nodes.select("node", "elements").join(wanted, "node"),
+            nodes.selectExpr("node", "size", "unhex(lpad(hex(size), 16, '0')) AS sketch"),
+            _index_by_length(nodes, threshold, passes, store),
+            lambda wanted: _with_elements(nodes.join(broadcast_if_small(wanted), "node")),
             Comparison(screen, similar, threshold),
             store,
         )
-        groups = number_groups(rows.drop("fingerprint"), nodes, roots, store)
-        return keep(groups.drop("group"), "groups")
+        return keep(number_groups(rows, nodes, roots, store).drop("group"), "groups")
 
 
 def length_partition(length: int, threshold: float) -> int:
@@ -163,20 +198,21 @@ def _spot_sets(texts: pa.Array, settings: SpotSettings) -> Iterator[np.ndarray]:
         hashes, text = words.hashes(), owners(words.lengths)
         is_anchor = pc.is_in(words.distinct, anchors).to_numpy(zero_copy_only=False)[words.codes]
 
-        # For each word, the content words after it in its own text are content[ahead:last].
-        content, content_before = np.append(hashes[~is_anchor], np.uint64(0)), offsets(~is_anchor)
-        ahead, last = content_before[1:], content_before[offsets(words.lengths)[1:]][text]
-        is_spot = is_anchor & (ahead < last)
-        lacks_spots = np.bincount(text[is_spot], minlength=len(block)) == 0
-        spots = np.flatnonzero(is_spot | lacks_spots[text])
+        at, bounds, passed = np.arange(len(text)), offsets(words.lengths), offsets(is_anchor)
+        near_start = np.maximum(at - settings.reach, bounds[text])
+        near_stop = np.minimum(at + settings.reach + 1, bounds[text + 1])
+        spots = np.flatnonzero(is_anchor | (passed[near_start] == passed[near_stop]))
 
+        # For each spot, the content words after it in its own text are content[ahead:last].
+        content, content_before = np.append(hashes[~is_anchor], np.uint64(0)), offsets(~is_anchor)
+        ahead, last = content_before[spots + 1], content_before[bounds[text[spots] + 1]]
         chains = hashes[spots]
         for step in range(1, settings.chain_words + 1):
-            link = ahead[spots] + step * settings.distance - 1
-            chains = extend_hashes(chains, content[np.where(link < last[spots], link, -1)])
-        bounds = offsets(np.bincount(text[spots], minlength=len(block))).tolist()
+            link = ahead + step * settings.distance - 1
+            chains = extend_hashes(chains, content[np.where(link < last, link, -1)])
+        cuts = spots.searchsorted(bounds).tolist()
         signatures = chains >> np.uint64(32)
-        yield from (_as_set(np.sort(signatures[start:stop])) for start, stop in pairwise(bounds))
+        yield from (_as_set(np.sort(signatures[start:stop])) for start, stop in pairwise(cuts))
 
 
 def _as_set(signatures: np.ndarray) -> np.ndarray:
@@ -189,24 +225,49 @@ def _to_hex(spots: np.ndarray) -> str:
     return (spots >> np.uint64(32)).astype(">u4").tobytes().hex()
 
 
-def _from_hex(fingerprint: str) -> np.ndarray:
-    return _as_set(np.frombuffer(bytes.fromhex(fingerprint), ">u4").astype(np.uint64))
+def _as_nodes(rows: DataFrame, threshold: float) -> DataFrame:
+    """One row for each distinct fingerprint, with its ``size`` and its length partition."""
+
+    def partition(sizes: pa.Array) -> Iterator[dict]:
+        return ({"part": length_partition(size, threshold)} for size in sizes.to_pylist())
+
+    distinct = rows.select("digest", "spots").distinct()
+    sized = distinct.selectExpr("*", "length(spots) div 4 AS size")
+    nodes = add_columns(sized, "part long", lambda: partition, "size")
+    return nodes.withColumn("node", F.monotonically_increasing_id())
+
+
+def _with_elements(nodes: DataFrame) -> DataFrame:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            arrays = (np.frombuffer(spots, ">u4") for spots in batch["spots"].to_pylist())
+            sets = [_as_set(signatures.astype(np.uint64)).tobytes() for signatures in arrays]
+            yield {"node": batch["node"], "elements": sets}
+
+    return map_batches(nodes.select("node", "spots"), "node long, elements binary", parse)
 
 
-def _index_rarest_spots(nodes: DataFrame, threshold: float, store: Store) -> DataFrame:
-    """Post each set under its rarest signatures, in its own length partition and the next.
+def _index_by_length(nodes: DataFrame, threshold: float, passes: int, store: Store) -> DataFrame:
+    """Post each fingerprint under its rarest signatures, in its length partition and that below.
 
-    Two sets that reach the threshold cannot differ in all the signatures posted, so they share
-    a bucket. A signature found in one set only is not posted.
+    Two that reach the threshold cannot differ in all those signatures, so they share a ``bucket``.
+    A pass takes consecutive partitions with about an equal share of all signatures, and counts
+    rarity among just the fingerprints that can meet there.
     """
-    postings = nodes.select("node", "size", "part", F.explode("spots").alias("spot"))
-    frequency = store(postings.groupBy("spot").count())
-    rarity = F.row_number().over(Window.partitionBy("node").orderBy("count", "spot"))
-    needed = F.ceil(F.col("size") * (threshold - _ROUNDING))
-    return (
-        postings.join(frequency, "spot")
-        .withColumn("rarity", rarity)
-        .where((F.col("rarity") <= F.col("size") - needed + 1) & (F.col("count") > 1))
-        .select("node", "spot", F.explode(F.array("part", F.col("part") + 1)).alias("part"))
-        .select("node", F.xxhash64("spot", "part").alias("bucket"))
-    )
+    loads = nodes.groupBy("part").sum("size").orderBy("part").collect() or [(0, 1)]
+    parts, load = np.array(loads).T
+    pass_of_part = offsets(load)[:-1] * passes // load.sum()
+    posted = []
+    for number in np.unique(pass_of_part):
+        first, last = parts[pass_of_part == number][[0, -1]].tolist()
+        concerned = nodes.where(F.col("part").between(first, last + 1))
+        homes = concerned.selectExpr("node", "explode(array(part - 1, part)) AS part")
+        with working_tables(nodes.sparkSession, "partitions") as store_briefly:
+            members = (
+                rarest_elements(_with_elements(concerned), threshold, store_briefly)
+                .join(homes, "node")
+                .where(F.col("part").between(first, last))
+                .select("node", F.xxhash64("element", "part").alias("bucket"))
+            )
+            posted.append(store(members))
+    return stack(posted)

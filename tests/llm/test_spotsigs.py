@@ -7,8 +7,10 @@ from caregrade.llm.spotsigs import (
     SpotSettings,
     fingerprint_texts,
     group_fingerprints,
+    learn_anchors,
     length_partition,
 )
+from tests.comparing import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, table, with_clashes, words
 
@@ -55,6 +57,41 @@ def test_menus_without_common_words_leave_the_fingerprint_alone(spark):
     assert (row.other_fingerprint, row.near_other) == (row.fingerprint, 1.0)
 
 
+def test_one_anchor_more_changes_only_the_signatures_near_it(spark):
+    plain = words(random.Random(3), 300, "ru")
+    changed = ([*plain[:place], "the", *plain[place:]] for place in (0, 5, 150, 300))
+    pairs = [(" ".join(plain), " ".join(other)) for other in changed]
+    assert min(by_id(compare(spark, pairs), "near_other")) > 0.9
+
+
+def test_anchors_are_the_most_widespread_words_of_each_language(spark):
+    chance = random.Random(4)
+    rows = [
+        *(("en", article(chance, 60)) for _ in range(200)),
+        *(("ru", f"И {' '.join(words(chance, 3, 'ru'))} в") for _ in range(3)),
+        ("en", "loud " * 5000),
+        ("de", "nur einmal"),
+        *((None, text) for text in ODD_TEXTS * 2),
+    ]
+    given = with_clashes(table(spark, "lang string, text string", rows), "word", "texts", "place")
+    anchors = learn_anchors(given, per_language=3)
+    assert anchors == brute_force.anchors(rows, 3)
+    assert {"the", "of", "is", "и", "в"} <= set(anchors) and "loud" not in anchors
+    assert learn_anchors(given, max_anchors=3) == ("is", "of", "the")
+    assert learn_anchors(given.limit(0)) == ()
+
+
+def test_null_and_repeated_ids_are_grouped_by_their_fingerprints(spark):
+    one, other = "0000000a" * 4, "0000000a" * 3
+    rows = [(None, one), (7, other), (7, other), (9, one), (7, "ffffffff"), (3, None), (4, "")]
+    given = with_clashes(table(spark, "doc_id long, fingerprint string", rows), "spots", "digest")
+    assert rows_of(group_fingerprints(given)) == [
+        *[(None, 7, False), (3, 3, True), (4, 4, True)],
+        *[(7, 7, True)] * 3,
+        (9, 7, False),
+    ]
+
+
 def test_groups_equal_those_of_all_pairs(spark):
     chance = random.Random(2)
     originals = [article(chance, size) for size in (30, 60, 120, 120)]
