@@ -2,47 +2,61 @@
 
 Every stage takes a session, the documents that the stage before kept, and the folder of input
 tables. Its result is written as Parquet on shared storage and read again by the next stage.
+
+In every stage, texts of any length are read whole and no documents give no rows. All but the last
+return the columns that they were given, untouched even where an operator uses the same names.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregrade.llm.batches import whole_text
 from caregrade.llm.bpe import encode_and_decode, read_ranks
 from caregrade.llm.decontamination import drop_contaminated
-from caregrade.llm.language import fit_languages, keep_identified
+from caregrade.llm.language import fit_language_filter, keep_identified
 from caregrade.llm.near_duplicates import drop_near_duplicates
 from caregrade.llm.pii.examples import synthetic_examples
 from caregrade.llm.pii.model import fit_span_model
 from caregrade.llm.pii.redaction import redact
-from caregrade.llm.tables import keep, read_table
+from caregrade.llm.tables import keep, read_table, working_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, letterless or unlike every language that ``lang`` names.
 
-    If no document has a language, only the null and letterless texts go.
+    Each language's threshold is learned from held-out texts and rises with a text's length. If no
+    document has a language, only the null and letterless texts go. Repeated rows share their fate,
+    and extra columns pass through.
     """
-    return keep_identified(docs, fit_languages(docs))
+    return keep_identified(docs, fit_language_filter(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the lowest id, of each group of repeated rows, copies and near copies.
 
-    Null and wordless texts are like no other and stay.
+    Null and wordless texts are like no other and stay. Long texts are compared whole, and extra
+    columns pass through.
     """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the ``benchmark`` table; null and empty texts stay."""
+    """Drop documents that hold, anywhere, an item of the ``benchmark`` of four words or more.
+
+    Null and empty texts stay, repeated rows share their fate, and extra columns pass through.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and count ``n_chars`` anew; a null text keeps its count."""
+    """Replace personal data by tags, throughout each text, and count ``n_chars`` anew.
+
+    A null text keeps its count. Every row stays, repeated or not, and extra columns pass through.
+    """
     redacted = redact(docs, fit_span_model(synthetic_examples(docs)))
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
@@ -50,7 +64,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``token_ids``, ``n_tokens``, and whether they decode to its text.
 
-    A null text is empty, and has no tokens.
+    A null text is empty, and has no tokens. Long texts are encoded whole, repeated rows each time,
+    and other columns are dropped.
     """
     return encode_and_decode(docs.select("doc_id", "text"), read_ranks()).select(
         "doc_id",
@@ -70,8 +85,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table; no documents give no rows."""
+    """Apply all stages to the ``documents`` table; each one's table goes once the next is whole."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with ExitStack() as previous:
+        for name, stage in earlier:
+            with ExitStack() as current:
+                store = current.enter_context(working_tables(spark, name))
+                docs = store(stage(spark, docs, sf_dir))
+                previous.close()
+                previous.enter_context(current.pop_all())
+        return keep(last_stage(spark, docs, sf_dir), last_name)
