@@ -89,7 +89,7 @@ def scan_licenses(
     distinct and sorted, and ``score`` is the best notice's, or 0.
 
     A null or empty text has no words and no notices. Each row is scanned alone, so repeated rows
-    agree. Columns named like the new ones are replaced.
+    agree and no rows give no rows. Columns named like the new ones are replaced.
     """
     if not notices:
         raise ValueError("there must be at least one notice to look for")

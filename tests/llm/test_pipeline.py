@@ -1,9 +1,13 @@
 import random
 
+import pyarrow.parquet as pq
+
 import corpus_pipeline
 from caregrade.llm.bpe import decode_tokens, read_ranks
 from tests.comparing import rows_of
+from tests.llm import brute_force
 from tests.llm.corpora import edited, prose, table, with_clashes
+from tests.llm.test_decontamination import QUOTED
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -44,6 +48,29 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     ]
 
 
+def test_sample_documents_lose_their_junk_copies_and_leaks(spark, medium_folder, tmp_path):
+    def read(name: str) -> list[tuple]:
+        given = pq.read_table(f"{medium_folder}/{name}.parquet")
+        return [tuple(row.values()) for row in given.to_pylist()]
+
+    chance, rows, items = random.Random(2), read("documents"), read("benchmark")
+    quoted = dict(list(QUOTED.items())[:4])
+    english = [word for row in rows[:50] if row[1] and row[2] == "en" for word in row[1].split()]
+    planted = [f"{' '.join(chance.sample(english, 900))} {form}" for form in quoted.values()]
+    junk = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz    ", k=900)) for _ in range(20)]
+    added = [(-n, text, "en", None, None) for n, text in enumerate(planted + junk, 1)]
+    table(spark, DOCUMENTS, rows + added).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark = table(spark, "item_id long, text string", [*items, *enumerate(quoted, 10**6)])
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    texts = dict(sorted(row[:2] for row in rows))
+    firsts = {[*texts][group] for group in brute_force.near_duplicate_components([*texts.values()])}
+    clean = firsts - {leak[0] for leak in brute_force.leaks(texts, dict(items))}
+    kept = dict(rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "round_trips"))
+    assert kept.keys() <= clean and len(kept) >= 0.99 * len(clean)
+    assert all(kept.values())
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     for name, schema in (("documents", DOCUMENTS), ("benchmark", "item_id long, text string")):
         table(spark, schema, []).write.parquet(str(tmp_path / f"{name}.parquet"))
