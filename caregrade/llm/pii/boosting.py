@@ -29,18 +29,28 @@ class BoostedTrees(NamedTuple):
 
 
 def fit_trees(
-    rows: np.ndarray, labels: np.ndarray, *, trees: int = 60, depth: int = 5, rate: float = 0.3
+    rows: np.ndarray,
+    labels: np.ndarray,
+    *,
+    trees: int = 60,
+    depth: int = 5,
+    rate: float = 0.3,
+    feature_share: float = 1.0,
 ) -> BoostedTrees:
-    """Fit trees to the logistic loss by Newton steps, splitting at quantiles of each feature."""
+    """Fit trees to the logistic loss by Newton steps, splitting at quantiles of each feature.
+
+    Each tree sees a repeatable random ``feature_share`` of the features.
+    """
     edges = np.array([_edges(column) for column in rows.T])
     bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, rows.T, strict=True)])
-    margins, fitted = np.zeros(len(rows)), []
+    margins, fitted, chance = np.zeros(len(rows)), [], np.random.default_rng(0)
     for _ in range(trees):
+        seen = bins * (chance.random(len(edges)) < feature_share)
         probability = sigmoid(margins)
         gradient, curvature = labels - probability, probability * (1 - probability)
         nodes, features, cuts = np.zeros(len(rows), np.int64), [], []
         for level in range(depth):
-            feature, last_bin = _best_splits(bins, nodes, 2**level, gradient, curvature)
+            feature, last_bin = _best_splits(seen, nodes, 2**level, gradient, curvature)
             features.extend(feature)
             cuts.extend(edges[feature, last_bin])
             nodes = 2 * nodes + (bins[np.arange(len(rows)), feature[nodes]] > last_bin[nodes])

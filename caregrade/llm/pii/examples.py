@@ -8,12 +8,13 @@ it say otherwise; a bare run of nine or ten digits, or a random key, is only if
 
 from __future__ import annotations
 
+import math
 import random
 import string
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrade.llm.batches import add_columns, whole_text
@@ -91,37 +92,46 @@ _ALPHABETS = {
 _LEAD_INS = ("{} ", "{}: ", "{}=", '{} = "', "{} number ", "{} is ", "{} #")
 _ENDINGS = ("", "", "", ".", ",", "!", '"', ")", ";", "\n")
 _FILLER = ("the", "and", "with", "from", "please", "here", "today", "our")
-_SOURCE_DOCUMENTS = 200
-_WORDS_PER_DOCUMENT = 50
+_CONTEXT_WORDS = 12
 
+# The formats in which each kind of personal data is written.
+PERSONAL_FORMS = tuple(
+    (kind, form) for kind in KINDS for form in _EVIDENT_FORMS[kind] + _ANNOUNCED_FORMS.get(kind, ())
+)
+
+Forms = Collection[tuple[str, str]]
 
-def synthetic_examples(documents: DataFrame, size: int = 6000) -> DataFrame:
+
+def synthetic_examples(
+    documents: DataFrame, size: int = 6000, forms: Forms = PERSONAL_FORMS
+) -> DataFrame:
     """``size`` annotated texts: ``text`` and its ``spans`` of ``kind``, ``start`` and ``end``.
 
-    The words around the values come from 200 documents chosen by a hash of their text, at most 50
-    from each. The same texts always give the same examples, and an empty corpus still gives some.
+    Each takes its words from a place of its own in the corpus, and any place in any text may be
+    drawn. Personal data is written in the given ones of :data:`PERSONAL_FORMS`, so that formats can
+    be held out. The same texts always give the same examples, and an empty corpus still gives some.
     """
-    texts = documents.select(whole_text("text").alias("text"))
-    plain_words = F.regexp_extract_all("text", F.lit(r"(?<!\S)\p{L}{1,20}(?!\S)"), 0)
-    # Only texts with a fair chance of the lowest lots are sent on to be ranked.
-    lot = F.xxhash64("text") / 2.0**64 + 0.5
-    likely = texts.where(lot <= 10 * _SOURCE_DOCUMENTS / max(documents.count(), 1))
-    sampled = likely.orderBy(lot).limit(_SOURCE_DOCUMENTS)
-    rows = sampled.select(F.slice(plain_words, 1, _WORDS_PER_DOCUMENT)).collect()
-    words = sorted([*_FILLER, *(word for (some,) in rows for word in some)])
+    if not forms or not set(forms) <= set(PERSONAL_FORMS):
+        raise ValueError("forms must be some of PERSONAL_FORMS")
+    contexts = _draw_contexts(documents, size) or [[]]
 
     def compose(seeds: pa.Array) -> Iterator[dict]:
-        return (compose_example(random.Random(seed), words) for seed in seeds.to_pylist())
+        for seed in seeds.to_pylist():
+            words = [*_FILLER, *contexts[seed % len(contexts)]]
+            yield compose_example(random.Random(seed), words, forms)
 
     schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
     return add_columns(documents.sparkSession.range(size), schema, lambda: compose, "id").drop("id")
 
 
-def compose_example(chance: random.Random, words: list[str]) -> dict:
+def compose_example(chance: random.Random, words: list[str], forms: Forms = PERSONAL_FORMS) -> dict:
     """One text of a few words and values, with the spans of those that are personal."""
     text, spans = "", []
     for _ in range(chance.randint(1, 3)):
         kind, form, cues = _choose_form(chance)
+        is_personal = kind is not None
+        while is_personal and (kind, form) not in forms:
+            kind, form, cues = _choose_form(chance)
         lead = "".join(f"{word} " for word in chance.choices(words, k=chance.choice((0, 1, 4, 6))))
         if cues:
             lead += chance.choice(_LEAD_INS).format(chance.choice(cues))
@@ -134,6 +144,25 @@ def compose_example(chance: random.Random, words: list[str]) -> dict:
     return {"text": text + " ".join(chance.choices(words, k=chance.randint(0, 4))), "spans": spans}
 
 
+def _draw_contexts(documents: DataFrame, size: int) -> list[list[str]]:
+    """Up to ``size`` stretches of plain words, at places that hashes of the texts choose."""
+    per_text = size / max(documents.count(), 1)
+    texts = documents.select(whole_text("text").alias("text"))
+    drawn = texts.where(F.xxhash64("text") / 2.0**64 + 0.5 <= per_text).select(
+        F.xxhash64("text").alias("source"),
+        F.regexp_extract_all("text", F.lit(r"(?<!\S)\p{L}{1,20}(?!\S)"), 0).alias("words"),
+    )
+
+    def stretch(number: Column) -> Column:
+        lot = F.xxhash64("source", number)
+        start = (F.pmod(lot, F.size("words")) + 1).cast("int")
+        return F.struct(lot.alias("lot"), F.slice("words", start, _CONTEXT_WORDS).alias("words"))
+
+    stretches = F.transform(F.sequence(F.lit(1), F.lit(math.ceil(per_text))), stretch)
+    contexts = drawn.select(F.inline(F.when(F.size("words") > 0, stretches))).distinct()
+    return [words for _, words in contexts.orderBy("lot").limit(size).collect()]
+
+
 def _choose_form(chance: random.Random) -> tuple[str | None, str, tuple[str, ...]]:
     """A kind, or None for something harmless, with a form and the words that may announce it."""
     draw = chance.random()

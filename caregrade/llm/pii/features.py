@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ipaddress
 import re
 
 from caregrade.llm.pii.candidates import (
@@ -34,6 +35,7 @@ IMPERSONAL_CUES = {
 _CUE_SETS = [frozenset(words) for words in (*CUES.values(), *IMPERSONAL_CUES.values())]
 _CONTEXT_CHARS = 40
 _WORDS_BEFORE = 3
+_CARD_DIGITS = 16
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -44,12 +46,31 @@ def describe(text: str, candidate: Candidate) -> list[float]:
     features = (
         *(kind == other for other in KINDS),
         validated,
+        _speaks_for_itself(kind, text[start:end]),
         *_format_features(text[start:end]),
         *_context_features(kind, before, after),
     )
     return list(map(float, features))
 
 
+def _speaks_for_itself(kind: str, span: str) -> bool:
+    """Whether a span has the structure of its kind, in whatever layout.
+
+    This means the same for every kind, so what is learned of one format carries over to others.
+    """
+    if kind == "email":
+        return bool(re.search(r"(?:@|\bat\b).*(?:\.|\bdot\b)", span, re.IGNORECASE))
+    if kind == "ip":
+        try:
+            ipaddress.ip_address(span.replace("[.]", "."))
+        except ValueError:
+            return False
+        return True
+    if kind == "iban":
+        return iban_remainder(span) == 1
+    return kind != "secret" and (not span.isdigit() or len(span) == _CARD_DIGITS)
+
+
 def _format_features(span: str) -> list[float]:
     digits, groups = digits_of(span), _WORD.findall(span)
     return [

@@ -16,6 +16,8 @@ from caregrade.llm.pii.features import describe
 # One text in this many is set aside for calibration.
 _FOLDS = 3
 _THRESHOLDS = np.arange(1, 20) / 20
+# Shallow trees that each see half of the features carry over best to formats they have not met.
+_FOREST = {"trees": 100, "depth": 3, "feature_share": 0.5}
 
 
 class SpanModel(NamedTuple):
@@ -67,7 +69,7 @@ def fit_span_model(
         raise ValueError("too few examples of personal data and of harmless look-alikes")
     features = np.stack(sample["features"].to_numpy())
 
-    trees = fit_trees(features[~aside], right[~aside])
+    trees = fit_trees(features[~aside], right[~aside], **_FOREST)
     kinds, right, margins = kinds[aside], right[aside], trees.margins(features[aside])
     calibration = calibrate(margins, right)
     probabilities = np.interp(margins, *calibration)

@@ -43,7 +43,7 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     start. Redaction puts a tag such as ``[EMAIL]`` in their place, one for spans that overlap.
 
     A null or empty text has no spans and stays as it is. Each row is judged alone, so repeated
-    rows agree. Columns named like the new ones are replaced.
+    rows agree and no rows give no rows. Columns named like the new ones are replaced.
     """
 
     def find(batch: pa.Array) -> Iterator[dict]:

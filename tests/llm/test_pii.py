@@ -9,9 +9,11 @@ from hypothesis import strategies as st
 
 from caregrade.llm.pii.boosting import calibrate, fit_trees, sigmoid
 from caregrade.llm.pii.candidates import propose
-from caregrade.llm.pii.examples import compose_example, synthetic_examples
+from caregrade.llm.pii.evaluation import measure_redaction
+from caregrade.llm.pii.examples import PERSONAL_FORMS, compose_example, synthetic_examples
 from caregrade.llm.pii.model import fit_span_model
 from caregrade.llm.pii.redaction import find_personal_data, redact
+from tests.comparing import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, table, with_clashes, words
 
@@ -68,6 +70,39 @@ def test_held_out_examples_are_found_with_few_mistakes(spark, model):
     assert len(marked & learned) >= 0.97 * len(learned) > 500
 
 
+def test_formats_that_were_left_out_of_training_are_found(spark):
+    corpus, marked, caught = documents(spark, [prose(random.Random(3), 2000)]), 0, 0
+    for fold in range(4):
+        unseen = PERSONAL_FORMS[fold::4]
+        trained = fit_span_model(synthetic_examples(corpus, forms={*PERSONAL_FORMS} - {*unseen}))
+        found = measure_redaction(synthetic_examples(corpus, 1000, unseen), trained)
+        overall = found.where("kind IS NULL").first()
+        marked, caught = marked + overall.marked, caught + overall.marked * overall.recall
+    assert caught >= 0.9 * marked > 3000
+
+
+def test_contexts_come_from_all_of_a_long_text(spark):
+    corpus = documents(spark, ["opening " * 5000 + "closing " * 5000])
+    examples = synthetic_examples(corpus, 400)
+    for word in ("opening", "closing"):
+        assert examples.where(f"contains(text, '{word}')").count() > 120
+
+
+def test_measures_count_covered_and_needless_spans(spark, model):
+    rows = [
+        ("mail jo@example.org or Jo", [("email", 5, 19), ("name", 23, 25), None]),
+        ("from 192.0.2.17", None),
+        (None, None),
+    ]
+    schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
+    assert rows_of(measure_redaction(table(spark, schema, rows), model)) == [
+        (None, 2, 2, 0.5, 0.5),
+        ("email", 1, 1, 1.0, 1.0),
+        ("ip", 0, 1, None, 0.0),
+        ("name", 1, 0, 0.0, None),
+    ]
+
+
 PIECES = [*"a.@-_ +()\n0", "12", "255", "256", "007", "b.c", "1.2.3", "4111111111111111", "+49 30 "]
 
 
