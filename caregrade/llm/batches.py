@@ -9,13 +9,14 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 * 2**20
+from caregrade.llm.settings import BATCH_BYTES, limit_batch_bytes
+
+_GROUPS_PER_TASK = 4
 
 
 def add_columns(
@@ -64,10 +65,12 @@ def map_groups(
     order: Sequence[str],
     schema: str,
     compute: Callable[[int, Iterator[pa.RecordBatch]], Iterable[dict]],
+    groups: int = 1,
 ) -> DataFrame:
     """Group rows by the first column of ``order``, an integer, and stream each to ``compute``.
 
     A group arrives in that order and in pieces of bounded size, so it need not fit in memory.
+    ``groups`` is as for :func:`deal`.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -79,7 +82,15 @@ def map_groups(
         for key, group in itertools.groupby(pieces(batches), key=lambda piece: piece[0]):
             yield from compute(key, _filled(batch for _, batch in group))
 
-    return map_batches(rows.repartition(order[0]).sortWithinPartitions(*order), schema, compute_all)
+    ordered = deal(rows, order[0], groups).sortWithinPartitions(*order)
+    return map_batches(ordered, schema, compute_all)
+
+
+def deal(rows: DataFrame, key: str, groups: int) -> DataFrame:
+    """Partition about so many large groups by their key, a few to a task at most."""
+    partitions = groups // _GROUPS_PER_TASK
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, key) if partitions > usual else rows.repartition(key)
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -87,12 +98,6 @@ def arrow_schema(schema: str) -> pa.Schema:
     return pa.schema(to_arrow_type(DataType.fromDDL(schema)))
 
 
-def limit_batch_bytes(spark: SparkSession) -> None:
-    """Keep the batches sent to Python small, unless the session has chosen their size."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
-
 def unused_name() -> str:
     """A name for a working column that cannot clash with the caller's columns."""
     return f"_{uuid.uuid4().hex}"
@@ -152,7 +157,7 @@ def _filled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join batches that Spark cut by their number of rows until they have a useful size."""
     pending, size = [], 0
     for batch in batches:
-        if size >= _BATCH_BYTES:
+        if size >= BATCH_BYTES:
             yield pa.concat_batches(pending)
             pending, size = [], 0
         pending.append(batch)

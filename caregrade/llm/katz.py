@@ -281,7 +281,7 @@ def _count_ngrams(blocks: DataFrame, width: int, shards: int, spectrum_size: int
         yield {"shard": [shard], "packed": pack(rows), "spectrum": [spectrum]}
 
     bundles = _each_row(blocks, _BUNDLES, count_block)
-    return map_groups(bundles, ["shard"], f"{_BUNDLES}, spectrum array<long>", count_shard)
+    return map_groups(bundles, ["shard"], f"{_BUNDLES}, spectrum array<long>", count_shard, shards)
 
 
 def _weigh_contexts(
@@ -310,7 +310,7 @@ def _weigh_contexts(
         yield {"shard": [shard], "packed": pack(rows)}
 
     bundles = _each_row(ngrams.select("packed"), _BUNDLES, sum_shard)
-    return map_groups(bundles, ["shard"], _BUNDLES, weigh_shard)
+    return map_groups(bundles, ["shard"], _BUNDLES, weigh_shard, shards)
 
 
 def _suffix_counts(keys: np.ndarray, counts: np.ndarray, unigrams: TokenCounts) -> np.ndarray:
@@ -346,5 +346,5 @@ def _answer(blocks: DataFrame, table: DataFrame, lookup: _Lookup, shards: int) -
             yield {"block": questions["block"], "shard": questions["shard"], "packed": packed}
 
     rows = stack([table, _each_row(blocks, f"{_LOOKUPS}, asked long", ask)])
-    answers = map_groups(rows, ["shard", "block"], _LOOKUPS, answer)
+    answers = map_groups(rows, ["shard", "block"], _LOOKUPS, answer, shards)
     return answers.withColumn("lookup", F.lit(str(lookup)))

@@ -9,11 +9,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caregrade.llm.settings import freeing_shuffles
 from caregrade.sources.files import scratch_folder, temporary_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MAX_BROADCAST_ROWS = 500_000
 
 # A row may hold megabytes, so row groups are kept small and measured from their first row on.
@@ -33,12 +33,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def save(frame: DataFrame, path: str) -> DataFrame:
     """Write a new table, free the shuffle files behind it, and return it as read back."""
     spark = frame.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
+    with freeing_shuffles(spark):
         frame.write.options(**_PARQUET_OPTIONS).parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 

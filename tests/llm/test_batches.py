@@ -1,10 +1,15 @@
+from unittest import mock
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from caregrade.llm.batches import map_groups, slices
+from caregrade.llm.batches import deal, map_groups, slices
+from caregrade.llm.settings import CORPUS_SETTINGS
+from caregrade.llm.simhash import group_simhashes, simhash_texts
 from caregrade.llm.tables import broadcast_if_small, working_tables
 from caregrade.sources import files
 from tests.comparing import rows_of
+from tests.llm.corpora import by_id, documents
 
 
 def test_slices_keep_every_row_within_both_limits():
@@ -24,6 +29,10 @@ def test_a_large_group_arrives_in_order_and_in_pieces(spark):
     assert rows_of(groups) == [(0, 1, True), (1, 1, True), (2, 29_998, True)]
 
 
+def test_tasks_grow_with_the_number_of_groups(spark):
+    assert deal(spark.range(400), "id", 400).rdd.getNumPartitions() == 100
+
+
 def test_only_small_tables_are_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -39,3 +48,12 @@ def test_working_tables_are_removed_with_their_block(spark):
         assert stored.agg(F.sum("id")).first()[0] == 10
         written = stored.inputFiles()
     assert written and not any(files.exists(spark, file) for file in written)
+
+
+def test_a_session_built_with_the_corpus_settings_is_never_changed(spark):
+    session = spark.newSession()
+    for setting in CORPUS_SETTINGS.items():
+        session.conf.set(*setting)
+    with mock.patch.object(type(session.conf), "set", side_effect=AssertionError):
+        groups = group_simhashes(simhash_texts(documents(session, ["same", "Same", "other"])))
+        assert by_id(groups, "component_id") == [0, 0, 2]

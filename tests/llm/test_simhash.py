@@ -70,8 +70,8 @@ def test_groups_equal_those_of_all_pairs(spark, settings):
 
 def test_near_copies_and_wordless_texts_are_grouped(spark):
     chance = random.Random(4)
-    original = prose(chance, 5000)
-    texts = [None, original, prose(chance, 5000), edited(chance, original, 1), " ", original.upper()]
+    original, other = prose(chance, 5000), prose(chance, 5000)
+    texts = [None, original, other, edited(chance, original, 1), " ", original.upper()]
     groups = group_simhashes(simhash_texts(documents(spark, texts)))
     assert by_id(groups, "component_id") == [0, 1, 2, 1, 0, 1]
 
