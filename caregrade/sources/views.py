@@ -7,6 +7,7 @@ table that has such a name is renamed, never dropped.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -47,9 +48,9 @@ class SwitchedTable:
 class Switch:
     """Several names of one database that change together, in a single catalog statement.
 
-    A version has a table ``<name>_<version>`` for each name. The switch is a view with one branch
-    for the version's label and one for each of its tables, and each name is a fixed view of its
-    own branch. Spark prunes the other branches, so a query by name scans just its own table.
+    A version has a table ``<name>_<version>`` for each name. The switch is a view with a labelled
+    branch for each of those tables, and each name is a fixed view of its own branch. Spark prunes
+    the other branches, so a query by name scans just its own table.
     """
 
     def __init__(self, spark: SparkSession, database: str, view: str, names: Sequence[str]) -> None:
@@ -59,10 +60,13 @@ class Switch:
         self._names = tuple(names)
 
     def version(self) -> str | None:
-        """The version that the switch is turned to, if any."""
+        """The version that the switch is turned to, if any, even if its tables are gone."""
         if not self._spark.catalog.tableExists(self._view):
             return None
-        return self._spark.table(self._view).where("part IS NULL").select("version").first()[0]
+        label = re.match(r"SELECT '(\w*)' AS version, ", _view_text(self._spark, self._view) or "")
+        if label is None:
+            raise FileExistsError(f"{self._view} was made elsewhere; rename it to publish here")
+        return label[1] or None
 
     def controls_names(self) -> bool:
         """Whether every name exists and follows the switch."""
@@ -116,16 +120,13 @@ class Switch:
         return f"SELECT {name}.* FROM {self._view} WHERE part = {literal(name)}"
 
     def _branches(self, version: str, is_shown: bool) -> str:
-        def branch(part: str | None) -> str:
-            label = literal(version) if is_shown else "string(NULL)"
+        def branch(part: str) -> str:
+            labels = f"{literal(version if is_shown else '')} AS version, {literal(part)} AS part"
             rows = (f"{'struct(*)' if name == part else 'NULL'} AS {name}" for name in self._names)
-            columns = f"{label} AS version, {', '.join(rows)}"
-            if part is None:
-                return f"SELECT string(NULL) AS part, {columns}"
             table = self._table(part, version)
-            return f"SELECT {literal(part)} AS part, {columns} FROM {table} WHERE {is_shown}"
+            return f"SELECT {labels}, {', '.join(rows)} FROM {table} WHERE {is_shown}"
 
-        return " UNION ALL ".join(map(branch, (*self._names, None)))
+        return " UNION ALL ".join(map(branch, self._names))
 
     def _table(self, name: str, version: str) -> str:
         return f"{self._database}.{name}_{version}"
@@ -154,8 +155,8 @@ def _define_view(spark: SparkSession, name: str, query: str) -> None:
 def _put_behind_view(spark: SparkSession, name: str, new_name: str) -> None:
     """Rename a table and show it under its old name. No catalog does both in one statement."""
     try:
-        spark.sql(f"ALTER TABLE {name} RENAME TO {new_name}")
+        spark.sql(f"ALTER TABLE {name} RENAME TO {new_name.rpartition('.')[2]}")
         _define_view(spark, name, f"SELECT * FROM {new_name}")
     finally:
         if not spark.catalog.tableExists(name):
-            spark.sql(f"ALTER TABLE {new_name} RENAME TO {name}")
+            spark.sql(f"ALTER TABLE {new_name} RENAME TO {name.rpartition('.')[2]}")

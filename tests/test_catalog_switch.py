@@ -5,6 +5,7 @@ import itertools
 from contextlib import suppress
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from caregrade import STANDARD, promote, read_release
 from caregrade.operators.release import publish_scores
@@ -104,6 +105,25 @@ def test_a_stopped_first_release_does_not_block_the_next_attempt(spark):
     releases.check_target(spark, target, "error")
 
 
+def test_a_release_whose_table_was_dropped_can_be_replaced(spark):
+    database = workspace(spark, "tables")
+    target = f"table:spark_catalog.{database}"
+    damaged = releases.store_release(raw_of(spark, 2), RECIPE, target)
+    spark.sql(f"DROP TABLE {database}.composite_scores_{damaged.run}")
+    with pytest.raises(AnalysisException):
+        read_release(spark, target)
+    releases.store_release(raw_of(spark, 3), RECIPE, target)
+    assert by_name(spark, database) == by_audit(spark, database) == [[3], [3]]
+
+
+def test_a_view_that_only_has_the_name_of_the_switch_is_left_alone(spark):
+    database = workspace(spark, "nothing")
+    spark.sql(f"CREATE VIEW {database}.current_release AS SELECT 5L AS provider_id")
+    with pytest.raises(FileExistsError, match="made elsewhere"):
+        releases.store_release(raw_of(spark, 1), RECIPE, f"table:{database}")
+    assert providers_in(spark.table(f"{database}.current_release")) == [5]
+
+
 def test_each_name_scans_only_its_own_table_with_pruning_and_pushdown(spark):
     database = workspace(spark, "release")
     for name, other in (NAMES, NAMES[::-1]):
