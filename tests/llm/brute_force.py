@@ -172,14 +172,14 @@ def longest_rule(rules: Iterable[str], host: str, path: str) -> str | None:
     return max(filter(fits, rules), key=lambda rule: (len(rule), rule.index("/")), default=None)
 
 
-def host_posteriors(outcomes: Iterable[tuple[str, bool]]) -> dict[str, np.ndarray]:
+def host_posteriors(outcomes: Iterable[tuple[str, bool | None]]) -> dict[str, np.ndarray]:
     """Alpha and beta of hosts whose suffix is one label; a node is the names above it."""
 
     def spread_at(depth: int) -> float:
         excess = possible = 0
         for parent in {node[:-1] for node in evidence if len(node) == depth}:
             family = [pages for node, pages in evidence.items() if node[:-1] == parent]
-            if len(family) > 1:
+            if len(family := [pages for pages in family if pages.any()]) > 1:
                 rates = [float(pages[0] / pages.sum()) for pages in family]
                 chance = statistics.fmean(1 / pages.sum() for pages in family)
                 mean, observed = statistics.fmean(rates), statistics.variance(rates)
@@ -191,7 +191,7 @@ def host_posteriors(outcomes: Iterable[tuple[str, bool]]) -> dict[str, np.ndarra
     evidence, passed_up, spreads = defaultdict(lambda: np.zeros(2)), {}, {}
     for host, bad in outcomes:
         labels = host.split(".")
-        evidence[labels[-1], ".".join(labels[-2:]), host] += (bad, not bad)
+        evidence[labels[-1], ".".join(labels[-2:]), host] += (bad is True, bad is False)
     for depth in (3, 2, 1):
         spreads[depth] = spread_at(depth)
         for node in [node for node in evidence if len(node) == depth]:
