@@ -18,19 +18,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrade.frames import stack
-from caregrade.llm.batches import map_batches, owners, places
+from caregrade.llm.batches import map_batches, map_groups, offsets, owners, places
+from caregrade.llm.packed_rows import route
 from caregrade.llm.tables import Store, broadcast_if_small
 
 # Bounds are relaxed by this much, so that rounding cannot prune a pair that is exactly at them.
 _ROUNDING = 1e-6
-_BLOCKS = (
-    "nodes array<long>, sizes array<long>, codes array<int>, element array<long>,"
-    " holders array<long>"
-)
+_SHARD_ELEMENTS = 2**18
+_BLOCKS = "nodes array<long>, sizes array<long>, total long, packed binary"
+_COUNTS = "block long, elements array<long>, holders array<long>"
 _POSTINGS = "node long, size long, element long, holders long, reach long"
 
 
@@ -108,56 +109,64 @@ def rarest_elements(sets: DataFrame, threshold: float, store: Store) -> DataFram
     """``node``, ``size`` and each shared ``element`` with any ``reach``, with its ``holders``.
 
     Sets are gathered in blocks where they lie. A block counts and looks up each of its elements
-    once, so a template costs a row per block rather than one per page.
+    once, so a template costs an entry per block rather than one per page.
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            arrays = [np.frombuffer(packed, np.int64) for packed in batch["elements"].to_pylist()]
-            elements, codes = np.unique(np.concatenate(arrays), return_inverse=True)
-            yield {
-                "nodes": [batch["node"].to_numpy()],
-                "sizes": [list(map(len, arrays))],
-                "codes": [codes.astype(np.int32)],
-                "element": [elements],
-                "holders": [np.bincount(codes)],
-            }
+            sizes = pc.binary_length(batch["elements"]).to_numpy().astype(np.int64) // 8
+            nodes, packed = batch["node"].to_numpy(), b"".join(batch["elements"].to_pylist())
+            yield {"nodes": [nodes], "sizes": [sizes], "total": [sizes.sum()], "packed": [packed]}
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            for block in zip(*batch.columns, strict=True):
-                yield _within_reach(*(column.values.to_numpy() for column in block), threshold)
+            for block in batch.to_struct_array():
+                yield _within_reach(block, threshold)
 
     gathered = map_batches(sets, _BLOCKS, gather)
     blocks = store(gathered.withColumn("block", F.monotonically_increasing_id()))
-    counted = blocks.selectExpr("inline(arrays_zip(element, holders))").groupBy("element")
-    shared = store(counted.agg(F.sum("holders").alias("holders")).where("holders > 1"))
-    rare_first = (
-        blocks.select("block", F.posexplode("element").alias("code", "element"))
-        .join(broadcast_if_small(shared), "element")
-        .groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "element", "code"))).alias("shared"))
-    )
-    looked_up = blocks.join(rare_first, "block").select(
-        "nodes", "sizes", "codes", "shared.code", "shared.element", "shared.holders"
-    )
-    return map_batches(looked_up, _POSTINGS, post)
-
-
-def _within_reach(
-    nodes: np.ndarray,
-    sizes: np.ndarray,
-    codes: np.ndarray,
-    shared_codes: np.ndarray,
-    elements: np.ndarray,
-    holders: np.ndarray,
-    threshold: float,
-) -> dict:
-    """The postings of one block, whose shared elements are given from rare to common."""
-    rank_of_code = np.full(len(codes), -1)
-    rank_of_code[shared_codes] = np.arange(len(shared_codes))
-    ranks = rank_of_code[codes]
-    owner, rank = np.divmod(np.sort((owners(sizes) * len(codes) + ranks)[ranks >= 0]), len(codes))
+    replies = store(_count_holders(blocks)).groupBy("block")
+    shared = replies.agg(F.collect_list(F.struct("elements", "holders")).alias("shared"))
+    return map_batches(blocks.join(shared, "block"), _POSTINGS, post)
+
+
+def _count_holders(blocks: DataFrame) -> DataFrame:
+    """Each block's ``elements`` that several sets have, counted in shards that grow in number."""
+    shards = (blocks.agg(F.sum("total")).first()[0] or 0) // _SHARD_ELEMENTS + 1
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for block in (row for batch in batches for row in batch.to_pylist()):
+            counted = np.unique(np.frombuffer(block["packed"], np.int64), return_counts=True)
+            order, used, bounds = route(counted[0][:, None], shards)
+            elements, holders = (pa.ListArray.from_arrays(bounds, one[order]) for one in counted)
+            asker = np.full(len(used), block["block"])
+            yield {"shard": used, "block": asker, "elements": elements, "holders": holders}
+
+    def reply(_: int, pieces: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        asked = pa.concat_batches(list(pieces))
+        elements = asked["elements"].flatten()
+        codes = elements.dictionary_encode().indices.to_numpy()
+        holders = np.bincount(codes, asked["holders"].flatten()).astype(np.int64)[codes]
+        bounds = offsets(holders > 1)[offsets(asked["elements"].value_lengths().to_numpy())]
+        yield {
+            "block": asked["block"],
+            "elements": pa.ListArray.from_arrays(bounds, elements.filter(holders > 1)),
+            "holders": pa.ListArray.from_arrays(bounds, holders[holders > 1]),
+        }
+
+    questions = map_batches(blocks.select("block", "packed"), f"shard long, {_COUNTS}", ask)
+    return map_groups(questions, ["shard"], _COUNTS, reply, shards)
+
+
+def _within_reach(block: pa.StructScalar, threshold: float) -> dict:
+    nodes, sizes = (block[name].values.to_numpy() for name in ("nodes", "sizes"))
+    elements, holders = (lists.flatten().to_numpy() for lists in block["shared"].values.flatten())
+    rare_first = np.lexsort((elements, holders))
+    elements, holders = elements[rare_first], holders[rare_first]
+
+    own = np.frombuffer(block["packed"].as_buffer(), np.int64)
+    ranks = pc.index_in(own, pa.array(elements)).fill_null(-1).to_numpy()
+    owner, rank = np.divmod(np.sort((owners(sizes) * len(own) + ranks)[ranks >= 0]), len(own))
 
     shared = np.bincount(owner)
     remaining, size = shared[owner] - places(shared), sizes[owner]
