@@ -114,7 +114,11 @@ def fingerprint_texts(
     _check_threshold(threshold)
 
     def fingerprint(*columns: pa.Array) -> Iterator[dict]:
-        for own, *others in zip(*(_spot_sets(texts, settings) for texts in columns), strict=True):
+        # A text is often compared with that of a nearby row, so each is read only once.
+        texts = pa.concat_arrays(columns).dictionary_encode()
+        sets = list(_spot_sets(texts.dictionary, settings))
+        for numbers in texts.indices.to_numpy().reshape(len(columns), -1).T:
+            own, *others = (sets[number] for number in numbers)
             row = {"fingerprint": _to_hex(own)}
             for name, other in zip(compare_with, others, strict=True):
                 row[f"{name}_fingerprint"] = _to_hex(other)
