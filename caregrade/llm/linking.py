@@ -23,25 +23,32 @@ from pyspark.sql import functions as F
 from caregrade.llm.batches import map_batches
 from caregrade.llm.crowds import shared_buckets, thin_crowds
 from caregrade.llm.tables import Store, broadcast_if_small
-from caregrade.llm.tiles import facing_pairs
+from caregrade.llm.tiles import facing_pairs, unite
+from caregrade.llm.words import sorted_distinct
 from caregrade.operators.components import link_to_roots
 from caregrade.operators.salting import with_group_figure
 
+_SIDES = ("lefts", "rights")
 _LINKS = pa.schema([("node", pa.int64()), ("parent", pa.int64())])
 
+# From the number of one set and those of its partners to whether each of them is similar to it.
+Verifier = Callable[[int, np.ndarray], np.ndarray]
+
 
 class Comparison(NamedTuple):
     """How two sets are compared, and how much of that one task may hold.
 
     ``screen(sketches, lefts, rights, buckets)`` gets a matrix with a row of bytes per set and
     pairs of row numbers, and says which pairs may be similar. ``buckets`` is where each pair met,
-    or None if it is asked about only once. ``similar`` then decides on the sorted elements whether
-    their Jaccard similarity reaches ``threshold``. A tile compares about ``tile_sets`` sets, or
-    ``tile_elements`` elements, with as many others. Buckets above ``crowd_size`` are thinned.
+    or None if it is asked about only once. ``verifier`` gets a tile's sets, as sorted elements, and
+    returns the exact test of whether their Jaccard similarity reaches ``threshold``.
+
+    A tile compares about ``tile_sets`` sets, or ``tile_elements`` elements, with as many others.
+    Buckets above ``crowd_size`` are thinned.
     """
 
     screen: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None], np.ndarray]
-    similar: Callable[[np.ndarray, np.ndarray], bool]
+    verifier: Callable[[list[np.ndarray]], Verifier]
     threshold: float
     crowd_size: int = 64
     tile_sets: int = 256
@@ -69,14 +76,14 @@ def link_similar(
 
     def links(seats: DataFrame, by_bucket: bool) -> DataFrame:
         survivors = store(_screen(seats.join(profiles, "node"), comparison, by_bucket))
-        return _verify(survivors, sets, comparison.similar, store)
+        return _verify(survivors, sets, comparison, store)
 
     followers = (crowds.members() if crowds else members).where("node != pivot")
     roots = link_to_roots(links(_seats_around_pivots(followers, profiles), by_bucket=False))
 
     unsettled = crowds.unsettled_members(roots, store) if crowds else members
     followers = unsettled.where("node != pivot AND n > 2")
-    seats = _seats_across_components(followers, roots, comparison.tile_sets, store)
+    seats = seats_across_components(followers, roots, comparison.tile_sets, store)
     return link_to_roots(roots.unionByName(links(seats, by_bucket=True)))
 
 
@@ -127,12 +134,13 @@ def _seats_around_pivots(followers: DataFrame, profiles: DataFrame) -> DataFrame
     )
 
 
-def _seats_across_components(
+def seats_across_components(
     followers: DataFrame, roots: DataFrame, tile_sets: int, store: Store
 ) -> DataFrame:
     """Seat each bucket's members so that all pairs meet, but those within its largest component.
 
-    ``side`` is -1 or 1 for the two sides of a tile, and 0 where a share meets itself.
+    Returns ``bucket``, ``tile``, ``node``, its ``component`` under ``roots``, and its ``side``:
+    -1 or 1 for the two sides of a tile, and 0 where a share meets itself.
     """
     labelled = store(
         followers.join(roots, "node", "left").select(
@@ -201,38 +209,31 @@ def _by_cells(nodes: np.ndarray, cells: np.ndarray) -> dict:
     lists = [("left", "list"), ("right", "list")]
     grouped = pairs.group_by(["low", "high"], use_threads=False).aggregate(lists).combine_chunks()
     columns = grouped.select(["low", "high", "left_list", "right_list"]).to_batches()[0].columns
-    return dict(zip(("low_cell", "high_cell", "lefts", "rights"), columns, strict=True))
+    return dict(zip(("low_cell", "high_cell", *_SIDES), columns, strict=True))
 
 
 def _verify(
-    survivors: DataFrame,
-    sets: DataFrame,
-    similar: Callable[[np.ndarray, np.ndarray], bool],
-    store: Store,
+    survivors: DataFrame, sets: DataFrame, comparison: Comparison, store: Store
 ) -> DataFrame:
     """Compare the full sets of surviving pairs, and keep enough links to span what is similar."""
 
     def verify_tile(pairs: pa.Table, fetched: pa.Table) -> pa.Table:
-        arrays = (np.frombuffer(packed, np.uint64) for packed in fetched["elements"].to_pylist())
-        elements = dict(zip(fetched["node"].to_pylist(), arrays, strict=True))
-        parents = {node: node for node in elements}
-
-        def root(node: int) -> int:
-            while parents[node] != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        lefts, rights = (pc.list_flatten(pairs[name]).to_numpy() for name in ("lefts", "rights"))
-        for left, right in set(zip(lefts.tolist(), rights.tolist(), strict=True)):
-            low, high = sorted((root(left), root(right)))
-            if low != high and similar(elements[left], elements[right]):
-                parents[high] = low
-        linked = [node for node in elements if root(node) != node]
-        return pa.table([linked, [root(node) for node in linked]], schema=_LINKS)
+        order = fetched["node"].to_numpy().argsort()
+        nodes, packed = fetched["node"].to_numpy()[order], fetched["elements"].to_numpy()[order]
+        similar = comparison.verifier([np.frombuffer(elements, np.uint64) for elements in packed])
+        lefts, rights = (nodes.searchsorted(pc.list_flatten(pairs[side])) for side in _SIDES)
+        lefts, rights = np.divmod(sorted_distinct(lefts * len(nodes) + rights), len(nodes))
+
+        roots, (distinct, starts) = np.arange(len(nodes)), np.unique(lefts, return_index=True)
+        for left, partners in zip(distinct, np.split(rights, starts[1:]), strict=True):
+            if len(apart := partners[roots[partners] != roots[left]]):
+                linked = apart[similar(left, apart)]
+                unite(roots, np.stack((np.full_like(linked, left), linked)))
+        is_linked = nodes != nodes[roots]
+        return pa.table([nodes[is_linked], nodes[roots][is_linked]], schema=_LINKS)
 
     tile = ["low_cell", "high_cell"]
-    named = F.array_distinct(F.flatten(F.collect_list(F.array_union("lefts", "rights"))))
+    named = F.array_distinct(F.flatten(F.collect_list(F.array_union(*_SIDES))))
     wanted = survivors.groupBy(*tile).agg(F.explode(named).alias("node"))
     fetched = broadcast_if_small(store(wanted)).join(sets, "node")
     by_tile = survivors.groupBy(*tile).cogroup(fetched.groupBy(*tile))

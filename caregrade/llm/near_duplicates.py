@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +19,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregrade.llm.batches import add_columns, row_identity, text_blocks, whole_text
-from caregrade.llm.linking import Comparison, link_similar, number_groups
+from caregrade.llm.batches import (
+    add_columns,
+    offsets,
+    ranges,
+    row_identity,
+    text_blocks,
+    whole_text,
+)
+from caregrade.llm.linking import Comparison, Verifier, link_similar, number_groups
 from caregrade.llm.minhash import signatures
 from caregrade.llm.tables import broadcast_if_small, keep, working_tables
-from caregrade.llm.words import count_shared, extend_hashes, shingle_sets, spaced_words
+from caregrade.llm.words import extend_hashes, shingle_sets, spaced_words
 
 # One byte of each minimum is kept, so unequal minima still agree this often.
 _CHANCE_AGREEMENT = 1 / 256
@@ -195,7 +201,6 @@ def _as_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 def _comparison(settings: NearDuplicateSettings) -> Comparison:
     least, band_bytes = least_agreements(settings), 8 * settings.bands
-    threshold = Fraction(str(settings.threshold))
 
     def screen(
         sketches: np.ndarray, lefts: np.ndarray, rights: np.ndarray, buckets: np.ndarray | None
@@ -213,10 +218,18 @@ def _comparison(settings: NearDuplicateSettings) -> Comparison:
         is_rare_shingle = buckets[alive] < 0
         return alive[is_first_band | is_rare_shingle]
 
-    def similar(left: np.ndarray, right: np.ndarray) -> bool:
-        shared = count_shared(left, right)
-        union = len(left) + len(right) - shared
-        return shared * threshold.denominator >= union * threshold.numerator
+    def verifier(sets: list[np.ndarray]) -> Verifier:
+        sizes = np.array(list(map(len, sets)))
+        starts, numbered = offsets(sizes), pa.array(np.concatenate(sets)).dictionary_encode()
+        codes, holder = numbered.indices.to_numpy(), np.full(len(numbered.dictionary), -1)
+
+        def similar(one: int, others: np.ndarray) -> np.ndarray:
+            holder[codes[starts[one] : starts[one + 1]]] = one
+            is_shared = holder[codes[ranges(starts[others], sizes[others])]] == one
+            shared = np.add.reduceat(is_shared, offsets(sizes[others])[:-1], dtype=np.int64)
+            return shared / (sizes[one] + sizes[others] - shared) >= settings.threshold
+
+        return similar
 
     layout = settings.crowd_documents, settings.tile_documents
-    return Comparison(screen, similar, settings.threshold, *layout)
+    return Comparison(screen, verifier, settings.threshold, *layout)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from caregrade.frames import stack
 from caregrade.llm.batches import add_columns, map_batches, offsets, owners, text_blocks, whole_text
 from caregrade.llm.crowds import rarest_elements
-from caregrade.llm.linking import Comparison, link_similar, number_groups
+from caregrade.llm.linking import Comparison, Verifier, link_similar, number_groups
 from caregrade.llm.tables import Store, broadcast_if_small, keep, working_tables
 from caregrade.llm.words import bare_words, extend_hashes, sorted_distinct
 from caregrade.operators.top_k import top_k
@@ -69,7 +69,7 @@ def learn_anchors(
 ) -> tuple[str, ...]:
     """For each ``lang``, the words that the most whole texts have, if at least two do.
 
-    Null is a language like any other, ties go to the first word, and repeated rows count each
+    Texts without a language count as one, ties go to the first word, and repeated rows count each
     time. Of more than ``max_anchors``, the most widespread stay. No rows give no anchors.
     """
 
@@ -86,7 +86,8 @@ def learn_anchors(
                 yield {"lang": lang, "word": words.distinct.take(keys % radix), "texts": texts}
                 done += len(words.lengths)
 
-    rows = documents.select(F.col("lang").cast("string"), whole_text("text").alias("text"))
+    lang = F.col("lang") if "lang" in documents.columns else F.lit(None)
+    rows = documents.select(lang.cast("string").alias("lang"), whole_text("text").alias("text"))
     counts = map_batches(rows, "lang string, word string, texts long", count)
     frequencies = counts.groupBy("lang", "word").agg(F.sum("texts").alias("texts"))
     order = [F.desc("texts"), "word"]
@@ -147,8 +148,10 @@ def group_fingerprints(
         sizes = sketches.view(">i8")[np.stack((lefts, rights)), 0]
         return sizes.min(axis=0) >= (threshold - _ROUNDING) * sizes.max(axis=0)
 
-    def similar(left: np.ndarray, right: np.ndarray) -> bool:
-        return pruned_jaccard(left, right, threshold) > 0
+    def verifier(sets: list[np.ndarray]) -> Verifier:
+        return lambda one, others: np.array(
+            [pruned_jaccard(sets[one], sets[other], threshold) > 0 for other in others]
+        )
 
     spark = fingerprints.sparkSession
     with working_tables(spark, "spots") as store:
@@ -161,7 +164,7 @@ def group_fingerprints(
             nodes.selectExpr("node", "size", "unhex(lpad(hex(size), 16, '0')) AS sketch"),
             _index_by_length(nodes, threshold, passes, store),
             lambda wanted: _with_elements(nodes.join(broadcast_if_small(wanted), "node")),
-            Comparison(screen, similar, threshold),
+            Comparison(screen, verifier, threshold),
             store,
         )
         return keep(number_groups(rows, nodes, roots, store).drop("group"), "groups")
