@@ -8,12 +8,16 @@ Points within distance r differ on at most r axes. The axes are dealt into group
 choice of r groups there is a grid whose cells span the chosen axes and have unit width on all the
 others. Points in range therefore share a cell of some grid, which makes the range join an
 equi-join without probing neighbours. Pairs in range are then verified on the fingerprints.
+
+A crowded cell is split into shares that are first joined each with itself, which settles a group
+of near copies in linear work. Only points outside its largest component then meet the rest.
 See Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002), for SimHash.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -34,6 +38,7 @@ from caregrade.llm.batches import (
     text_blocks,
     whole_text,
 )
+from caregrade.llm.linking import seats_across_components
 from caregrade.llm.tables import Store, broadcast_if_small, keep, working_tables
 from caregrade.llm.tiles import facing_pairs, unite
 from caregrade.llm.words import split_at_spaces
@@ -41,6 +46,8 @@ from caregrade.operators.components import link_to_roots
 
 _BITS = 64
 _SEED = 42
+_MAX_GRIDS = 256
+_CELL_MATES = 64
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
@@ -48,21 +55,32 @@ _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 class GridSettings:
     """Fingerprints are linked if they differ in at most ``max_distance`` bits.
 
-    The other settings only lay out the work. More ``axis_groups`` give more grids with emptier
-    cells: the defaults give 20 grids, in which three of a million unrelated pairs meet, and 8
-    groups give 56 and twenty times fewer. A cell is split into shares of about ``tile_points``.
+    The other settings only lay out the work: the bits of a segment, and the points of a tile.
     """
 
     max_distance: int = 3
     segment_bits: int = 2
-    axis_groups: int = 6
-    tile_points: int = 512
+    tile_points: int = 1024
 
     def __post_init__(self) -> None:
         if self.segment_bits not in (2, 4, 8, 16) or self.tile_points < 1:
             raise ValueError("segment_bits must be 2, 4, 8 or 16, and tile_points positive")
-        if not 0 <= self.max_distance < self.axis_groups <= _BITS // self.segment_bits:
-            raise ValueError("axis_groups must exceed max_distance, and not the number of segments")
+        if not 0 <= self.max_distance < _BITS // self.segment_bits:
+            raise ValueError("max_distance must be at least 0, and below the number of segments")
+
+    def axis_groups(self, points: int) -> int:
+        """Enough groups that so many unrelated points have few cell mates; more cost more grids.
+
+        The defaults give 20 grids up to 400 million points, and 84 for 50 billion.
+        """
+        axes, groups = _BITS // self.segment_bits, self.max_distance + 1
+        agreement = math.comb(2 * self.segment_bits, self.segment_bits) / 4**self.segment_bits
+        while groups < axes and math.comb(groups + 1, self.max_distance) <= _MAX_GRIDS:
+            unit_axes = axes * (1 - self.max_distance / groups)
+            if unit_axes >= axes / 2 and points * agreement**unit_axes <= _CELL_MATES:
+                break
+            groups += 1
+        return groups
 
 
 def simhash_texts(documents: DataFrame, *, shingle_words: int = 3) -> DataFrame:
@@ -100,7 +118,7 @@ def group_simhashes(fingerprints: DataFrame, settings: GridSettings = GridSettin
             .groupBy(F.col("fingerprint").alias("node"))
             .agg(F.min("doc_id").alias("lowest"))
         )
-        roots = link_to_roots(_links(_tiles(nodes, settings, store), settings.max_distance))
+        roots = _range_join(nodes, settings, store)
         grouped = store(
             nodes.join(roots, "node", "left").withColumn("parent", F.coalesce("parent", "node"))
         )
@@ -152,36 +170,38 @@ def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.packbits(is_set, axis=1, bitorder="little").view("<i8").ravel()
 
 
-def _grid_masks(settings: GridSettings) -> Iterator[int]:
+def _grid_masks(settings: GridSettings, points: int) -> Iterator[int]:
     """For each grid, the bits of a point that say which cell it is in."""
-    group_of_bit = np.arange(_BITS) // settings.segment_bits % settings.axis_groups
-    for spanned in itertools.combinations(range(settings.axis_groups), settings.max_distance):
+    groups = settings.axis_groups(points)
+    group_of_bit = np.arange(_BITS) // settings.segment_bits % groups
+    for spanned in itertools.combinations(range(groups), settings.max_distance):
         yield np.packbits(~np.isin(group_of_bit, spanned), bitorder="little").view("<i8").item()
 
 
-def _tiles(nodes: DataFrame, settings: GridSettings, store: Store) -> DataFrame:
-    """The ``seats`` of each tile: a cell's points, or one or two shares of a crowded cell's."""
-    cells = (
-        F.xxhash64(F.lit(mask), F.col("point").bitwiseAND(mask)) for mask in _grid_masks(settings)
-    )
-    points = nodes.select("node", embed(F.col("node"), settings.segment_bits).alias("point"))
-    placed = points.withColumn("cell", F.explode(F.array(*cells)))
-    shared = store(placed.groupBy("cell").count().where("count > 1"))
+def _range_join(nodes: DataFrame, settings: GridSettings, store: Store) -> DataFrame:
+    """Point each linked fingerprint, its ``node``, at the lowest of its group, its ``parent``."""
+    point = embed(F.col("node"), settings.segment_bits)
+    masks = _grid_masks(settings, nodes.count())
+    cells = F.array(*(F.xxhash64(F.lit(mask), F.col("point").bitwiseAND(mask)) for mask in masks))
+    placed = nodes.select("node", point.alias("point")).withColumn("bucket", F.explode(cells))
+    shared = store(placed.groupBy("bucket").count().where("count > 1"))
+
+    share = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("count") / settings.tile_points))
+    members = placed.join(broadcast_if_small(shared), "bucket")
+    seats = members.withColumns({"tile": share, "side": F.lit(0)})
+    roots = link_to_roots(_links(seats, settings.max_distance))
 
-    shares = F.ceil(F.col("count") / settings.tile_points)
-    share, other = F.pmod(F.xxhash64("node"), shares), F.col("other")
-    seat = F.struct(F.signum(share - other).cast("byte").alias("side"), "node", "point")
-    return (
-        placed.join(broadcast_if_small(shared), "cell")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), shares - 1)))
-        .groupBy("cell", F.least(share, other), F.greatest(share, other))
-        .agg(F.sort_array(F.collect_list(seat)).alias("seats"))
-        .select("seats")
-    )
+    crowded = shared.where(F.col("count") > settings.tile_points)
+    if crowded.isEmpty():
+        return roots
+    members = placed.join(broadcast_if_small(crowded), "bucket")
+    seats = seats_across_components(members, roots, settings.tile_points, store)
+    further = _links(seats.withColumn("point", point), settings.max_distance)
+    return link_to_roots(roots.unionByName(further))
 
 
-def _links(tiles: DataFrame, max_distance: int) -> DataFrame:
-    """Enough links between fingerprints to span all the pairs that are verified."""
+def _links(seats: DataFrame, max_distance: int) -> DataFrame:
+    """Enough links between fingerprints to span all the verified pairs of each tile."""
 
     def in_range(values: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         differing = (values[pairs[0]] ^ values[pairs[1]]).view(np.uint64)
@@ -190,12 +210,14 @@ def _links(tiles: DataFrame, max_distance: int) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             side, node, point = (field.to_numpy() for field in batch["seats"].flatten().flatten())
-            distinct, numbers = np.unique(node, return_inverse=True)
-            roots = np.arange(len(distinct))
+            # No link depends on other tiles of the batch, so a retried task gives the same ones.
+            roots = np.arange(len(node))
             for pairs in facing_pairs(side, batch["seats"].value_lengths().to_numpy()):
                 candidates = in_range(point, pairs)
-                unite(roots, numbers[in_range(node, candidates)])
-            is_linked = distinct != distinct[roots]
-            yield {"node": distinct[is_linked], "parent": distinct[roots][is_linked]}
+                unite(roots, in_range(node, candidates))
+            ends = np.stack((node, node[roots]))[:, node != node[roots]]
+            yield {"node": ends.max(axis=0), "parent": ends.min(axis=0)}
 
-    return map_batches(tiles, "node long, parent long", link)
+    seat = F.struct("side", "node", "point")
+    tiles = seats.groupBy("bucket", "tile").agg(F.sort_array(F.collect_list(seat)).alias("seats"))
+    return map_batches(tiles.select("seats"), "node long, parent long", link)

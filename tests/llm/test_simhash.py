@@ -50,8 +50,7 @@ def test_points_differ_by_the_manhattan_distance_of_their_bit_counts(spark, segm
 
 
 @pytest.mark.parametrize(
-    "settings",
-    [GridSettings(tile_points=5), GridSettings(max_distance=2, segment_bits=8, axis_groups=3)],
+    "settings", [GridSettings(tile_points=5), GridSettings(max_distance=2, segment_bits=8)]
 )
 def test_groups_equal_those_of_all_pairs(spark, settings):
     chance = random.Random(3)
@@ -94,6 +93,11 @@ def test_no_documents_give_no_groups(spark):
     assert group_simhashes(simhash_texts(documents(spark, []))).collect() == []
 
 
+def test_grids_get_finer_as_the_corpus_grows():
+    sizes = (0, 4 * 10**8, 10**9, 5 * 10**10, 10**15)
+    assert list(map(GridSettings().axis_groups, sizes)) == [6, 6, 7, 9, 12]
+
+
 def test_uniting_points_every_element_at_the_lowest_of_its_group():
     roots = np.arange(7)
     unite(roots, np.array([[6, 5, 4], [5, 4, 2]]))
@@ -101,7 +105,7 @@ def test_uniting_points_every_element_at_the_lowest_of_its_group():
     assert roots.tolist() == [0, 1, 1, 0, 1, 1, 1]
 
 
-@pytest.mark.parametrize("bad", [{"max_distance": 6}, {"segment_bits": 3}, {"segment_bits": 16}])
+@pytest.mark.parametrize("bad", [{"max_distance": 32}, {"segment_bits": 3}, {"tile_points": 0}])
 def test_impossible_settings_are_refused(bad):
     with pytest.raises(ValueError):
         GridSettings(**bad)
