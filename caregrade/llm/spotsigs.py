@@ -44,7 +44,7 @@ COMMON_WORDS = tuple(
 # Bounds are relaxed by this much, so that rounding cannot prune a pair that is exactly at them.
 _ROUNDING = 1e-9
 _STRIDE = 512
-_COUNTED_BYTES = 4 * 2**20
+_BLOCK_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,7 @@ def learn_anchors(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             languages, done = batch["lang"].dictionary_encode(null_encoding="encode"), 0
-            for words in map(bare_words, text_blocks(batch["text"], _COUNTED_BYTES)):
+            for words in map(bare_words, text_blocks(batch["text"], _BLOCK_BYTES)):
                 radix = len(words.distinct) + 1
                 held = sorted_distinct(owners(words.lengths) * radix + words.codes)
                 text, word = np.divmod(held, radix)
@@ -115,10 +115,12 @@ def fingerprint_texts(
     _check_threshold(threshold)
 
     def fingerprint(*columns: pa.Array) -> Iterator[dict]:
-        # A text is often compared with that of a nearby row, so each is read only once.
-        texts = pa.concat_arrays(columns).dictionary_encode()
+        # Texts that are compared share most words, and often recur in the next row. So they are
+        # read side by side, and each only once.
+        by_row = np.arange(sum(map(len, columns))).reshape(len(columns), -1).T
+        texts = pa.concat_arrays(columns).take(by_row.ravel()).dictionary_encode()
         sets = list(_spot_sets(texts.dictionary, settings))
-        for numbers in texts.indices.to_numpy().reshape(len(columns), -1).T:
+        for numbers in texts.indices.to_numpy().reshape(by_row.shape):
             own, *others = (sets[number] for number in numbers)
             row = {"fingerprint": _to_hex(own)}
             for name, other in zip(compare_with, others, strict=True):
@@ -200,7 +202,7 @@ def _check_threshold(threshold: float) -> None:
 
 def _spot_sets(texts: pa.Array, settings: SpotSettings) -> Iterator[np.ndarray]:
     anchors = pa.array(settings.anchors, pa.string())
-    for block in text_blocks(texts):
+    for block in text_blocks(texts, _BLOCK_BYTES):
         words = bare_words(block)
         hashes, text = words.hashes(), owners(words.lengths)
         is_anchor = pc.is_in(words.distinct, anchors).to_numpy(zero_copy_only=False)[words.codes]
