@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from caregrade.llm.batches import add_columns, offsets, row_identity, text_blocks, whole_text
 from caregrade.llm.key_filter import KeyFilter, build_key_filter
+from caregrade.llm.row_lists import unlisted_rows
 from caregrade.llm.tables import Store, broadcast_if_small, keep, working_tables
 from caregrade.llm.words import bare_words, count_shared, run_hashes, shingle_sets, sorted_distinct
 
@@ -110,7 +111,7 @@ def drop_contaminated(
         leaks = _search(documents, _index_items(benchmark, settings, min_item_words, store), store)
         leaking = keep(leaks.select("identity").distinct(), "leaking")
     rows = documents.select(row_identity(), F.struct("*").alias("row"))
-    return rows.join(broadcast_if_small(leaking), "identity", "left_anti").select("row.*")
+    return unlisted_rows(rows, leaking).select("row.*")
 
 
 class _Index(NamedTuple):

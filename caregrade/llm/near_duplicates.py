@@ -29,7 +29,8 @@ from caregrade.llm.batches import (
 )
 from caregrade.llm.linking import Comparison, Verifier, link_similar, number_groups
 from caregrade.llm.minhash import signatures
-from caregrade.llm.tables import broadcast_if_small, keep, working_tables
+from caregrade.llm.row_lists import listed_rows, unlisted_rows
+from caregrade.llm.tables import keep, working_tables
 from caregrade.llm.words import extend_hashes, shingle_sets, spaced_words
 
 # One byte of each minimum is kept, so unequal minima still agree this often.
@@ -103,9 +104,9 @@ def drop_near_duplicates(
     )
     exceptions = keep(fates.where("count > 1 OR NOT stays"), "exceptions")
     rows = documents.select(row_identity(), F.struct("*").alias("row"))
-    kept = rows.join(broadcast_if_small(exceptions), "identity", "left_anti")
+    kept = unlisted_rows(rows, exceptions)
     if not (repeated := exceptions.where("stays")).isEmpty():
-        copies = rows.join(broadcast_if_small(repeated), "identity", "left_semi")
+        copies = listed_rows(rows, repeated.select("identity"))
         kept = kept.unionByName(copies.dropDuplicates(["identity"]))
     return kept.select("row.*")
 
@@ -142,7 +143,7 @@ def _groups(documents: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
 
         def fetch_sets(wanted: DataFrame) -> DataFrame:
             sources = store(nodes.join(wanted, "node", "left_semi").select("node", "identity"))
-            found = texts.join(broadcast_if_small(sources), "identity").select("node", "text")
+            found = listed_rows(texts, sources).select("node", "text")
             return _as_shingles(found.dropDuplicates(["node"]), settings.shingle_words)
 
         roots = link_similar(

@@ -43,12 +43,17 @@ def keep(frame: DataFrame, name: str) -> DataFrame:
     return save(frame, f"{scratch_folder(frame.sparkSession, name)}/{name}")
 
 
+def fits_broadcast(rows: int) -> bool:
+    """Whether so many rows of a few numbers each may be sent to every executor."""
+    return rows <= _MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table of a few numbers per row for broadcast, if it has few enough rows.
 
     A larger one is joined by a shuffle, whose hot keys adaptive execution can split.
     """
-    return F.broadcast(stored) if stored.count() <= _MAX_BROADCAST_ROWS else stored
+    return F.broadcast(stored) if fits_broadcast(stored.count()) else stored
 
 
 @contextmanager
