@@ -17,6 +17,7 @@ small enough to broadcast.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,7 @@ from caregrade.frames import stack
 from caregrade.functions import pillar_values as values
 from caregrade.functions.credentials import gather_credentials
 from caregrade.functions.sql import array, literal
-from caregrade.operators.lanes import LANE_KEY, copy_to_lanes, join_lanes, lane_of, other_lanes
+from caregrade.operators.lanes import LANE_KEY, lane_of
 from caregrade.operators.roster import named_categories, only_providers, scorable_specialties
 from caregrade.sources.readers import Sources
 from caregrade.spec import Pillar, ScoringSpec
@@ -45,53 +46,43 @@ def pack_providers(sources: Sources, spec: ScoringSpec, only: DataFrame | None =
     return plain.join(nested.hint("merge"), "provider_id")
 
 
-def pack_payers(sources: Sources, spec: ScoringSpec, only: DataFrame | None = None) -> DataFrame:
-    """The payers that each provider has cost rows for, and the pillars recorded by payer.
+def join_payers(
+    providers: DataFrame, sources: Sources, spec: ScoringSpec, only: DataFrame | None = None
+) -> DataFrame:
+    """Complete packed providers with their payers; one without cost rows has a blank payer.
 
     Slots 1 to n stand for the standard payers and slot 0 for a blank payer. ``_payers`` holds
-    the code of each slot in use, with ``''`` for blank, and null for the others. Each pillar
+    the code of each slot in use, with ``''`` for blank, and null for the others. Each payer pillar
     is a map from specialty to one value per slot. A payer outside the standard list gets a row
     of its own, in which it takes slot 0.
-    """
-    standard = [literal(code) for code in spec.payers]
-    codes = ["coalesce(_other_payer, '')", *standard]
 
-    # A null payer has a null slot: it puts a blank payer on the roster but matches no score.
-    slotted = sources["cost_scores"].selectExpr(
-        "provider_id",
-        "specialty_id",
-        f"int(array_position({array(standard)}, payer_group)) AS _slot",
-        "if(_slot = 0, nullif(payer_group, ''), NULL) AS _other_payer",
-        *map(_sort_key, spec.payer_pillars),
-    )
-    masks = [divmod(slot, _SLOTS_PER_MASK) for slot in range(len(codes))]
-    by_specialty = slotted.groupBy("provider_id", "_other_payer", "specialty_id").agg(
-        *(_slots_used(mask) for mask, bit in masks if bit == 0),
-        *(_greatest_per_slot(pillar, len(codes)) for pillar in spec.payer_pillars),
-    )
-    known = named_categories(sources).selectExpr("specialty_id", "true AS _known").distinct()
-    payers = array(
-        f"if(getbit(bit_or(_used_{mask}), {bit}) = 1, {code}, NULL)"
-        for (mask, bit), code in zip(masks, codes, strict=True)
+    Such rows are usually few, and adaptive execution then broadcasts them once it has seen their
+    size. Otherwise they are joined lane by lane.
+    """
+    costs = _reduced_costs(sources, spec, only)
+    first_lane = costs.groupBy("provider_id").agg(
+        F.collect_set("_lane").alias("_lanes"), *_packed_payers(spec, "_lane = 0", "''")
     )
-    return (
-        only_providers(by_specialty, only)
-        .join(known, "specialty_id", "left")
-        .selectExpr("*", lane_of("_other_payer", spec))
+    # A filter on the lane would be pushed down into a second scan of the costs. Exploding drops
+    # the same rows above the shuffle, which both uses then share.
+    other_lanes = (
+        costs.withColumn("_lane", F.expr("explode(array_remove(array(_lane), 0))"))
         .repartition(*LANE_KEY)
         .groupBy(*LANE_KEY, "_other_payer")
-        .agg(F.expr(f"{payers} AS _payers"), *map(_slots_by_specialty, spec.payer_pillars))
+        .agg(F.struct(*_packed_payers(spec, "true", "_other_payer")).alias("_other"))
         .drop("_other_payer")
     )
-
-
-def join_payers(
-    providers: DataFrame, sources: Sources, spec: ScoringSpec, only: DataFrame | None = None
-) -> DataFrame:
-    """Complete packed providers with their payers; one without cost rows has a blank payer."""
-    lanes = only_providers(other_lanes(sources["cost_scores"], spec), only)
-    packed = join_lanes(copy_to_lanes(providers, lanes), pack_payers(sources, spec, only))
-    return packed.selectExpr("* EXCEPT (_payers)", "coalesce(_payers, array('')) AS _payers")
+    return (
+        providers.join(first_lane.hint("merge"), "provider_id", "left")
+        .selectExpr("* EXCEPT (_lanes)", "explode(coalesce(_lanes, array(0))) AS _lane")
+        .join(other_lanes, list(LANE_KEY), "left")
+        .selectExpr(
+            *(f"`{name}`" for name in providers.columns),
+            "_lane",
+            *(f"coalesce(_other.`{p.name}`, `{p.name}`) AS `{p.name}`" for p in spec.payer_pillars),
+            "coalesce(_other._payers, _payers, array('')) AS _payers",
+        )
+    )
 
 
 def map_key(pillar: Pillar) -> str:
@@ -145,6 +136,41 @@ def _entries(sources: Sources, pillar: Pillar) -> DataFrame:
     )
 
 
+def _reduced_costs(sources: Sources, spec: ScoringSpec, only: DataFrame | None) -> DataFrame:
+    """The slots of each provider and specialty, with a further row for each other payer."""
+    slots = len(spec.payers) + 1
+    # A null payer has a null slot: it puts a blank payer on the roster but matches no score.
+    slotted = sources["cost_scores"].selectExpr(
+        "provider_id",
+        "specialty_id",
+        f"int(array_position({array(map(literal, spec.payers))}, payer_group)) AS _slot",
+        "if(_slot = 0, nullif(payer_group, ''), NULL) AS _other_payer",
+        *map(_sort_key, spec.payer_pillars),
+    )
+    by_specialty = slotted.groupBy("provider_id", "_other_payer", "specialty_id").agg(
+        *map(_slots_used, range(math.ceil(slots / _SLOTS_PER_MASK))),
+        *(_greatest_per_slot(pillar, slots) for pillar in spec.payer_pillars),
+    )
+    known = named_categories(sources).selectExpr("specialty_id", "true AS _known").distinct()
+    return (
+        only_providers(by_specialty, only)
+        .join(known, "specialty_id", "left")
+        .selectExpr("*", lane_of("_other_payer", spec))
+    )
+
+
+def _packed_payers(spec: ScoringSpec, counted: str, first_code: str) -> list[Column]:
+    """Aggregates that pack the ``counted`` reduced costs, with ``first_code`` in slot 0."""
+    codes = [first_code, *map(literal, spec.payers)]
+    masks = (divmod(slot, _SLOTS_PER_MASK) for slot in range(len(codes)))
+    payers = array(
+        f"if(getbit(bit_or(if({counted}, _used_{mask}, 0)), {bit}) = 1, {code}, NULL)"
+        for (mask, bit), code in zip(masks, codes, strict=True)
+    )
+    pillars = (_slots_by_specialty(pillar, counted) for pillar in spec.payer_pillars)
+    return [F.expr(payers).alias("_payers"), *pillars]
+
+
 def _sort_key(pillar: Pillar) -> str:
     return f"{values.to_sort_key(pillar, values.prepared_score(pillar))} AS `{pillar.name}`"
 
@@ -165,6 +191,6 @@ def _greatest_per_slot(pillar: Pillar, slots: int) -> Column:
     return F.expr(f"{array(greatest)} AS `{pillar.name}`")
 
 
-def _slots_by_specialty(pillar: Pillar) -> Column:
-    entry = f"if(_known, struct(specialty_id, `{pillar.name}`), NULL)"
-    return F.expr(f"map_from_entries(collect_list({entry})) AS `{pillar.name}`")
+def _slots_by_specialty(pillar: Pillar, counted: str) -> Column:
+    entry = f"if(_known AND {counted}, struct(specialty_id, `{pillar.name}`), NULL)"
+    return F.expr(f"map_from_entries(collect_list({entry}))").alias(pillar.name)

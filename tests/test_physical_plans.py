@@ -55,11 +55,9 @@ def test_expanded_rows_are_never_shuffled_or_aggregated(plan, explain):
 
 
 def test_each_large_source_is_scanned_once_and_only_for_its_columns(plan, explain):
-    """Costs get one more, narrow scan, for the rare payers outside the standard list."""
     scans = re.findall(r"/(\w+_scores)\.parquet.*ReadSchema: struct<(.*)>", explain(plan.published))
     assert sorted((table, re.findall(r"(\w+):", columns)) for table, columns in scans) == [
         ("aoc_scores", ["provider_id", "score"]),
-        ("cost_scores", ["provider_id", "payer_group"]),
         ("cost_scores", ["provider_id", "specialty_id", "payer_group", "score"]),
         ("experience_scores", ["provider_id", "category_key", "category_name", "score"]),
         ("patient_scores", ["_c0", "_c7"]),
@@ -67,6 +65,14 @@ def test_each_large_source_is_scanned_once_and_only_for_its_columns(plan, explai
     ]
 
 
+def test_costs_are_scanned_once_in_the_plan_that_adaptive_execution_runs(plan):
+    published = plan.published
+    published.collect()
+    text = published._jdf.queryExecution().executedPlan().toString()
+    final_plan = text.split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*payer_group", final_plan)) == 1
+
+
 def test_a_few_providers_are_picked_out_before_their_rows_are_aggregated(plan, explain):
     only = providers_in(plan.sources["providers"].limit(3))
     lines = explain(ScoringPlan(plan.sources, only=only).published).splitlines()
