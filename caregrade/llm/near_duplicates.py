@@ -29,7 +29,7 @@ from caregrade.llm.batches import (
 )
 from caregrade.llm.linking import Comparison, Verifier, link_similar, number_groups
 from caregrade.llm.minhash import signatures
-from caregrade.llm.row_lists import listed_rows, unlisted_rows
+from caregrade.llm.row_lists import listed_rows, staying_rows
 from caregrade.llm.tables import keep, working_tables
 from caregrade.llm.words import extend_hashes, shingle_sets, spaced_words
 
@@ -97,18 +97,9 @@ def drop_near_duplicates(
     """
     groups = _groups(documents, settings)
     first = groups.where("kept").groupBy("group").agg(F.min("identity").alias("first"))
-    fates = (
-        groups.join(keep(first.where("group IS NOT NULL"), "winners"), "group", "left")
-        .groupBy("identity", F.expr("group IS NULL OR identity = first AS stays"))
-        .count()
-    )
-    exceptions = keep(fates.where("count > 1 OR NOT stays"), "exceptions")
-    rows = documents.select(row_identity(), F.struct("*").alias("row"))
-    kept = unlisted_rows(rows, exceptions)
-    if not (repeated := exceptions.where("stays")).isEmpty():
-        copies = listed_rows(rows, repeated.select("identity"))
-        kept = kept.unionByName(copies.dropDuplicates(["identity"]))
-    return kept.select("row.*")
+    fates = groups.join(keep(first.where("group IS NOT NULL"), "winners"), "group", "left")
+    stays = "group IS NULL OR identity = first AS stays"
+    return staying_rows(documents, fates.selectExpr("identity", stays))
 
 
 def least_agreements(settings: NearDuplicateSettings) -> list[int]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregrade.llm.batches import unused_name
+from caregrade.llm.batches import row_identity, unused_name
 from caregrade.llm.tables import fits_broadcast, keep
 
 _MAX_BLOCKS = 500_000
@@ -19,6 +19,22 @@ _BLOCK_WORDS = 8
 _ENTRIES_PER_BLOCK = 32
 
 
+def staying_rows(documents: DataFrame, fates: DataFrame) -> DataFrame:
+    """The documents that stay, with their own columns; of rows with one identity, a single one.
+
+    ``fates`` has a row for each row of ``documents``, with its ``identity`` and whether it
+    ``stays``. Only the rows that go or repeat are listed.
+    """
+    counted = fates.groupBy("identity", "stays").count()
+    exceptions = keep(counted.where("count > 1 OR NOT stays"), "exceptions")
+    rows = documents.select(row_identity(), F.struct("*").alias("row"))
+    kept = unlisted_rows(rows, exceptions)
+    if not (repeated := exceptions.where("stays")).isEmpty():
+        copies = listed_rows(rows, repeated.select("identity"))
+        kept = kept.unionByName(copies.dropDuplicates(["identity"]))
+    return kept.select("row.*")
+
+
 def listed_rows(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows that the list names, each with the other columns of its entry."""
     if fits_broadcast(entries := listed.count()):

@@ -35,10 +35,12 @@ from caregrade.llm.batches import (
     offsets,
     owners,
     ranges,
+    row_identity,
     text_blocks,
     whole_text,
 )
 from caregrade.llm.linking import seats_across_components
+from caregrade.llm.row_lists import staying_rows
 from caregrade.llm.tables import Store, broadcast_if_small, keep, working_tables
 from caregrade.llm.tiles import facing_pairs, unite
 from caregrade.llm.words import split_at_spaces
@@ -133,6 +135,21 @@ def group_simhashes(fingerprints: DataFrame, settings: GridSettings = GridSettin
         return keep(groups, "groups")
 
 
+def drop_simhash_duplicates(
+    documents: DataFrame, settings: GridSettings = GridSettings(), *, shingle_words: int = 3
+) -> DataFrame:
+    """One row, with its own columns, of each group of whole texts with linked fingerprints.
+
+    It is a row with the group's lowest id; a null id ranks last, and ties are broken by a hash of
+    the text. Of rows that repeat both an id and a text, one stays. Null and wordless texts share
+    the fingerprint 0, so one of them stays. Extra columns pass through, and no rows give no rows.
+    """
+    rank = F.struct(F.isnull("doc_id").alias("lacks_id"), row_identity())
+    ranked = documents.select(rank.alias("doc_id"), "text")
+    groups = group_simhashes(simhash_texts(ranked, shingle_words=shingle_words), settings)
+    return staying_rows(documents, groups.selectExpr("doc_id.identity", "kept AS stays"))
+
+
 def embed(fingerprint: Column, segment_bits: int) -> Column:
     """The point of a fingerprint, with each segment's bit count written in unary in its place.
 

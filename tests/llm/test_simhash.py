@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from caregrade.llm.simhash import GridSettings, embed, group_simhashes, simhash_texts
+from caregrade.llm.simhash import (
+    GridSettings,
+    drop_simhash_duplicates,
+    embed,
+    group_simhashes,
+    simhash_texts,
+)
 from caregrade.llm.tiles import unite
 from tests.comparing import rows_of
 from tests.llm import brute_force
@@ -89,8 +95,29 @@ def test_null_and_repeated_ids_and_fingerprints(spark):
     ]
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    chance = random.Random(4)
+    long = f"long {prose(chance, 60_000)}"
+    rows = [
+        *[(9, long), (5, f"{long} end"), (5, long.upper()), (None, long)],
+        *[(5, "same id but other words"), (None, "no id"), (None, "NO ID")],
+        *[(7, None), (8, " "), (6, ""), (6, "")],
+    ]
+    clashes = "identity", "fingerprint", "kept", "row"
+    given = with_clashes(table(spark, "doc_id long, text string", rows), *clashes)
+    kept = drop_simhash_duplicates(given)
+    assert kept.columns == given.columns
+    assert rows_of(kept.selectExpr("doc_id", "lower(left(text, 5))", "fingerprint")) == [
+        (None, "no id", "own"),
+        (5, "long ", "own"),
+        (5, "same ", "own"),
+        (6, "", "own"),
+    ]
+
+
 def test_no_documents_give_no_groups(spark):
     assert group_simhashes(simhash_texts(documents(spark, []))).collect() == []
+    assert drop_simhash_duplicates(documents(spark, [])).collect() == []
 
 
 def test_grids_get_finer_as_the_corpus_grows():
