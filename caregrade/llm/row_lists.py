@@ -48,7 +48,10 @@ def unlisted_rows(rows: DataFrame, listed: DataFrame) -> DataFrame:
     if fits_broadcast(entries := listed.count()):
         return rows.join(F.broadcast(listed), "identity", "left_anti")
     suspects, cleared = sift(rows, listed, entries)
-    return suspects.join(listed, "identity", "left_anti").unionByName(cleared)
+    # Spark would push an anti join down below the sieve, and so shuffle every row after all.
+    mark = unused_name()
+    marked = suspects.join(listed.select("identity", F.lit(True).alias(mark)), "identity", "left")
+    return marked.where(F.isnull(mark)).drop(mark).unionByName(cleared)
 
 
 def sift(rows: DataFrame, listed: DataFrame, entries: int) -> tuple[DataFrame, DataFrame]:

@@ -20,6 +20,15 @@ def numbered(spark, count: int):
     return spark.range(count).selectExpr("id AS doc_id", "string(id) AS text")
 
 
+def shuffled_rows(plan) -> int:
+    """The rows that all the exchanges of an executed plan wrote."""
+    children = plan.children()
+    below = sum(shuffled_rows(children.apply(at)) for at in range(children.size()))
+    if plan.nodeName() != "Exchange":
+        return below
+    return below + plan.metrics().apply("shuffleRecordsWritten").value()
+
+
 @pytest.mark.parametrize("broadcast_rows", [500_000, 0])
 def test_a_list_parts_the_rows_exactly_on_both_sides_of_the_broadcast_bound(spark, broadcast_rows):
     rows = identified(spark, LISTED + UNLISTED)
@@ -44,11 +53,16 @@ def test_a_full_sieve_passes_every_row_and_changes_no_result(spark):
         assert rows_of(unlisted_rows(rows, listed), "doc_id") == [(n,) for n in range(3000)]
 
 
-def test_a_list_too_long_to_broadcast_sends_few_other_rows_into_the_shuffle(spark):
-    rows = numbered(spark, 2_000_000).select(row_identity(), "doc_id", "text")
+@pytest.mark.parametrize(
+    ("part", "count", "lowest"), [(listed_rows, 600_000, 0), (unlisted_rows, 1_400_000, 600_000)]
+)
+def test_a_list_too_long_to_broadcast_shuffles_few_other_rows(spark, part, count, lowest):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = numbered(session, 2_000_000).select(row_identity(), "doc_id")
     listed = rows.where("doc_id < 600000").select("identity")
-    suspects, cleared = sift(rows, listed, 600_000)
-    assert 600_000 <= suspects.count() < 600_000 + 0.01 * 1_400_000
-    assert "Exchange hash" not in cleared._jdf.queryExecution().executedPlan().toString()
-    kept = unlisted_rows(rows, listed).selectExpr("count(*)", "min(doc_id)")
-    assert tuple(kept.first()) == (1_400_000, 600_000)
+    totals = part(rows, listed).selectExpr("count(*)", "min(doc_id)")
+    assert totals.collect() == [(count, lowest)]
+    others = shuffled_rows(totals._jdf.queryExecution().executedPlan()) - 2 * 600_000
+    assert 0 <= others < 0.01 * 1_400_000
