@@ -5,7 +5,7 @@ from caregrade.plans.publishing import publish, restore
 from caregrade.plans.stages import ScoringPlan
 from caregrade.session import build_session
 from caregrade.sources.readers import SourceError, folder_locations, read_sources
-from caregrade.sources.releases import Release, promote, read_release
+from caregrade.sources.releases import Release, promote, read_release, revert
 from caregrade.spec import ScoringSpec, SpecError
 from caregrade.standard import STANDARD
 
@@ -25,4 +25,5 @@ __all__ = [
     "read_release",
     "read_sources",
     "restore",
+    "revert",
 ]

@@ -23,6 +23,7 @@ _VARIANTS = {
     "specialty_aoc_scores": ("publish_scores", {"pillar_scores": "specialty_aoc_pillar_scores"}),
     "current_cost_scores": ("publish_scores", {"cost_scores": "latest_cost_rows"}),
     "snapshot_scores": ("publish_scores", _EARLIER),
+    "reverted_release": ("publish_scores", _EARLIER),
     "earlier_raw_scores": ("raw_scores", _EARLIER),
     "standard_level_rules": ("level_rules", {}),
     "revised_raw_scores": ("raw_scores", _REVISED),

@@ -31,6 +31,7 @@ from caregrade.sources.readers import (
     folder_locations,
     location_in,
     read_folder,
+    read_location,
     read_table,
 )
 from caregrade.sources.schemas import (
@@ -199,6 +200,16 @@ def catalog_release(spark: SparkSession, folder: str) -> DataFrame:
     return category_totals(releases.read_tables(spark, *tables))
 
 
+def reverted_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace a catalog release of earlier extracts, revert to it, and read its scores by name."""
+    locations, target = folder_locations(folder), CATALOG_PREFIX + scratch_database(spark, "revert")
+    publish = partial(publishing.publish, spark, locations, target, "overwrite", run_date=RUN_DATE)
+    first = publish(extract_dates=EARLIER_EXTRACTS, make_current=True)
+    publish()
+    releases.revert(spark, target, first.run)
+    return read_location(spark, location_in(target, releases.PUBLISHED_TABLE))
+
+
 def score_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store every value that each published score has had, with the period for which it held."""
     output = f"{scratch_folder(spark, 'history')}/score_history"

@@ -16,7 +16,7 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +35,7 @@ SWITCH_VIEW = "current_release"
 
 _TABLES = (RAW_TABLE, PUBLISHED_TABLE)
 _RUN_PREFIX = "run_"
+_TAKEN_OVER_PREFIX = "before_"
 _MARKERS = "_releases"
 _RULES = "rules.json"
 _DATES = "extract_dates.json"
@@ -89,17 +90,12 @@ def store_candidate(
 
     ``approve`` is shown the stored raw table. Unless it agrees, the run stops there.
     """
-    spark = raw.sparkSession
-    run = f"{_next_run(spark, target)}_{uuid.uuid4().hex[:8]}"
+    run = _new_run(raw.sparkSession, target)
     raw_location = table_location(target, run, RAW_TABLE)
     raw = write_table(raw, raw_location)
     if approve is not None and not approve(raw):
         raise ReleaseWithheld(f"the scores at {raw_location} were not approved")
-    published = write_table(publish_scores(raw), table_location(target, run, PUBLISHED_TABLE))
-    folder = f"{_target_folder(spark, target)}/{run}"
-    _write_recipe(spark, folder, recipe)
-    files.create_marker(spark, f"{folder}/{_COMPLETE}")
-    return Release(raw, published, recipe, run)
+    return _complete(Release(raw, publish_scores(raw), recipe, run), target)
 
 
 def promote(spark: SparkSession, target: str, run: str) -> None:
@@ -123,8 +119,22 @@ def promote(spark: SparkSession, target: str, run: str) -> None:
     switch.turn(run)
 
 
+def revert(spark: SparkSession, target: str, run: str) -> Release:
+    """Make the stored rows of an earlier run current again, without reading any source.
+
+    ``run`` is an entry of :func:`release_history`, or a candidate. Its two tables and its recipe
+    are copied to a new run, so the history only grows and the old run may be cleared afterwards.
+    The weights table is neither read nor changed.
+    """
+    earlier, copy = _open_run(spark, target, run), _new_run(spark, target)
+    raw = write_table(earlier.raw, table_location(target, copy, RAW_TABLE))
+    reverted = _complete(replace(earlier, raw=raw, run=copy), target)
+    promote(spark, target, copy)
+    return reverted
+
+
 def read_release(spark: SparkSession, target: str, run: str | None = None) -> Release:
-    """Open a target's current release, or one of its earlier runs or candidates.
+    """Open a target's current release, a candidate, or an entry of :func:`release_history`.
 
     A database's current release is always what its two published names show. If that was not
     published here, it has no run and is taken to follow the standard rules.
@@ -156,7 +166,12 @@ def read_tables(
 
 
 def read_recipe(spark: SparkSession, target: str, run: str | None = None) -> Recipe:
-    """The recipe of a finished run. It can be read even after the run's tables were cleared."""
+    """The recipe of a finished run. It can be read even after the run's tables were cleared.
+
+    Tables that were taken over came without one, and are taken to follow the standard rules.
+    """
+    if run and _was_taken_over(spark, target, run):
+        return Recipe(STANDARD)
     folder = f"{_target_folder(spark, target)}/{_finished_run(spark, target, run)}"
     dates, flags = json.loads(files.read_text(spark, f"{folder}/{_DATES}")), f"{folder}/{_FLAGS}"
     return Recipe(
@@ -181,6 +196,15 @@ def release_runs(spark: SparkSession, target: str) -> list[str]:
     return sorted({*logged, switch and _switched_run(switch)} - {None})
 
 
+def release_history(spark: SparkSession, target: str) -> list[str]:
+    """All that a target has shown, oldest first: its runs, and the tables that they took over."""
+    history = []
+    for run in release_runs(spark, target):
+        replaced = _TAKEN_OVER_PREFIX + run.rpartition("_")[0]
+        history += [replaced, run] if _was_taken_over(spark, target, replaced) else [run]
+    return history
+
+
 def candidate_runs(spark: SparkSession, target: str) -> list[str]:
     """A target's finished runs that were never promoted."""
     names = set(files.list_names(spark, _target_folder(spark, target)))
@@ -215,6 +239,16 @@ def _open_run(spark: SparkSession, target: str, run: str) -> Release:
     return Release(raw, published, recipe, run)
 
 
+def _complete(release: Release, target: str) -> Release:
+    """Store the rest of a run whose raw table is written, which makes it a candidate."""
+    spark = release.raw.sparkSession
+    published = write_table(release.published, table_location(target, release.run, PUBLISHED_TABLE))
+    folder = f"{_target_folder(spark, target)}/{release.run}"
+    _write_recipe(spark, folder, release.recipe)
+    files.create_marker(spark, f"{folder}/{_COMPLETE}")
+    return replace(release, published=published)
+
+
 def _write_recipe(spark: SparkSession, folder: str, recipe: Recipe) -> None:
     dates = json.dumps(dict(recipe.extract_dates), default=dt.date.isoformat, sort_keys=True)
     files.write_text(spark, f"{folder}/{_RULES}", format_spec(recipe.spec))
@@ -246,9 +280,20 @@ def _next_run(spark: SparkSession, target: str) -> str:
     return f"{_RUN_PREFIX}{len(release_runs(spark, target)) + 1:06d}"
 
 
+def _new_run(spark: SparkSession, target: str) -> str:
+    return f"{_next_run(spark, target)}_{uuid.uuid4().hex[:8]}"
+
+
 def _taken_over(spark: SparkSession, target: str) -> str:
     """The version that tables made elsewhere become; the same until a run replaces them."""
-    return f"before_{_next_run(spark, target)}"
+    return _TAKEN_OVER_PREFIX + _next_run(spark, target)
+
+
+def _was_taken_over(spark: SparkSession, target: str, version: str) -> bool:
+    if not version.startswith(_TAKEN_OVER_PREFIX) or _switch(spark, target) is None:
+        return False
+    tables = (table_location(target, version, name) for name in _TABLES)
+    return all(spark.catalog.tableExists(table.removeprefix(CATALOG_PREFIX)) for table in tables)
 
 
 def _target_folder(spark: SparkSession, target: str) -> str:

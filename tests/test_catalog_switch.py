@@ -8,52 +8,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from caregrade import STANDARD, promote, read_release
-from caregrade.operators.release import publish_scores
 from caregrade.sources import releases
 from caregrade.sources.weights import WeightsTable
-from caregrade.sources.writers import scratch_database
-from tests.comparing import rows_of
 from tests.stopping import Stopped, stop_at_change
-
-RECIPE = releases.Recipe(STANDARD)
-NAMES = ("raw_scores", "composite_scores")
-
-
-def raw_of(spark, provider_id: int):
-    """A raw table of one row, whose provider tells releases apart."""
-    return spark.sql(
-        f"SELECT {provider_id}L AS provider_id, 7L AS category_key, 'CAT' AS category_name,"
-        " '001' AS payer_group, 'Score' AS score_flag, 0.5D AS score"
-    )
-
-
-def workspace(spark, holding: str) -> str:
-    """A new database that is empty, or shows provider 1 in some way."""
-    database, raw = scratch_database(spark, "test"), raw_of(spark, 1)
-    if holding in ("release", "release and table"):
-        releases.store_release(raw, RECIPE, f"table:{database}")
-    if holding in ("tables", "table and view"):
-        raw.write.saveAsTable(f"{database}.raw_scores")
-    if holding in ("tables", "release and table"):
-        spark.sql(f"DROP VIEW IF EXISTS {database}.composite_scores")
-        publish_scores(raw).write.saveAsTable(f"{database}.composite_scores")
-    if holding == "table and view":
-        spark.sql(f"CREATE VIEW {database}.composite_scores AS SELECT * FROM {database}.raw_scores")
-    return database
-
-
-def providers_in(rows) -> list[int]:
-    return [provider for (provider,) in rows_of(rows, "provider_id")]
-
-
-def by_name(spark, database: str) -> list[list[int]]:
-    names = filter(spark.catalog.tableExists, (f"{database}.{name}" for name in NAMES))
-    return [providers_in(spark.table(name)) for name in names]
-
-
-def by_audit(spark, database: str) -> list[list[int]]:
-    release = releases.find_release(spark, f"table:{database}")
-    return [providers_in(release.raw), providers_in(release.published)] if release else [[], []]
+from tests.workspaces import NAMES, RECIPE, by_audit, by_name, providers_in, raw_of, workspace
 
 
 @pytest.mark.parametrize(
