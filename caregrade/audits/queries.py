@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from caregrade.audits import (
     release,
     spot_checks,
     trace,
+    verification,
 )
 from caregrade.functions.scores import IS_SCORED
 from caregrade.plans.publishing import publish
@@ -26,7 +28,7 @@ from caregrade.plans.stages import ScoringPlan
 from caregrade.plans.steps import step
 from caregrade.sources.files import scratch_folder
 from caregrade.sources.readers import folder_locations, read_folder, read_table
-from caregrade.sources.releases import read_release
+from caregrade.sources.releases import Recipe, read_release
 from caregrade.sources.schemas import CATEGORY_SOURCES, DIRECTORY_SOURCES
 from caregrade.sources.writers import materialize
 from caregrade.standard import STANDARD
@@ -211,12 +213,21 @@ def qa_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_stored_release(spark: SparkSession, folder: str) -> DataFrame:
     """Publish under revised weights, run all audits on the stored tables, and list their counts."""
-    output = scratch_folder(spark, "release")
-    revised = {**STANDARD.weights, REVISED_LEVEL: REVISED_WEIGHTS}
-    publish(spark, folder_locations(folder), output, weights=revised)
+    output = _publish_revised(spark, folder)
     return release.audit_totals(release.audit_release(spark, output, f"{output}/audit"))
 
 
+def release_verification(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish under revised weights, and check the stored tables against the stored rules."""
+    return verification.verification_summary(read_release(spark, _publish_revised(spark, folder)))
+
+
+def release_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish under revised weights, and list each stored figure that breaks the standard rules."""
+    stored = read_release(spark, _publish_revised(spark, folder))
+    return verification.release_faults(replace(stored, recipe=Recipe(STANDARD)))
+
+
 def stored_release_lookup(
     spark: SparkSession,
     folder: str,
@@ -247,3 +258,11 @@ def payer_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def approx_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated published providers by category, by payer, by both and overall."""
     return release.approx_coverage(ScoringPlan.from_folder(spark, folder).published)
+
+
+def _publish_revised(spark: SparkSession, folder: str) -> str:
+    """Store a release with one level's weights revised, and say where it is."""
+    output = scratch_folder(spark, "release")
+    revised = {**STANDARD.weights, REVISED_LEVEL: REVISED_WEIGHTS}
+    publish(spark, folder_locations(folder), output, weights=revised)
+    return output

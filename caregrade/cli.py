@@ -20,11 +20,13 @@ from caregrade.audits.lookups import look_up
 from caregrade.audits.release import RELEASE_AUDITS, audit_release
 from caregrade.audits.spot_checks import drill_down, drill_into
 from caregrade.audits.trace import TRACE_STAGES, choose_providers, trace_providers
+from caregrade.audits.verification import TOLERANCE, release_faults
 from caregrade.catalog import QUERIES
 from caregrade.models.errors import NotConverged
 from caregrade.plans import gating, history, incremental, publishing, resuming
 from caregrade.plans.current_costs import CurrentCosts
 from caregrade.plans.steps import STEPS
+from caregrade.reports import changes
 from caregrade.session import build_session
 from caregrade.sources import exports, releases
 from caregrade.sources.readers import SourceError, folder_locations, read_source, read_sources
@@ -32,7 +34,7 @@ from caregrade.sources.releases import Release, ReleaseWithheld, read_recipe, re
 from caregrade.sources.schemas import SCORING_SOURCES, SOURCE_SCHEMAS
 from caregrade.sources.spec_file import format_spec, parse_spec
 from caregrade.sources.weights import WeightsTable
-from caregrade.sources.writers import write_table
+from caregrade.sources.writers import materialize, write_table
 from caregrade.spec import ScoringSpec, Weights
 from caregrade.standard import STANDARD
 from caregrade.streaming.feeds import read_feed
@@ -94,7 +96,7 @@ def _promote(options: Options) -> None:
 def _releases(options: Options) -> None:
     """List a target's finished runs with their extract dates; the last one is current."""
     spark = _session(options)
-    listed = releases.candidate_runs if options.candidates else releases.release_runs
+    listed = releases.candidate_runs if options.candidates else releases.release_history
     for run in listed(spark, options.release):
         dates = read_recipe(spark, options.release, run).extract_dates
         print(run, *(f"{source}={date}" for source, date in dates.items()), sep="\t")
@@ -105,6 +107,29 @@ def _restore(options: Options) -> None:
     publishing.restore(_session(options), _locations(options), options.release, options.earlier)
 
 
+def _revert(options: Options) -> None:
+    """Make the stored rows of an earlier run current again, without reading any source."""
+    releases.revert(_session(options), options.release, options.earlier)
+
+
+def _compare(options: Options) -> None:
+    """Show how the published scores of two stored runs differ, without reading any source."""
+    if not (options.old or options.new):
+        raise ValueError("name --old, --new or both; one that is left out is the current release")
+    spark, runs = _session(options), (options.old, options.new)
+    old, new = (read_release(spark, options.release, run).published for run in runs)
+    report = changes.band_transitions if options.bands else changes.release_changes
+    _deliver(report(old, new), options)
+
+
+def _verify(options: Options) -> None:
+    """List what in a stored release does not follow its rules, and fail if there is any."""
+    faults = materialize(release_faults(_stored_release(options), options.tolerance), "faults")
+    _deliver(faults, options)
+    if count := faults.count():
+        raise ValueError(f"{count} of the release's figures do not follow its rules")
+
+
 def _history(options: Options) -> None:
     """Store every value that each published score has had, with the period for which it held."""
     spec, spark = _weighted_spec(options), _session(options)
@@ -282,6 +307,19 @@ def _parser() -> argparse.ArgumentParser:
     option("--release", **target)
     option("earlier", metavar="RUN", help="a run as the releases command lists it")
 
+    option = command("revert", _revert, session)
+    option("--release", **target)
+    option("earlier", metavar="RUN", help="a run as the releases command lists it")
+
+    option = command("compare", _compare, session, result, replace)
+    option("--release", **target)
+    option("--old", metavar="RUN", help="an earlier run; default the current one")
+    option("--new", metavar="RUN", help="a later run or a candidate; default the current one")
+    option("--bands", action="store_true", help="count the moves between score bands instead")
+
+    option = command("verify", _verify, session, stored, rules, result, replace)
+    option("--tolerance", type=float, default=TOLERANCE, help="the largest difference to accept")
+
     option = command("history", _history, session, sources, rules, weights, replace)
     option("--output", required=True, metavar="LOCATION", help="a folder or table:<name>")
 

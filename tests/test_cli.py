@@ -161,3 +161,23 @@ def test_query_stores_its_result(spark, run, tmp_path):
 def test_listings(run):
     assert parse_spec(run("spec")) == STANDARD
     assert "peer_percentiles" in run("queries")
+
+
+def test_stored_runs_are_compared_verified_and_reverted(spark, run, tmp_path):
+    run("publish --input {data} --output {out}/release --cost-date 2025-01-01 --make-current")
+    first = read_release(spark, f"{tmp_path}/release")
+    run("publish --input {data} --output {out}/release --overwrite")
+    second = read_release(spark, f"{tmp_path}/release")
+
+    compare = "compare --release {out}/release"
+    assert "1\t163\t003\tadded" in run(f"{compare} --old {first.run}")
+    assert "<=50\t\t2" in run(f"{compare} --new {first.run} --bands")
+    assert "--old" in run(compare, status=1)
+
+    run("verify --release {out}/release")
+    raw, published = f"{first.run}/raw_scores", f"{second.run}/composite_scores"
+    mixed = f"verify --tables {{out}}/release/{raw} {{out}}/release/{published}"
+    assert "publication\t1\t163\tCAT 163\t003\trows\t1.0\t0.0" in run(mixed, status=1)
+
+    run("revert --release {out}/release " + first.run)
+    assert len(run(f"{compare} --old {first.run}").splitlines()) == 1
