@@ -10,7 +10,9 @@ others. Points in range therefore share a cell of some grid, which makes the ran
 equi-join without probing neighbours. Pairs in range are then verified on the fingerprints.
 
 A crowded cell is split into shares that are first joined each with itself, which settles a group
-of near copies in linear work. Only points outside its largest component then meet the rest.
+of near copies in linear work. If few points remain outside its largest component, they then meet
+the rest. Otherwise the cell gets finer grids of its own, with one-bit segments on the bits that vary
+in it, and the same steps are repeated there. So no crowd is compared in all pairs.
 See Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002), for SimHash.
 """
 
@@ -29,6 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caregrade.frames import stack
 from caregrade.llm.batches import (
     add_columns,
     map_batches,
@@ -50,6 +53,7 @@ _BITS = 64
 _SEED = 42
 _MAX_GRIDS = 256
 _CELL_MATES = 64
+_MAX_STRAY_TILES = 4
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
@@ -201,20 +205,69 @@ def _range_join(nodes: DataFrame, settings: GridSettings, store: Store) -> DataF
     masks = _grid_masks(settings, nodes.count())
     cells = F.array(*(F.xxhash64(F.lit(mask), F.col("point").bitwiseAND(mask)) for mask in masks))
     placed = nodes.select("node", point.alias("point")).withColumn("bucket", F.explode(cells))
-    shared = store(placed.groupBy("bucket").count().where("count > 1"))
-
-    share = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("count") / settings.tile_points))
-    members = placed.join(broadcast_if_small(shared), "bucket")
-    seats = members.withColumns({"tile": share, "side": F.lit(0)})
-    roots = link_to_roots(_links(seats, settings.max_distance))
-
-    crowded = shared.where(F.col("count") > settings.tile_points)
-    if crowded.isEmpty():
-        return roots
-    members = placed.join(broadcast_if_small(crowded), "bucket")
-    seats = seats_across_components(members, roots, settings.tile_points, store)
-    further = _links(seats.withColumn("point", point), settings.max_distance)
-    return link_to_roots(roots.unionByName(further))
+
+    known: list[DataFrame] = []
+    while True:
+        shared = store(placed.groupBy("bucket").count().where("count > 1"))
+        share = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("count") / settings.tile_points))
+        members = placed.join(broadcast_if_small(shared), "bucket")
+        seats = members.withColumns({"tile": share, "side": F.lit(0)})
+        roots = link_to_roots(stack([*known, _links(seats, settings.max_distance)]))
+
+        crowded = shared.where(F.col("count") > settings.tile_points).select("bucket")
+        if crowded.isEmpty():
+            return roots
+        members = placed.join(broadcast_if_small(crowded), "bucket")
+        scattered = broadcast_if_small(store(_scattered_cells(members, roots, settings)))
+        compact = members.join(scattered, "bucket", "left_anti")
+        seats = seats_across_components(compact, roots, settings.tile_points, store)
+        known = [roots, _links(seats.withColumn("point", point), settings.max_distance)]
+        if scattered.isEmpty():
+            return link_to_roots(stack(known))
+        placed = _finer_cells(store(members.join(scattered, "bucket")), settings, store)
+
+
+def _scattered_cells(members: DataFrame, roots: DataFrame, settings: GridSettings) -> DataFrame:
+    """The cells with too many points outside their largest component to let each meet all.
+
+    Such a cell has more than ``2 ** max_distance`` points, so more bits than ``max_distance`` vary
+    in it, and each of its finer grids fixes at least one of those. Refining therefore ends.
+    """
+    most_strays = max(_MAX_STRAY_TILES * settings.tile_points, 2**settings.max_distance)
+    return (
+        members.join(roots, "node", "left")
+        .groupBy("bucket", F.coalesce("parent", "node"))
+        .count()
+        .groupBy("bucket")
+        .agg((F.sum("count") - F.max("count")).alias("strays"))
+        .where(F.col("strays") > most_strays)
+        .select("bucket")
+    )
+
+
+def _finer_cells(members: DataFrame, settings: GridSettings, store: Store) -> DataFrame:
+    """Place each cell's members in one more grid than a linked pair has differing bits.
+
+    The bits are dealt to the grids in turn, beginning with those that split the cell most evenly.
+    A grid has unit width on its own bits only, so a linked pair shares a cell in one of them.
+    """
+    grids = settings.max_distance + 1
+    ones = F.array(*(F.sum(F.getbit("node", F.lit(bit))) for bit in range(_BITS)))
+    by_balance = "array_sort(transform(ones, (n, bit) -> struct(abs(2 * n - points), bit AS bit)))"
+    masks = (
+        f"aggregate(sequence({grid}, {_BITS - 1}, {grids}), 0L,"
+        " (mask, turn) -> mask | shiftleft(1L, bits[turn].bit))"
+        for grid in range(grids)
+    )
+    layouts = (
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("points"), ones.alias("ones"))
+        .withColumn("bits", F.expr(by_balance))
+        .select("bucket", F.explode(F.array(*map(F.expr, masks))).alias("mask"))
+    )
+    return members.join(broadcast_if_small(store(layouts)), "bucket").selectExpr(
+        "node", "point", "xxhash64(bucket, mask, node & mask) AS bucket"
+    )
 
 
 def _links(seats: DataFrame, max_distance: int) -> DataFrame:

@@ -1,9 +1,11 @@
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from caregrade.llm import simhash
 from caregrade.llm.simhash import (
     GridSettings,
     drop_simhash_duplicates,
@@ -73,6 +75,27 @@ def test_groups_equal_those_of_all_pairs(spark, settings):
     assert by_id(groups, "kept") == [group == number for number, group in enumerate(expected)]
 
 
+def test_a_crowd_on_one_point_is_not_compared_in_all_pairs(spark):
+    def counting(seats, max_distance):
+        own, left, right = (F.count_if(F.col("side") == side) for side in (0, -1, 1))
+        pairs = (own * (own - 1) / 2 + left * right).alias("pairs")
+        compared.append(seats.groupBy("bucket", "tile").agg(pairs).agg(F.sum("pairs")).first()[0])
+        return links(seats, max_distance)
+
+    # Each segment is 01 or 10, so all share every cell, and a link swaps a single segment.
+    chance, compared, links = random.Random(5), [], simhash._links
+    crowd = [int("".join(chance.choices(["01", "10"], k=32)), 2) for _ in range(10_000)]
+    values = crowd + [value ^ 3 << 2 * chance.randrange(32) for value in crowd[:500]]
+    rows = table(spark, FINGERPRINTS, enumerate(map(signed, values)))
+    with mock.patch.object(simhash, "_links", counting):
+        groups = group_simhashes(rows, GridSettings(tile_points=16))
+
+    packed = np.array(values, np.uint64)
+    first_partners = [(np.bitwise_count(packed ^ value) <= 3).argmax() for value in packed]
+    assert by_id(groups, "component_id") == first_partners
+    assert sum(filter(None, compared)) < 200 * len(values)
+
+
 def test_near_copies_and_wordless_texts_are_grouped(spark):
     chance = random.Random(4)
     original, other = prose(chance, 5000), prose(chance, 5000)
