@@ -1,4 +1,4 @@
-"""Pick out or drop the wide rows that a stored list names, shuffling as few of them as possible.
+"""Pick, drop or edit the wide rows that a stored list names, shuffling as few of them as possible.
 
 Rows and list meet on ``identity``. A short list is broadcast and no row moves. A longer one is
 folded into a Bloom filter, itself a table of bounded size that is broadcast, and only the rows that
@@ -8,10 +8,12 @@ pass it are shuffled to meet the list. Of the unlisted rows under 1% pass while
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregrade.llm.batches import row_identity, unused_name
+from caregrade.llm.batches import row_identity, unused_name, whole_text
 from caregrade.llm.tables import fits_broadcast, keep
 
 _MAX_BLOCKS = 500_000
@@ -35,6 +37,24 @@ def staying_rows(documents: DataFrame, fates: DataFrame) -> DataFrame:
     return kept.select("row.*")
 
 
+def edit_listed_texts(
+    documents: DataFrame, edits: DataFrame, edit: Callable[[DataFrame], DataFrame], counter: str
+) -> DataFrame:
+    """All documents, with the listed ones' ``text`` edited and the changes counted in ``counter``.
+
+    ``edits`` has one row per ``identity``. ``edit`` gets the listed rows with the columns of their
+    entry and their whole ``text``; it replaces that and adds the number of ``changes``.
+    """
+    rows, listed = documents.select(row_identity(), F.struct("*").alias("row")), edits[["identity"]]
+    chosen = listed_rows(rows, listed).join(edits, "identity")
+    edited = edit(chosen.withColumn("text", whole_text("row.text"))).select(
+        F.col("row").withField("text", F.col("text")).alias("row"), "changes"
+    )
+    others = unlisted_rows(rows, listed).selectExpr("row", "0L AS changes")
+    counted = F.col("row").withField(counter, F.col("changes"))
+    return edited.unionByName(others).select(counted.alias("row")).select("row.*")
+
+
 def listed_rows(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows that the list names, each with the other columns of its entry."""
     if fits_broadcast(entries := listed.count()):

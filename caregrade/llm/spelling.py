@@ -54,14 +54,16 @@ class SpellingSettings:
 
 
 def letter_runs(
-    documents: DataFrame, *, letters: str = LATIN_LETTERS, min_length: int = 1
+    documents: DataFrame, *, letters: str = LATIN_LETTERS, min_length: int = 1, once: bool = False
 ) -> DataFrame:
     """A ``doc_id`` and ``word`` for each maximal run of ``letters`` in each whole ``text``.
 
     ``letters`` is the inside of a character class. A to Z become lower case. A null or letterless
     text gives no rows, repeated rows give their words again, and other columns are ignored.
+    With ``once``, runs that are written alike count once in each text.
     """
     runs = F.regexp_extract_all(whole_text("text"), F.lit(f"[{letters}]{{{min_length},}}+"), 0)
+    runs = F.array_distinct(runs) if once else runs
     lowered = F.when(F.octet_length("word") == F.length("word"), F.lower("word")).otherwise(
         F.translate("word", string.ascii_uppercase, string.ascii_lowercase)
     )
