@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from caregrade.llm.batches import add_columns, offsets, row_identity, text_blocks, whole_text
 from caregrade.llm.key_filter import KeyFilter, build_key_filter
-from caregrade.llm.row_lists import unlisted_rows
+from caregrade.llm.passages import cut_out, shingle_places
+from caregrade.llm.row_lists import edit_listed_texts, unlisted_rows
 from caregrade.llm.tables import Store, broadcast_if_small, keep, working_tables
 from caregrade.llm.words import bare_words, count_shared, run_hashes, shingle_sets, sorted_distinct
 
@@ -77,6 +78,8 @@ def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
     settings: ContainmentSettings = ContainmentSettings(),
+    *,
+    locate: bool = False,
 ) -> DataFrame:
     """One row for each document and each benchmark item that it holds.
 
@@ -85,12 +88,15 @@ def find_contamination(
     its words stand in a row. Words are those of :func:`~caregrade.llm.words.bare_words`, so case,
     punctuation of any script and missing spaces around Chinese or Japanese make no difference.
 
+    ``locate`` adds the ``spans`` that the shared shingles cover, in order, by ``start`` and
+    exclusive ``end`` in code points. A gap shorter than a shingle does not end a span.
+
     Only the ids and the whole ``text`` of both tables are read. Null and wordless texts match
     nothing, and null ids are reported as they are. Repeated documents are reported each time,
     repeated items once. An empty table gives no rows.
     """
     with working_tables(documents.sparkSession, "leaks") as store:
-        leaks = _search(documents, _index_items(benchmark, settings, 1, store), store)
+        leaks = _search(documents, _index_items(benchmark, settings, 1, store), store, locate)
         ratio = "shared_shingles / item_shingles AS containment"
         return keep(leaks.selectExpr("identity.doc_id", "* EXCEPT (identity)", ratio), "leaks")
 
@@ -114,6 +120,39 @@ def drop_contaminated(
     return unlisted_rows(rows, leaking).select("row.*")
 
 
+def cut_contamination(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    settings: ContainmentSettings = ContainmentSettings(),
+    *,
+    min_item_words: int = 4,
+    tag: str = "<REMOVED>",
+) -> DataFrame:
+    """Replace the passages that hold an item by ``tag``, and add their number, ``n_cuts``.
+
+    Unlike :func:`drop_contaminated`, this keeps the rest of a long document that quotes one item.
+    The passages are the spans of :func:`find_contamination`, merged where they overlap. A tag
+    without a word lets the words on its two sides meet, and they might then spell an item.
+
+    Every row stays, with its own columns but for an existing ``n_cuts``. Clean, null and empty
+    texts are unchanged, repeated rows agree, and no rows give no rows.
+    """
+
+    def cut(texts: pa.Array, passages: pa.Array) -> Iterator[dict]:
+        for text, spans in zip(texts.to_pylist(), passages.to_pylist(), strict=True):
+            rest, cuts = cut_out(text, ((span["start"], span["end"]) for span in spans), tag)
+            yield {"text": rest, "changes": cuts}
+
+    def cut_all(rows: DataFrame) -> DataFrame:
+        return add_columns(rows, "text string, changes long", lambda: cut, "text", "spans")
+
+    with working_tables(documents.sparkSession, "leaks") as store:
+        index = _index_items(benchmark, settings, min_item_words, store)
+        leaks = _search(documents, index, store, locate=True).withColumn("span", F.explode("spans"))
+        cuts = keep(leaks.groupBy("identity").agg(F.collect_set("span").alias("spans")), "cuts")
+    return edit_listed_texts(documents, cuts, cut_all, "n_cuts")
+
+
 class _Index(NamedTuple):
     """The stored ``items``, their signature ``values``, and the ``probes`` that propose them.
 
@@ -176,7 +215,7 @@ def _sign_items(items: DataFrame, settings: ContainmentSettings) -> DataFrame:
     return add_columns(items, schema, lambda: sign, "text")
 
 
-def _search(documents: DataFrame, index: _Index, store: Store) -> DataFrame:
+def _search(documents: DataFrame, index: _Index, store: Store, locate: bool = False) -> DataFrame:
     """The ``identity`` of each row that holds an item, with that item and their shared shingles."""
     rows = documents.select(row_identity(), whole_text("text").alias("text"))
     signed = _sign_documents(rows, index.widths, index.key_filter).where("size(keys) > 0")
@@ -192,7 +231,8 @@ def _search(documents: DataFrame, index: _Index, store: Store) -> DataFrame:
         .count()
         .where("count >= least_agreeing")
     )
-    return _verify(store(likely.select("suspect", "item")).join(index.items, "item"), suspects)
+    pairs = store(likely.select("suspect", "item")).join(index.items, "item")
+    return _verify(pairs, suspects, locate)
 
 
 def _sign_documents(rows: DataFrame, widths: list[int], key_filter: KeyFilter) -> DataFrame:
@@ -213,7 +253,7 @@ def _sign_documents(rows: DataFrame, widths: list[int], key_filter: KeyFilter) -
     return add_columns(rows, "keys array<long>", lambda: sign, "text")
 
 
-def _verify(pairs: DataFrame, suspects: DataFrame) -> DataFrame:
+def _verify(pairs: DataFrame, suspects: DataFrame, locate: bool) -> DataFrame:
     """Count shared shingles exactly, shingling a text once for a bounded number of its items."""
 
     def count(texts: pa.Array, items: pa.Array) -> Iterator[dict]:
@@ -225,7 +265,7 @@ def _verify(pairs: DataFrame, suspects: DataFrame) -> DataFrame:
                     count_shared(sets(item["width"])[row], np.frombuffer(item["shingles"], "u8"))
                     for item in own.as_py()
                 ]
-                yield {"shared": shared}
+                yield {"shared_shingles": shared}
 
     place = F.row_number().over(Window.partitionBy("suspect").orderBy("item"))
     item = F.struct("item_id", "item_words", "item_shingles", "least_shared", "width", "shingles")
@@ -235,10 +275,22 @@ def _verify(pairs: DataFrame, suspects: DataFrame) -> DataFrame:
         .agg(F.collect_list(item).alias("items"))
         .join(suspects.select("suspect", "identity", "text"), "suspect")
     )
+    verified = add_columns(bundles, "shared_shingles array<long>", lambda: count, "text", "items")
+    if locate:
+        schema = "spans array<array<struct<start: long, end: long>>>"
+        verified = add_columns(verified, schema, lambda: _locate, "text", "items")
+    findings = verified.drop(*bundles.columns).columns
     return (
-        add_columns(bundles, "shared array<long>", lambda: count, "text", "items")
-        .selectExpr("identity", "inline(arrays_zip(items, shared)) AS (item, shared_shingles)")
-        .select("identity", "item.*", "shared_shingles")
+        verified.select("identity", F.inline(F.arrays_zip("items", *findings)))
+        .select("identity", "items.*", *findings)
         .where("shared_shingles >= least_shared")
         .drop("least_shared", "width", "shingles")
     )
+
+
+def _locate(texts: pa.Array, items: pa.Array) -> Iterator[dict]:
+    widest = items.flatten().field("width").to_numpy().max()
+    places = (text for block in text_blocks(texts) for text in shingle_places(block, widest))
+    for text, own in zip(places, items, strict=True):
+        wanted = ((np.frombuffer(item["shingles"], "u8"), item["width"]) for item in own.as_py())
+        yield {"spans": list(itertools.starmap(text.passages, wanted))}

@@ -15,7 +15,7 @@ from caregrade.llm.batches import offsets, ranges
 _ONLY_WORDS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 # Scripts that are written without spaces between words.
-_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
 # In turn: letters that upper case does not give back, invisible characters, separators (with the
 # apostrophe that counts as a letter), and the characters that are each a word.
 _FOLDS = (
@@ -23,7 +23,7 @@ _FOLDS = (
     ("ς", "σ"),
     (r"\p{Cf}", ""),
     (r"(?:[^\p{L}\p{M}\p{N}]|ʼ)\p{M}*", " "),
-    (rf"[{_UNSPACED}]\p{{M}}*", r" \0 "),
+    (rf"[{UNSPACED}]\p{{M}}*", r" \0 "),
 )
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 

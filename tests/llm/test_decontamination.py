@@ -12,6 +12,7 @@ import pytest
 from caregrade.llm import decontamination, key_filter, tables
 from caregrade.llm.decontamination import (
     ContainmentSettings,
+    cut_contamination,
     drop_contaminated,
     find_contamination,
 )
@@ -68,6 +69,33 @@ def test_short_quoted_and_unspaced_items_are_found_in_long_documents(spark):
     assert by_id(drop_contaminated(rows, benchmark), "doc_id") == [8, 9, 10, 11]
 
 
+def test_spans_are_the_passages_as_they_were_written(spark):
+    before, after = "😀 Ärger ﬁnal " * 30_000, " and so on"
+    texts = [before + passage + after for passage in QUOTED.values()]
+    rows, benchmark = documents(spark, texts), table(spark, ITEMS, enumerate(QUOTED))
+    spans = by_id(find_contamination(rows, benchmark, locate=True), "spans")
+    expected = [passage.strip("“”?—…()") for passage in QUOTED.values()]
+    expected[3:5] = list(QUOTED)[3:5]
+    assert [text[start:end] for text, ((start, end),) in zip(texts, spans, strict=True)] == expected
+
+
+def test_cutting_leaves_no_item_and_spares_everything_else(spark, leaky):
+    items, texts = leaky
+    twice = f"First, {items[5]}. And much later it says: {items[5]}"
+    given = table(spark, "doc_id long, text string", [*texts.items(), *[(None, twice)] * 2])
+    given = with_clashes(given, "identity", "spans", "changes", "n_cuts")
+    found = cut_contamination(given, table(spark, ITEMS, items.items()), min_item_words=1)
+    assert found.columns == given.columns
+
+    rows = rows_of(found, "doc_id", "text", "n_cuts", "spans")
+    assert rows[:2] == [(None, "First, <REMOVED>. And much later it says: <REMOVED>", 2, "own")] * 2
+    rests = {doc_id: text for doc_id, text, _, _ in rows[2:]}
+    assert brute_force.leaks(rests, items) == []
+    leaking = {leak[0] for leak in brute_force.leaks(texts, items)}
+    assert {doc_id for doc_id in texts if rests[doc_id] != texts[doc_id]} == leaking
+    assert {doc_id for doc_id, _, cuts, _ in rows[2:] if cuts} == leaking
+
+
 @pytest.mark.parametrize("threshold", [0.75, 0.25])
 def test_matches_equal_those_of_all_pairs(spark, leaky, threshold):
     items, texts = leaky
@@ -130,6 +158,7 @@ def test_an_empty_side_matches_nothing(spark):
     text = "one two three four five"
     assert find_contamination(documents(spark, []), table(spark, ITEMS, [(0, text)])).isEmpty()
     assert drop_contaminated(documents(spark, [text]), table(spark, ITEMS, [])).count() == 1
+    assert cut_contamination(documents(spark, []), table(spark, ITEMS, [(0, text)])).isEmpty()
 
 
 def test_documents_are_not_shuffled(spark):
