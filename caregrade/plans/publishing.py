@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from caregrade.operators.roster import rostered_providers
@@ -103,10 +105,15 @@ def _release(
     approve: releases.Approval | None = None,
     hold: bool = False,
 ) -> releases.Release:
-    plan = ScoringPlan(as_of(sources, recipe.extract_dates), recipe.spec)
-    raw = plan.with_cohort_flags(recipe.cohort_flags).raw_scores
+    providers = rostered_providers(sources)
+    spark = providers.sparkSession
     store = releases.store_candidate if hold else releases.store_release
-    release = store(raw, recipe, target, approve)
-    roster_providers = rostered_providers(sources).count()
+    # The executors would be idle while scoring is planned, so they count the providers meanwhile.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        counting = pool.submit(inheritable_thread_target(spark)(providers.count))
+        plan = ScoringPlan(as_of(sources, recipe.extract_dates), recipe.spec)
+        raw = plan.with_cohort_flags(recipe.cohort_flags).raw_scores
+        release = store(raw, recipe, target, approve)
+    roster_providers = counting.result()
     logger.info("stored %s in %s from %d providers", release.run, target, roster_providers)
     return replace(release, roster_providers=roster_providers)
