@@ -11,8 +11,8 @@ equi-join without probing neighbours. Pairs in range are then verified on the fi
 
 A crowded cell is split into shares that are first joined each with itself, which settles a group
 of near copies in linear work. If few points remain outside its largest component, they then meet
-the rest. Otherwise the cell gets finer grids of its own, with one-bit segments on the bits that vary
-in it, and the same steps are repeated there. So no crowd is compared in all pairs.
+the rest. Otherwise the cell gets finer grids of its own, with one-bit segments on the bits that
+vary in it, and the same steps are repeated there. So no crowd is compared in all pairs.
 See Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002), for SimHash.
 """
 
