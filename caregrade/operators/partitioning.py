@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from caregrade.operators.lanes import LANE_KEY
+from caregrade.operators.lanes import LANE_KEY, lane_of
+from caregrade.spec import ScoringSpec
 
 # A few bytes in a list of providers become some sixty rows of a hundred bytes each.
 SCORE_TABLE_GROWTH = 1000
 
+# A score row takes a few bytes when stored, and over a hundred when grouped or sorted.
+_GROUPING_GROWTH = 16
 _PARTITION_BYTES = 128 * 2**20
 # What Spark reports for a table of whose size it knows nothing.
 _UNKNOWN_BYTES = 2**63 - 1
@@ -24,6 +27,16 @@ def by_lane(frame: DataFrame, providers: DataFrame) -> DataFrame:
     return frame.repartition(partition_count(providers, SCORE_TABLE_GROWTH), *LANE_KEY)
 
 
+def in_lanes(scores: DataFrame, spec: ScoringSpec) -> DataFrame:
+    """Give rows of a provider and payer their ``_lane``, and hash them into tasks of even size.
+
+    The tasks grow in number with the tables behind the rows. Grouping by provider, lane and any
+    other columns then needs no further shuffle, and holds only one task's groups in memory.
+    """
+    laned = scores.selectExpr("*", lane_of("payer_group", spec))
+    return laned.repartition(partition_count(scores, _GROUPING_GROWTH), *LANE_KEY)
+
+
 def partition_count(source: DataFrame, growth: int) -> int:
     """The partitions for work about ``growth`` times the size of the tables behind ``source``.
 

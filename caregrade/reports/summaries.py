@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from caregrade.functions.scores import ticks
 from caregrade.functions.sql import array, literal
+from caregrade.operators.lanes import LANE_KEY
 from caregrade.operators.office_visits import provider_visit_scores
+from caregrade.operators.partitioning import in_lanes
 from caregrade.operators.release import COMPOSITE_SCORE, IS_PUBLISHED
 from caregrade.operators.roster import distinct_specialties
 from caregrade.spec import ScoringSpec
@@ -19,19 +21,24 @@ from caregrade.standard import STANDARD
 _DIMENSIONS = ("care_level", "is_md_do", "payer_group")
 
 
-def score_summary(raw: DataFrame) -> DataFrame:
+def score_summary(raw: DataFrame, spec: ScoringSpec = STANDARD) -> DataFrame:
     """Published scores by every combination of care level, credential and payer group.
 
     ``grouped_by`` tells a subtotal's nulls from real ones. Rows are reduced per provider and then
     copied once for each subset of the dimensions, whose number has a bit for each one it keeps.
     Unlike ``cube``, this lets providers be counted within the partitions they are already in.
+    Only a subtotal over all payers can meet a provider in several lanes, and has to shuffle ids.
     """
     keeps = {name: f"getbit(subset, {bit}) = 1" for bit, name in enumerate(_DIMENSIONS)}
     kept_names = ", ".join(f"if({kept}, '{name}', NULL)" for name, kept in keeps.items())
+    of_one_payer = f"count(if({keeps['payer_group']}, provider_id, NULL))"
+    of_all_payers = f"count(DISTINCT if({keeps['payer_group']}, NULL, provider_id))"
+    scores = raw.where(IS_PUBLISHED).selectExpr(
+        "provider_id", *_DIMENSIONS, f"{COMPOSITE_SCORE} AS score"
+    )
     return (
-        raw.where(IS_PUBLISHED)
-        .selectExpr("provider_id", *_DIMENSIONS, f"{COMPOSITE_SCORE} AS score")
-        .groupBy("provider_id", *_DIMENSIONS)
+        in_lanes(scores, spec)
+        .groupBy(*LANE_KEY, *_DIMENSIONS)
         .agg(
             F.count("*").alias("rows"),
             F.sum("score").alias("total"),
@@ -40,10 +47,17 @@ def score_summary(raw: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"explode(sequence(0, {2 ** len(_DIMENSIONS) - 1})) AS subset")
         .withColumns({name: F.expr(f"if({kept}, {name}, NULL)") for name, kept in keeps.items()})
+        .groupBy(*LANE_KEY, "subset", *_DIMENSIONS)
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum("total").alias("total"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+        )
         .groupBy("subset", *_DIMENSIONS)
         .agg(
             F.sum("rows").alias("row_count"),
-            F.count_distinct("provider_id").alias("provider_count"),
+            F.expr(f"{of_one_payer} + {of_all_payers} AS provider_count"),
             F.expr("sum(total) / sum(rows) AS mean_score"),
             F.min("lowest").alias("min_score"),
             F.max("highest").alias("max_score"),
