@@ -35,14 +35,22 @@ from caregrade.spec import Pillar, ScoringSpec
 _SLOTS_PER_MASK = 64
 
 
-def pack_providers(sources: Sources, spec: ScoringSpec, only: DataFrame | None = None) -> DataFrame:
+def pack_providers(
+    sources: Sources,
+    spec: ScoringSpec,
+    only: DataFrame | None = None,
+    pillars: Sequence[Pillar] | None = None,
+) -> DataFrame:
     """One row per rostered provider and credential, with all that does not depend on a payer.
 
     ``_specialties`` lists the provider's specialties. A pillar recorded by provider is a plain
     value; one recorded by specialty or category is a map from :func:`map_key` to the value.
+    ``pillars`` limits the row to some of the pillars.
     """
-    nested = _nested_facts(sources, spec.pillars_by("specialty", "category"), only)
-    plain = _plain_facts(sources, spec.pillars_by("provider"), only)
+    pillars = spec.pillars if pillars is None else pillars
+    mapped = [pillar for pillar in spec.pillars_by("specialty", "category") if pillar in pillars]
+    single = [pillar for pillar in spec.pillars_by("provider") if pillar in pillars]
+    nested, plain = _nested_facts(sources, mapped, only), _plain_facts(sources, single, only)
     return plain.join(nested.hint("merge"), "provider_id")
 
 

@@ -3,7 +3,8 @@
 Every date of a cost or aoc extract is a release date. Scoring each release in turn would repeat
 nearly all the work, because a provider's scores move only when an extract brings it a new payer
 or a greater pillar value. So each provider's time is cut into spans at just those dates, and one
-plan scores all spans as if each were a provider of its own.
+plan scores all spans as if each were a provider of its own. Pillars without extract dates are
+packed once per provider, and are copied to its spans only just before those are scored.
 """
 
 from __future__ import annotations
@@ -16,10 +17,14 @@ from pyspark.sql import functions as F
 
 from caregrade.frames import no_rows, stack
 from caregrade.functions import pillar_values as values
+from caregrade.functions.scores import is_office_visit
 from caregrade.layout import CATEGORY, PEER_GROUP, SCORE_KEY
+from caregrade.operators.packing import join_payers, pack_providers
+from caregrade.operators.partitioning import SCORE_TABLE_GROWTH, in_lanes, partition_count
+from caregrade.operators.release import IS_PUBLISHED, PUBLISHED_COLUMNS
 from caregrade.plans.stages import ScoringPlan
 from caregrade.sources.readers import Sources, read_sources
-from caregrade.sources.schemas import DATED_SOURCES, SCORE_SOURCES, SCORING_SOURCES, SOURCE_SCHEMAS
+from caregrade.sources.schemas import DATED_SOURCES, SCORE_SOURCES, SOURCE_SCHEMAS
 from caregrade.sources.writers import check_mode, materialize, write_table
 from caregrade.spec import Pillar, ScoringSpec
 from caregrade.standard import STANDARD
@@ -28,6 +33,7 @@ from caregrade.standard import STANDARD
 LEAST_CHANGE = 1e-9
 
 _PERIOD = ("valid_from", "valid_to")
+_SPANNED_SOURCES = ("providers", "provider_specialties", "office_visit_providers", *DATED_SOURCES)
 _SOURCE_KEYS = ("provider_id", "specialty_id", *CATEGORY, "payer_group")
 
 
@@ -50,33 +56,42 @@ def score_history(sources: Sources, spec: ScoringSpec = STANDARD) -> DataFrame:
     score still holds. Releases that lack the score leave a gap. Without any extract there is no
     release, and so no history.
     """
-    deciding = {name: _deciding_rows(sources, name, spec) for name in SCORING_SOURCES}
+    deciding = {name: _deciding_rows(sources, name, spec) for name in _SPANNED_SOURCES}
     spans = materialize(_spans(deciding, _first_release(sources)), "spans")
-    plan = ScoringPlan({name: _by_span(rows, spans) for name, rows in deciding.items()}, spec)
-    return merge_periods(plan.published.select("provider_id.*", *PEER_GROUP, "composite_score"))
+    spanned = {**sources, **{name: _by_span(rows, spans) for name, rows in deciding.items()}}
+    plan = _SpanPlan(spanned, spec, packed=_packed_spans(sources, spanned, spec))
 
+    # Rebuilt office visits have left their lanes, and any category with their key must meet them.
+    has_visit_key = f"category_key <=> {spec.office_visit.category_key}"
+    stays = f"{IS_PUBLISHED} AND NOT {is_office_visit(spec)} AND NOT {has_visit_key}"
+    columns = "provider_id.*", *PEER_GROUP, "composite_score"
+    in_place = plan.workings.where(stays).selectExpr(*PUBLISHED_COLUMNS, "_lane")
+    parts = in_place.select(*columns, "_lane"), plan.published.where(has_visit_key).select(*columns)
+    return stack(merge_periods(scores, spec) for scores in parts)
 
-def merge_periods(scores: DataFrame) -> DataFrame:
+
+def merge_periods(scores: DataFrame, spec: ScoringSpec = STANDARD) -> DataFrame:
     """Take each span's highest score, and join adjoining spans between which it did not change.
 
     All steps share one shuffle, and no group in it has more spans than there are release dates.
+    Rows that still carry their ``_lane`` from scoring are merged without that shuffle.
     """
-    series = Window.partitionBy(*SCORE_KEY).orderBy("valid_from")
+    laned = scores if "_lane" in scores.columns else in_lanes(scores, spec)
+    series = Window.partitionBy(*SCORE_KEY, "_lane").orderBy("valid_from")
     change = F.abs(F.col("composite_score") - F.lag("composite_score").over(series))
     goes_on = (F.lag("valid_to").over(series) == F.col("valid_from")) & (change < LEAST_CHANGE)
     return (
-        scores.repartition(*SCORE_KEY)
-        .groupBy(*SCORE_KEY, *_PERIOD)
+        laned.groupBy(*SCORE_KEY, "_lane", *_PERIOD)
         .agg(F.max("composite_score").alias("composite_score"))
         .withColumn("_starts", ~goes_on.eqNullSafe(True))
         .withColumn("_period", F.count_if("_starts").over(series))
-        .groupBy(*SCORE_KEY, "_period")
+        .groupBy(*SCORE_KEY, "_lane", "_period")
         .agg(
             F.min("valid_from").alias("valid_from"),
             F.max_by("valid_to", "valid_from").alias("valid_to"),
             F.min_by("composite_score", "valid_from").alias("composite_score"),
         )
-        .drop("_period")
+        .drop("_lane", "_period")
     )
 
 
@@ -86,6 +101,28 @@ def scores_on(history: DataFrame, date: dt.date) -> DataFrame:
     return history.where((F.col("valid_from") <= date) & ~has_ended).drop(*_PERIOD)
 
 
+class _SpanPlan(ScoringPlan):
+    """Scores spans as providers, with all spans of a real provider's lane in the same task."""
+
+    def _deal(self, packed: DataFrame) -> DataFrame:
+        lane = F.expr("shiftleft(bigint(hash(provider_id.provider_id)), 32) + _lane")
+        tasks = partition_count(self.sources["providers"], SCORE_TABLE_GROWTH)
+        return packed.withColumn("_lane", lane).repartition(tasks, "_lane")
+
+
+def _packed_spans(sources: Sources, spanned: Sources, spec: ScoringSpec) -> DataFrame:
+    """Each span's packed rows: its own dated pillars and payers, and its provider's other ones."""
+    dated = [pillar for pillar in spec.shared_pillars if pillar.source in DATED_SOURCES]
+    undated = [pillar for pillar in spec.shared_pillars if pillar not in dated]
+    changing = join_payers(pack_providers(spanned, spec, pillars=dated), spanned, spec)
+    fixed = pack_providers(sources, spec, pillars=undated).selectExpr(
+        "provider_id AS _owner", "is_md_do AS _credential", *(f"`{p.name}`" for p in undated)
+    )
+    is_own = F.expr("provider_id.provider_id = _owner AND is_md_do <=> _credential")
+    # With a stored table on one side, Spark can split the join for a provider of very many payers.
+    return changing.join(materialize(fixed, "undated"), is_own).drop("_owner", "_credential")
+
+
 def _deciding_rows(sources: Sources, name: str, spec: ScoringSpec) -> DataFrame:
     """The few rows of a source that give the same releases as all of them."""
     rows = sources[name]
@@ -93,8 +130,6 @@ def _deciding_rows(sources: Sources, name: str, spec: ScoringSpec) -> DataFrame:
         return rows.distinct()
     pillars = [pillar for pillar in spec.pillars if pillar.source == name]
     layout = no_rows(rows.sparkSession, SOURCE_SCHEMAS[name])
-    if name not in DATED_SOURCES:
-        return stack([layout, *(_greatest(rows, pillar).drop("_rank") for pillar in pillars)])
     news = [_records(rows, pillar) for pillar in pillars]
     if "payer_group" in rows.columns:
         first_seen = F.min("snapshot_date").alias("snapshot_date")

@@ -163,14 +163,15 @@ class ScoringPlan:
     def _categories(self) -> DataFrame:
         # The category rows and the office visits both expand from this shuffle, which costs
         # less than storing the expanded rows for the second use.
-        providers = self.sources["providers"] if self._only is None else self._only
-        packed = by_lane(self.packed, providers)
-        return unpacking.unpack_categories(packed, self.sources, self.spec)
+        return unpacking.unpack_categories(self._deal(self.packed), self.sources, self.spec)
 
     @cached_property
     def _assessed_categories(self) -> DataFrame:
         return self._assess(self._categories, self.spec.shared_pillars)
 
+    def _deal(self, packed: DataFrame) -> DataFrame:
+        return by_lane(packed, self.sources["providers"] if self._only is None else self._only)
+
     def _given(self, name: str, rows: DataFrame) -> ScoringPlan:
         return ScoringPlan(self.sources, self.spec, self._only, **{**self._stored, name: rows})
 

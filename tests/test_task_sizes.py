@@ -5,6 +5,7 @@ import re
 import pytest
 
 from caregrade import ScoringPlan
+from caregrade.plans.history import score_history
 from caregrade.reports.summaries import score_summary
 from tests.building import frame
 from tests.comparing import rows_of
@@ -38,3 +39,8 @@ def test_a_provider_with_payers_in_many_lanes_counts_once_in_a_subtotal(spark):
     counts = rows_of(score_summary(raw), "grouped_by", "row_count", "provider_count")
     assert len(counts) == 4 + 4 * 3
     assert {("payer" in by, *rest) for by, *rest in counts} == {(False, 12, 2), (True, 4, 2)}
+
+
+def test_the_history_of_categories_is_merged_where_it_is_scored(plan):
+    above_first_shuffle = planned(score_history(plan.sources)).split("Exchange hashpartitioning")[0]
+    assert re.search(r"Window(?s:.*)explode\(_specialties", above_first_shuffle)
