@@ -37,6 +37,13 @@ def in_lanes(scores: DataFrame, spec: ScoringSpec) -> DataFrame:
     return laned.repartition(partition_count(scores, _GROUPING_GROWTH), *LANE_KEY)
 
 
+def fills_tasks(providers: DataFrame) -> bool:
+    """Whether these providers are known to have enough scores for a sizeable task on every core."""
+    size = _stored_bytes(providers)
+    per_core = size * SCORE_TABLE_GROWTH // providers.sparkSession.sparkContext.defaultParallelism
+    return size < _UNKNOWN_BYTES and per_core >= _PARTITION_BYTES // 4
+
+
 def partition_count(source: DataFrame, growth: int) -> int:
     """The partitions for work about ``growth`` times the size of the tables behind ``source``.
 

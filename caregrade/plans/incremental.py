@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caregrade.operators.partitioning import fills_tasks
 from caregrade.plans.stages import ScoringPlan
 from caregrade.sources.readers import Sources
 from caregrade.sources.schemas import PUBLISHED_SCHEMA
@@ -37,7 +38,8 @@ def score_everyone(table: VersionedTable, sources: Sources, spec: ScoringSpec =
     label = rules_label(table, spec)
     is_stale = label not in table.labels()
     if is_stale:
-        table.overwrite(ScoringPlan(sources, spec).published, label)
+        scores = ScoringPlan(sources, spec).published
+        table.overwrite(scores, label, bulk=fills_tasks(sources["providers"]))
     return is_stale
 
 
@@ -54,5 +56,6 @@ def apply_extract(
     """
     affected = providers_in(extract)
     if not score_everyone(table, sources, spec):
-        table.add(ScoringPlan(sources, spec, only=affected).published, replacing=affected)
+        scores = ScoringPlan(sources, spec, only=affected).published
+        table.add(scores, replacing=affected, bulk=fills_tasks(affected))
     return affected

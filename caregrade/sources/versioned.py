@@ -24,6 +24,8 @@ from caregrade.sources import files
 _MARKERS = "_commits"
 _FULL, _DELTA, _FOLD = "full", "delta", "fold"
 _BUCKET_PREFIX = "_bucket="
+# With more buckets than this, even a full task would write files that are too small.
+_MAX_BULK_BUCKETS = 64
 _BOOKKEEPING = [StructField("_commit", IntegerType()), StructField("_removed", BooleanType())]
 
 
@@ -57,6 +59,9 @@ class VersionedTable:
 
     Once a bucket has ``compact_after`` deltas they are folded into one: with the bucket's older
     rows if the table has keys, and otherwise only with each other.
+
+    Rows are shuffled into their buckets, unless they come in ``bulk``: with so many to a task
+    that it can write a file of its own to each bucket.
     """
 
     def __init__(
@@ -93,16 +98,30 @@ class VersionedTable:
         """
         if only is None:
             return self._merge(self._live(before=before))
-        wanted = only.select(self._bucket(self._commits())).distinct().collect()
-        rows = self._merge(self._live({bucket for (bucket,) in wanted}, before))
-        return rows.join(only, only.columns, "semi").select(*self.schema.names)
+        return self.read_buckets(only, before).join(only, only.columns, "semi")[self.schema.names]
+
+    def read_buckets(self, keys: DataFrame, before: str | None = None) -> DataFrame:
+        """Like :meth:`read`, but with all other rows that share a bucket with one of the keys."""
+        return self._merge(self._live(self._buckets_of(keys), before))
 
-    def overwrite(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def scan_buckets(self, keys: DataFrame | None = None) -> DataFrame:
+        """The rows in the buckets of some keys, or in all, with replaced rows not yet folded away.
+
+        This takes no join, and suits a table whose rows are only ever replaced by equal ones.
+        """
+        buckets = self._live(None if keys is None else self._buckets_of(keys))
+        return self._rows(self._scan(part for parts in buckets for part in parts))
+
+    def overwrite(self, rows: DataFrame, label: str | None = None, bulk: bool = False) -> DataFrame:
         """Replace the whole table; returns the rows as stored."""
-        return self._rows(self._scan(self._commit(rows, _FULL, label)))
+        return self._rows(self._scan(self._commit(rows, _FULL, label, bulk)))
 
     def add(
-        self, rows: DataFrame, label: str | None = None, replacing: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        replacing: DataFrame | None = None,
+        bulk: bool = False,
     ) -> DataFrame:
         """Commit a delta; returns its rows as stored.
 
@@ -110,7 +129,7 @@ class VersionedTable:
         """
         if replacing is not None:
             rows = stack([rows, replacing.selectExpr(*self.keys, "true AS _removed")])
-        added = self._commit(rows, _DELTA, label)
+        added = self._commit(rows, _DELTA, label, bulk)
         if self.compact_after:
             self._compact({part.bucket for part in added})
         return self._rows(self._scan(added))
@@ -128,7 +147,9 @@ class VersionedTable:
         names = files.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name not in needed]
 
-    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> list[_Part]:
+    def _commit(
+        self, rows: DataFrame, kind: str, label: str | None, bulk: bool = False
+    ) -> list[_Part]:
         if label is not None and not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"label {label!r} may hold only letters, digits, '_', '.' and '-'")
         commits = self._commits()
@@ -138,8 +159,9 @@ class VersionedTable:
             commit = _Commit(f"{len(commits):08d}", kind, buckets, attempt, label or "")
             stamps = {"_commit": F.lit(len(commits)), "_bucket": self._bucket(commits)}
             stamped = rows.withColumns(stamps)
+            in_place = not self.keys or (bulk and int(buckets) <= _MAX_BULK_BUCKETS)
             # Rebalancing writes few files for each bucket, yet splits a large one among tasks.
-            arranged = stamped.hint("rebalance", "_bucket") if self.keys else stamped
+            arranged = stamped if in_place else stamped.hint("rebalance", "_bucket")
             arranged.write.partitionBy("_bucket").parquet(f"{self.path}/{commit.name}")
             files.create_marker(self.spark, f"{self.path}/{_MARKERS}/{commit.name}")
         return self._parts(commit)
@@ -166,6 +188,10 @@ class VersionedTable:
         key = F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)
         return F.pmod(F.xxhash64(key), F.lit(self._bucket_count(commits)))
 
+    def _buckets_of(self, keys: DataFrame) -> set[int]:
+        wanted = keys.select(self._bucket(self._commits())).distinct().collect()
+        return {bucket for (bucket,) in wanted}
+
     def _parts(self, commit: _Commit) -> list[_Part]:
         if commit not in self._listed:
             self._listed[commit] = [
@@ -198,10 +224,12 @@ class VersionedTable:
 
     def _merge(self, buckets: Sequence[Sequence[_Part]]) -> DataFrame:
         """The rows of some buckets' parts that no later part replaces."""
-        rows = self._scan(part for parts in buckets for part in parts)
         later = [part for parts in buckets for part in parts[:-1]]
         if not self.keys or not later:
-            return self._rows(rows)
+            return self._rows(self._scan(part for parts in buckets for part in parts))
+        # Nothing replaces a bucket's newest part, so its rows stay out of the join.
+        newest = self._scan(parts[0] for parts in buckets)
+        older = self._scan(part for parts in buckets for part in parts[1:])
         # Unlike a window, this join can be broadcast, or split where one key has very many rows.
         changes = (
             self._scan(later)
@@ -209,7 +237,8 @@ class VersionedTable:
             .agg(F.max("_commit").alias("_latest"))
         )
         same_key = " AND ".join(f"{key} <=> _new_{key}" for key in self.keys)
-        return self._rows(rows.join(changes, F.expr(f"{same_key} AND _commit < _latest"), "anti"))
+        kept = older.join(changes, F.expr(f"{same_key} AND _commit < _latest"), "anti")
+        return self._rows(stack([newest, kept]))
 
     def _scan(self, parts: Iterable[_Part]) -> DataFrame:
         schema = StructType([*self.schema, *_BOOKKEEPING])

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
+from caregrade.operators.partitioning import fills_tasks
 from caregrade.plans.incremental import live_scores, providers_in, rules_label
 from caregrade.plans.stages import ScoringPlan
 from caregrade.reports.changes import band_moves
@@ -61,12 +62,12 @@ class LiveScores(StreamingJob):
         self._costs = table("costs", _COST_SCHEMA, _COST_COLUMNS)
         self._scores = live_scores(spark, f"{workspace}/scores", buckets)
         self._static: dict[str, VersionedTable] = {}
-        label = rules_label(self._scores, spec)
+        label, bulk = rules_label(self._scores, spec), fills_tasks(sources["providers"])
         for stage in _STATIC_STAGES:
             rows = ScoringPlan(sources, spec).stage(stage)
             self._static[stage] = table(stage, rows.schema, ["provider_id"])
-            self._static[stage].overwrite(rows, label)
-        self._scores.overwrite(self._plan().published, label)
+            self._static[stage].overwrite(rows, label, bulk)
+        self._scores.overwrite(self._plan().published, label, bulk)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Record a batch of cost rows and replace the stored rows of its providers."""
@@ -80,11 +81,13 @@ class LiveScores(StreamingJob):
         """Commit a batch; returns its providers and their new rows."""
         received = batch.where("provider_id IS NOT NULL").select(*_COST_COLUMNS).distinct()
         affected = providers_in(self._costs.add(received, label))
-        return affected, self._scores.add(self._plan(affected).published, label, replacing=affected)
+        scores, bulk = self._plan(affected).published, fills_tasks(affected)
+        return affected, self._scores.add(scores, label, replacing=affected, bulk=bulk)
 
     def _plan(self, only: DataFrame | None = None) -> ScoringPlan:
-        sources = {**self._sources, "cost_scores": self._costs.read(only)}
-        static = {stage: table.read(only) for stage, table in self._static.items()}
+        # The plan picks out its own providers, and a cost that comes twice changes no score.
+        sources = {**self._sources, "cost_scores": self._costs.scan_buckets(only)}
+        static = {stage: table.scan_buckets(only) for stage, table in self._static.items()}
         return ScoringPlan(sources, self._spec, only, **static)
 
 

@@ -108,3 +108,15 @@ def test_appended_rows_are_rewritten_at_most_once(spark, table, rows, tmp_path):
         [(2,), (3,)],
     ]
     assert rows_of(log.read()) == [("a", amount) for amount in range(5)]
+
+
+def test_bulk_rows_are_written_by_the_tasks_that_hold_them(spark, table, tmp_path):
+    def numbered(count, amount):
+        return spark.range(0, count, 1, 3).selectExpr("'n' || id AS name", f"{amount}L AS amount")
+
+    keyed = table(keys=["name"], buckets=2)
+    keyed.overwrite(numbered(120, 0), bulk=True)
+    keyed.add(numbered(90, 1), bulk=True)
+    assert len(list(tmp_path.glob("table/*/_bucket=*/part-*"))) == 2 * 3 * 2
+    assert rows_of(keyed.read()) == sorted((f"n{at}", int(at < 90)) for at in range(120))
+    assert keyed.scan_buckets().count() == 120 + 90
