@@ -9,21 +9,30 @@ from caregrade.frames import stack
 from caregrade.functions.scores import band_of
 from caregrade.functions.sql import case
 from caregrade.layout import SCORE_KEY
+from caregrade.operators.partitioning import in_lanes
+from caregrade.spec import ScoringSpec
+from caregrade.standard import STANDARD
 
 # Smaller differences are floating-point noise.
 _TOLERANCE = 1e-9
 
 
-def pair_releases(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each provider, category and payer's highest score in both releases; null where absent."""
+def pair_releases(old: DataFrame, new: DataFrame, spec: ScoringSpec = STANDARD) -> DataFrame:
+    """Each provider, category and payer's highest score in both releases; null where absent.
+
+    The rows of a provider's standard payers travel together, which lets the shuffle compress them.
+    """
     both = stack(
         [
             old.selectExpr(*SCORE_KEY, "composite_score AS old_score"),
             new.selectExpr(*SCORE_KEY, "composite_score AS new_score"),
         ]
     )
-    return both.groupBy(*SCORE_KEY).agg(
-        F.max("old_score").alias("old_score"), F.max("new_score").alias("new_score")
+    return (
+        in_lanes(both, spec)
+        .groupBy(*SCORE_KEY, "_lane")
+        .agg(F.max("old_score").alias("old_score"), F.max("new_score").alias("new_score"))
+        .drop("_lane")
     )
 
 
@@ -44,9 +53,9 @@ def release_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def band_moves(old: DataFrame, new: DataFrame) -> DataFrame:
+def band_moves(old: DataFrame, new: DataFrame, spec: ScoringSpec = STANDARD) -> DataFrame:
     """The scores that are in both releases but in different score bands."""
-    return _with_bands(pair_releases(old, new)).where("old_band != new_band")
+    return _with_bands(pair_releases(old, new, spec)).where("old_band != new_band")
 
 
 def band_transitions(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -102,7 +102,9 @@ class ScoreAlerts(LiveScores):
         """Rescore a batch's providers and log the scores that changed band."""
         label = batch_label(batch_id)
         affected, new = self._rescore(batch, label)
-        moves = band_moves(self._scores.read(only=affected, before=label), new)
+        # Picking out many providers would cost a shuffle. The others have no new score to move to.
+        read = self._scores.read_buckets if fills_tasks(affected) else self._scores.read
+        moves = band_moves(read(affected, before=label), new, self._spec)
         self._alerts.add(moves.selectExpr(f"{batch_id}L AS batch_id", "*"), label)
 
     def alerts(self) -> DataFrame:

@@ -175,3 +175,21 @@ def test_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, mont
     arrived = [row for batch in batches for row in batch]
     assert len(batches) == 3 and sorted(arrived) == rows
     assert [row[-1] for row in arrived] == [row[-1] for row in rows]
+
+
+def test_large_batches_give_the_same_scores_and_alerts(spark, dirty_folder, tmp_path):
+    first, second = deliveries_of("cost_scores", 2)
+    with mock.patch("caregrade.streaming.rescoring.fills_tasks", return_value=True):
+        live = ScoreAlerts(spark, read_folder(spark, dirty_folder), str(tmp_path), buckets=2)
+        for number, rows in enumerate((first, second + first[::3])):
+            live.process(source(spark, "cost_scores", rows), number)
+
+    states = [best_scores(rows) for rows in ([], first, first + second)]
+    expected = [
+        (number, *key)
+        for number, (old, new) in enumerate((states[:2], states[1:]))
+        for key in old.keys() & new.keys()
+        if band(old[key]) != band(new[key])
+    ]
+    assert [alert[:4] for alert in rows_of(live.alerts())] == sorted(expected)
+    assert_same_rows(live.published(), defined("publish_scores", dirty_folder))

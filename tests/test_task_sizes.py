@@ -6,6 +6,7 @@ import pytest
 
 from caregrade import ScoringPlan
 from caregrade.plans.history import score_history
+from caregrade.reports.changes import band_moves
 from caregrade.reports.summaries import score_summary
 from tests.building import frame
 from tests.comparing import rows_of
@@ -44,3 +45,9 @@ def test_a_provider_with_payers_in_many_lanes_counts_once_in_a_subtotal(spark):
 def test_the_history_of_categories_is_merged_where_it_is_scored(plan):
     above_first_shuffle = planned(score_history(plan.sources)).split("Exchange hashpartitioning")[0]
     assert re.search(r"Window(?s:.*)explode\(_specialties", above_first_shuffle)
+
+
+def test_releases_are_compared_lane_by_lane(plan):
+    published = plan.with_stored("published").published
+    text = planned(band_moves(published, published))
+    assert re.search("_lane.*REPARTITION_BY_NUM", shuffle_below("Aggregate", text))
