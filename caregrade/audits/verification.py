@@ -26,6 +26,7 @@ from caregrade.functions.scores import IS_SCORED, is_office_visit
 from caregrade.functions.sql import array, case, is_in, literal
 from caregrade.layout import CATEGORY, NO_SCORE, PILLAR_ROW, SCORE
 from caregrade.operators import scoring
+from caregrade.operators.partitioning import in_lanes
 from caregrade.operators.release import publish_scores
 from caregrade.sources.releases import Release
 from caregrade.spec import ScoringSpec
@@ -59,7 +60,7 @@ def _examined(release: Release, tolerance: float) -> DataFrame:
     margin = literal(float(tolerance))
     checks = {
         "arithmetic": _arithmetic(release.raw, release.spec, margin),
-        "publication": _publication(release.raw, release.published, margin),
+        "publication": _publication(release.raw, release.published, release.spec, margin),
         "office_visits": _office_visits(release.raw, release.spec, margin),
     }
     return stack_named(checks, "check_name")
@@ -91,7 +92,7 @@ def _arithmetic(raw: DataFrame, spec: ScoringSpec, margin: str) -> DataFrame:
     return rescored.selectExpr("provider_id", *CATEGORY, _faults(faults))
 
 
-def _publication(raw: DataFrame, published: DataFrame, margin: str) -> DataFrame:
+def _publication(raw: DataFrame, published: DataFrame, spec: ScoringSpec, margin: str) -> DataFrame:
     """A key may have any number of rows, so they are compared by count, extremes and total."""
     tables = {"stored": published, "expected": publish_scores(raw)}
     scores = {
@@ -105,8 +106,8 @@ def _publication(raw: DataFrame, published: DataFrame, margin: str) -> DataFrame
         values = f"stored_{name}", f"expected_{name}"
         faults.append((_differ(*values, margin), _fault("composite_score", *values)))
     return (
-        stack_named(scores, "side")
-        .groupBy(*_KEY)
+        in_lanes(stack_named(scores, "side"), spec)
+        .groupBy(*_KEY, "_lane")
         .agg(*map(F.expr, figures))
         .selectExpr("provider_id", *CATEGORY, f"array_compact(array({case(faults)})) AS faults")
     )

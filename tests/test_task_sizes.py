@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from caregrade import ScoringPlan
+from caregrade import STANDARD, Release, ScoringPlan
+from caregrade.audits import verification
 from caregrade.plans.history import score_history
 from caregrade.reports.changes import band_moves
 from caregrade.reports.summaries import score_summary
+from caregrade.sources.releases import Recipe
 from tests.building import frame
 from tests.comparing import rows_of
 
@@ -51,3 +53,14 @@ def test_releases_are_compared_lane_by_lane(plan):
     published = plan.with_stored("published").published
     text = planned(band_moves(published, published))
     assert re.search("_lane.*REPARTITION_BY_NUM", shuffle_below("Aggregate", text))
+
+
+@pytest.fixture(scope="module")
+def release(plan):
+    stored = plan.with_stored("raw_scores").with_stored("published")
+    return Release(stored.raw_scores, stored.published, Recipe(STANDARD))
+
+
+def test_the_tables_of_a_release_meet_in_tasks_sized_by_the_input(release):
+    text = planned(verification.verification_summary(release))
+    assert "REPARTITION_BY_NUM" in shuffle_below(r"keys=\[[^]]*category_name", text)
