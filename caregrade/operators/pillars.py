@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from caregrade.functions import pillar_values as values
 from caregrade.functions.sql import is_in
 from caregrade.layout import CATEGORY, PILLAR_ROW
-from caregrade.operators.lanes import copy_to_lanes, join_lanes, lane_of, other_lanes
+from caregrade.operators.lanes import LANE_KEY, copy_to_lanes, join_lanes, lane_of, other_lanes
+from caregrade.operators.partitioning import SCORE_TABLE_GROWTH, in_lanes, partition_count
 from caregrade.operators.roster import attach_payers
 from caregrade.sources.readers import Sources
 from caregrade.spec import GRAIN_KEYS, Pillar, ScoringSpec
@@ -42,8 +43,8 @@ def assemble_pillars(category_roster: DataFrame, sources: Sources, spec: Scoring
     """Each roster row once per payer of its provider, with the greatest match of every pillar.
 
     Sources are reduced before they are joined, and categories meet payers in the last join, so
-    the expanded rows are never shuffled. An empty payer becomes null only at the end, because
-    it still has to match the cost rows that share it.
+    the expanded rows are never shuffled; that join's tasks are sized for its result. An empty
+    payer becomes null only at the end, because it still has to match the cost rows that share it.
     """
     categories = category_roster.select(*_SPECIALTY_ROW).distinct()
     payers = attach_payers(categories.select(*GRAIN_KEYS["specialty"]).distinct(), sources, spec)
@@ -52,8 +53,12 @@ def assemble_pillars(category_roster: DataFrame, sources: Sources, spec: Scoring
         _join_pillars(categories, sources, spec.shared_pillars),
         other_lanes(sources["cost_scores"], spec),
     )
-    in_lanes = by_payer.selectExpr("*", lane_of("payer_group", spec))
-    return join_lanes(by_category, in_lanes, "specialty_id").selectExpr(
+    tasks = partition_count(sources["providers"], SCORE_TABLE_GROWTH)
+    sides = (
+        rows.repartition(tasks, *LANE_KEY, "specialty_id")
+        for rows in (by_category, by_payer.selectExpr("*", lane_of("payer_group", spec)))
+    )
+    return join_lanes(*sides, "specialty_id").selectExpr(
         *_SPECIALTY_ROW,
         "nullif(payer_group, '') AS payer_group",
         *(f"{values.matched(p, f'`{p.name}`')} AS `{p.name}`" for p in spec.stored_pillars),
@@ -71,7 +76,8 @@ def collapse_pillars(
         F.expr(f"{values.greatest(pillar, values.from_stored(pillar))} AS `{pillar.name}`")
         for pillar in spec.stored_pillars
     )
-    return assembled.groupBy(*PILLAR_ROW, *keep_apart).agg(*greatest)
+    groups = in_lanes(assembled, spec).groupBy(*PILLAR_ROW, *keep_apart, "_lane")
+    return groups.agg(*greatest).drop("_lane")
 
 
 def _join_pillars(rows: DataFrame, sources: Sources, pillars: Sequence[Pillar]) -> DataFrame:

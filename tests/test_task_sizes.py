@@ -7,6 +7,7 @@ import pytest
 from caregrade import STANDARD, Release, ScoringPlan
 from caregrade.audits import verification
 from caregrade.plans.history import score_history
+from caregrade.plans.steps import STEPS
 from caregrade.reports.changes import band_moves
 from caregrade.reports.summaries import score_summary
 from caregrade.sources.releases import Recipe
@@ -64,3 +65,9 @@ def release(plan):
 def test_the_tables_of_a_release_meet_in_tasks_sized_by_the_input(release):
     text = planned(verification.verification_summary(release))
     assert "REPARTITION_BY_NUM" in shuffle_below(r"keys=\[[^]]*category_name", text)
+
+
+def test_pillars_are_expanded_and_collapsed_in_tasks_sized_by_the_input(plan):
+    text = planned(STEPS["collapse_pillars"].rows(plan))
+    assert "REPARTITION_BY_NUM" in shuffle_below("Aggregate", text)
+    assert "REPARTITION_BY_NUM" in shuffle_below("Join", text)
