@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -15,11 +17,19 @@ DEFAULT_SETTINGS = {
     # later jobs and stream batches run code that the JVM has already compiled.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # A task fills this many folders side by side before it falls back on sorting rows by folder.
+    OPEN_FILES_SETTING: "32",
     # Recording a Python call site for every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def supply_default(spark: SparkSession, setting: str) -> None:
+    """Give a session one of the :data:`DEFAULT_SETTINGS`, unless it has chosen its own value."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, DEFAULT_SETTINGS[setting])
+
+
 def build_session(
     app_name: str = "caregrade", settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caregrade.session import OPEN_FILES_SETTING, supply_default
 from caregrade.sources.schemas import PUBLISHED_SCHEMA
 from caregrade.sources.writers import check_mode, check_replaceable, write_table
 
@@ -21,10 +22,14 @@ def export_by_payer(published: DataFrame, target: str, mode: str = "error") -> D
     The files keep their ``payer_group`` column, so each folder is complete on its own and no
     code is ever guessed back from a folder name. The :func:`export_manifest` of the rows as read
     back is stored last, as ``<target>/_manifest``, and returned.
+
+    Rows go straight to their payer's file, without a sort. A session that has not said how many
+    files a task may hold open is given the library's default for that, and keeps it.
     """
     check_mode(mode)
     if mode == "overwrite":
         check_replaceable(published.sparkSession, target, "payer=", MANIFEST)
+    supply_default(published.sparkSession, OPEN_FILES_SETTING)
     (
         published.selectExpr("*", f"{_FOLDER} AS payer")
         .write.mode(mode)
