@@ -15,7 +15,7 @@ elsewhere follow the rules that they are said to follow. There are three checks:
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,18 +43,20 @@ def release_faults(release: Release, tolerance: float = TOLERANCE) -> DataFrame:
     ``stored`` and ``expected`` values. A flag counts as 1 if it says that the row is scored. A
     pillar that is null or not a value of its source's type is a fault with nothing expected.
     """
-    faults = _examined(release, tolerance).selectExpr("*", "inline(faults)")
+    # For a plain inline Spark adds a filter below the working, which then does all of it again.
+    cases = _examined(release, tolerance).selectExpr("*", "inline_outer(faults)")
+    faults = cases.where("field IS NOT NULL")
     return faults.select("check_name", *_KEY, "field", "stored", "expected")
 
 
 def verification_summary(release: Release, tolerance: float = TOLERANCE) -> DataFrame:
     """For each check that had anything to look at, how many cases it ``checked`` and ``failed``."""
-    figures = "count(*) AS checked", "count_if(size(faults) > 0) AS failed"
+    figures = "count(*) AS checked", "count(faults) AS failed"
     return _examined(release, tolerance).groupBy("check_name").agg(*map(F.expr, figures))
 
 
 def _examined(release: Release, tolerance: float) -> DataFrame:
-    """Every case of every check, with the array of its ``faults``."""
+    """Every case of every check, with the array of its ``faults``; null if it has none."""
     if not tolerance >= 0:
         raise ValueError(f"the tolerance must be at least 0, not {tolerance}")
     margin = literal(float(tolerance))
@@ -75,15 +77,15 @@ def _arithmetic(raw: DataFrame, spec: ScoringSpec, margin: str) -> DataFrame:
     inputs = raw.where(f"{is_office_visit(spec)} IS NOT TRUE").selectExpr(
         *PILLAR_ROW,
         *(f"nvl2({from_stored(p)}, `{p.name}`, NULL) AS `{p.name}`" for p in spec.pillars),
-        "struct(*) AS _row",
+        *(f"`{name}` AS `_found_{name}`" for name in (*spec.pillar_names, "score_flag", *figures)),
     )
     comparisons = [
-        ("score_flag", flag("_row.score_flag"), flag("score_flag")),
-        *((name, f"_row.{name}", name) for name in figures),
+        ("score_flag", flag("_found_score_flag"), flag("score_flag")),
+        *((name, f"_found_{name}", name) for name in figures),
     ]
     faults = [
         *(
-            (f"`{name}` IS NULL", _fault(name, f"try_cast(_row.`{name}` AS double)", "NULL"))
+            (f"`{name}` IS NULL", _fault(name, f"try_cast(`_found_{name}` AS double)", "NULL"))
             for name in spec.pillar_names
         ),
         *((_differ(*values, margin), _fault(name, *values)) for name, *values in comparisons),
@@ -109,7 +111,7 @@ def _publication(raw: DataFrame, published: DataFrame, spec: ScoringSpec, margin
         in_lanes(stack_named(scores, "side"), spec)
         .groupBy(*_KEY, "_lane")
         .agg(*map(F.expr, figures))
-        .selectExpr("provider_id", *CATEGORY, f"array_compact(array({case(faults)})) AS faults")
+        .selectExpr("provider_id", *CATEGORY, _faults([(_any_holds(faults), case(faults))]))
     )
 
 
@@ -157,6 +159,14 @@ def _fault(field: str, stored: str, expected: str, payer: str = "payer_group") -
     )
 
 
-def _faults(faults: Iterable[tuple[str, str]]) -> str:
-    """The column of those faults whose condition holds."""
-    return f"array_compact({array(case([fault]) for fault in faults)}) AS faults"
+def _any_holds(faults: Sequence[tuple[str, str]]) -> str:
+    return " OR ".join(f"({condition})" for condition, _ in faults)
+
+
+def _faults(faults: Sequence[tuple[str, str]]) -> str:
+    """The column of those faults whose condition holds.
+
+    Spark interprets ``array_compact`` and all that is inside it, so only faulty cases get there.
+    """
+    found = f"array_compact({array(case([fault]) for fault in faults)})"
+    return f"if({_any_holds(faults)}, {found}, NULL) AS faults"

@@ -67,6 +67,11 @@ def test_the_tables_of_a_release_meet_in_tasks_sized_by_the_input(release):
     assert "REPARTITION_BY_NUM" in shuffle_below(r"keys=\[[^]]*category_name", text)
 
 
+def test_faults_are_not_worked_out_a_second_time_by_a_filter(release):
+    filters = re.findall(r"- Filter .*", planned(verification.release_faults(release)))
+    assert filters and not any("experience" in condition for condition in filters)
+
+
 def test_pillars_are_expanded_and_collapsed_in_tasks_sized_by_the_input(plan):
     text = planned(STEPS["collapse_pillars"].rows(plan))
     assert "REPARTITION_BY_NUM" in shuffle_below("Aggregate", text)
