@@ -98,9 +98,10 @@ def thin_crowds(
     # The set with the most reach to spare resembles the most others, so it is the best pivot.
     staying = holds.groupBy("node").agg(F.max(F.col("reach") - F.col("size")).alias("spare"))
     central = F.max_by("node", F.struct("spare", "node"))
+    thinned = store(crowded.select("bucket", "node").join(store(staying), "node"))
     return Crowds(
         sparse=stack([members.where(F.col("n") <= crowd_size), shared_buckets(rare, store)]),
-        crowded=shared_buckets(crowded.join(store(staying), "node"), store, central),
+        crowded=shared_buckets(thinned, store, central),
         holds=holds,
     )
 

@@ -75,7 +75,7 @@ def link_similar(
     crowds = thin_crowds(members, sets, comparison.threshold, comparison.crowd_size, store)
 
     def links(seats: DataFrame, by_bucket: bool) -> DataFrame:
-        survivors = store(_screen(seats.join(profiles, "node"), comparison, by_bucket))
+        survivors = store(_screen(seats, comparison, by_bucket))
         return _verify(survivors, sets, comparison, store)
 
     followers = (crowds.members() if crowds else members).where("node != pivot")
@@ -83,7 +83,7 @@ def link_similar(
 
     unsettled = crowds.unsettled_members(roots, store) if crowds else members
     followers = unsettled.where("node != pivot AND n > 2")
-    seats = seats_across_components(followers, roots, comparison.tile_sets, store)
+    seats = seats_across_components(followers, roots, comparison.tile_sets, store, profiles)
     return link_to_roots(roots.unionByName(links(seats, by_bucket=True)))
 
 
@@ -131,16 +131,22 @@ def _seats_around_pivots(followers: DataFrame, profiles: DataFrame) -> DataFrame
         )
         .distinct()
         .withColumns({"bucket": F.lit(0).cast("long"), "component": F.col("node")})
+        .join(profiles, "node")
     )
 
 
 def seats_across_components(
-    followers: DataFrame, roots: DataFrame, tile_sets: int, store: Store
+    followers: DataFrame,
+    roots: DataFrame,
+    tile_sets: int,
+    store: Store,
+    profiles: DataFrame | None = None,
 ) -> DataFrame:
     """Seat each bucket's members so that all pairs meet, but those within its largest component.
 
     Returns ``bucket``, ``tile``, ``node``, its ``component`` under ``roots``, and its ``side``:
-    -1 or 1 for the two sides of a tile, and 0 where a share meets itself.
+    -1 or 1 for the two sides of a tile, and 0 where a share meets itself. A node's ``profiles`` row
+    is joined before the node is copied to its tiles, so that join is linear in a bucket's size.
     """
     labelled = store(
         followers.join(roots, "node", "left").select(
@@ -161,16 +167,16 @@ def seats_across_components(
     inner, outer, is_inside = F.col("inner"), F.col("outer"), F.expr("component = largest")
     share = F.when(is_inside, outer + _spread(inner)).otherwise(_spread(outer))
     shares_to_meet = F.when(is_inside, outer).otherwise(outer + inner)
-    return (
-        labelled.join(store(unsettled), "bucket")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), shares_to_meet - 1)))
-        .select(
-            "bucket",
-            F.xxhash64(F.least(share, "other"), F.greatest(share, "other")).alias("tile"),
-            "node",
-            "component",
-            F.signum(share - F.col("other")).cast("int").alias("side"),
-        )
+    members, details = labelled.join(store(unsettled), "bucket"), []
+    if profiles is not None:
+        members, details = members.join(profiles, "node"), profiles.drop("node").columns
+    return members.withColumn("other", F.explode(F.sequence(F.lit(0), shares_to_meet - 1))).select(
+        "bucket",
+        F.xxhash64(F.least(share, "other"), F.greatest(share, "other")).alias("tile"),
+        "node",
+        "component",
+        F.signum(share - F.col("other")).cast("int").alias("side"),
+        *details,
     )
 
 
