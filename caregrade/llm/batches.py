@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import itertools
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -40,8 +42,11 @@ def add_columns(
             arrays = batch if isinstance(batch, tuple) else (batch,)
             yield pa.array(list(compute(*arrays)), arrow_struct)
 
+    def run_task(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        return _releasing_memory(compute_batches(batches))
+
     # Marked so that Spark does not repeat the call for a filter on its result.
-    udf = F.arrow_udf(compute_batches, struct).asNondeterministic()
+    udf = F.arrow_udf(run_task, struct).asNondeterministic()
     result = unused_name()
     fields = {name: F.col(result)[name] for name in struct.names}
     return rows.withColumn(result, udf(*inputs)).withColumns(fields).drop(result)
@@ -55,9 +60,11 @@ def map_batches(
     """Replace each partition by the batches that ``compute`` yields as dicts of columns."""
     limit_batch_bytes(rows.sparkSession)
     target = arrow_schema(schema)
-    return rows.mapInArrow(
-        lambda batches: (pa.record_batch(columns, target) for columns in compute(batches)), schema
-    )
+
+    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _releasing_memory(pa.record_batch(columns, target) for columns in compute(batches))
+
+    return rows.mapInArrow(run_task, schema)
 
 
 def map_groups(
@@ -153,6 +160,18 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return starts.repeat(lengths) + places(lengths)
 
 
+def _releasing_memory(results: Iterable) -> Iterator:
+    """Yield a task's results, and then return the memory that it has freed to the system.
+
+    Python workers outlive their tasks. Left alone, the allocators of each idle worker keep about
+    as much as its largest task ever needed, and all of that counts against the executor.
+    """
+    yield from results
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _filled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join batches that Spark cut by their number of rows until they have a useful size."""
     pending, size = [], 0

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from caregrade.llm.batches import add_columns, whole_text
 from caregrade.llm.pii.candidates import KINDS, digits_of, iban_remainder, passes_luhn
 from caregrade.llm.pii.features import CUES, IMPERSONAL_CUES
+from caregrade.llm.tables import keep
 
 # In these forms # is a digit, % a hexadecimal digit, * a letter or digit, ~ a number up to 255
 # and & a word of the corpus.
@@ -110,6 +111,9 @@ def synthetic_examples(
     Each takes its words from a place of its own in the corpus, and any place in any text may be
     drawn. Personal data is written in the given ones of :data:`PERSONAL_FORMS`, so that formats can
     be held out. The same texts always give the same examples, and an empty corpus still gives some.
+
+    They are stored, because composing and reading them in one task would take two Python workers
+    for each core, and the extra ones would stay for the rest of the application.
     """
     if not forms or not set(forms) <= set(PERSONAL_FORMS):
         raise ValueError("forms must be some of PERSONAL_FORMS")
@@ -121,7 +125,8 @@ def synthetic_examples(
             yield compose_example(random.Random(seed), words, forms)
 
     schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
-    return add_columns(documents.sparkSession.range(size), schema, lambda: compose, "id").drop("id")
+    composed = add_columns(documents.sparkSession.range(size), schema, lambda: compose, "id")
+    return keep(composed.drop("id"), "examples")
 
 
 def compose_example(chance: random.Random, words: list[str], forms: Forms = PERSONAL_FORMS) -> dict:

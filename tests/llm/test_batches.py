@@ -3,7 +3,7 @@ from unittest import mock
 import numpy as np
 from pyspark.sql import functions as F
 
-from caregrade.llm.batches import deal, map_groups, slices
+from caregrade.llm.batches import _releasing_memory, deal, map_groups, slices
 from caregrade.llm.settings import CORPUS_SETTINGS
 from caregrade.llm.simhash import group_simhashes, simhash_texts
 from caregrade.llm.tables import broadcast_if_small, working_tables
@@ -57,3 +57,10 @@ def test_a_session_built_with_the_corpus_settings_is_never_changed(spark):
     with mock.patch.object(type(session.conf), "set", side_effect=AssertionError):
         groups = group_simhashes(simhash_texts(documents(session, ["same", "Same", "other"])))
         assert by_id(groups, "component_id") == [0, 0, 2]
+
+
+def test_a_task_hands_back_its_memory_after_its_last_result():
+    with mock.patch("pyarrow.default_memory_pool") as pool:
+        release = pool.return_value.release_unused
+        assert [release.call_count for _ in _releasing_memory("ab")] == [0, 0]
+    assert release.call_count == 1

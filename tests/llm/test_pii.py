@@ -155,3 +155,9 @@ def test_calibration_corrects_overconfident_margins():
     probes = np.array([-6.0, -2.0, 0.0, 3.0])
     calibrated = np.interp(probes, *calibrate(margins, labels))
     assert calibrated == pytest.approx(sigmoid(probes / 3), abs=0.05)
+
+
+def test_examples_are_read_by_one_python_worker_per_task(spark, model):
+    examples = synthetic_examples(documents(spark, ["some plain words"]), 20)
+    plan = find_personal_data(examples, model)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("EvalPython") == 1
