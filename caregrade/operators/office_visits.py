@@ -106,15 +106,32 @@ def provider_visit_scores(visit_scores: DataFrame) -> DataFrame:
 def _lane_leaders(category_scores: DataFrame, spec: ScoringSpec) -> DataFrame:
     """A row for each score of a lane that can be among the best, and a last tier for the rest.
 
-    Rows that still carry their ``_lane`` from scoring are ranked without a shuffle.
+    Rows that still carry their ``_lane`` from scoring are ranked without a shuffle. A lane's tiers
+    then travel to their provider in a single row.
     """
     lane = "_lane" if "_lane" in category_scores.columns else lane_of("payer_group", spec)
     scores = category_scores.where(IS_SCORED).selectExpr("provider_id", lane, "is_md_do", "score")
     last_tier = max(cohort.top_k or 0 for cohort in spec.cohorts) + 1
+    places, rest = range(1, last_tier), f"if(place >= {last_tier}, score, NULL)"
+    reduced = [
+        *(f"max(if(place = {place}, score, NULL)) AS _at_{place}" for place in places),
+        *(f"{total}({rest}) AS _rest_{total}" for total in ("max", "sum", "count")),
+    ]
+    tiers = [
+        *((at, f"_at_{at}", f"_at_{at}", f"bigint(_at_{at} IS NOT NULL)") for at in places),
+        (last_tier, "_rest_max", "_rest_sum", "_rest_count"),
+    ]
+    rows = array(
+        f"struct({tier} AS _tier, {best} AS score, {total} AS _sum, {count} AS _count)"
+        for tier, best, total, count in tiers
+    )
     return (
         with_place(scores, LANE_KEY, [F.desc("score")])
-        .groupBy(*LANE_KEY, "is_md_do", F.least("place", F.lit(last_tier)).alias("_tier"))
-        .agg(*map(F.expr, ["max(score) AS score", "sum(score) AS _sum", "count(score) AS _count"]))
+        .groupBy(*LANE_KEY, "is_md_do")
+        .agg(*map(F.expr, reduced))
+        .repartition("provider_id")
+        .selectExpr(*LANE_KEY, "is_md_do", f"inline({rows})")
+        .where(f"_count > 0 OR _tier = {last_tier}")
     )
 
 

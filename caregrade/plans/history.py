@@ -19,6 +19,7 @@ from caregrade.frames import no_rows, stack
 from caregrade.functions import pillar_values as values
 from caregrade.functions.scores import is_office_visit
 from caregrade.layout import CATEGORY, PEER_GROUP, SCORE_KEY
+from caregrade.operators.lanes import copy_to_lanes, other_lanes
 from caregrade.operators.packing import join_payers, pack_providers
 from caregrade.operators.partitioning import SCORE_TABLE_GROWTH, in_lanes, partition_count
 from caregrade.operators.release import IS_PUBLISHED, PUBLISHED_COLUMNS
@@ -102,25 +103,40 @@ def scores_on(history: DataFrame, date: dt.date) -> DataFrame:
 
 
 class _SpanPlan(ScoringPlan):
-    """Scores spans as providers, with all spans of a real provider's lane in the same task."""
+    """Scores spans as providers, in the tasks that :func:`_packed_spans` has dealt them to."""
 
     def _deal(self, packed: DataFrame) -> DataFrame:
-        lane = F.expr("shiftleft(bigint(hash(provider_id.provider_id)), 32) + _lane")
-        tasks = partition_count(self.sources["providers"], SCORE_TABLE_GROWTH)
-        return packed.withColumn("_lane", lane).repartition(tasks, "_lane")
+        return packed
 
 
 def _packed_spans(sources: Sources, spanned: Sources, spec: ScoringSpec) -> DataFrame:
-    """Each span's packed rows: its own dated pillars and payers, and its provider's other ones."""
+    """Each span's packed rows: its own dated pillars and payers, and its provider's other ones.
+
+    All spans of a provider's lane go to one task, and the undated pillars are sent there once.
+    """
     dated = [pillar for pillar in spec.shared_pillars if pillar.source in DATED_SOURCES]
     undated = [pillar for pillar in spec.shared_pillars if pillar not in dated]
+    tasks = partition_count(sources["providers"], SCORE_TABLE_GROWTH)
+
+    def deal(rows: DataFrame, owner: str) -> DataFrame:
+        lane = F.expr(f"shiftleft(bigint(hash({owner})), 32) + _lane")
+        return rows.withColumn("_lane", lane).repartition(tasks, "_lane")
+
     changing = join_payers(pack_providers(spanned, spec, pillars=dated), spanned, spec)
-    fixed = pack_providers(sources, spec, pillars=undated).selectExpr(
-        "provider_id AS _owner", "is_md_do AS _credential", *(f"`{p.name}`" for p in undated)
+    # Pillars do not depend on the credential, so one row serves all that a provider has.
+    listed_once = {**sources, "providers": sources["providers"].withColumn("is_md_do", F.lit(True))}
+    fixed = copy_to_lanes(
+        pack_providers(listed_once, spec, pillars=undated),
+        other_lanes(sources["cost_scores"], spec),
+    ).selectExpr("provider_id AS _owner", "_lane", *(f"`{p.name}`" for p in undated))
+    # An equality would become a second join key, and both sides would be shuffled again.
+    is_own = "provider_id.provider_id BETWEEN _owner AND _owner"
+    return (
+        deal(changing, "provider_id.provider_id")
+        .join(deal(fixed, "_owner").hint("merge"), "_lane")
+        .where(is_own)
+        .drop("_owner")
     )
-    is_own = F.expr("provider_id.provider_id = _owner AND is_md_do <=> _credential")
-    # With a stored table on one side, Spark can split the join for a provider of very many payers.
-    return changing.join(materialize(fixed, "undated"), is_own).drop("_owner", "_credential")
 
 
 def _deciding_rows(sources: Sources, name: str, spec: ScoringSpec) -> DataFrame:
@@ -128,31 +144,31 @@ def _deciding_rows(sources: Sources, name: str, spec: ScoringSpec) -> DataFrame:
     rows = sources[name]
     if name not in SCORE_SOURCES:
         return rows.distinct()
-    pillars = [pillar for pillar in spec.pillars if pillar.source == name]
     layout = no_rows(rows.sparkSession, SOURCE_SCHEMAS[name])
-    news = [_records(rows, pillar) for pillar in pillars]
-    if "payer_group" in rows.columns:
+    news = [_records(rows, pillar) for pillar in spec.pillars if pillar.source == name]
+    if "payer_group" in rows.columns and not news:
         first_seen = F.min("snapshot_date").alias("snapshot_date")
         news.append(rows.groupBy("provider_id", "payer_group").agg(first_seen))
     return materialize(stack([layout, *news]), name)
 
 
-def _greatest(rows: DataFrame, pillar: Pillar, *within: str) -> DataFrame:
-    """Each key's ``score`` that the pillar prefers, and its ``_rank`` in the pillar's order."""
-    rank = F.expr(values.to_sort_key(pillar, values.prepared_score(pillar)))
-    best = F.max_by("score", "_rank").alias("score"), F.max("_rank").alias("_rank")
-    return rows.withColumn("_rank", rank).groupBy(*_keys(rows), *within).agg(*best)
-
-
 def _records(rows: DataFrame, pillar: Pillar) -> DataFrame:
-    """The scores that beat all that earlier extracts gave their key."""
-    by_date = Window.partitionBy(*_keys(rows)).orderBy("snapshot_date")
-    to_beat = F.max("_rank").over(by_date.rowsBetween(Window.unboundedPreceding, -1))
+    """The scores that beat all that earlier extracts gave their key.
+
+    A key's first row counts even without a score, since it may put a payer on the roster.
+    """
+    keys, rank = _keys(rows), F.expr(values.to_sort_key(pillar, values.prepared_score(pillar)))
+    so_far = Window.partitionBy(*keys).orderBy("snapshot_date")
+    to_beat = F.max("_rank").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        _greatest(rows, pillar, "snapshot_date")
-        .withColumn("_to_beat", to_beat)
-        .where("coalesce(_rank > _to_beat, _rank IS NOT NULL)")
-        .drop("_rank", "_to_beat")
+        rows.withColumn("_rank", rank)
+        .groupBy(*keys, "snapshot_date")
+        .agg(F.max_by("score", "_rank").alias("score"))
+        .repartition(*keys)
+        .withColumn("_rank", rank)
+        .withColumns({"_to_beat": to_beat, "_number": F.row_number().over(so_far)})
+        .where("_number = 1 OR coalesce(_rank > _to_beat, _rank IS NOT NULL)")
+        .drop("_rank", "_to_beat", "_number")
     )
 
 

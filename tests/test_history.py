@@ -106,3 +106,12 @@ def test_a_change_is_measured_against_the_release_just_before(spark):
     )
     merged = rows_of(merge_periods(scores), "valid_from", "valid_to", "composite_score")
     assert merged == [(JAN, APR, 1.0), (APR, None, 0.5)]
+
+
+def test_a_cost_without_specialty_or_score_still_brings_its_payer(spark, tmp_path):
+    costs = [*RESTATED["cost_scores"], (3, None, "NEW", None, *extract(3))]
+    providers = [*TABLES["providers"], (1, None), (3, False)]
+    folder = write_sources(tmp_path, {**RESTATED, "cost_scores": costs, "providers": providers})
+    history = score_history(read_folder(spark, folder)).toArrow()
+    assert "NEW" in history["payer_group"].to_pylist()
+    assert_same_rows(history, periods_release_by_release(folder))

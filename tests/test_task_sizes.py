@@ -76,3 +76,13 @@ def test_pillars_are_expanded_and_collapsed_in_tasks_sized_by_the_input(plan):
     text = planned(STEPS["collapse_pillars"].rows(plan))
     assert "REPARTITION_BY_NUM" in shuffle_below("Aggregate", text)
     assert "REPARTITION_BY_NUM" in shuffle_below("Join", text)
+
+
+def test_undated_pillars_join_the_spans_where_those_are_scored(plan):
+    above_first_shuffle = planned(score_history(plan.sources)).split("Exchange hashpartitioning")[0]
+    assert re.search(r"Join \[_lane.*_owner", above_first_shuffle)
+
+
+def test_a_lane_sends_its_best_scores_to_the_provider_in_one_row(plan):
+    text = planned(plan.office_visit_scores)
+    assert "(provider_id" in shuffle_below(r"Generate inline\(array\(struct\(_tier", text)
