@@ -18,7 +18,7 @@ small enough to broadcast.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +55,11 @@ def pack_providers(
 
 
 def join_payers(
-    providers: DataFrame, sources: Sources, spec: ScoringSpec, only: DataFrame | None = None
+    providers: DataFrame,
+    sources: Sources,
+    spec: ScoringSpec,
+    only: DataFrame | None = None,
+    deal: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Complete packed providers with their payers; one without cost rows has a blank payer.
 
@@ -64,8 +68,8 @@ def join_payers(
     is a map from specialty to one value per slot. A payer outside the standard list gets a row
     of its own, in which it takes slot 0.
 
-    Such rows are usually few, and adaptive execution then broadcasts them once it has seen their
-    size. Otherwise they are joined lane by lane.
+    Such rows are joined lane by lane. ``deal`` hashes rows by provider and lane to the tasks that
+    are to hold the result; the join then happens there, and needs no shuffle of its own.
     """
     costs = _reduced_costs(sources, spec, only)
     first_lane = costs.groupBy("provider_id").agg(
@@ -73,23 +77,23 @@ def join_payers(
     )
     # A filter on the lane would be pushed down into a second scan of the costs. Exploding drops
     # the same rows above the shuffle, which both uses then share.
+    others = costs.withColumn("_lane", F.expr("explode(array_remove(array(_lane), 0))"))
     other_lanes = (
-        costs.withColumn("_lane", F.expr("explode(array_remove(array(_lane), 0))"))
-        .repartition(*LANE_KEY)
+        (deal(others) if deal else others.repartition(*LANE_KEY))
         .groupBy(*LANE_KEY, "_other_payer")
         .agg(F.struct(*_packed_payers(spec, "true", "_other_payer")).alias("_other"))
         .drop("_other_payer")
     )
-    return (
-        providers.join(first_lane.hint("merge"), "provider_id", "left")
-        .selectExpr("* EXCEPT (_lanes)", "explode(coalesce(_lanes, array(0))) AS _lane")
-        .join(other_lanes, list(LANE_KEY), "left")
-        .selectExpr(
-            *(f"`{name}`" for name in providers.columns),
-            "_lane",
-            *(f"coalesce(_other.`{p.name}`, `{p.name}`) AS `{p.name}`" for p in spec.payer_pillars),
-            "coalesce(_other._payers, _payers, array('')) AS _payers",
-        )
+    copies = providers.join(first_lane.hint("merge"), "provider_id", "left").selectExpr(
+        "* EXCEPT (_lanes)", "explode(coalesce(_lanes, array(0))) AS _lane"
+    )
+    if deal:
+        copies, other_lanes = deal(copies), other_lanes.hint("shuffle_hash")
+    return copies.join(other_lanes, list(LANE_KEY), "left").selectExpr(
+        *(f"`{name}`" for name in providers.columns),
+        "_lane",
+        *(f"coalesce(_other.`{p.name}`, `{p.name}`) AS `{p.name}`" for p in spec.payer_pillars),
+        "coalesce(_other._payers, _payers, array('')) AS _payers",
     )
 
 

@@ -35,7 +35,8 @@ def unpack_categories(packed: DataFrame, sources: Sources, spec: ScoringSpec) ->
         .agg(F.expr("collect_set(struct(care_level)).care_level AS _levels"))
     )
     override = spec.level_override
-    route = "if(size(_specialties) = 1, _specialties, array_intersect(_specialties, _reached_by))"
+    is_direct = "size(_specialties) = 1 OR size(_reached_by) = 1"
+    route = f"if({is_direct}, array(specialty_id), array_intersect(_specialties, _reached_by))"
     care_levels = f"if({is_overridden(override)}, array({override.care_level}), _levels)"
     return (
         packed.selectExpr("*", "explode(_specialties) AS specialty_id")

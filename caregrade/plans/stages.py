@@ -103,7 +103,8 @@ class ScoringPlan:
     @cached_property
     def packed(self) -> DataFrame:
         """All that is known about each provider."""
-        return packing.join_payers(self.packed_providers, self.sources, self.spec, self._only)
+        providers = self.packed_providers
+        return packing.join_payers(providers, self.sources, self.spec, self._only, self._deal)
 
     @cached_property
     def pillar_scores(self) -> DataFrame:
@@ -163,7 +164,8 @@ class ScoringPlan:
     def _categories(self) -> DataFrame:
         # The category rows and the office visits both expand from this shuffle, which costs
         # less than storing the expanded rows for the second use.
-        return unpacking.unpack_categories(self._deal(self.packed), self.sources, self.spec)
+        dealt = self._deal(self.packed) if "packed" in self._stored else self.packed
+        return unpacking.unpack_categories(dealt, self.sources, self.spec)
 
     @cached_property
     def _assessed_categories(self) -> DataFrame:

@@ -154,3 +154,13 @@ def test_catch_all_provider_packs_no_larger_than_the_lookup(spark, example_folde
     [packed] = ScoringPlan(sources).packed.collect()
     assert packed["_specialties"] == sorted(packed.cost) == [10, 20, 30]
     assert sorted(packed.experience.values()) == [163, 461, 486, 515, 701]
+
+
+def test_other_payers_cost_the_packed_rows_no_shuffle_of_their_own(spark, plan, explain):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = explain(plan.category_scores)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    by_lane = re.findall(r"Exchange hashpartitioning\(provider_id\S+, _lane.*?\), (\w+)", text)
+    assert by_lane == ["REPARTITION_BY_NUM"] * 2
