@@ -39,7 +39,7 @@ def in_lanes(scores: DataFrame, spec: ScoringSpec) -> DataFrame:
 
 def fills_tasks(providers: DataFrame) -> bool:
     """Whether these providers are known to have enough scores for a sizeable task on every core."""
-    size = _stored_bytes(providers)
+    size = stored_bytes(providers)
     per_core = size * SCORE_TABLE_GROWTH // providers.sparkSession.sparkContext.defaultParallelism
     return size < _UNKNOWN_BYTES and per_core >= _PARTITION_BYTES // 4
 
@@ -53,14 +53,14 @@ def partition_count(source: DataFrame, growth: int) -> int:
     """
     spark = source.sparkSession
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    size = _stored_bytes(source)
+    size = stored_bytes(source)
     needed = usual if size >= _UNKNOWN_BYTES else size * growth // _PARTITION_BYTES
     partitions = max(needed, 2 * spark.sparkContext.defaultParallelism)
     # Spark drops a repartition that matches the shuffle before it, and may then merge that one.
     return partitions + (partitions == usual)
 
 
-def _stored_bytes(frame: DataFrame) -> int:
+def stored_bytes(frame: DataFrame) -> int:
     """The size of the tables that a frame reads; Spark's guess for a join is their product."""
     tables = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(int(tables.apply(at).stats().sizeInBytes()) for at in range(tables.size()))

@@ -17,7 +17,8 @@ from caregrade.standard import STANDARD
 
 def live_scores(spark: SparkSession, path: str, buckets: int | None = None) -> VersionedTable:
     """A published table in which each provider's rows can be replaced as a whole."""
-    return VersionedTable(spark, path, PUBLISHED_SCHEMA, keys=["provider_id"], buckets=buckets)
+    keys = ["provider_id"]
+    return VersionedTable(spark, path, PUBLISHED_SCHEMA, keys, buckets=buckets, many_per_key=True)
 
 
 def providers_in(rows: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from caregrade.frames import no_rows, stack
+from caregrade.operators.partitioning import stored_bytes
+from caregrade.operators.sifting import sift
 from caregrade.sources import files
 
 _MARKERS = "_commits"
@@ -26,6 +28,8 @@ _FULL, _DELTA, _FOLD = "full", "delta", "fold"
 _BUCKET_PREFIX = "_bucket="
 # With more buckets than this, even a full task would write files that are too small.
 _MAX_BULK_BUCKETS = 64
+# Sifting pays once the later commits have this size, and this share of the earlier ones' size.
+_SIFT_BYTES, _SIFT_SHARE = 2**20, 0.25
 _BOOKKEEPING = [StructField("_commit", IntegerType()), StructField("_removed", BooleanType())]
 
 
@@ -62,6 +66,9 @@ class VersionedTable:
 
     Rows are shuffled into their buckets, unless they come in ``bulk``: with so many to a task
     that it can write a file of its own to each bucket.
+
+    ``many_per_key`` says that a key usually has many rows. After large deltas, a read then finds
+    from the keys alone which rows still count, and keeps nearly all the others out of its shuffle.
     """
 
     def __init__(
@@ -72,6 +79,7 @@ class VersionedTable:
         keys: Sequence[str] = (),
         compact_after: int | None = 16,
         buckets: int | None = None,
+        many_per_key: bool = False,
     ) -> None:
         if buckets is not None and buckets < 1:
             raise ValueError(f"a table needs at least one bucket, not {buckets}")
@@ -80,6 +88,7 @@ class VersionedTable:
         self.schema = schema
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.many_per_key = many_per_key
         self._first_buckets = (buckets or spark.sparkContext.defaultParallelism) if keys else 1
         self._listed: dict[_Commit, list[_Part]] = {}
 
@@ -230,15 +239,21 @@ class VersionedTable:
         # Nothing replaces a bucket's newest part, so its rows stay out of the join.
         newest = self._scan(parts[0] for parts in buckets)
         older = self._scan(part for parts in buckets for part in parts[1:])
+        replacements = self._scan(later)
         # Unlike a window, this join can be broadcast, or split where one key has very many rows.
-        changes = (
-            self._scan(later)
-            .groupBy(*(F.col(key).alias(f"_new_{key}") for key in self.keys))
-            .agg(F.max("_commit").alias("_latest"))
-        )
+        new_keys = (F.col(key).alias(f"_new_{key}") for key in self.keys)
+        changes = replacements.groupBy(*new_keys).agg(F.max("_commit").alias("_latest"))
         same_key = " AND ".join(f"{key} <=> _new_{key}" for key in self.keys)
-        kept = older.join(changes, F.expr(f"{same_key} AND _commit < _latest"), "anti")
-        return self._rows(stack([newest, kept]))
+        is_replaced = F.expr(f"{same_key} AND _commit < _latest")
+        if self._is_worth_sifting(older, replacements):
+            versions = older.select(*self.keys, "_commit").distinct()
+            older = sift(older, versions.join(changes, is_replaced, "anti"))
+        return self._rows(stack([newest, older.join(changes, is_replaced, "anti")]))
+
+    def _is_worth_sifting(self, older: DataFrame, replacements: DataFrame) -> bool:
+        if not self.many_per_key:
+            return False
+        return stored_bytes(replacements) >= max(_SIFT_BYTES, _SIFT_SHARE * stored_bytes(older))
 
     def _scan(self, parts: Iterable[_Part]) -> DataFrame:
         schema = StructType([*self.schema, *_BOOKKEEPING])

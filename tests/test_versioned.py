@@ -1,10 +1,12 @@
 import random
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caregrade.operators.sifting import sift
 from caregrade.sources.versioned import VersionedTable
 from tests.building import frame
 from tests.comparing import rows_of
@@ -120,3 +122,32 @@ def test_bulk_rows_are_written_by_the_tasks_that_hold_them(spark, table, tmp_pat
     assert len(list(tmp_path.glob("table/*/_bucket=*/part-*"))) == 2 * 3 * 2
     assert rows_of(keyed.read()) == sorted((f"n{at}", int(at < 90)) for at in range(120))
     assert keyed.scan_buckets().count() == 120 + 90
+
+
+def test_sifting_keeps_all_wanted_rows_and_few_others(spark):
+    numbers = spark.range(200_000).selectExpr("nullif(id, 0) AS id")
+    wanted = numbers.where("id IS NULL OR id % 4 = 0")
+    passed = sift(numbers, wanted)
+    assert wanted.exceptAll(passed).isEmpty()
+    assert passed.count() < 50_100
+
+
+def test_rows_that_large_deltas_replaced_are_sifted_out_before_the_join(spark, table):
+    def scattered(count, seed):
+        name = "string(nullif(id div 50, 0)) AS name"
+        return spark.range(count).selectExpr(name, f"xxhash64(id, {seed}) AS amount")
+
+    first, second, third = scattered(200_000, 1), scattered(150_000, 2), scattered(100_000, 3)
+    third = third.where("name IS NOT NULL")
+    keyed = table(keys=["name"], buckets=2, many_per_key=True)
+    keyed.overwrite(first)
+    keyed.add(second)
+    keyed.add(third, replacing=frame(spark, "name string", [("3999",)]))
+
+    kept = first.where("int(name) BETWEEN 3000 AND 3998")
+    expected = kept.union(second.where("name IS NULL OR int(name) >= 2000")).union(third)
+    assert keyed.read().toArrow().sort_by("amount").to_pydict() == (
+        expected.toArrow().sort_by("amount").to_pydict()
+    )
+    planned = keyed.read()._jdf.queryExecution().executedPlan().toString()
+    assert re.search("LeftAnti(?s:.*)BroadcastHashJoin.*LeftSemi", planned)
