@@ -166,12 +166,17 @@ class VersionedTable:
         if commit is None:
             buckets, attempt = str(self._bucket_count(commits)), uuid.uuid4().hex[:8]
             commit = _Commit(f"{len(commits):08d}", kind, buckets, attempt, label or "")
-            stamps = {"_commit": F.lit(len(commits)), "_bucket": self._bucket(commits)}
-            stamped = rows.withColumns(stamps)
-            in_place = not self.keys or (bulk and int(buckets) <= _MAX_BULK_BUCKETS)
-            # Rebalancing writes few files for each bucket, yet splits a large one among tasks.
-            arranged = stamped if in_place else stamped.hint("rebalance", "_bucket")
-            arranged.write.partitionBy("_bucket").parquet(f"{self.path}/{commit.name}")
+            folder = f"{self.path}/{commit.name}"
+            if self.keys:
+                stamps = {"_commit": F.lit(len(commits)), "_bucket": self._bucket(commits)}
+                stamped = rows.withColumns(stamps)
+                in_place = bulk and int(buckets) <= _MAX_BULK_BUCKETS
+                # Rebalancing writes few files for each bucket, yet splits a large one among tasks.
+                arranged = stamped if in_place else stamped.hint("rebalance", "_bucket")
+                arranged.write.partitionBy("_bucket").parquet(folder)
+            else:
+                # There is one bucket and no row is replaced, so none needs routing or a stamp.
+                rows.write.parquet(f"{folder}/{_BUCKET_PREFIX}0")
             files.create_marker(self.spark, f"{self.path}/{_MARKERS}/{commit.name}")
         return self._parts(commit)
 

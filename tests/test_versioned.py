@@ -151,3 +151,10 @@ def test_rows_that_large_deltas_replaced_are_sifted_out_before_the_join(spark, t
     )
     planned = keyed.read()._jdf.queryExecution().executedPlan().toString()
     assert re.search("LeftAnti(?s:.*)BroadcastHashJoin.*LeftSemi", planned)
+
+
+def test_rows_without_keys_are_stored_as_they_are(spark, table, rows):
+    stored = table().overwrite(rows(("a", 1)))
+    assert spark.read.parquet(*stored.inputFiles()).columns == ["name", "amount"]
+    assert rows_of(table().add(rows())) == []
+    assert rows_of(table().read()) == [("a", 1)]
