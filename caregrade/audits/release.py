@@ -97,11 +97,16 @@ def table_totals(stored: Release) -> DataFrame:
 
 def payer_totals(stored: Release) -> DataFrame:
     """Each payer's rows and sum of scores in both tables, to show that they belong together."""
-    both = stack_named({"raw": stored.raw, "published": stored.published}, "_table")
+
+    def totals(rows: DataFrame, table: str, score: str) -> DataFrame:
+        size, total = F.count("*").alias(f"{table}_rows"), F.sum(score).alias(f"{table}_sum")
+        return rows.groupBy("payer_group").agg(size, total)
+
+    raw = totals(stored.raw, "raw", "score")
+    both = stack([raw, totals(stored.published, "published", "composite_score")])
     return both.groupBy("payer_group").agg(
-        *map(F.expr, _TABLE_SIZES),
-        F.sum("score").alias("raw_sum"),
-        F.sum("composite_score").alias("published_sum"),
+        *(F.expr(f"nvl(sum({size}), 0) AS {size}") for size in ("raw_rows", "published_rows")),
+        *(F.sum(total).alias(total) for total in ("raw_sum", "published_sum")),
     )
 
 
