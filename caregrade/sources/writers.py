@@ -9,11 +9,13 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from caregrade.functions.sql import literal
+from caregrade.layout import SCORE_KEY
 from caregrade.sources.files import full_address, list_names, scratch_folder
 from caregrade.sources.readers import CATALOG_PREFIX, read_location
 
 _SPARK_BOOKKEEPING = ("_SUCCESS", "_temporary", ".spark-staging")
 _COPY_BLOCK_BYTES = 2**22
+_SEARCHED_COLUMNS = ("provider_id", "category_key", "score", "composite_score")
 
 
 def check_mode(mode: str) -> None:
@@ -38,6 +40,7 @@ def write_table(frame: DataFrame, location: str, mode: str = "error") -> DataFra
     ``mode`` is a Spark save mode; by default an existing table is an error.
     """
     spark, writer = frame.sparkSession, frame.write.format("parquet").mode(mode)
+    writer = writer.options(**_statistics_options(frame))
     if location.startswith(CATALOG_PREFIX):
         name = location.removeprefix(CATALOG_PREFIX)
         writer.saveAsTable(name)
@@ -94,6 +97,19 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     return write_table(frame, f"{scratch_folder(frame.sparkSession, name)}/{name}")
 
 
+def _statistics_options(frame: DataFrame) -> dict[str, bool]:
+    """Keep a score table's Parquet statistics only for the columns that it is searched by.
+
+    Its rows come provider by provider, so every page holds nearly the whole range of the other
+    columns. Their bounds would cost two comparisons for each value and rarely save a read.
+    """
+    if not set(SCORE_KEY) <= set(frame.columns):
+        return {}
+    others = (name for name in frame.columns if name not in _SEARCHED_COLUMNS)
+    bounds = {f"parquet.column.statistics.enabled#{name}": False for name in others}
+    return {**bounds, "parquet.size.statistics.enabled": False}
+
+
 def _arrow_can_open(address: str) -> bool:
     try:
         system, path = FileSystem.from_uri(address)
