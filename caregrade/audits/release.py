@@ -130,11 +130,19 @@ def release_counts(raw: DataFrame, published: DataFrame) -> DataFrame:
 
 
 def published_counts(published: DataFrame) -> DataFrame:
-    """One row from one scan: the rows, repeats included, and the distinct providers and keys."""
-    return published.selectExpr(
-        "count(*) AS row_count",
-        "count(DISTINCT provider_id) AS provider_count",
-        "count(DISTINCT category_key) AS category_count",
+    """One row from one scan: the rows, repeats included, and the distinct providers and keys.
+
+    The rows are added up from each provider's count, so a row is hashed twice, not three times.
+    """
+    keys = ("provider_id", "category_key")
+    return (
+        published.groupingSets([[key] for key in keys], *keys)
+        .agg(F.expr("count(*) AS _rows"), F.expr("grouping(provider_id) = 0 AS _by_provider"))
+        .selectExpr(
+            "nvl(sum(if(_by_provider, _rows, 0)), 0) AS row_count",
+            "count(provider_id) AS provider_count",
+            "count(category_key) AS category_count",
+        )
     )
 
 
