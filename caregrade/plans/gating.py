@@ -70,7 +70,8 @@ def publish_gated(
             :func:`~caregrade.sources.releases.promote` publishes the candidate all the same.
     """
     allowed_fall = _as_share(allowed_fall)
-    scoring |= {"make_current": True, "hold": True}
+    # Each review is stored with a run of its own, so an earlier candidate is never resumed.
+    scoring |= {"make_current": True, "hold": True, "resume": False}
     candidate = publish(spark, locations, output, "overwrite", **scoring)
     comparison = compare_counts(releases.find_release(spark, output), candidate, allowed_fall)
     location = releases.table_location(output, candidate.run, _COMPARISON_TABLE)

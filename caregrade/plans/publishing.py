versioned_releases: finish a stopped release from its stored raw table

Symptom: Running a stopped release again read every source and scored everything a second time, although the stopped attempt had stored the whole raw table.
Evidence: At sf0.1 on three executors, the stopped and the repeated attempt had the same scans and shuffles, and each wrote 1,256,474 raw rows.
Fix: publish(resume=True) labels a run with its rules, weights, dates and source files (name, size, modification time). A repeat with that label goes on from the stored tables and asks for approval again; any change, or a half-written table, means scoring anew. restore still recomputes from the sources.
Effect: at 1 GB of input CPU 4135 -> 3450 s, shuffle 6.39 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 4.33 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 407 -> 407 MB; at 6 GB of input CPU 20680 -> 15320 s, shuffle 39.48 -> 29.31 GB, spill 0.00 -> 0.00 GB, read 29.08 -> 26.49 GB, longest task 22 -> 30 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 3791 -> 2868 s, shuffle 5.33 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 3.66 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 407 -> 407 MB.

@@ -14,7 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from caregrade.operators.roster import rostered_providers
 from caregrade.plans.stages import ScoringPlan
 from caregrade.sources import releases
-from caregrade.sources.readers import Sources, as_of, latest_extracts, location_in, read_sources
+from caregrade.sources.files import input_stamps
+from caregrade.sources.readers import (
+    CATALOG_PREFIX,
+    ExtractDates,
+    Sources,
+    as_of,
+    latest_extracts,
+    location_in,
+    read_sources,
+)
+from caregrade.sources.spec_file import fingerprint
 from caregrade.sources.weights import with_stored_weights
 from caregrade.spec import ScoringSpec, Weights
 from caregrade.standard import STANDARD
@@ -38,6 +48,7 @@ def publish(
     run_date: dt.date | None = None,
     approve: releases.Approval | None = None,
     hold: bool = False,
+    resume: bool = False,
 ) -> releases.Release:
     """Score the sources and store the raw table, the published table and their recipe.
 
@@ -62,6 +73,9 @@ def publish(
         approve: A test of the stored raw table. If it fails, nothing is published and
             :class:`~caregrade.sources.releases.ReleaseWithheld` is raised.
         hold: Store the run as a candidate, for :func:`~caregrade.sources.releases.promote`.
+        resume: Go on from the tables of a stopped run that also had this option, if the rules,
+            weights, dates and source files are all unchanged. Runs with catalog sources or
+            ``cohort_flags`` always score anew, since files do not show whether those changed.
     """
     sources, dates = read_sources(spark, locations), extract_dates or {}
     target = output if make_current else release_target(output, dates)
@@ -74,9 +88,15 @@ def publish(
     else:
         spec = spec.with_weights(weights)
 
+    label = _label(locations, sources, spec, dates) if resume and cohort_flags is None else None
+    if label and (resumed := releases.resume_candidate(spark, target, label, approve)):
+        if not hold:
+            releases.promote(spark, target, resumed.run)
+        return _reported(resumed, target, rostered_providers(sources).count())
+
     unbound = {name: rows for name, rows in sources.items() if name not in dates}
     recipe = releases.Recipe(spec, {**latest_extracts(unbound), **dates}, cohort_flags)
-    return _release(sources, recipe, target, approve, hold)
+    return _release(sources, recipe, target, approve, hold, label)
 
 
 def restore(
@@ -98,12 +118,23 @@ def release_target(output: str, extract_dates: Mapping[str, dt.date]) -> str:
     return f"{output}/snapshots/{'_'.join(dates)}" if dates else output
 
 
+def _label(
+    locations: Mapping[str, str], sources: Sources, spec: ScoringSpec, dates: ExtractDates
+) -> str | None:
+    """A name for all that a run's scores depend on; None if a source is not a Parquet path."""
+    if any(locations[name].startswith(CATALOG_PREFIX) for name in sources):
+        return None
+    stamps = {name: input_stamps(rows) for name, rows in sources.items()}
+    return fingerprint(spec, {name: str(date) for name, date in dates.items()}, stamps)
+
+
 def _release(
     sources: Sources,
     recipe: releases.Recipe,
     target: str,
     approve: releases.Approval | None = None,
     hold: bool = False,
+    label: str | None = None,
 ) -> releases.Release:
     providers = rostered_providers(sources)
     spark = providers.sparkSession
@@ -113,7 +144,10 @@ def _release(
         counting = pool.submit(inheritable_thread_target(spark)(providers.count))
         plan = ScoringPlan(as_of(sources, recipe.extract_dates), recipe.spec)
         raw = plan.with_cohort_flags(recipe.cohort_flags).raw_scores
-        release = store(raw, recipe, target, approve)
-    roster_providers = counting.result()
+        release = store(raw, recipe, target, approve, label)
+    return _reported(release, target, counting.result())
+
+
+def _reported(release: releases.Release, target: str, roster_providers: int) -> releases.Release:
     logger.info("stored %s in %s from %d providers", release.run, target, roster_providers)
     return replace(release, roster_providers=roster_providers)

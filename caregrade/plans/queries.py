@@ -181,10 +181,10 @@ def versioned_releases(spark: SparkSession, folder: str) -> DataFrame:
 
     weights.revise(REVISED_LEVEL, REVISED_WEIGHTS, REVISION_DATE)
     with suppress(releases.ReleaseWithheld):
-        publish(approve=lambda raw: False)
+        publish(approve=lambda raw: False, resume=True)
     current["stopped"] = releases.read_release(spark, store)
 
-    publish()
+    publish(resume=True)
     current["second"] = releases.read_release(spark, store)
 
     publishing.restore(spark, locations, store, first.run)

@@ -6,8 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -32,6 +33,16 @@ def full_address(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
+def input_stamps(frame: DataFrame) -> list[tuple[str, int, int]]:
+    """The address, size and modification time of each file that a frame reads."""
+    spark, stamps = frame.sparkSession, []
+    for address in sorted(frame.inputFiles()):
+        system, target = _resolve(spark, unquote(address))
+        status = system.getFileStatus(target)
+        stamps.append((address, status.getLen(), status.getModificationTime()))
+    return stamps
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     system, target = _resolve(spark, path)

@@ -15,9 +15,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from caregrade.operators.release import publish_scores
@@ -41,6 +42,8 @@ _RULES = "rules.json"
 _DATES = "extract_dates.json"
 _FLAGS = "cohort_flags"
 _COMPLETE = "_complete"
+_SCORED_PREFIX = "_scored_"
+_PUBLISHING = "_publishing"
 
 Approval = Callable[[DataFrame], bool]
 
@@ -75,28 +78,66 @@ class Release:
 
 
 def store_release(
-    raw: DataFrame, recipe: Recipe, target: str, approve: Approval | None = None
+    raw: DataFrame,
+    recipe: Recipe,
+    target: str,
+    approve: Approval | None = None,
+    label: str | None = None,
 ) -> Release:
     """Store raw scores as the target's current release, and return it as read back."""
-    candidate = store_candidate(raw, recipe, target, approve)
+    candidate = store_candidate(raw, recipe, target, approve, label)
     promote(raw.sparkSession, target, candidate.run)
     return candidate
 
 
 def store_candidate(
-    raw: DataFrame, recipe: Recipe, target: str, approve: Approval | None = None
+    raw: DataFrame,
+    recipe: Recipe,
+    target: str,
+    approve: Approval | None = None,
+    label: str | None = None,
 ) -> Release:
     """Store raw scores as a run that nobody sees yet, and return it as read back.
 
-    ``approve`` is shown the stored raw table. Unless it agrees, the run stops there.
+    ``approve`` is shown the stored raw table. Unless it agrees, the run stops there. A ``label``
+    stands for all that the scores depend on, and lets :func:`resume_candidate` find the run.
     """
-    run = _new_run(raw.sparkSession, target)
-    raw_location = table_location(target, run, RAW_TABLE)
-    raw = write_table(raw, raw_location)
-    if approve is not None and not approve(raw):
-        raise ReleaseWithheld(f"the scores at {raw_location} were not approved")
-    published = write_table(publish_scores(raw), table_location(target, run, PUBLISHED_TABLE))
-    return _complete(Release(raw, published, recipe, run), target)
+    spark = raw.sparkSession
+    run = _new_run(spark, target)
+    folder = f"{_target_folder(spark, target)}/{run}"
+    raw = write_table(raw, table_location(target, run, RAW_TABLE))
+    if label:
+        _write_recipe(spark, f"{folder}/{_SCORED_PREFIX}{label}", recipe)
+        files.create_marker(spark, f"{folder}/{_SCORED_PREFIX}{label}/{_COMPLETE}")
+    _check_approval(approve, raw, target, run)
+    if label:
+        files.create_marker(spark, f"{folder}/{_PUBLISHING}")
+    return _store_published(raw, recipe, target, run)
+
+
+def resume_candidate(
+    spark: SparkSession, target: str, label: str, approve: Approval | None = None
+) -> Release | None:
+    """Make a candidate of a stopped run with this label, or return None if there is none.
+
+    Only runs begun since the current release count. Nothing is overwritten, so a run that was
+    stopped in the middle of a write, or whose tables have been cleared, is passed over.
+    """
+    home, next_run = _target_folder(spark, target), _next_run(spark, target)
+    for run in (name for name in files.list_names(spark, home) if name.startswith(next_run)):
+        scored = f"{home}/{run}/{_SCORED_PREFIX}{label}"
+        if not files.exists(spark, f"{scored}/{_COMPLETE}"):
+            continue
+        if _is_complete(spark, target, run):
+            if tables := _stored_tables(spark, target, run, _TABLES):
+                _check_approval(approve, tables[0], target, run)
+                return Release(*tables, _recipe_in(spark, scored), run)
+        elif not files.exists(spark, f"{home}/{run}/{_PUBLISHING}"):
+            if tables := _stored_tables(spark, target, run, [RAW_TABLE]):
+                _check_approval(approve, tables[0], target, run)
+                files.create_marker(spark, f"{home}/{run}/{_PUBLISHING}")
+                return _store_published(tables[0], _recipe_in(spark, scored), target, run)
+    return None
 
 
 def promote(spark: SparkSession, target: str, run: str) -> None:
@@ -176,13 +217,7 @@ def read_recipe(spark: SparkSession, target: str, run: str | None = None) -> Rec
     """
     if run and _was_taken_over(spark, target, run):
         return Recipe(STANDARD)
-    folder = f"{_target_folder(spark, target)}/{_finished_run(spark, target, run)}"
-    dates, flags = json.loads(files.read_text(spark, f"{folder}/{_DATES}")), f"{folder}/{_FLAGS}"
-    return Recipe(
-        spec=parse_spec(files.read_text(spark, f"{folder}/{_RULES}")),
-        extract_dates={name: date and dt.date.fromisoformat(date) for name, date in dates.items()},
-        cohort_flags=read_location(spark, flags) if files.exists(spark, flags) else None,
-    )
+    return _recipe_in(spark, f"{_target_folder(spark, target)}/{_finished_run(spark, target, run)}")
 
 
 def current_run(spark: SparkSession, target: str) -> str | None:
@@ -243,6 +278,27 @@ def _open_run(spark: SparkSession, target: str, run: str) -> Release:
     return Release(raw, published, recipe, run)
 
 
+def _stored_tables(
+    spark: SparkSession, target: str, run: str, names: Sequence[str]
+) -> list[DataFrame] | None:
+    """These tables of a run, or None if any of them is gone."""
+    try:
+        return [read_location(spark, table_location(target, run, name)) for name in names]
+    except AnalysisException:
+        return None
+
+
+def _check_approval(approve: Approval | None, raw: DataFrame, target: str, run: str) -> None:
+    if approve is not None and not approve(raw):
+        location = table_location(target, run, RAW_TABLE)
+        raise ReleaseWithheld(f"the scores at {location} were not approved")
+
+
+def _store_published(raw: DataFrame, recipe: Recipe, target: str, run: str) -> Release:
+    published = write_table(publish_scores(raw), table_location(target, run, PUBLISHED_TABLE))
+    return _complete(Release(raw, published, recipe, run), target)
+
+
 def _complete(release: Release, target: str) -> Release:
     """Store the rest of a run whose tables are written, which makes it a candidate."""
     spark = release.raw.sparkSession
@@ -260,6 +316,15 @@ def _write_recipe(spark: SparkSession, folder: str, recipe: Recipe) -> None:
         write_table(recipe.cohort_flags, f"{folder}/{_FLAGS}")
 
 
+def _recipe_in(spark: SparkSession, folder: str) -> Recipe:
+    dates, flags = json.loads(files.read_text(spark, f"{folder}/{_DATES}")), f"{folder}/{_FLAGS}"
+    return Recipe(
+        spec=parse_spec(files.read_text(spark, f"{folder}/{_RULES}")),
+        extract_dates={name: date and dt.date.fromisoformat(date) for name, date in dates.items()},
+        cohort_flags=read_location(spark, flags) if files.exists(spark, flags) else None,
+    )
+
+
 def _finished_run(spark: SparkSession, target: str, run: str | None) -> str:
     found = run or current_run(spark, target)
     if found and (_is_complete(spark, target, found) or found in release_runs(spark, target)):
