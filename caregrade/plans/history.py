@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from caregrade.frames import no_rows, stack
 from caregrade.functions import pillar_values as values
 from caregrade.functions.scores import is_office_visit
+from caregrade.functions.sql import literal
 from caregrade.layout import CATEGORY, PEER_GROUP, SCORE_KEY
-from caregrade.operators.lanes import copy_to_lanes, other_lanes
+from caregrade.operators.lanes import copy_to_lanes, lane_of, other_lanes
 from caregrade.operators.packing import join_payers, pack_providers
 from caregrade.operators.partitioning import SCORE_TABLE_GROWTH, in_lanes, partition_count
+from caregrade.operators.payers import complete_payers
 from caregrade.operators.release import IS_PUBLISHED, PUBLISHED_COLUMNS
 from caregrade.plans.stages import ScoringPlan
 from caregrade.sources.readers import Sources, read_sources
@@ -35,6 +37,7 @@ LEAST_CHANGE = 1e-9
 
 _PERIOD = ("valid_from", "valid_to")
 _SPANNED_SOURCES = ("providers", "provider_specialties", "office_visit_providers", *DATED_SOURCES)
+_SPAN_SCORE = ("provider_id.*", *PEER_GROUP, "composite_score")
 _SOURCE_KEYS = ("provider_id", "specialty_id", *CATEGORY, "payer_group")
 
 
@@ -65,9 +68,9 @@ def score_history(sources: Sources, spec: ScoringSpec = STANDARD) -> DataFrame:
     # Rebuilt office visits have left their lanes, and any category with their key must meet them.
     has_visit_key = f"category_key <=> {spec.office_visit.category_key}"
     stays = f"{IS_PUBLISHED} AND NOT {is_office_visit(spec)} AND NOT {has_visit_key}"
-    columns = "provider_id.*", *PEER_GROUP, "composite_score"
     in_place = plan.workings.where(stays).selectExpr(*PUBLISHED_COLUMNS, "_lane")
-    parts = in_place.select(*columns, "_lane"), plan.published.where(has_visit_key).select(*columns)
+    visits = _visits_in_lanes(plan.published.where(has_visit_key), spec)
+    parts = in_place.select(*_SPAN_SCORE, "_lane"), visits
     return stack(merge_periods(scores, spec) for scores in parts)
 
 
@@ -112,23 +115,26 @@ class _SpanPlan(ScoringPlan):
 def _packed_spans(sources: Sources, spanned: Sources, spec: ScoringSpec) -> DataFrame:
     """Each span's packed rows: its own dated pillars and payers, and its provider's other ones.
 
-    All spans of a provider's lane go to one task, and the undated pillars are sent there once.
+    All spans of a provider's lane go to one task, and the specialties and undated pillars are
+    sent there once.
     """
     dated = [pillar for pillar in spec.shared_pillars if pillar.source in DATED_SOURCES]
     undated = [pillar for pillar in spec.shared_pillars if pillar not in dated]
+    unchanging = "_specialties", *(pillar.name for pillar in undated)
     tasks = partition_count(sources["providers"], SCORE_TABLE_GROWTH)
 
     def deal(rows: DataFrame, owner: str) -> DataFrame:
         lane = F.expr(f"shiftleft(bigint(hash({owner})), 32) + _lane")
         return rows.withColumn("_lane", lane).repartition(tasks, "_lane")
 
-    changing = join_payers(pack_providers(spanned, spec, pillars=dated), spanned, spec)
+    spans = pack_providers(spanned, spec, pillars=dated).drop("_specialties")
+    changing = join_payers(spans, spanned, spec)
     # Pillars do not depend on the credential, so one row serves all that a provider has.
     listed_once = {**sources, "providers": sources["providers"].withColumn("is_md_do", F.lit(True))}
     fixed = copy_to_lanes(
         pack_providers(listed_once, spec, pillars=undated),
         other_lanes(sources["cost_scores"], spec),
-    ).selectExpr("provider_id AS _owner", "_lane", *(f"`{p.name}`" for p in undated))
+    ).select(F.col("provider_id").alias("_owner"), "_lane", *unchanging)
     # An equality would become a second join key, and both sides would be shuffled again.
     is_own = "provider_id.provider_id BETWEEN _owner AND _owner"
     return (
@@ -139,36 +145,56 @@ def _packed_spans(sources: Sources, spanned: Sources, spec: ScoringSpec) -> Data
     )
 
 
+def _visits_in_lanes(published: DataFrame, spec: ScoringSpec) -> DataFrame:
+    """The spans' published scores with the office-visit key, dealt to their provider's lanes.
+
+    A rebuilt office visit has one score for all standard payers, and those share a lane. So it
+    travels as a single row without a payer, and is given to each of them after the shuffle.
+    """
+    is_rebuilt = is_office_visit(spec)
+    once = (
+        published.where(f"NOT {is_rebuilt} OR payer_group = {literal(spec.payers[0])}")
+        .withColumn("payer_group", F.expr(f"if({is_rebuilt}, NULL, payer_group)"))
+        .select(*_SPAN_SCORE)
+    )
+    return complete_payers(in_lanes(once, spec), spec.payers)
+
+
 def _deciding_rows(sources: Sources, name: str, spec: ScoringSpec) -> DataFrame:
     """The few rows of a source that give the same releases as all of them."""
     rows = sources[name]
     if name not in SCORE_SOURCES:
         return rows.distinct()
     layout = no_rows(rows.sparkSession, SOURCE_SCHEMAS[name])
-    news = [_records(rows, pillar) for pillar in spec.pillars if pillar.source == name]
+    news = [_records(rows, pillar, spec) for pillar in spec.pillars if pillar.source == name]
     if "payer_group" in rows.columns and not news:
         first_seen = F.min("snapshot_date").alias("snapshot_date")
         news.append(rows.groupBy("provider_id", "payer_group").agg(first_seen))
     return materialize(stack([layout, *news]), name)
 
 
-def _records(rows: DataFrame, pillar: Pillar) -> DataFrame:
+def _records(rows: DataFrame, pillar: Pillar, spec: ScoringSpec) -> DataFrame:
     """The scores that beat all that earlier extracts gave their key.
 
-    A key's first row counts even without a score, since it may put a payer on the roster.
+    A key's first row counts even without a score, since it may put a payer on the roster. The
+    payers of a lane are kept together, so later steps can combine their rows before shuffling.
     """
     keys, rank = _keys(rows), F.expr(values.to_sort_key(pillar, values.prepared_score(pillar)))
-    so_far = Window.partitionBy(*keys).orderBy("snapshot_date")
-    to_beat = F.max("_rank").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
-    return (
+    best = (
         rows.withColumn("_rank", rank)
         .groupBy(*keys, "snapshot_date")
         .agg(F.max_by("score", "_rank").alias("score"))
-        .repartition(*keys)
+    )
+    if "payer_group" in keys:
+        best, keys = best.selectExpr("*", lane_of("payer_group", spec)), [*keys, "_lane"]
+    so_far = Window.partitionBy(*keys).orderBy("snapshot_date")
+    to_beat = F.max("_rank").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        best.repartition(*(key for key in keys if key != "payer_group"))
         .withColumn("_rank", rank)
         .withColumns({"_to_beat": to_beat, "_number": F.row_number().over(so_far)})
         .where("_number = 1 OR coalesce(_rank > _to_beat, _rank IS NOT NULL)")
-        .drop("_rank", "_to_beat", "_number")
+        .drop("_lane", "_rank", "_to_beat", "_number")
     )
 
 

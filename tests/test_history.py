@@ -1,8 +1,10 @@
 """The score history equals what scoring every release in turn would give."""
 
 import datetime as dt
+import re
 from dataclasses import replace
 from decimal import Decimal
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,7 @@ from caregrade.operators.release import best_scores
 from caregrade.plans.history import backfill_history, merge_periods, score_history, scores_on
 from caregrade.sources.readers import as_of, read_folder
 from caregrade.sources.schemas import DATED_SOURCES, SCORING_SOURCES
+from caregrade.sources.writers import materialize
 from tests.building import extract, frame, write_sources
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.example import TABLES
@@ -115,3 +118,46 @@ def test_a_cost_without_specialty_or_score_still_brings_its_payer(spark, tmp_pat
     history = score_history(read_folder(spark, folder)).toArrow()
     assert "NEW" in history["payer_group"].to_pylist()
     assert_same_rows(history, periods_release_by_release(folder))
+
+
+def test_office_visits_meet_a_category_with_their_key_among_odd_rows(spark, tmp_path):
+    # Made up for the test: a second name for the key, and null, blank and repeated values.
+    odd = {
+        "providers": [(None, True), (1, True), (2, None)],
+        "provider_specialties": [(1, 10), (1, 30), (1, None), (2, 999), (None, 10)],
+        "specialty_categories": [(10, 485, "Office Visit"), (10, 485, None)],
+        "experience_scores": [(1, 485, "Office Visit", 99)],
+        "office_visit_providers": [(1,), (3,), (None,)],
+        "cost_scores": [
+            (provider, 10, payer, 95, *extract(4))
+            for provider in (1, 1, None)
+            for payer in ("005", "NEW", "", None)
+        ],
+    }
+    tables = {name: [*rows, *odd.get(name, [])] for name, rows in RESTATED.items()}
+    folder = write_sources(tmp_path, tables)
+    expected = periods_release_by_release(folder)
+    assert (1, 485, "NEW") in {tuple(map(row.get, SCORE_KEY)) for row in expected.to_pylist()}
+    assert_same_rows(score_history(read_folder(spark, folder)), expected)
+
+
+@pytest.fixture(scope="module")
+def plans(spark, restated_folder):
+    """The physical plans of the history and of the tables that it stores on the way."""
+    with mock.patch("caregrade.plans.history.materialize", wraps=materialize) as store:
+        frames = {"history": score_history(read_folder(spark, restated_folder))}
+    frames |= {call.args[1]: call.args[0] for call in store.call_args_list}
+    return {name: str(rows._jdf.queryExecution().executedPlan()) for name, rows in frames.items()}
+
+
+def test_an_office_visit_is_copied_to_its_payers_after_the_shuffle(plans):
+    assert re.search(r"Generate explode.*payer_group.*\n.*Exchange hash", plans["history"])
+
+
+def test_specialties_are_sent_to_scoring_once_for_all_spans(plans):
+    assert re.search(r"AS _owner.*_specialties", plans["history"])
+
+
+def test_the_payers_of_a_lane_are_stored_together_without_a_further_shuffle(plans):
+    assert re.search(r"partitioning\(provider_id\S+ specialty_id\S+ _lane", plans["cost_scores"])
+    assert [plans[name].count("Exchange") for name in DATED_SOURCES] == [2, 2]
